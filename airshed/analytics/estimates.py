@@ -31,7 +31,8 @@ def active_sensors(events: DataFrame) -> DataFrame:
     )
 
     def estimates(sketches: DataFrame, period: Column) -> DataFrame:
-        sizes = [F.hll_sketch_estimate(name).alias(name) for name in identities]
+        # Until it has been merged once, a sketch's estimate depends on the order of its input.
+        sizes = [F.hll_sketch_estimate(F.hll_union(name, name)).alias(name) for name in identities]
         return sketches.select(period.alias("period_name"), "event_count", *sizes)
 
     overall = days.agg(

@@ -10,6 +10,7 @@ from airshed.operators.events import pm25_readings, positioned_events, timed_eve
 from airshed.operators.frames import broadcast_if_small
 from airshed.operators.percentiles import exact_percentiles, place_of, value_counts
 from airshed.operators.runs import find_runs
+from airshed.workspace import checkpointed
 
 SENSOR = ("sensor_id",)
 SERIES_ORDER = ("event_ts", "event_seq")
@@ -111,9 +112,9 @@ def spikes(
 
     if crowded.isEmpty():
         return flag(readings, _with_sorted_median)
-    ordinary = flag(readings.join(crowded, _SENSOR_DAY, "left_anti"), _with_sorted_median)
-    busy = flag(readings.join(crowded, _SENSOR_DAY, "left_semi"), _with_searched_median)
-    return ordinary.unionByName(busy)
+    ordinary = readings.join(crowded, _SENSOR_DAY, "left_anti")
+    busy = checkpointed(readings.join(crowded, _SENSOR_DAY, "left_semi"))
+    return flag(ordinary, _with_sorted_median).unionByName(flag(busy, _with_searched_median))
 
 
 def _with_sorted_median(rows: DataFrame, value: str, name: str) -> DataFrame:

@@ -101,9 +101,8 @@ def interpolated_surface(
     events: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM, min_distance_km: float = 0.05
 ) -> DataFrame:
     """Mean PM2.5 at the centre of each map cell near a sensor, by inverse squared distance."""
-    levels = (
-        events.where(is_finite(F.col("pm25"))).groupBy("sensor_id").agg(F.avg("pm25").alias("level"))
-    )
+    measured = events.where(is_finite(F.col("pm25")))
+    levels = measured.groupBy("sensor_id").agg(F.avg("pm25").alias("level"))
     sites = (
         sensor_sites(events)
         .join(levels, "sensor_id")

@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.numbers import number
 from airshed.functions.text import non_empty, trimmed
-from airshed.functions.times import (
-    HOUR_SECONDS,
-    batch_time,
-    report_date,
-    serving_time,
-)
+from airshed.functions.times import HOUR_SECONDS, batch_time, report_date, serving_time
 from airshed.operators.events import timed_events
 from airshed.operators.frames import column_named, with_columns_once
 from airshed.operators.json_objects import opens_object, with_json_entries
@@ -31,13 +26,18 @@ def column_profile(export: DataFrame) -> DataFrame:
     values = cells.groupBy("at", trimmed(text).alias("value")).agg(
         F.count("*").alias("rows"), F.max(F.length(text)).alias("length")
     )
+    # An entry that counts for nothing gives each column its line even when there are no rows.
+    placeholders = export.sparkSession.range(len(columns), numPartitions=1).selectExpr(
+        "int(id) AS at", "'' AS value", "0 AS rows", "0 AS length"
+    )
     is_blank, as_number = F.col("value") == "", F.col("number")
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
     profile = (
-        values.withColumn("number", number(F.col("value")))
+        values.unionByName(placeholders)
+        .withColumn("number", number(F.col("value")))
         .groupBy("at")
         .agg(
             rows_where(is_blank).alias("blank_count"),
@@ -88,7 +88,8 @@ def compare_routes(export: DataFrame) -> DataFrame:
     figures = []
     for route_no, route in enumerate(dates):
         pm25 = F.when(F.col("route_no") == route_no, F.col("pm25"))
-        figures += [F.count(pm25).alias(f"{route}_readings"), F.avg(pm25).alias(f"{route}_avg_pm25")]
+        figures.append(F.count(pm25).alias(f"{route}_readings"))
+        figures.append(F.avg(pm25).alias(f"{route}_avg_pm25"))
     return routed.where(F.col("event_date").isNotNull()).groupBy("event_date").agg(*figures)
 
 

@@ -90,7 +90,7 @@ class DailyReport:
         merged = self._merged_weeks()
         pending = sorted(set(found["weeks"]) - merged)
         if pending and merged and pending[0] < max(merged):
-            raise OutOfOrderLoadError(f"The load of {pending[0]} comes after that of {max(merged)}.")
+            raise OutOfOrderLoadError(f"Cannot merge week {pending[0]} after week {max(merged)}.")
         for week in pending:
             self._merge_load(loads.where(F.col("load_week") == week))
         return pending

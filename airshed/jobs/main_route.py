@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from airshed.jobs.lake_reports import write_lake_reports
 from airshed.jobs.outcome import Outcome, finished
 from airshed.jobs.publish import publish_events
-from airshed.jobs.serving import lake_measurements, load_serving_table
+from airshed.jobs.serving import rows_from_lake
 from airshed.operators.reports import LAKE_REPORTS, stack_reports
 from airshed.sources.files import StoragePath, is_complete
 from airshed.sources.serving_table import ServingTable
@@ -27,8 +27,8 @@ def run_main_route(cells: DataFrame, output_dir: str) -> Outcome:
     run_ingest(Consumer(spark, topic, f"{output_dir}/progress"), lake_dir, output_dir, figures=())
 
     summary, counters = write_lake_reports(read_lines(spark, lake_dir), f"{output_dir}/reports")
-    measurements = lake_measurements(read_numbered_lines(spark, lake_dir), output_dir)
-    load = load_serving_table(measurements, ServingTable(spark, f"{output_dir}/serving"))
+    load = rows_from_lake(read_numbered_lines(spark, lake_dir), output_dir)
+    ServingTable(spark, f"{output_dir}/serving").load(load.rows)
 
     reports = stack_reports({report.name: report.pick(summary) for report in LAKE_REPORTS})
     return finished("main route", reports, **counters, **load.summary)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.jobs.outcome import Outcome, finished
+from airshed.operators.headers import BATCH_RULES, HeaderRules
 from airshed.operators.portal import (
     VALID,
     detect_mapping,
@@ -59,21 +60,23 @@ def write_batch_reports(
     output_dir: str,
     only: Sequence[str] | None = None,
     limit: float = PM25_LIMIT,
-    exact_only: bool = False,
+    rules: HeaderRules = BATCH_RULES,
     single_file: bool = False,
 ) -> dict[str, DataFrame]:
     """Write all five reports, or ``only`` some, as CSV folders of their names, and return them."""
-    _log.info("Column mapping: %s", detect_mapping(export, exact_only))
-    reports = batch_reports(valid_readings(typed_readings(export, exact_only)), limit)
+    _log.info("Column mapping: %s", detect_mapping(export, rules))
+    reports = batch_reports(valid_readings(typed_readings(export, rules)), limit)
     wanted = {name: reports[name] for name in only or reports}
     for name, rows in wanted.items():
         write_csv(rows, f"{output_dir}/{name}", single_file=single_file)
     return wanted
 
 
-def validate_export(export: DataFrame, output_dir: str, exact_only: bool = False) -> Outcome:
+def validate_export(
+    export: DataFrame, output_dir: str, rules: HeaderRules = BATCH_RULES
+) -> Outcome:
     """Write the valid rows to ``readings`` and the rest, with their verdict, to ``quarantine``."""
-    typed = checkpointed(typed_readings(export, exact_only))
+    typed = checkpointed(typed_readings(export, rules))
     valid_readings(typed).write.parquet(f"{output_dir}/readings", mode="overwrite")
     rejected = typed.where(F.col("verdict") != VALID)
     rejected.write.parquet(f"{output_dir}/quarantine", mode="overwrite")

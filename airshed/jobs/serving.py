@@ -1,9 +1,12 @@
-"""Loading the serving table, directly or by way of a bulk-load file for a key-value store."""
+"""Preparing rows for the serving table, and the bulk-load file for an outside key-value store.
 
-import logging
-from dataclasses import replace
+A prepared row has ``line_id``, ``row_key`` and the six cells. Lines without a sensor or a
+readable time are skipped and counted. What cannot be read at all is listed below ``report_dir``:
+JSON lines in ``bad_lines``, and CSV files that lack a field in ``refused_files``. In ``strict``
+mode a bad line stops the job instead.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.errors import MalformedInputError
@@ -11,7 +14,7 @@ from airshed.functions.text import cleaned
 from airshed.jobs.outcome import Outcome, finished
 from airshed.operators.exports import bound_cells, file_headers, refused_files
 from airshed.operators.frames import broadcast_if_small
-from airshed.operators.headers import SERVING_RULES, bind_headers
+from airshed.operators.headers import SERVING_RULES, HeaderRules, bind_headers
 from airshed.operators.lake_lines import (
     MEASUREMENT_FIELDS,
     detect_formats,
@@ -23,63 +26,51 @@ from airshed.operators.lake_lines import (
 from airshed.operators.serving import load_tallies, with_row_key
 from airshed.schema import SERVING_CELLS
 from airshed.sources.results import write_csv
-from airshed.sources.serving_table import ServingTable
-from airshed.workspace import checkpointed, checkpointed_with_totals
+from airshed.workspace import checkpointed_with_totals
 
-_log = logging.getLogger(__name__)
 
-
-def lake_measurements(lines: DataFrame, report_dir: str, strict: bool = False) -> DataFrame:
-    """The measurements in a JSON lake's part files.
-
-    Lines that are not JSON objects go to ``bad_lines`` below ``report_dir``, or, in ``strict``
-    mode, stop the job before anything is written.
-    """
+def rows_from_lake(lines: DataFrame, report_dir: str, strict: bool = False) -> Outcome:
+    """Prepare the events in a JSON lake's part files."""
     parsed = json_measurements(non_blank_lines(part_files(lines)))
-    return _set_bad_lines_aside(parsed, report_dir, strict)
+    keyed, totals = _set_bad_lines_aside(
+        with_row_key(parsed).drop("sensor_id", "event_time"),
+        report_dir,
+        strict,
+        **_row_counts(readable=~F.col("bad_line")),
+    )
+    return _prepared(keyed, totals)
 
 
-def export_measurements(lines: DataFrame, report_dir: str, exact_only: bool = False) -> DataFrame:
-    """The measurements in CSV exports. Files that lack a field are listed in ``refused_files``."""
-    rules = replace(SERVING_RULES, exact_only=exact_only)
+def rows_from_exports(
+    lines: DataFrame, report_dir: str, rules: HeaderRules = SERVING_RULES
+) -> Outcome:
+    """Prepare the rows of CSV exports, each file by its own header."""
     bindings = broadcast_if_small(bind_headers(file_headers(lines), rules))
     write_csv(refused_files(bindings), f"{report_dir}/refused_files")
     cells = bound_cells(lines, bindings, rules)
-    return cells.withColumns({name: cleaned(F.col(name)) for name in MEASUREMENT_FIELDS})
+    return rows_from(cells.withColumns({name: cleaned(F.col(name)) for name in MEASUREMENT_FIELDS}))
 
 
-def detected_measurements(lines: DataFrame, report_dir: str, strict: bool = False) -> DataFrame:
-    """The measurements in files that may each be JSON or CSV, with both kinds of report."""
-    formats = broadcast_if_small(detect_formats(lines))
-    refused = refused_files(formats.where(F.col("file_format") == "csv"), "file_path")
-    write_csv(refused, f"{report_dir}/refused_files")
-    return _set_bad_lines_aside(measurements_by_format(lines, formats), report_dir, strict)
+def rows_from(measurements: DataFrame) -> Outcome:
+    """Prepare measurements that have been read already, as by :func:`read_any_format`."""
+    keyed = with_row_key(measurements).select("line_id", "row_key", *SERVING_CELLS)
+    return _prepared(*checkpointed_with_totals(keyed, **_row_counts(readable=F.lit(True))))
 
 
-def serving_rows(measurements: DataFrame) -> Outcome:
-    """Key the measurements, skipping and counting those without a sensor or a readable time."""
-    keyed, totals = checkpointed_with_totals(
-        with_row_key(measurements).select("line_id", "row_key", *SERVING_CELLS),
-        rows_written=F.count("row_key"),
-        rows_skipped=F.count_if(F.col("row_key").isNull()),
-    )
-    return finished("serving rows", keyed.where(F.col("row_key").isNotNull()), **totals)
+def read_any_format(
+    lines: DataFrame, report_dir: str, strict: bool = False, rules: HeaderRules = SERVING_RULES
+) -> Outcome:
+    """The six measurement fields, as text, of files that may each be JSON or CSV."""
+    formats = broadcast_if_small(detect_formats(lines, rules))
+    refused = refused_files(formats.where(F.col("file_format") == "csv"))
+    write_csv(refused, f"{report_dir}/refused_files")
+    rows, totals = _set_bad_lines_aside(measurements_by_format(lines, formats), report_dir, strict)
+    return finished("measurements", rows, **totals)
 
 
-def write_bulk_file(measurements: DataFrame, output_dir: str) -> Outcome:
+def write_bulk_file(prepared: DataFrame, output_dir: str) -> None:
     """Write ``bulk_load``: headerless CSV of the row key, four measures, date and hour."""
-    outcome = serving_rows(measurements)
-    write_csv(outcome.rows.drop("line_id"), f"{output_dir}/bulk_load", header=False)
-    return outcome
-
-
-def load_serving_table(
-    measurements: DataFrame, table: ServingTable, initial: DataFrame | None = None
-) -> Outcome:
-    """Merge the measurements into ``table``, later lines winning. Repeating a load is harmless."""
-    outcome = serving_rows(measurements)
-    table.load(outcome.rows, "line_id", initial)
-    return outcome._replace(rows=table.read())
+    write_csv(prepared.drop("line_id"), f"{output_dir}/bulk_load", header=False)
 
 
 def audit_load(lines: DataFrame) -> Outcome:
@@ -91,16 +82,30 @@ def audit_load(lines: DataFrame) -> Outcome:
     return finished("load audit", audit, **totals)
 
 
-def _set_bad_lines_aside(parsed: DataFrame, report_dir: str, strict: bool) -> DataFrame:
+def _row_counts(readable: Column) -> dict[str, Column]:
+    return {
+        "rows_written": F.count("row_key"),
+        "rows_skipped": F.count_if(readable & F.col("row_key").isNull()),
+    }
+
+
+def _prepared(keyed: DataFrame, totals: dict[str, int]) -> Outcome:
+    rows = keyed.where(F.col("row_key").isNotNull()).select("line_id", "row_key", *SERVING_CELLS)
+    return finished("serving rows", rows, **totals)
+
+
+def _set_bad_lines_aside(
+    parsed: DataFrame, report_dir: str, strict: bool, **counts: Column
+) -> tuple[DataFrame, dict[str, int]]:
+    """Parse once for all outputs, and return the readable rows with the wanted counts."""
     bad_text = F.when(F.col("bad_line"), F.col("line_text"))
     stored, totals = checkpointed_with_totals(
-        parsed.withColumn("line_text", bad_text), bad_lines=F.count_if("bad_line")
+        parsed.withColumn("line_text", bad_text), **counts, bad_lines=F.count_if("bad_line")
     )
-    bad_lines = stored.where("bad_line").drop("bad_line", *MEASUREMENT_FIELDS)
+    line = "line_no" if "line_no" in parsed.columns else "line_id"
+    bad_lines = stored.where("bad_line").select("file_path", line, "line_text")
     if strict and totals["bad_lines"]:
-        first = bad_lines.orderBy("line_id").first().asDict()
-        line = first.get("line_no", first["line_id"])
-        raise MalformedInputError(f"Line {line} of {first['file_path']} is not a JSON object.")
+        first = bad_lines.orderBy("file_path", line).first()
+        raise MalformedInputError(f"Line {first[line]} of {first.file_path} is not a JSON object.")
     write_csv(bad_lines, f"{report_dir}/bad_lines")
-    _log.info("Set %d bad lines aside in %s/bad_lines.", totals["bad_lines"], report_dir)
-    return stored.where("not bad_line").drop("bad_line", "line_text")
+    return stored.where("not bad_line").drop("bad_line", "line_text"), totals

@@ -66,7 +66,7 @@ def _minimise(examples: DataFrame, size: int, threshold: float, tolerance: float
         if np.all(np.abs(step) <= tolerance * (1 + np.abs(coefficients))):
             return coefficients + step
         trial = _evaluate(examples, coefficients + step, threshold, damping / 30)
-        if trial.loss <= current.loss * (1 + _LOSS_NOISE):
+        if trial.loss <= current.loss + _LOSS_NOISE * abs(current.loss):
             coefficients, damping, current = coefficients + step, damping / 30, trial
         else:
             damping = min(1.0, max(damping * 10, 1e-4))
@@ -79,17 +79,25 @@ def _evaluate(
 ) -> _Pass:
     size = len(coefficients)
     terms = F.zip_with("x", F.lit(coefficients.tolist()), lambda value, factor: value * factor)
-    residual = F.col("residual")
-    clipped = F.greatest(F.lit(-threshold), F.least(residual, F.lit(threshold)))
-    bend = F.when(clipped == residual, 1.0).otherwise(damping * clipped / residual)
-    scored = examples.withColumn(
-        "residual", F.col("y") - F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-    ).select(
-        "x",
-        (F.col("weight") * clipped * (residual - clipped / 2)).alias("loss"),
-        (F.col("weight") * clipped).alias("pull"),
-        (F.col("weight") * bend).alias("bend"),
+    label, fitted = F.col("y"), F.col("fitted")
+    residual = label - fitted
+
+    def pull(miss: Column) -> Column:
+        return F.greatest(F.lit(-threshold), F.least(miss, F.lit(threshold)))
+
+    def cost(miss: Column) -> Column:
+        return pull(miss) * (miss - pull(miss) / 2)
+
+    # The loss is counted from that of predicting zero, in a form in which an absurd label cancels
+    # out. Otherwise one such row would drown the differences between all the others.
+    loss = F.when(pull(residual) == pull(label), -pull(label) * fitted).otherwise(
+        cost(residual) - cost(label)
     )
+    bend = F.when(F.abs(residual) > threshold, damping * threshold / F.abs(residual)).otherwise(1.0)
+    parts = {"loss": loss, "pull": pull(residual), "bend": bend}
+    scored = examples.withColumn(
+        "fitted", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    ).withColumns({name: F.col("weight") * part for name, part in parts.items()})
     upper = np.triu_indices(size)
     sums = scored.selectExpr(
         "sum(loss)",

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from airshed.functions.numbers import finite_sinh, number
 from airshed.models.huber import fit_huber, linear_prediction
-from airshed.operators.portal import PORTAL_COLUMNS
+from airshed.operators.headers import INGEST_RULES
+from airshed.operators.portal import bound_fields
 from airshed.workspace import checkpointed
 
 DUST_CHANNELS = ("c23", "c25")
@@ -23,10 +24,10 @@ def estimate_pm25(
     ``actual_pm25`` shows how good the estimates are.
     """
     rows = checkpointed(
-        export.select(
+        bound_fields(export, INGEST_RULES, extra=channels).select(
             "row_no",
-            number(F.col(PORTAL_COLUMNS["pm25"])).alias("actual_pm25"),
-            number(F.col(PORTAL_COLUMNS["humidity"])).alias("humidity"),
+            number(F.col("pm25")).alias("actual_pm25"),
+            number(F.col("humidity")).alias("humidity"),
             F.asinh(number(F.col(channels[0]))).alias("first_signal"),
             F.asinh(number(F.col(channels[1]))).alias("second_signal"),
         )
@@ -37,8 +38,8 @@ def estimate_pm25(
     coefficients = fit_huber(
         rows.where(is_training), features, F.asinh("actual_pm25"), _HUBER_THRESHOLD
     )
-    estimate = finite_sinh(linear_prediction(features, coefficients))
-    return rows.where(~is_training).select("row_no", "actual_pm25", estimate.alias("estimated_pm25"))
+    estimate = finite_sinh(linear_prediction(features, coefficients)).alias("estimated_pm25")
+    return rows.where(~is_training).select("row_no", "actual_pm25", estimate)
 
 
 def _features() -> list[Column]:

@@ -40,7 +40,7 @@ def cluster_profiles(
     """
     shapes = checkpointed(daily_shapes(events))
     grouped = shapes.withColumn("cluster_no", F.lit(0))
-    if not shapes.isEmpty():
+    if shapes.agg(F.min("shape") < F.max("shape")).first()[0]:
         points = shapes.withColumn("features", array_to_vector("shape"))
         k_means = KMeans(k=clusters, predictionCol="cluster_no")
         models = [k_means.setSeed(seed + attempt).fit(points) for attempt in range(restarts)]

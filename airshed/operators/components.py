@@ -5,28 +5,28 @@ graph by a constant share, so even a long chain takes only a logarithmic number
 component ever has to fit in one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.workspace import checkpointed, staged
+from airshed.workspace import checkpointed_with_totals
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` that is linked to another a ``component``, equal for connected nodes.
 
-    ``links`` has the columns ``a`` and ``b``, in any direction and perhaps repeated.
+    ``links`` has the columns ``a`` and ``b``, in any direction and perhaps repeated. The distinct
+    links of one node meet in one task, which suits graphs of neighbouring places.
     """
     contractions = []
-    edges = _distinct_edges(links)
-    while not edges.isEmpty():
-        leaders = checkpointed(_choose_leaders(edges, seed=len(contractions)))
-        contractions.append(leaders)
-        for end in ("a", "b"):
-            edges = edges.join(leaders.withColumnRenamed("node", end), end)
-            edges = edges.drop(end).withColumnRenamed("leader", end)
-        edges = _distinct_edges(edges)
-
-    labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    links_left = True
+    while links_left:
+        contracted, totals = checkpointed_with_totals(
+            _contract(links, seed=len(contractions)), links=F.count_if(F.col("a") != F.col("b"))
+        )
+        contractions.append(contracted.where("is_first").select("node", F.col("a").alias("leader")))
+        links, links_left = contracted, totals["links"]
+
+    labels = contractions.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(contractions):
         labels = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
@@ -34,13 +34,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _distinct_edges(links: DataFrame) -> DataFrame:
-    """Stored as a table, since Spark's size estimates would compound from pass to pass."""
-    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return staged(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
+def _contract(links: DataFrame, seed: int) -> DataFrame:
+    """Each link in both directions: the ``node`` it leaves, and its ends' leaders as a and b."""
+
+    def directed(start: str, end: str) -> Column:
+        return F.struct(F.col(start).alias("node"), F.col(end).alias("other"))
+
+    def bid(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("bidder"))
 
+    def leader_of(end: str) -> Column:
+        return F.min(F.least(bid("node"), bid("other"))).over(Window.partitionBy(end))["bidder"]
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    bids = [F.struct(F.xxhash64(F.lit(seed), e).alias("draw"), F.col(e).alias("end")) for e in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*bids).alias("bid"))
-    return offers.groupBy("node").agg(F.min("bid")["end"].alias("leader"))
+    is_first = F.row_number().over(Window.partitionBy("node").orderBy("other")) == 1
+    return (
+        links.where(F.col("a") != F.col("b"))
+        .select(F.inline(F.array(directed("a", "b"), directed("b", "a"))))
+        .distinct()
+        .withColumns({"a": leader_of("node"), "is_first": is_first})
+        .select("node", "is_first", "a", leader_of("other").alias("b"))
+    )

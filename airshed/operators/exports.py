@@ -25,11 +25,12 @@ from airshed.operators.ranking import first_per_group
 from airshed.schema import MEASURES, UNKNOWN_SENSOR
 
 
-def file_headers(lines: DataFrame, file_column: str = "file_id") -> DataFrame:
+def file_headers(lines: DataFrame) -> DataFrame:
     """Each file's first line as ``header_line_id``, ``header_text`` and the array ``header``."""
-    first = lines.groupBy(file_column).agg(F.min(F.struct("line_id", "line_text")).alias("first"))
+    file = _file_columns(lines)
+    first = lines.groupBy(*file).agg(F.min(F.struct("line_id", "line_text")).alias("first"))
     return first.select(
-        file_column,
+        *file,
         F.col("first.line_id").alias("header_line_id"),
         F.col("first.line_text").alias("header_text"),
         header_cells(F.col("first.line_text")).alias("header"),
@@ -51,7 +52,7 @@ def column_mapping(bindings: DataFrame) -> DataFrame:
     """Bound headers as one row per file and field, for people to check."""
     fields = bindings.select("*", F.explode("positions").alias("field_name", "cell_no"))
     return fields.select(
-        "file_id",
+        *_file_columns(bindings),
         "field_name",
         "cell_no",
         F.get("header", "cell_no").alias("column_name"),
@@ -68,9 +69,10 @@ def compare_bindings(lines: DataFrame, rule_sets: Sequence[HeaderRules] = ALL_RU
     )
 
 
-def refused_files(bindings: DataFrame, file_column: str = "file_id") -> DataFrame:
+def refused_files(bindings: DataFrame) -> DataFrame:
     """One row per file and required field that it has no column for."""
-    return bindings.select(file_column, F.explode("missing_fields").alias("missing_field"))
+    missing_field = F.explode("missing_fields").alias("missing_field")
+    return bindings.select(*_file_columns(bindings), missing_field)
 
 
 def bound_cells(lines: DataFrame, bindings: DataFrame, rules: HeaderRules) -> DataFrame:
@@ -118,3 +120,8 @@ def file_previews(lines: DataFrame, count: int = 5) -> DataFrame:
     )
     previews = first_per_group(data_lines, ["file_id"], ["line_id"], count, "preview_no")
     return previews.select("file_id", "preview_no", "line_id", "line_text")
+
+
+def _file_columns(rows: DataFrame) -> list[str]:
+    """What tells files apart: an id, a path or both."""
+    return [name for name in ("file_id", "file_path") if name in rows.columns]

@@ -3,9 +3,9 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
 from airshed.workspace import checkpointed_with_totals
 
@@ -48,6 +48,11 @@ def union_all(shards: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), shards)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that Catalyst knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def column_named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

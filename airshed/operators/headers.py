@@ -143,23 +143,26 @@ def unique_names(header: Column) -> Column:
     return F.aggregate(F.transform(header, base_name), F.array().cast("array<string>"), append_free)
 
 
-def bind_columns(columns: Sequence[str], exact_only: bool = False) -> dict[str, int | None]:
-    """The position of each batch field among a table's ``columns``; required ones must exist."""
+def bind_columns(columns: Sequence[str], rules: HeaderRules) -> dict[str, int | None]:
+    """The position of each field among a table's ``columns``. Required fields must have one."""
     names = [_snake_case_name(column) for column in columns]
-    tests = (str.__eq__,) if exact_only else (str.__eq__, str.__contains__)
+    if rules.drops_punctuation:
+        names = ["".join(filter(str.isalnum, column.lower())) for column in columns]
+    last_place = {name: at for at, name in enumerate(names)}
+    passes = [(str.__eq__, rules.last_exact_wins), (str.__contains__, rules.last_partial_wins)]
 
     def position_of(spellings: tuple[str, ...]) -> int | None:
         matches = (
-            position
-            for test in tests
+            last_place[name] if last_wins else at
+            for fits, last_wins in passes[: 1 if rules.exact_only else 2]
             for spelling in spellings
-            for position, name in enumerate(names)
-            if test(name, spelling)
+            for at, name in enumerate(names)
+            if fits(name, spelling)
         )
         return next(matches, None)
 
-    positions = {field: position_of(found) for field, found in BATCH_RULES.spellings.items()}
-    missing = [field for field in BATCH_RULES.required if positions[field] is None]
+    positions = {field: position_of(spellings) for field, spellings in rules.spellings.items()}
+    missing = [field for field in rules.required if positions[field] is None]
     if missing:
         raise MissingColumnError(f"No column holds {', '.join(missing)} among {list(columns)}.")
     return positions

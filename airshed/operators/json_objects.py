@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
-    DoubleType,
     MapType,
     StringType,
     StructField,
@@ -52,7 +51,7 @@ def with_json_fields(
     ``text_keys`` are read exactly as spelled. ``number_keys`` come as text of the same value,
     or, without ``quoted_numbers``, as doubles that are null unless the value is a bare number.
     """
-    number_type = StringType() if quoted_numbers else DoubleType()
+    number_type = StringType() if quoted_numbers else VariantType()
     parsed = _with_object(rows, text, _struct_of(text_keys, number_keys, number_type), "fields")
 
     # Text fields hardly ever hold a bare number, so only such rows are parsed a second time.
@@ -63,7 +62,7 @@ def with_json_fields(
     spelled = F.get(_parse_with_marker(_quote_numbers(text), _struct_of(text_keys)), 0)
     merged = F.struct(
         *[F.coalesce(F.col("spelled")[key], fields[key]).alias(key) for key in text_keys],
-        *[fields[key].alias(key) for key in number_keys],
+        *[(fields[k] if quoted_numbers else _bare_number(fields[k])).alias(k) for k in number_keys],
     )
     return (
         with_columns_once(parsed, spelled=F.when(in_doubt, spelled))
@@ -108,6 +107,10 @@ def _parse_with_marker(text: Column, object_type: DataType) -> Column:
     return F.from_json(wrapped, ArrayType(object_type), {"allowSingleQuotes": "false"})
 
 
+def _bare_number(value: Column) -> Column:
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+
+
 def _quote_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
 

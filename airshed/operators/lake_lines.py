@@ -118,7 +118,7 @@ def json_measurements(lines: DataFrame) -> DataFrame:
 
 def detect_formats(lines: DataFrame, rules: HeaderRules = SERVING_RULES) -> DataFrame:
     """One row per visible file: its ``file_format`` and the binding of its first non-blank line."""
-    headers = file_headers(non_blank_lines(visible_files(lines)), "file_path")
+    headers = file_headers(non_blank_lines(visible_files(lines)))
     file_format = _format_name(opens_object(F.col("header_text")))
     return bind_headers(headers, rules).select(
         "file_path",

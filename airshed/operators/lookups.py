@@ -14,8 +14,6 @@ from airshed.operators.ranking import first_rows
 from airshed.operators.serving import flat_cells
 from airshed.workspace import checkpointed
 
-_HOURS_PER_INDEX_ROW = 1024
-
 
 def scan(store: DataFrame, count: int = 10, key_prefix: str | None = None) -> DataFrame:
     """The first rows in key order. A prefix, or a whole key, is pushed down to the files."""
@@ -43,8 +41,10 @@ def range_scans(requests: DataFrame, store: DataFrame) -> DataFrame:
     readings = _stored_readings(store).withColumn(
         "hour_no", period_no(F.col("reading_ts"), HOUR_SECONDS)
     )
-    occupied = readings.groupBy("safe_id", F.floor(hour_no / _HOURS_PER_INDEX_ROW)).agg(
-        F.collect_set(hour_no).alias("hours")
+    occupied = readings.groupBy("safe_id", F.floor(hour_no / 24)).agg(
+        F.collect_set(hour_no).alias("hours"),
+        F.min(hour_no).alias("earliest"),
+        F.max(hour_no).alias("latest"),
     )
     ranges = requests.where(F.col("from_ts") < F.col("to_ts")).withColumns(
         {
@@ -53,9 +53,12 @@ def range_scans(requests: DataFrame, store: DataFrame) -> DataFrame:
             "last_hour": period_no(F.col("to_ts"), HOUR_SECONDS),
         }
     )
-    wanted = F.filter("hours", lambda hour: hour.between(F.col("first_hour"), F.col("last_hour")))
-    probes = ranges.join(occupied, "safe_id").select(
-        "request_id", "safe_id", "from_ts", "to_ts", F.explode(wanted).alias("hour_no")
+    first_hour, last_hour = F.col("first_hour"), F.col("last_hour")
+    probes = (
+        ranges.join(occupied, "safe_id")
+        .where((F.col("latest") >= first_hour) & (F.col("earliest") <= last_hour))
+        .withColumn("hour_no", F.explode("hours"))
+        .where(hour_no.between(first_hour, last_hour))
     )
     return (
         probes.join(readings, ["safe_id", "hour_no"])

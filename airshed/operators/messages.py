@@ -65,14 +65,22 @@ def lake_rows(messages: DataFrame, limit: float = PM25_LIMIT) -> DataFrame:
     return decode_events(messages).select(*EVENT_FIELDS, flag.alias("pm25_exceedance"))
 
 
+def end_of_topic(messages: DataFrame, count: int, newest: bool = False) -> DataFrame:
+    """The ``count`` distinct messages that arrived first, or with ``newest`` last.
+
+    Every occupied second holds a message, so the outermost ``count`` such seconds hold all that
+    are wanted. Finding them reads one column, and only their rows are shuffled.
+    """
+    inwards = F.desc if newest else F.asc
+    timed = messages.withColumn("second", F.unix_seconds("broker_ts"))
+    seconds = timed.select("second").distinct().orderBy(inwards("second")).limit(count)
+    candidates = timed.join(F.broadcast(seconds), "second", "left_semi").drop("second")
+    return candidates.distinct().orderBy(*map(inwards, ARRIVAL_ORDER)).limit(count)
+
+
 def snapshot(messages: DataFrame, count: int = 500) -> DataFrame:
     """The first ``count`` distinct messages in arrival order, with key and value as text."""
-    # Every occupied second holds a message, so the first ``count`` such seconds hold all that are
-    # wanted. Finding them reads one column, and only their rows are shuffled to drop redeliveries.
-    timed = messages.withColumn("second", F.unix_seconds("broker_ts"))
-    first_seconds = timed.select("second").distinct().orderBy("second").limit(count)
-    early = timed.join(F.broadcast(first_seconds), "second", "left_semi")
-    listed = first_rows(early.dropDuplicates(list(MESSAGE_ID)), ARRIVAL_ORDER, count, "list_no")
+    listed = first_rows(end_of_topic(messages, count), ARRIVAL_ORDER, count, "list_no")
     return listed.select("list_no", *MESSAGE_ID, *as_text())
 
 

@@ -34,12 +34,13 @@ def exact_percentiles(
     group = Window.partitionBy(*keys)
     places = {name: place_of(percent, F.col("value_count")) for name, percent in percents.items()}
     before, size = F.col("before"), F.col("size")
+    holds_place = F.exists(F.array(*places.values()), lambda at: (at - before).between(1, size))
     wanted_bands = (
         banded.groupBy(*keys, "band")
         .agg(F.sum("count").alias("size"))
         .withColumn("before", F.sum(size).over(group.orderBy("band")) - size)
         .withColumn("value_count", F.sum(size).over(group))
-        .where(F.exists(F.array(*places.values()), lambda at: at.between(before + 1, before + size)))
+        .where(holds_place)
     )
     in_band = Window.partitionBy(*keys, "band").orderBy(value)
     return (

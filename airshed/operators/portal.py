@@ -1,5 +1,7 @@
 """The data portal's wide export: a table of text cells plus ``row_no``, the line order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,63 +9,59 @@ from airshed.functions.numbers import number
 from airshed.functions.text import has_content, non_empty
 from airshed.functions.times import batch_time
 from airshed.operators.frames import column_named, with_columns_once
-from airshed.operators.headers import bind_columns, field_column, normalise_columns
+from airshed.operators.headers import (
+    BATCH_RULES,
+    INGEST_RULES,
+    HeaderRules,
+    bind_columns,
+    field_column,
+    normalise_columns,
+)
 from airshed.schema import SERVING_MEASURES
 
 VALID = "valid"
 
-# The portal's own column for each event field, with its name normalised.
-PORTAL_COLUMNS = {
-    "sensor_id": "datasourceid",
-    "event_time": "measurement_time",
-    "pm25": "pm2_5concmassindividual_value",
-    "no2": "no2concindividual_value",
-    "temperature": "temperatureambientindividual_value",
-    "humidity": "relhumidambientindividual_value",
-    "latitude": "latitude",
-    "longitude": "longitude",
-}
-
 
 def cell_columns(export: DataFrame) -> list[str]:
     """The export's own columns, in order."""
     return [name for name in export.columns if name != "row_no"]
 
 
-def detect_mapping(export: DataFrame, exact_only: bool = False) -> dict[str, str | None]:
-    """The name of the column that holds each field of the batch job."""
+def detect_mapping(export: DataFrame, rules: HeaderRules = BATCH_RULES) -> dict[str, str | None]:
+    """The name of the column that holds each field."""
     columns = cell_columns(export)
     return {
         field: None if position is None else columns[position]
-        for field, position in bind_columns(columns, exact_only).items()
+        for field, position in bind_columns(columns, rules).items()
     }
 
 
-def bound_fields(export: DataFrame, exact_only: bool = False) -> DataFrame:
-    """``row_no`` and the raw text of each batch field; null for an optional field it lacks."""
+def bound_fields(
+    export: DataFrame, rules: HeaderRules = BATCH_RULES, extra: Sequence[str] = ()
+) -> DataFrame:
+    """``row_no``, the raw text of each field, and any ``extra`` columns by normalised name.
+
+    An optional field that has no column is null.
+    """
     columns = cell_columns(export)
-    positions = bind_columns(columns, exact_only)
     table = normalise_columns(export.select("row_no", *map(column_named, columns)))
     cells = [F.col(name) for name in cell_columns(table)]
-    return table.select(
-        "row_no",
-        *[
-            (F.lit(None) if at is None else cells[at]).cast("string").alias(field_column(field))
-            for field, at in positions.items()
-        ],
-    )
+    fields = [
+        (F.lit(None) if at is None else cells[at]).cast("string").alias(field_column(field))
+        for field, at in bind_columns(columns, rules).items()
+    ]
+    return table.select("row_no", *fields, *extra)
 
 
 def event_cells(export: DataFrame) -> DataFrame:
-    """The raw text of the event fields, by ``line_id``, of an export in the portal's layout."""
-    fields = [F.col(column).alias(field) for field, column in PORTAL_COLUMNS.items()]
-    return export.select(F.col("row_no").alias("line_id"), *fields)
+    """The raw text of the event fields by ``line_id``, ready to be published."""
+    return bound_fields(export, INGEST_RULES).withColumnRenamed("row_no", "line_id")
 
 
-def typed_readings(export: DataFrame, exact_only: bool = False) -> DataFrame:
+def typed_readings(export: DataFrame, rules: HeaderRules = BATCH_RULES) -> DataFrame:
     """Every row typed, with a ``verdict`` that is ``valid`` or the first reason why not."""
     typed = with_columns_once(
-        bound_fields(export, exact_only),
+        bound_fields(export, rules),
         event_ts=batch_time(F.col("event_time")),
         **{name: number(F.col(name)) for name in SERVING_MEASURES},
     )

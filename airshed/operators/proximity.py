@@ -6,6 +6,7 @@ whole patches of sites at a time.
 """
 
 import math
+from collections.abc import Callable
 from itertools import count
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from airshed.functions.geo import EARTH_RADIUS_KM, cartesian_km, distance_km
 from airshed.functions.numbers import comparable
 from airshed.operators.frames import union_all
 from airshed.operators.ranking import first_per_group
-from airshed.workspace import checkpointed
+from airshed.workspace import checkpointed, checkpointed_with_totals
 
 _AXES = ("x", "y", "z")
 _FINEST_SEARCH_KM = 0.001
@@ -93,24 +94,26 @@ def neighbourhoods(sensors: DataFrame, radius_km: float) -> Neighbourhoods:
     point = F.col("point")
     sites = sensors.select("site").distinct().withColumn("point", cartesian_km(F.col("site")))
     chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
+    corners = [_corner(F.min, point).alias("low"), _corner(F.max, point).alias("high")]
+    nearest, farthest = _distances_to_box(point, F.col("low"), F.col("high"))
 
     covered = []
     undecided = sites.withColumn("parent", F.explode(_blocks_around(point, F.lit(radius_km))))
+    parent = _cube(point, F.lit(2 * radius_km))
     for level in count():
-        parent = _patch(point, radius_km, level - 1) if level else _cube(point, F.lit(2 * radius_km))
-        boxes = sites.groupBy(
-            parent.alias("parent"), _patch(point, radius_km, level).alias("patch")
-        ).agg(_corner(F.min, point).alias("low"), _corner(F.max, point).alias("high"))
-        nearest, farthest = _distances_to_box(point, F.col("low"), F.col("high"))
-        touched = checkpointed(
+        patch = _patch(point, radius_km, level)
+        boxes = sites.groupBy(parent.alias("parent"), patch.alias("patch")).agg(*corners)
+        touched, totals = checkpointed_with_totals(
             undecided.join(boxes, "parent")
             .where(nearest <= chord)
-            .select("site", "point", "patch", (farthest <= chord).alias("inside"))
+            .select("site", "point", "patch", (farthest <= chord).alias("inside")),
+            on_rim=F.count_if(~F.col("inside")),
         )
         covered.append(touched.where("inside").select("site", "patch"))
-        undecided = touched.where("not inside").select("site", point, F.col("patch").alias("parent"))
-        if undecided.isEmpty():
+        if not totals["on_rim"]:
             break
+        undecided = touched.where("not inside").selectExpr("site", "point", "patch AS parent")
+        parent = patch
 
     reach = union_all(covered)
     own_patches = F.array(*[_patch(point, radius_km, depth) for depth in range(len(covered))])
@@ -138,7 +141,7 @@ def _blocks_around(point: Column, reach: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(7)), block)
 
 
-def _corner(extreme, point: Column) -> Column:
+def _corner(extreme: Callable[[Column], Column], point: Column) -> Column:
     return F.struct(*[extreme(point[axis]).alias(axis) for axis in _AXES])
 
 

@@ -69,14 +69,16 @@ def _pieces(
 ) -> DataFrame:
     """The runs within each chunk, numbered from 1 in ``piece_no``."""
     time = order[0]
+    chunks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fields = [name for name in rows.columns if name not in keys]
     in_chunk = Window.partitionBy(*keys, "chunk").orderBy(*order)
     previous = F.struct(*[F.lag(name).over(in_chunk).alias(name) for name in fields])
     opens = ~F.coalesce(continues(F.col("previous"), F.struct(*fields)), F.lit(False))
     so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        rows.repartitionByRange(*keys, *order)
+        rows.repartitionByRange(chunks, *keys, *order)
         .withColumn("chunk", F.spark_partition_id())
+        .repartitionById(chunks, "chunk")
         .withColumns(
             {
                 "previous": previous,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.analytics import estimates, maps, series, summaries
+from airshed.analytics import air_index, estimates, maps, series, summaries
 from airshed.sources.tables import read_table
 
 
@@ -57,6 +57,16 @@ def hourly_series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.gap_filled_hours(_events(spark, data_dir))
 
 
+def daily_air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each sensor's complete days into the Air Quality Index and its health category."""
+    return air_index.daily_index(_events(spark, data_dir))
+
+
+def hourly_nowcast_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each sensor's hours the NowCast, the index shown before a day is complete."""
+    return air_index.nowcast(_events(spark, data_dir))
+
+
 def daily_grid_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregate events per day into map cells of a hundredth of a degree."""
     return maps.daily_grid(_events(spark, data_dir))

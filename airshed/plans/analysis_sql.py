@@ -125,6 +125,43 @@ SELECT sensor_id, hour_start + to_hours(step), pm25 + (next_pm25 - pm25) * step
 FROM (SELECT *, unnest(range(1, span)) AS step FROM gaps)
 """
 
+
+def _indexed(rows: str, pm25: str) -> str:
+    return f"""
+SELECT * EXCLUDE (tenths, category, low, high, index_low, index_high),
+       round(index_low + (index_high - index_low) * (tenths - low) / (high - low))::INT AS aqi,
+       category
+FROM (SELECT *, floor(round(greatest({pm25}, 0) * 10, 6)) AS tenths FROM ({rows}))
+ASOF JOIN (VALUES ('good', 0, 90, 0, 50), ('moderate', 91, 354, 51, 100),
+                  ('unhealthy_for_sensitive_groups', 355, 554, 101, 150),
+                  ('unhealthy', 555, 1254, 151, 200), ('very_unhealthy', 1255, 2254, 201, 300),
+                  ('hazardous', 2255, 3254, 301, 500))
+    AS bands(category, low, high, index_low, index_high) ON tenths >= low
+"""
+
+
+DAILY_AIR_QUALITY_INDEX = _indexed(
+    f"SELECT sensor_id, event_date, avg_pm25 FROM ({SENSOR_DAY_SUMMARY}) WHERE pm25_hours >= 18",
+    "avg_pm25",
+)
+
+_NOWCASTS = f"""
+WITH {_HOURLY},
+recent AS (
+    SELECT now.sensor_id, now.hour_start, age, greatest(earlier.pm25, 0) AS level
+    FROM (SELECT *, unnest(range(12)) AS age FROM hourly) AS now
+    JOIN hourly AS earlier
+        ON earlier.sensor_id = now.sensor_id AND earlier.hour_start = now.hour_start - to_hours(age)
+),
+weighed AS (
+    SELECT *, pow(greatest(0.5, min(level) OVER hours / nullif(max(level) OVER hours, 0)), age)
+                  AS weight
+    FROM recent WINDOW hours AS (PARTITION BY sensor_id, hour_start))
+SELECT sensor_id, hour_start, sum(weight * level) / sum(weight) AS nowcast_pm25
+FROM weighed GROUP BY sensor_id, hour_start HAVING count(*) FILTER (age < 3) >= 2
+"""
+HOURLY_NOWCAST_INDEX = _indexed(_NOWCASTS, "nowcast_pm25")
+
 DAILY_GRID_MAP = f"""
 WITH {sql.TIMED_EVENTS}
 SELECT event_date, floor(latitude * 100)::INT AS cell_lat, floor(longitude * 100)::INT AS cell_lon,
@@ -164,10 +201,12 @@ cells AS (
     SELECT DISTINCT sensor_id, cell_lat,
            (floor(longitude * 100)::INT + east + 54000) % 36000 - 18000 AS cell_lon
     FROM (SELECT *, unnest(range(-width, width + 1)) AS east
-          FROM (SELECT *, floor(latitude * 100)::INT + unnest(range(-3, 4)) AS cell_lat FROM levels))
+          FROM (SELECT *, floor(latitude * 100)::INT + unnest(range(-3, 4)) AS cell_lat
+                FROM levels))
     WHERE cell_lat BETWEEN -9000 AND 8999),
 points AS (
-    SELECT *, (cell_lat::DOUBLE + 0.5) / 100 AS latitude, (cell_lon::DOUBLE + 0.5) / 100 AS longitude
+    SELECT *, (cell_lat::DOUBLE + 0.5) / 100 AS latitude,
+           (cell_lon::DOUBLE + 0.5) / 100 AS longitude
     FROM cells),
 weighed AS (
     SELECT cell_lat, cell_lon, level, {sql.distance_km("levels", "points")} AS distance_km,
@@ -190,7 +229,8 @@ reached AS (
     SELECT event_date, sensor_id, sensor_id AS member_id FROM hot
     UNION
     SELECT reached.event_date, reached.sensor_id, neighbour_id
-    FROM reached JOIN links ON links.event_date = reached.event_date AND links.sensor_id = member_id)
+    FROM reached
+    JOIN links ON links.event_date = reached.event_date AND links.sensor_id = member_id)
 SELECT event_date, sensor_id, min(member_id) AS region_id, count(*) AS region_size
 FROM reached GROUP BY event_date, sensor_id
 """

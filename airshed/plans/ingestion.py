@@ -49,13 +49,12 @@ def validate_portal_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save two repeatable samples of the portal export: one for trials, one to check by eye."""
-    export = read_table(spark, data_dir, "portal_rows")
-    return union_all(
-        portal.write_sample(export, new_folder(spark, "sample"), size).rows.select(
-            F.lit(size).alias("sample_size"), "row_no", "datasourceid", "measurement_time"
-        )
-        for size in (portal.DEFAULT_SAMPLE_SIZE, _SPOT_CHECK_SIZE)
-    )
+    rows, samples = read_table(spark, data_dir, "portal_rows"), []
+    # With one seed, a smaller sample lies inside a larger one and can be drawn from it.
+    for size in (portal.DEFAULT_SAMPLE_SIZE, _SPOT_CHECK_SIZE):
+        rows = portal.write_sample(rows, new_folder(spark, "sample"), size).rows
+        samples.append(rows.withColumn("sample_size", F.lit(size)))
+    return union_all(samples).select("sample_size", "row_no", "datasourceid", "measurement_time")
 
 
 def lake_event_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +65,7 @@ def lake_event_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_measurements_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read files that may each be JSON or CSV into the same six text fields."""
     lines = read_table(spark, data_dir, "lake_lines")
-    return serving.detected_measurements(lines, new_folder(spark, "formats")).drop("file_path")
+    return serving.read_any_format(lines, new_folder(spark, "formats")).rows.drop("file_path")
 
 
 def topic_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

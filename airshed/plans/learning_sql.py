@@ -1,4 +1,7 @@
-"""The one model of :mod:`airshed.plans.learning` that has an exact statement in DuckDB SQL."""
+"""What can be stated exactly about the queries in :mod:`airshed.plans.learning`, in DuckDB SQL.
+
+For most models that is the rows they must cover, not what they predict for them.
+"""
 
 from airshed.plans import sql_fragments as sql
 
@@ -22,3 +25,40 @@ factors_0 AS (SELECT DISTINCT sensor_id, 1::DOUBLE AS level_factor FROM hourly),
 {_ITERATIONS}
 FROM factors_10
 """
+
+_HOURS = f"""{sql.TIMED_EVENTS},
+hours AS (
+    SELECT sensor_id, date_trunc('hour', event_ts) AS hour_start, avg(pm25) AS pm25,
+           max(pm25) AS peak_pm25
+    FROM readings GROUP BY sensor_id, hour_start)"""
+
+HOURS_TO_FORECAST = f"""
+WITH {_HOURS}
+SELECT sensor_id, now.hour_start, now.pm25 AS actual_pm25, before.pm25 AS previous_pm25
+FROM hours AS now JOIN hours AS before USING (sensor_id)
+WHERE now.hour_start = before.hour_start + INTERVAL 1 HOUR AND now.hour_start >= '2024-03-12'
+"""
+
+EXCEEDANCE_OUTCOMES = f"""
+WITH {_HOURS}
+SELECT sensor_id, now.hour_start, (max(ahead.peak_pm25) > 35)::INT AS exceeded
+FROM hours AS now JOIN hours AS ahead USING (sensor_id)
+WHERE date_diff('hour', now.hour_start, ahead.hour_start) BETWEEN 1 AND 3
+  AND now.hour_start >= '2024-03-12'
+GROUP BY sensor_id, now.hour_start
+"""
+
+ROWS_WITH_DUST_SIGNAL = f"""
+SELECT row_no, {sql.number("pm2_5concmassindividual_value")} AS pm25
+FROM portal_rows WHERE coalesce({sql.number("c23")}, {sql.number("c25")}) IS NOT NULL
+"""
+
+NO2_SHAPES = f"""
+WITH {sql.TIMED_EVENTS},
+blocks AS (
+    SELECT sensor_id, hour(event_ts) // 4 AS block, count(*) AS readings, avg(no2) AS level,
+           level / avg(level) OVER (PARTITION BY sensor_id) AS share
+    FROM timed_events WHERE no2 IS NOT NULL GROUP BY sensor_id, block)
+SELECT sensor_id, sum(readings)::BIGINT AS reading_count, list(share ORDER BY block) AS shape
+FROM blocks GROUP BY sensor_id HAVING count(*) = 6 AND min(level) > 0
+"""

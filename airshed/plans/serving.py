@@ -12,25 +12,27 @@ from airshed.workspace import new_folder
 
 def serving_bulk_file_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the serving table's bulk-load file from the JSON lake."""
-    lines, folder = read_table(spark, data_dir, "lake_lines"), new_folder(spark, "bulk")
-    return loading.write_bulk_file(loading.lake_measurements(lines, folder), folder).rows
+    folder = new_folder(spark, "bulk")
+    rows = loading.rows_from_lake(read_table(spark, data_dir, "lake_lines"), folder).rows
+    loading.write_bulk_file(rows, folder)
+    return rows
 
 
 def serving_bulk_file_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the serving table's bulk-load file from CSV exports with differing headers."""
-    lines, folder = read_table(spark, data_dir, "export_lines"), new_folder(spark, "bulk")
-    return loading.write_bulk_file(loading.export_measurements(lines, folder), folder).rows
+    folder = new_folder(spark, "bulk")
+    rows = loading.rows_from_exports(read_table(spark, data_dir, "export_lines"), folder).rows
+    loading.write_bulk_file(rows, folder)
+    return rows
 
 
 def serving_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the JSON lake into a copy of the serving table, so each key shows its newest row."""
     folder = new_folder(spark, "serving")
-    load = loading.load_serving_table(
-        loading.lake_measurements(read_table(spark, data_dir, "lake_lines"), folder),
-        ServingTable(spark, f"{folder}/table"),
-        initial=_store(spark, data_dir),
-    )
-    return load.rows.select("row_key", *flat_cells())
+    rows = loading.rows_from_lake(read_table(spark, data_dir, "lake_lines"), folder).rows
+    table = ServingTable(spark, f"{folder}/table")
+    table.load(rows, initial=_store(spark, data_dir))
+    return table.read().select("row_key", *flat_cells())
 
 
 def serving_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

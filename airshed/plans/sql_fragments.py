@@ -140,7 +140,8 @@ readings AS (FROM timed_events WHERE pm25 IS NOT NULL)"""
 
 VISIBLE_LINES = f"""
 visible_lines AS MATERIALIZED (
-    SELECT line_id, file_path, {trimmed("line_text")} AS line, {json_object("line_text")} AS payload,
+    SELECT line_id, file_path, {trimmed("line_text")} AS line,
+           {json_object("line_text")} AS payload,
            regexp_matches(file_path, '(^|/)part[^/]*$') AS in_part_file
     FROM lake_lines
     WHERE NOT regexp_matches(file_path, '(^|/)[_.]'))"""

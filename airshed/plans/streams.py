@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airshed.functions.numbers import number
 from airshed.operators.serving import flat_cells
 from airshed.schema import SERVING_MEASURES
+from airshed.sources.lake import read_streamed_lake
 from airshed.sources.serving_table import ServingTable
 from airshed.sources.tables import read_table, table_path
 from airshed.sources.topics import FolderTopic
@@ -20,7 +21,7 @@ def stream_ingest_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every delivery into the JSON lake while keeping the running figures per sensor."""
     folder = new_folder(spark, "ingest")
     ingest.run_ingest(_consumer(spark, data_dir), f"{folder}/lake", folder)
-    return ingest.read_lake(spark, f"{folder}/lake")
+    return read_streamed_lake(spark, f"{folder}/lake")
 
 
 def stream_running_averages(spark: SparkSession, data_dir: str) -> DataFrame:

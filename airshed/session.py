@@ -7,14 +7,15 @@ from pyspark.sql import SparkSession
 _REQUIRED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.legacy.timeParserPolicy": "CORRECTED",
-    "spark.sql.json.enablePartialResults": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Set unless the session has its own value: split skewed joins, keep streaming state off the
-# heap, and merge a busy sensor's sessions before they are shuffled.
+# Set unless the session has its own value: split skewed joins, keep generated methods small enough
+# for the JVM to compile, keep streaming state off the heap, and merge a busy sensor's sessions
+# before they are shuffled.
 _PREFERRED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

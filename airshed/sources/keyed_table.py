@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airshed.errors import NoResultsError
+from airshed.operators.frames import no_rows
 from airshed.operators.ranking import last_per_key
 from airshed.session import configure
 from airshed.sources.files import StoragePath, is_complete
@@ -95,11 +96,11 @@ class KeyedTable:
         self._written_here.append(version)
 
     def _read(self, versions: list[str]) -> DataFrame:
+        if versions:
+            return self._spark.read.load(versions, "parquet", self._schema)
         if self._schema is None:
-            if not versions:
-                raise NoResultsError(f"{self._path} holds no table.")
-            return self._spark.read.parquet(*versions)
-        return self._spark.read.schema(self._schema).parquet(*versions)
+            raise NoResultsError(f"{self._path} holds no table.")
+        return no_rows(self._spark, self._schema)
 
     def _all_versions(self) -> list[str]:
         names = StoragePath(self._spark, self._path).child_names()

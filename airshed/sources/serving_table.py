@@ -36,16 +36,17 @@ class ServingTable:
         if not self.exists():
             self._table.replace(_without_arrival(initial).orderBy("row_key"))
 
-    def load(self, rows: DataFrame, order: str, initial: DataFrame | None = None) -> None:
+    def load(self, rows: DataFrame, initial: DataFrame | None = None) -> None:
         """Merge flat keyed ``rows`` into a new version of the whole table.
 
-        For each key, the row that is last by ``order`` replaces the stored one. A table that does
-        not exist yet is created, from ``initial`` if that is given.
+        For each key, the row with the highest ``line_id`` replaces the stored one. A table that
+        does not exist yet is created, from ``initial`` if that is given.
         """
-        loaded = last_per_key(rows.select("row_key", order, *families()), ["row_key"], [order])
+        cells = rows.select("row_key", "line_id", *families())
+        loaded = last_per_key(cells, ["row_key"], ["line_id"]).drop("line_id")
         starts_now = initial is not None and not self.exists()
         stored = _without_arrival(initial) if starts_now else self._table.read()
-        both = union_all([stored, loaded.drop(order).withColumn("is_loaded", F.lit(True))])
+        both = union_all([stored, loaded.withColumn("is_loaded", F.lit(True))])
         # With at most two rows per key, one range shuffle serves both the merge and the key order.
         merged = last_per_key(both.repartitionByRange("row_key"), ["row_key"], ["is_loaded"])
         self._table.replace(merged.drop("is_loaded").sortWithinPartitions("row_key"))

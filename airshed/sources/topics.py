@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.errors import ConfigurationError
+from airshed.operators.frames import no_rows
 from airshed.schema import MESSAGE_SCHEMA
 from airshed.session import configure
 from airshed.sources.files import StoragePath, is_complete
@@ -138,7 +139,7 @@ class FolderTopic:
         saved = f"{progress_dir}/starting_offsets"
         if not is_complete(spark, saved):
             exists = StoragePath(spark, self.path).exists()
-            present = self.read(spark) if exists else spark.createDataFrame([], MESSAGE_SCHEMA)
+            present = self.read(spark) if exists else no_rows(spark, MESSAGE_SCHEMA)
             ends = present.groupBy("topic", "partition_no").agg(
                 F.max("offset_no").alias("end_offset")
             )

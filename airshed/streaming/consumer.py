@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from airshed.schema import MESSAGE_ID
 from airshed.sources.keyed_table import KeyedTable
 from airshed.sources.topics import Topic
+from airshed.streaming.redeliveries import first_deliveries
 
 _POLL_SECONDS = 0.2
 
@@ -28,9 +28,13 @@ class Consumer:
     follow: bool = False
 
     def messages(self) -> DataFrame:
-        """The topic as a stream."""
+        """The topic as a stream of deliveries."""
         return self.topic.stream(self.spark, self.progress_dir)
 
+    def distinct_messages(self) -> DataFrame:
+        """The topic as a stream without redeliveries, and without the keys, which no job reads."""
+        return first_deliveries(self.messages().drop("msg_key"))
+
     def run(self, **outputs: DataStreamWriter) -> None:
         """Start the outputs and wait. If one fails, or ends while following, all are stopped."""
         with ExitStack() as running:
@@ -54,11 +58,6 @@ class Consumer:
             pass
 
 
-def first_deliveries(rows: DataFrame) -> DataFrame:
-    """Drop redelivered messages, however long after the first delivery they come."""
-    return rows.dropDuplicates(list(MESSAGE_ID))
-
-
 def appending(rows: DataFrame, path: str, file_format: str = "parquet") -> DataStreamWriter:
     """Append to a folder. Its commit log makes each row appear once, also across restarts."""
     return rows.writeStream.format(file_format).option("path", path)

@@ -18,11 +18,12 @@ from airshed.operators.ranking import last_per_key
 from airshed.operators.reports import exceedance_count, mean_pollutants
 from airshed.schema import ARRIVAL_ORDER, PM25_LIMIT, SERVING_MEASURES
 from airshed.sources.keyed_table import KeyedTable
-from airshed.streaming.consumer import Consumer, appending, each_batch, first_deliveries, upserting
+from airshed.streaming.consumer import Consumer, appending, each_batch, upserting
+from airshed.streaming.redeliveries import first_deliveries
 
 
 def timed_messages(messages: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The arrival columns, sensor, ``measures`` and ``event_ts`` of messages with a readable time."""
+    """The messages with a readable time: arrival columns, sensor, measures and ``event_ts``."""
     events = decode_events(messages, ["event_time", "sensor_id", *measures])
     timed = with_columns_once(events, event_ts=readable_time(F.col("event_time")))
     return timed.where(F.col("event_ts").isNotNull()).drop("event_time")
@@ -52,15 +53,16 @@ def keep_hourly_windows(
     depends on the message alone, so the answer is the same on a replay.
     """
     hour_start, is_late = F.date_trunc("hour", "event_ts"), F.col("is_late")
-    events = timed_messages(consumer.messages(), ["pm25", "no2"]).withColumns(
-        {
-            "hour_start": hour_start,
-            "is_late": F.col("broker_ts") > _plus(hour_start, HOUR_SECONDS + grace_seconds),
-        }
-    )
+    deadline = _plus(hour_start, HOUR_SECONDS + grace_seconds)
+
+    def judged(messages: DataFrame) -> DataFrame:
+        return timed_messages(messages, ["pm25", "no2"]).withColumns(
+            {"hour_start": hour_start, "is_late": F.col("broker_ts") > deadline}
+        )
+
     keys = ["sensor_id", "hour_start"]
     hours = (
-        first_deliveries(events)
+        judged(consumer.distinct_messages())
         .withColumns({name: F.when(~is_late, F.col(name)) for name in ("pm25", "no2")})
         .groupBy(*keys)
         .agg(
@@ -71,7 +73,7 @@ def keep_hourly_windows(
         )
     )
     table = KeyedTable(consumer.spark, f"{output_dir}/hours", keys, hours.schema)
-    late = first_deliveries(events.where(is_late).drop("is_late"))
+    late = first_deliveries(judged(consumer.messages()).where(is_late).drop("is_late"))
     consumer.run(hours=upserting(hours, table), late=appending(late, f"{output_dir}/late_messages"))
     return table.read()
 
@@ -81,11 +83,11 @@ def keep_sliding_days(consumer: Consumer, output_dir: str, limit: float = PM25_L
 
     All periods are stored, because a later reading can take a mean back under the limit.
     """
-    readings = first_deliveries(timed_messages(consumer.messages(), ["pm25"]).dropna(subset="pm25"))
+    readings = timed_messages(consumer.distinct_messages(), ["pm25"]).dropna(subset="pm25")
     periods = (
         readings.groupBy("sensor_id", F.window("event_ts", "24 hours", "6 hours"))
         .agg(F.count("*").alias("reading_count"), F.avg("pm25").alias("avg_pm25"))
-        .select("sensor_id", F.col("window.start").alias("period_start"), "reading_count", "avg_pm25")
+        .selectExpr("sensor_id", "window.start AS period_start", "reading_count", "avg_pm25")
     )
     stored = _keep_upserted(consumer, periods, output_dir, ["sensor_id", "period_start"])
     return stored.where(comparable(F.col("avg_pm25")) > limit)
@@ -98,7 +100,7 @@ def keep_sessions(
     # Times are whole seconds, so the extra half keeps a silence of exactly the limit inside.
     session = F.session_window("event_ts", f"{silence_seconds}.5 seconds")
     sessions = (
-        first_deliveries(timed_messages(consumer.messages(), ["pm25"]))
+        timed_messages(consumer.distinct_messages(), ["pm25"])
         .groupBy("sensor_id", session)
         .agg(
             F.min("event_ts").alias("start_ts"),

@@ -10,25 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.events import geolocated
-from airshed.operators.messages import decode_leniently
+from airshed.operators.frames import no_rows, union_all
+from airshed.operators.messages import decode_leniently, end_of_topic
 from airshed.operators.ranking import first_rows, top_sensors
 from airshed.operators.reports import exceedance_count
 from airshed.schema import ARRIVAL_ORDER, EVENT_FIELDS, MESSAGE_ID, PM25_LIMIT
 from airshed.sources.keyed_table import KeyedTable
-from airshed.streaming.consumer import Consumer, each_batch, first_deliveries
+from airshed.streaming.consumer import Consumer, each_batch
 
 
 def keep_event_feed(consumer: Consumer, output_dir: str) -> DataFrame:
     """Append every message as an event, with malformed payloads kept as raw text."""
-    events = decode_leniently(consumer.messages()).select(*MESSAGE_ID, *EVENT_FIELDS, "raw_value")
-    return consumer.append_to(first_deliveries(events), output_dir)
+    events = decode_leniently(consumer.distinct_messages())
+    return consumer.append_to(events.select(*MESSAGE_ID, *EVENT_FIELDS, "raw_value"), output_dir)
 
 
 def keep_map_points(consumer: Consumer, output_dir: str) -> DataFrame:
     """Append every event that has both coordinates."""
     fields = ["sensor_id", "latitude", "longitude", "pm25"]
-    points = geolocated(decode_leniently(consumer.messages(), fields)).select(*MESSAGE_ID, *fields)
-    return consumer.append_to(first_deliveries(points), output_dir)
+    points = geolocated(decode_leniently(consumer.distinct_messages(), fields))
+    return consumer.append_to(points.select(*MESSAGE_ID, *fields), output_dir)
 
 
 def keep_kpis(consumer: Consumer, output_dir: str) -> DataFrame:
@@ -54,19 +55,20 @@ def keep_latest_events(consumer: Consumer, output_dir: str, count: int = 50) ->
     The table is the only state: a redelivered message is either in it or too old to get in.
     """
     fields = ["event_time", "sensor_id", "pm25", "no2"]
-    events = decode_leniently(consumer.messages(), fields).select(*MESSAGE_ID, "broker_ts", *fields)
+    messages = consumer.messages()
 
-    def latest(candidates: DataFrame) -> DataFrame:
-        newest_first = [F.desc(column) for column in ARRIVAL_ORDER]
-        newest = candidates.distinct().orderBy(*newest_first).limit(count)
+    def latest(batch: DataFrame, *listed: DataFrame) -> DataFrame:
+        newcomers = decode_leniently(end_of_topic(batch, count, newest=True), fields)
+        candidates = union_all([newcomers.select(*MESSAGE_ID, "broker_ts", *fields), *listed])
+        newest = candidates.distinct().orderBy(*map(F.desc, ARRIVAL_ORDER)).limit(count)
         return first_rows(newest, ARRIVAL_ORDER, count, "list_no")
 
-    table = _table_for(consumer, output_dir, events, latest)
+    table = _table_for(consumer, output_dir, messages, latest)
 
     def refresh(batch: DataFrame) -> None:
-        table.replace(latest(batch.unionByName(table.read().drop("list_no"))))
+        table.replace(latest(batch, table.read().drop("list_no")))
 
-    consumer.run(view=each_batch(events, refresh))
+    consumer.run(view=each_batch(messages, refresh))
     return table.read()
 
 
@@ -94,9 +96,7 @@ def headline_figures(totals: DataFrame) -> DataFrame:
 def _keep_view(
     consumer: Consumer, output_dir: str, view: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    fields = ["sensor_id", "pm25"]
-    events = decode_leniently(consumer.messages(), fields).select(*MESSAGE_ID, *fields)
-    totals = sensor_totals(first_deliveries(events))
+    totals = sensor_totals(decode_leniently(consumer.distinct_messages(), ["sensor_id", "pm25"]))
     table = _table_for(consumer, output_dir, totals, view)
     consumer.run(view=each_batch(totals, lambda batch: table.replace(view(batch)), "complete"))
     return table.read()
@@ -106,5 +106,5 @@ def _table_for(
     consumer: Consumer, path: str, stream: DataFrame, view: Callable[[DataFrame], DataFrame]
 ) -> KeyedTable:
     """The table that will hold ``view`` of the stream's batches."""
-    no_batch = consumer.spark.createDataFrame([], stream.schema)
+    no_batch = no_rows(consumer.spark, stream.schema)
     return KeyedTable(consumer.spark, path, schema=view(no_batch).schema)

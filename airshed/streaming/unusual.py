@@ -7,7 +7,8 @@ from airshed.analytics.summaries import pm25_percentiles
 from airshed.operators.frames import measured
 from airshed.operators.messages import decode_events
 from airshed.schema import MESSAGE_ID
-from airshed.streaming.consumer import Consumer, first_deliveries
+from airshed.streaming.consumer import Consumer
+from airshed.streaming.redeliveries import first_deliveries
 
 _SALTS = 64
 
@@ -27,7 +28,7 @@ def keep_unusual_readings(consumer: Consumer, output_dir: str, limits: DataFrame
         .where(F.col("pm25") > F.col("usual_limit"))
         .select(*MESSAGE_ID, "sensor_id", "pm25", "usual_limit")
     )
-    # Redeliveries are dropped last, so that only the few flagged messages must be remembered.
+    # Redeliveries are dropped last, so that only the few flagged messages are shuffled.
     return consumer.append_to(first_deliveries(flagged), output_dir)
 
 

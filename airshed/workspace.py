@@ -51,18 +51,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def checkpointed_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
     """Checkpoint ``rows`` and work out the named aggregates over them in the same pass."""
     seen = Observation()
-    stored = checkpointed(rows.observe(seen, *[total.alias(name) for name, total in totals.items()]))
-    return stored, seen.get
-
-
-def staged(rows: DataFrame, label: str) -> DataFrame:
-    """Like :func:`checkpointed`, as a Parquet table.
-
-    This costs more up front, but later reads can skip columns and know the table's real size.
-    """
-    path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    named = [total.alias(name) for name, total in totals.items()]
+    return checkpointed(rows.observe(seen, *named)), seen.get
 
 
 @contextmanager
