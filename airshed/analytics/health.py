@@ -9,12 +9,9 @@ from airshed.functions.times import HOUR_SECONDS, period_no
 from airshed.operators.events import pm25_readings, positioned_events, timed_events
 from airshed.operators.frames import broadcast_if_small
 from airshed.operators.percentiles import exact_percentiles, place_of, value_counts
-from airshed.operators.runs import find_runs
+from airshed.operators.runs import run_extent, sensor_runs
 from airshed.workspace import checkpointed
 
-SENSOR = ("sensor_id",)
-SERIES_ORDER = ("event_ts", "event_seq")
-
 _SENSOR_DAY = ["sensor_id", "event_date"]
 _ROWS_SORTED_IN_ONE_TASK = 500_000
 
@@ -37,27 +34,15 @@ def outages(events: DataFrame, silence_seconds: int = 2 * HOUR_SECONDS) -> DataF
 
 def stuck_runs(events: DataFrame, min_times: int = 6) -> DataFrame:
     """The stretches in which a sensor repeats one PM2.5 value at ``min_times`` or more times."""
-    runs = find_runs(
-        pm25_readings(events).select(*SENSOR, *SERIES_ORDER, "pm25"),
-        SENSOR,
-        SERIES_ORDER,
+    runs = sensor_runs(
+        pm25_readings(events),
+        ["pm25"],
         continues=lambda previous, row: previous["pm25"] == row["pm25"],
         keep=F.col("time_count") >= min_times,
     )
     return runs.select(*run_extent(), "first.pm25")
 
 
-def run_extent() -> list[Column]:
-    """The columns that say where a run of a sensor's readings lies."""
-    return [
-        F.col("sensor_id"),
-        F.col("first.event_seq").alias("first_seq"),
-        F.col("first.event_ts").alias("start_ts"),
-        F.col("last.event_ts").alias("end_ts"),
-        F.col("row_count").alias("reading_count"),
-    ]
-
-
 def position_history(events: DataFrame) -> DataFrame:
     """Each sensor's stays at one position, each valid until the next begins."""
 
@@ -66,12 +51,7 @@ def position_history(events: DataFrame) -> DataFrame:
         return same_latitude & (previous["longitude"] == row["longitude"])
 
     located = timed_events(positioned_events(events))
-    stays = find_runs(
-        located.select(*SENSOR, *SERIES_ORDER, "latitude", "longitude"),
-        SENSOR,
-        SERIES_ORDER,
-        stays_put,
-    )
+    stays = sensor_runs(located, ["latitude", "longitude"], stays_put)
     return stays.select(
         "sensor_id",
         F.col("run_no").cast("int").alias("stay_no"),

@@ -52,18 +52,19 @@ def nearest_sensors(events: DataFrame, neighbours: int = 5, radius_km: float = 1
 
 
 def with_neighbour_mean(
-    values: DataFrame, sensors: DataFrame, period: str, radius_km: float = NEIGHBOUR_RADIUS_KM
+    values: DataFrame, value: str, period: str, sensors: DataFrame, radius_km: float
 ) -> DataFrame:
-    """Add ``neighbour_pm25``, the mean ``pm25`` of the other sensors nearby in the same period.
+    """Add ``neighbour_mean``, the mean ``value`` of the other sensors nearby in the same period.
 
-    ``values`` has one row per sensor and period. Rows without any such neighbour are dropped.
+    ``values`` has one row per sensor and period, and ``sensors`` their sites. Rows without any
+    such neighbour are dropped.
     """
     reach, members = neighbourhoods(sensors, radius_km)
     located = checkpointed(values.join(sensors, "sensor_id"))
     patch_totals = (
         located.join(members, "site")
         .groupBy("patch", period)
-        .agg(F.sum("pm25").alias("sum"), F.count("*").alias("count"))
+        .agg(F.sum(value).alias("sum"), F.count("*").alias("count"))
     )
     # The sensor's own value is taken out of its home patch alone, where it is usually the only
     # one, so that a wild value of its own does not blur the sum of the others.
@@ -79,21 +80,21 @@ def with_neighbour_mean(
         )
         .where(F.col("others") > 0)
     )
-    others_sum = (F.col("home_sum") - F.col("pm25")) + F.col("outer_sum")
+    others_sum = (F.col("home_sum") - F.col(value)) + F.col("outer_sum")
     return located.join(nearby, ["site", period]).select(
-        *values.columns, (others_sum / F.col("others")).alias("neighbour_pm25")
+        *values.columns, (others_sum / F.col("others")).alias("neighbour_mean")
     )
 
 
 def neighbour_agreement(events: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:
     """How each sensor's hourly PM2.5 compares with that of the sensors around it."""
     sensors = checkpointed(sensor_sites(events))
-    shared = with_neighbour_mean(hourly_pm25(events), sensors, "hour_no", radius_km)
+    shared = with_neighbour_mean(hourly_pm25(events), "pm25", "hour_no", sensors, radius_km)
     return shared.groupBy("sensor_id").agg(
         F.count("*").alias("shared_hours"),
         F.avg("pm25").alias("own_avg_pm25"),
-        F.avg("neighbour_pm25").alias("neighbour_avg_pm25"),
-        F.avg(F.abs(F.col("pm25") - F.col("neighbour_pm25"))).alias("mean_abs_gap"),
+        F.avg("neighbour_mean").alias("neighbour_avg_pm25"),
+        F.avg(F.abs(F.col("pm25") - F.col("neighbour_mean"))).alias("mean_abs_gap"),
     )
 
 

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.analytics.health import SENSOR, SERIES_ORDER, run_extent
 from airshed.functions.times import DAY_SECONDS, HOUR_SECONDS, period_no, period_start
 from airshed.operators.events import hourly_pm25, pm25_readings
-from airshed.operators.runs import find_runs
+from airshed.operators.runs import run_extent, sensor_runs
 from airshed.schema import PM25_LIMIT
 
 
@@ -59,10 +58,9 @@ def episodes(
         gap = F.unix_seconds(row["event_ts"]) - F.unix_seconds(previous["event_ts"])
         return ((previous["pm25"] > limit) == (row["pm25"] > limit)) & (gap <= max_gap_seconds)
 
-    runs = find_runs(
-        pm25_readings(events).select(*SENSOR, *SERIES_ORDER, "pm25"),
-        SENSOR,
-        SERIES_ORDER,
+    runs = sensor_runs(
+        pm25_readings(events),
+        ["pm25"],
         same_stretch,
         totals={"peak_pm25": (F.max, "pm25"), "sum_pm25": (F.sum, "pm25")},
         keep=F.col("first.pm25") > limit,

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from airshed.functions.text import cleaned
 
-_UNSAFE_RUN = "[^0-9A-Za-z_-]+"
+# A run outside 0-9A-Za-z_-. Java matches \w several times faster than those ranges spelled out.
+_UNSAFE_RUN = r"[^\w-]+"
 _TIME_PATTERN = "yyyyMMdd'T'HHmmss"
 _TIME_SUFFIX = r"_\d{8}T\d{6}\z"
 _TIME_LENGTH = 15

@@ -1,53 +1,70 @@
 """The time spellings that sensors and exports use. All times are UTC.
 
-Each text goes to the one pattern whose shape it has. Trying patterns in turn gives the same
-answer but costs an exception per miss. Impossible values such as February 30 are never repaired.
+Each text goes to the one parser that could read it. Trying them in turn gives the same answer but
+costs an exception per miss. Impossible values such as February 30 are never repaired.
 """
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airshed.functions.text import PADDING, trimmed
+from airshed.functions.text import trimmed
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 
-# The five spellings that every job can read.
-READABLE_PATTERNS = (
-    "MM/dd/yyyy hh:mm:ss a",
-    "MM/dd/yyyy HH:mm:ss",
-    "yyyy-MM-dd HH:mm:ss",
-    "yyyy-MM-dd'T'HH:mm:ss",
-    "yyyy-MM-dd",
-)
-_UNPADDED_PATTERNS = tuple(re.sub(r"([MdHhms])\1", r"\1", p) for p in READABLE_PATTERNS)
+# The month-first spellings, with the length of a text in each.
+_US_12_HOUR, _US_12_HOUR_LENGTH = "MM/dd/yyyy hh:mm:ss a", 22
+_US_24_HOUR, _US_24_HOUR_LENGTH = "MM/dd/yyyy HH:mm:ss", 19
+_US_DATE, _US_DATE_LENGTH = "MM/dd/yyyy", 10
+
+_NO_YEAR = "0000"
+_YEAR = rf"(?!{_NO_YEAR})\d{{4}}"
+_STARTS_WITH_US_DATE = rf"\A\d\d/\d\d/{_YEAR}(?:\s|\z)"
 
-_YEAR = r"(?!0000)\d{4}"
-_EXTENDED_SHAPE = rf"{_YEAR}(?:-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d:\d\d)?)?"
+# The year-first spellings. A cast reads them, but would read much else besides.
+_ISO = rf"\A{_YEAR}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
+_EXTENDED_ISO = rf"\A{_YEAR}(?:-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d:\d\d)?)?\z"
 
 
 def readable_time(text: Column) -> Column:
-    """The time if ``text`` has one of the five zero-padded spellings, else null."""
-    return _parse(text, READABLE_PATTERNS)
+    """The time if ``text`` has one of the five zero-padded spellings, else null.
+
+    They are ``MM/dd/yyyy hh:mm:ss AM``, ``MM/dd/yyyy HH:mm:ss``, ``yyyy-MM-dd HH:mm:ss``,
+    ``yyyy-MM-ddTHH:mm:ss`` and ``yyyy-MM-dd``.
+    """
+    value = trimmed(text)
+    length = F.when(~value.contains(_NO_YEAR), F.octet_length(value))
+    return (
+        F.when(length == _US_12_HOUR_LENGTH, F.try_to_timestamp(value, F.lit(_US_12_HOUR)))
+        .when(value.rlike(_ISO), value.try_cast("timestamp"))
+        .when(length == _US_24_HOUR_LENGTH, F.try_to_timestamp(value, F.lit(_US_24_HOUR)))
+    )
 
 
 def serving_time(text: Column) -> Column:
     """Like :func:`readable_time`, but every field except the year may have one digit."""
-    return _parse(text, _UNPADDED_PATTERNS)
+    return readable_time(F.regexp_replace(text, r"(?<!\d)\d(?!\d)", "0$0"))
 
 
 def batch_time(text: Column) -> Column:
     """A readable time, a bare year, or an ISO time with a fraction or a zone offset."""
-    is_extended = _has_shape(text, _EXTENDED_SHAPE)
-    return F.when(is_extended, trimmed(text).try_cast("timestamp")).otherwise(readable_time(text))
+    value = trimmed(text)
+    extended = F.when(value.rlike(_EXTENDED_ISO), value.try_cast("timestamp"))
+    return extended.otherwise(readable_time(text))
 
 
 def report_date(text: Column) -> Column:
-    """The date of a readable time; failing that, a first word spelled ``MM/dd/yyyy``."""
-    first_word = F.regexp_extract(text, rf"\A[{PADDING}]*+(\S*+)", 1)
-    return F.coalesce(readable_time(text), _parse(first_word, ("MM/dd/yyyy",))).cast("date")
+    """The date of a readable time; failing that, a first word spelled ``MM/dd/yyyy``.
+
+    Both month-first spellings start with such a word, so their time of day need not be read.
+    """
+    value = trimmed(text)
+    first_word = F.try_to_timestamp(value.substr(1, _US_DATE_LENGTH), F.lit(_US_DATE))
+    return (
+        F.when(value.rlike(_STARTS_WITH_US_DATE), first_word)
+        .when(value.rlike(_ISO), value.try_cast("timestamp"))
+        .cast("date")
+    )
 
 
 def iso_text(moment: Column) -> Column:
@@ -63,27 +80,3 @@ def period_no(moment: Column, seconds: int) -> Column:
 def period_start(period: Column, seconds: int) -> Column:
     """The first moment of a period numbered by :func:`period_no`."""
     return F.timestamp_seconds(period * seconds)
-
-
-def _parse(text: Column, patterns: tuple[str, ...]) -> Column:
-    value = trimmed(text)
-    return F.coalesce(
-        *[
-            F.when(_has_shape(text, _shape_of(pattern)), F.try_to_timestamp(value, F.lit(pattern)))
-            for pattern in patterns
-        ]
-    )
-
-
-def _has_shape(text: Column, shape: str) -> Column:
-    return text.rlike(rf"\A[{PADDING}]*+{shape}[{PADDING}]*+\z")
-
-
-def _shape_of(pattern: str) -> str:
-    """The regular expression for text that is laid out like a datetime ``pattern``."""
-    special = {"yyyy": _YEAR, "a": "[AaPp][Mm]", "'T'": "T"}
-
-    def field_shape(field: re.Match) -> str:
-        return special.get(field[0], r"\d\d" if len(field[0]) == 2 else r"\d\d?")
-
-    return re.sub(r"'T'|[A-Za-z]+", field_shape, pattern)

@@ -12,6 +12,7 @@ from airshed.operators.events import pm25_readings, timed_events, with_finite_me
 from airshed.operators.frames import union_all
 from airshed.operators.lake_lines import json_events, part_files
 from airshed.schema import EVENT_FIELDS, MEASURES
+from airshed.sources.files import replacing
 from airshed.sources.keyed_table import KeyedTable
 from airshed.workspace import checkpointed_with_totals
 
@@ -43,15 +44,15 @@ def compact_lake(events: DataFrame, output_dir: str) -> Outcome:
     )
     # Rebalancing gives a quiet day one file and splits a heavy day over many tasks.
     by_day = latest.hint("rebalance", "event_date")
+    ordered = by_day.sortWithinPartitions("event_date", "sensor_id", "event_ts")
     path = f"{output_dir}/readings"
-    by_day.sortWithinPartitions("event_date", "sensor_id", "event_ts").write.parquet(
-        path, mode="overwrite", partitionBy="event_date"
-    )
+    replacing(ordered, path).save(format="parquet", partitionBy="event_date")
+
     set_aside = Observation()
     untimed = events.where(readable_time(F.col("event_time")).isNull())
-    untimed.observe(set_aside, F.count("*").alias("rows_quarantined")).write.parquet(
-        f"{output_dir}/quarantine", mode="overwrite"
-    )
+    counted = untimed.observe(set_aside, F.count("*").alias("rows_quarantined"))
+    replacing(counted, f"{output_dir}/quarantine").save(format="parquet")
+
     written = events.sparkSession.read.schema(latest.schema).parquet(path).select(*latest.columns)
     return finished("compaction", written, **set_aside.get)
 

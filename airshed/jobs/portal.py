@@ -27,6 +27,7 @@ from airshed.operators.reports import (
 )
 from airshed.operators.sampling import exact_sample
 from airshed.schema import PM25_LIMIT
+from airshed.sources.files import replacing
 from airshed.sources.results import write_csv
 from airshed.workspace import checkpointed
 
@@ -77,9 +78,9 @@ def validate_export(
 ) -> Outcome:
     """Write the valid rows to ``readings`` and the rest, with their verdict, to ``quarantine``."""
     typed = checkpointed(typed_readings(export, rules))
-    valid_readings(typed).write.parquet(f"{output_dir}/readings", mode="overwrite")
+    replacing(valid_readings(typed), f"{output_dir}/readings").save(format="parquet")
     rejected = typed.where(F.col("verdict") != VALID)
-    rejected.write.parquet(f"{output_dir}/quarantine", mode="overwrite")
+    replacing(rejected, f"{output_dir}/quarantine").save(format="parquet")
     verdicts = dict(typed.groupBy("verdict").count().collect())
     return finished("validation", typed, **verdicts)
 

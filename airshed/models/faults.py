@@ -78,7 +78,7 @@ def symptom_figures(events: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -
     figures = hours.groupBy("sensor_id").agg(
         F.count("*").alias("hour_count"),
         F.when(has_history, F.count_if("stuck") / F.count("*")).alias("stuck_share"),
-        F.when(has_history, F.avg("jump")).alias("jitter"),
+        F.when(F.count("jump") >= _MIN_HOURS, F.avg("jump")).alias("jitter"),
         F.when(has_history, F.sum("impossible") / F.sum("values")).alias("impossible_share"),
     )
     drifts = _drifts(hours, checkpointed(sensor_sites(events)), radius_km)
@@ -101,11 +101,12 @@ def _sensor_hours(events: DataFrame) -> DataFrame:
     network = hours.groupBy("hour_no").agg(F.percentile_approx("level", 0.5).alias("network_level"))
     by_hour = Window.partitionBy("sensor_id").orderBy("hour_no")
     stuck = F.coalesce(F.col("only_value") == F.lag("only_value").over(by_hour), F.lit(False))
+    offset_an_hour_ago = F.max("offset").over(by_hour.rangeBetween(-1, -1))
     return checkpointed(
         hours.join(broadcast_if_small(network), "hour_no")
         .withColumn("stuck", stuck)
         .withColumn("offset", F.when(~F.col("stuck"), F.col("level") - F.col("network_level")))
-        .withColumn("jump", F.abs(F.col("offset") - F.lag("offset").over(by_hour)))
+        .withColumn("jump", F.abs(F.col("offset") - offset_an_hour_ago))
         .select("sensor_id", "hour_no", "values", "impossible", "stuck", "offset", "jump")
     )
 
@@ -114,12 +115,13 @@ def _drifts(hours: DataFrame, sensors: DataFrame, radius_km: float) -> DataFrame
     # Asking for several hours a day also keeps the stray days of wrong clocks out of the trend.
     days = checkpointed(
         hours.groupBy("sensor_id", F.floor(F.col("hour_no") / 24).alias("day_no"))
-        .agg(F.avg("offset").alias("pm25"), F.count("offset").alias("hours"))
+        .agg(F.avg("offset").alias("offset"), F.count("offset").alias("hours"))
         .where(F.col("hours") >= _MIN_HOURS_PER_DAY)
+        .drop("hours")
     )
-    nearby = with_neighbour_mean(days, sensors, "day_no", radius_km).drop("pm25", "hours")
-    against_network = F.col("pm25")
-    against_neighbours = against_network - F.coalesce("neighbour_pm25", F.lit(0.0))
+    nearby = with_neighbour_mean(days, "offset", "day_no", sensors, radius_km).drop("offset")
+    against_network = F.col("offset")
+    against_neighbours = against_network - F.coalesce("neighbour_mean", F.lit(0.0))
     drift = F.least(_steady_change(against_network), _steady_change(against_neighbours))
     return (
         days.join(nearby, ["sensor_id", "day_no"], "left")

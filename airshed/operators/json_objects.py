@@ -64,11 +64,8 @@ def with_json_fields(
         *[F.coalesce(F.col("spelled")[key], fields[key]).alias(key) for key in text_keys],
         *[(fields[k] if quoted_numbers else _bare_number(fields[k])).alias(k) for k in number_keys],
     )
-    return (
-        with_columns_once(parsed, spelled=F.when(in_doubt, spelled))
-        .withColumn("fields", F.when(fields.isNotNull(), merged))
-        .drop("spelled")
-    )
+    rechecked = parsed.withColumn("spelled", F.when(in_doubt, spelled))
+    return with_columns_once(rechecked, fields=F.when(fields.isNotNull(), merged)).drop("spelled")
 
 
 def with_json_text(rows: DataFrame, text: Column, keys: Sequence[str]) -> DataFrame:

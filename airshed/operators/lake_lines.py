@@ -163,4 +163,4 @@ def _format_name(is_json: Column) -> Column:
 
 
 def _is_heading(column: str, headings: tuple[str, ...]) -> Column:
-    return F.regexp_replace(F.lower(column), "[^a-z0-9_]", "").isin(*headings)
+    return F.regexp_replace(F.lower(column), r"\W", "").isin(*headings)

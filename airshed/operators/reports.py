@@ -138,6 +138,27 @@ def sensor_map(events: DataFrame, order: str = "event_seq") -> DataFrame:
     )
 
 
+def sensor_totals(events: DataFrame, limit: float = PM25_LIMIT) -> DataFrame:
+    """What a dashboard needs to know of each sensor, with one more row for events without any."""
+    return events.groupBy("sensor_id").agg(
+        F.count("*").alias("event_count"),
+        F.count("pm25").alias("pm25_count"),
+        F.sum("pm25").alias("pm25_sum"),
+        F.avg("pm25").alias("avg_pm25"),
+        exceedance_count(limit),
+    )
+
+
+def headline_figures(totals: DataFrame) -> DataFrame:
+    """Roll :func:`sensor_totals` up to one row; its rows are the exact distinct sensors."""
+    return totals.agg(
+        F.coalesce(F.sum("event_count"), F.lit(0)).alias("event_count"),
+        F.count("sensor_id").alias("sensor_count"),
+        F.try_divide(F.sum("pm25_sum"), F.sum("pm25_count")).alias("avg_pm25"),
+        F.coalesce(F.sum("exceedance_count"), F.lit(0)).alias("exceedance_count"),
+    )
+
+
 def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
     """Named two-column reports as one table of ``report``, ``report_key`` and ``report_value``."""
     return union_all(

@@ -17,6 +17,30 @@ Continues = Callable[[Column, Column], Column]
 Total = tuple[Callable[[str], Column], str]
 
 
+def sensor_runs(
+    events: DataFrame,
+    columns: Sequence[str],
+    continues: Continues,
+    totals: Mapping[str, Total] | None = None,
+    keep: Column | None = None,
+) -> DataFrame:
+    """:func:`find_runs` over each sensor's timed lake events, of which it needs ``columns``."""
+    order = ["event_ts", "event_seq"]
+    rows = events.select("sensor_id", *order, *columns)
+    return find_runs(rows, ["sensor_id"], order, continues, totals, keep)
+
+
+def run_extent() -> list[Column]:
+    """The columns that say where one of the :func:`sensor_runs` lies."""
+    return [
+        F.col("sensor_id"),
+        F.col("first.event_seq").alias("first_seq"),
+        F.col("first.event_ts").alias("start_ts"),
+        F.col("last.event_ts").alias("end_ts"),
+        F.col("row_count").alias("reading_count"),
+    ]
+
+
 def find_runs(
     rows: DataFrame,
     keys: Sequence[str],

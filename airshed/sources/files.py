@@ -1,8 +1,14 @@
 """Questions about paths, answered by Hadoop so that HDFS and object stores work like a disk."""
 
+import re
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from airshed.errors import ConfigurationError
+
+# What a Spark write leaves in its folder: part files, partition folders and its own bookkeeping.
+_WRITTEN_BY_SPARK = re.compile(r"\.?(?:part-.*|_SUCCESS.*|_temporary|spark-staging-.*)|\w+=.*")
 
 
 class StoragePath:
@@ -40,3 +46,12 @@ class StoragePath:
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     return StoragePath(spark, f"{folder}/_SUCCESS").exists()
+
+
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces a job's earlier output, but refuses a folder with anything else."""
+    names = StoragePath(rows.sparkSession, folder).child_names()
+    foreign = [name for name in names if not _WRITTEN_BY_SPARK.fullmatch(name)]
+    if foreign:
+        raise ConfigurationError(f"Not replacing {folder}: {foreign[0]} is not a job's output.")
+    return rows.write.mode("overwrite").options(path=folder, partitionOverwriteMode="static")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from airshed.errors import NoResultsError
 from airshed.functions.numbers import number
+from airshed.operators.frames import no_rows
 from airshed.session import configure
-from airshed.sources.files import StoragePath
+from airshed.sources.files import StoragePath, replacing
 
 # Spark's defaults would trim values and escape quotes with a backslash.
 _VERBATIM = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -23,24 +24,35 @@ def write_csv(rows: DataFrame, path: str, header: bool = True, single_file: bool
     ``single_file`` makes one task do the writing, so it is only for small reports.
     """
     files = rows.coalesce(1) if single_file else rows
-    files.write.csv(path, mode="overwrite", header=header, **_VERBATIM)
+    replacing(files, path).save(format="csv", header=header, **_VERBATIM)
 
 
 def write_results(rows: DataFrame, path: str) -> None:
     """Write ``key<TAB>value`` lines without a header, in key order across the part files."""
-    rows.orderBy(rows.columns[0]).write.csv(path, mode="overwrite", sep="\t", **_VERBATIM)
+    replacing(rows.orderBy(rows.columns[0]), path).save(format="csv", sep="\t", **_VERBATIM)
 
 
 def read_results(
-    spark: SparkSession, path: str, column_types: Mapping[str, str], drop_comma_keys: bool = True
+    spark: SparkSession,
+    path: str,
+    column_types: Mapping[str, str],
+    drop_comma_keys: bool = True,
+    missing_ok: bool = False,
 ) -> DataFrame:
     """Read a result folder as a key and a value of the given SQL types.
 
     Rows that will not convert are dropped. So, by default, are keys that hold a comma, the usual
-    trace of a raw CSV line that strayed into a report.
+    trace of a raw CSV line that strayed into a report. A folder without result files is an
+    error, or with ``missing_ok`` an empty result, as for a dashboard that opens before the first
+    report has run.
     """
     key, value = column_types
-    text = _result_files(spark, path, f"{key} string, {value} string")
+    schema = f"{key} string, {value} string"
+    text = _result_files(configure(spark), path, schema)
+    if text is None:
+        if not missing_ok:
+            raise NoResultsError(f"{path} holds no result file. Run its report first.")
+        text = no_rows(spark, schema)
     if drop_comma_keys:
         text = text.where(~F.col(key).contains(","))
     typed = [
@@ -50,9 +62,9 @@ def read_results(
     return text.select(*typed).dropna()
 
 
-def _result_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _result_files(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     if StoragePath(spark, path).exists():
-        reader = configure(spark).read.schema(schema)
+        reader = spark.read.schema(schema)
         for file_names in _RESULT_FILE_NAMES:
             rows = reader.csv(
                 path,
@@ -65,4 +77,4 @@ def _result_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
             )
             if rows.inputFiles():
                 return rows
-    raise NoResultsError(f"{path} holds no result file. Run the report that writes it first.")
+    return None

@@ -13,7 +13,7 @@ from airshed.errors import ConfigurationError
 from airshed.operators.frames import no_rows
 from airshed.schema import MESSAGE_SCHEMA
 from airshed.session import configure
-from airshed.sources.files import StoragePath, is_complete
+from airshed.sources.files import StoragePath, is_complete, replacing
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -143,7 +143,7 @@ class FolderTopic:
             ends = present.groupBy("topic", "partition_no").agg(
                 F.max("offset_no").alias("end_offset")
             )
-            ends.write.parquet(saved, mode="overwrite")
+            replacing(ends, saved).save(format="parquet")
         return spark.read.parquet(saved)
 
 

@@ -13,8 +13,8 @@ from airshed.operators.events import geolocated
 from airshed.operators.frames import no_rows, union_all
 from airshed.operators.messages import decode_leniently, end_of_topic
 from airshed.operators.ranking import first_rows, top_sensors
-from airshed.operators.reports import exceedance_count
-from airshed.schema import ARRIVAL_ORDER, EVENT_FIELDS, MESSAGE_ID, PM25_LIMIT
+from airshed.operators.reports import headline_figures, sensor_totals
+from airshed.schema import ARRIVAL_ORDER, EVENT_FIELDS, MESSAGE_ID
 from airshed.sources.keyed_table import KeyedTable
 from airshed.streaming.consumer import Consumer, each_batch
 
@@ -72,27 +72,6 @@ def keep_latest_events(consumer: Consumer, output_dir: str, count: int = 50) ->
     return table.read()
 
 
-def sensor_totals(events: DataFrame, limit: float = PM25_LIMIT) -> DataFrame:
-    """What the views need to know of each sensor, with one more row for events without any."""
-    return events.groupBy("sensor_id").agg(
-        F.count("*").alias("event_count"),
-        F.count("pm25").alias("pm25_count"),
-        F.sum("pm25").alias("pm25_sum"),
-        F.avg("pm25").alias("avg_pm25"),
-        exceedance_count(limit),
-    )
-
-
-def headline_figures(totals: DataFrame) -> DataFrame:
-    """Roll :func:`sensor_totals` up to one row; its rows are the exact distinct sensors."""
-    return totals.agg(
-        F.coalesce(F.sum("event_count"), F.lit(0)).alias("event_count"),
-        F.count("sensor_id").alias("sensor_count"),
-        F.try_divide(F.sum("pm25_sum"), F.sum("pm25_count")).alias("avg_pm25"),
-        F.coalesce(F.sum("exceedance_count"), F.lit(0)).alias("exceedance_count"),
-    )
-
-
 def _keep_view(
     consumer: Consumer, output_dir: str, view: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from airshed.schema import MESSAGE_ID
+
 _BLOCK_BITS = 12
 _BLOCK_SIZE = 1 << _BLOCK_BITS
 
@@ -23,7 +25,12 @@ _Parts = Iterator[pd.DataFrame]
 def first_deliveries(rows: DataFrame) -> DataFrame:
     """Keep one row per message of a stream. Its timestamp columns must not hold nulls."""
 
-    # Nested, so that it is sent to the executors whole and they need not import this package.
+    # Both functions are nested, so that the executors get them whole and need no import.
+    def thinned(parts: _Parts) -> _Parts:
+        """Before the shuffle, so that a message redelivered endlessly cannot swamp one task."""
+        for part in parts:
+            yield part.drop_duplicates(list(MESSAGE_ID))
+
     def unseen(_block: tuple, parts: _Parts, state: GroupState) -> _Parts:
         packed = state.get[0] if state.exists else bytes(_BLOCK_SIZE // 8)
         seen = np.unpackbits(np.frombuffer(packed, np.uint8))
@@ -38,7 +45,8 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
     portable = rows.withColumns(
         {"block": F.shiftright("offset_no", _BLOCK_BITS), **{t: F.unix_micros(t) for t in times}}
     )
-    firsts = portable.groupBy("topic", "partition_no", "block").applyInPandasWithState(
+    fewer = portable.mapInPandas(thinned, portable.schema)
+    firsts = fewer.groupBy("topic", "partition_no", "block").applyInPandasWithState(
         unseen, portable.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
     )
     return firsts.withColumns({t: F.timestamp_micros(t) for t in times}).drop("block")

@@ -45,7 +45,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def medium_dir(data_root: Path) -> str:
-    """Tables large enough to judge estimates and models by."""
+    """Tables large enough to measure estimates and models on."""
     return str(data_root / "sf0.01")
 
 

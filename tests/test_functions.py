@@ -47,6 +47,9 @@ TIME_CASES = {
             "2024-01-05 13:02:03.5",
             "2024-001-05",
             "0000-01-05",
+            "01/05/0000 13:02:03",
+            "01/05/-024 13:02:03",
+            "+1/05/2024 13:02:03",
             "01/05/2024junk",
             "2024-01",
             "1704459723",

@@ -85,6 +85,15 @@ def test_a_folder_without_results_is_an_error(spark, tmp_path, folder):
     write_files(tmp_path, {"_SUCCESS": "", "notes.txt": "A\t1\n"})
     with pytest.raises(NoResultsError, match="no result file"):
         read_results(spark, str(tmp_path / folder), RESULT_TYPES)
+    assert read_results(spark, str(tmp_path / folder), RESULT_TYPES, missing_ok=True).isEmpty()
+
+
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_nothing_but_earlier_output_is_replaced(spark, tmp_path, target):
+    write_files(tmp_path, {"part-0": "A\t1\n", "notes.txt": "keep me"})
+    with pytest.raises(ConfigurationError, match="notes.txt"):
+        write_results(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
 class TestKeyedTable:
