@@ -64,6 +64,24 @@ def key_census(lines: DataFrame) -> DataFrame:
     )
 
 
+def id_variants(events: DataFrame) -> DataFrame:
+    """The sensor ids that differ from a commoner one, ``usual_id``, only in case or padding.
+
+    Every per-sensor figure takes such an id for a sensor of its own.
+    """
+    spellings = (
+        events.groupBy("sensor_id")
+        .agg(F.count("*").alias("event_count"))
+        .withColumn("folded", F.upper(trimmed(F.col("sensor_id"))))
+    )
+    commonest = F.min_by("sensor_id", F.struct(-F.col("event_count"), "sensor_id"))
+    usual = spellings.groupBy("folded").agg(
+        commonest.alias("usual_id"), F.max("event_count").alias("usual_event_count")
+    )
+    variants = spellings.join(usual, "folded").where(F.col("sensor_id") != F.col("usual_id"))
+    return variants.drop("folded")
+
+
 def time_readings(events: DataFrame) -> DataFrame:
     """Each event's time as the batch job, the reports and the serving load understand it."""
     text = F.col("event_time")

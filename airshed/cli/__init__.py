@@ -6,11 +6,14 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from airshed.cli import batch, catalog, messaging, serving
 from airshed.errors import AirshedError
 from airshed.session import build_session
 
 _COMMANDS = (*messaging.COMMANDS, *batch.COMMANDS, *serving.COMMANDS, *catalog.COMMANDS)
+_PATH_MISTAKES = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -20,7 +23,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("airshed").setLevel(logging.INFO)
     try:
         summary = options.run(build_session(f"airshed {options.command}"), options)
-    except AirshedError as error:
+    except (AirshedError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() not in _PATH_MISTAKES:
+            raise
         print(f"airshed: {error}", file=sys.stderr)
         return 1
     if summary is not None:

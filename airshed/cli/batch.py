@@ -1,6 +1,7 @@
 """Commands that turn exports and lake files into reports and tables."""
 
 from argparse import Namespace
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -125,9 +126,10 @@ def compact(spark: SparkSession, options: Namespace) -> Summary:
 
 @command(_LAKE, required("--report", "folder of the stored daily report"))
 def merge_loads(spark: SparkSession, options: Namespace) -> Summary:
-    """Merge whole weeks of lake events into the stored daily PM2.5 report."""
+    """Merge the lake's finished weeks into the stored daily PM2.5 report."""
     report = DailyReport(spark, options.report)
-    return {"weeks_merged": report.merge(read_lake_events(spark, options.input))}
+    events = read_lake_events(spark, options.input)
+    return {"weeks_merged": report.merge(events, ended_by=datetime.now(UTC).date())}
 
 
 COMMANDS = (main_route, lake_reports, batch_reports, validate, sample, charts, compact, merge_loads)

@@ -15,13 +15,14 @@ from airshed.cli.options import (
     required,
     switch,
 )
+from airshed.errors import NoResultsError
 from airshed.jobs import serving
 from airshed.jobs.outcome import Outcome
 from airshed.operators.headers import SERVING_RULES
 from airshed.operators.lookups import scan
 from airshed.sources.files import StoragePath
 from airshed.sources.serving_table import ServingTable
-from airshed.sources.text_files import PART_FILES, read_numbered_lines
+from airshed.sources.text_files import read_lake_parts, read_numbered_lines
 
 _INPUT = (
     required("--input", "a lake folder, or JSON or CSV files"),
@@ -58,13 +59,15 @@ def serving_load(spark: SparkSession, options: Namespace) -> Summary:
 )
 def serving_scan(spark: SparkSession, options: Namespace) -> None:
     """Print rows of the serving table in key order."""
-    rows = scan(ServingTable(spark, options.table).read(), options.count, options.key)
-    rows.show(options.count, truncate=False)
+    table = ServingTable(spark, options.table)
+    if not table.exists():
+        raise NoResultsError(f"{options.table} holds no serving table.")
+    scan(table.read(), options.count, options.key).show(options.count, truncate=False)
 
 
 def _prepare(spark: SparkSession, options: Namespace, report_dir: str) -> Outcome:
     kind = options.format or ("lake" if StoragePath(spark, options.input).is_folder() else "detect")
-    lines = read_numbered_lines(spark, options.input, PART_FILES if kind == "lake" else "*")
+    lines = (read_lake_parts if kind == "lake" else read_numbered_lines)(spark, options.input)
     if kind == "lake":
         return serving.rows_from_lake(lines, report_dir, options.strict)
     rules = header_rules(SERVING_RULES, options)

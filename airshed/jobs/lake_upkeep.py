@@ -1,6 +1,7 @@
 """Keeping the lake usable: one table from its shards, a compact copy, an incremental report."""
 
-from datetime import date
+import logging
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from airshed.operators.lake_lines import json_events, part_files
 from airshed.schema import EVENT_FIELDS, MEASURES
 from airshed.sources.files import replacing
 from airshed.sources.keyed_table import KeyedTable
-from airshed.workspace import checkpointed_with_totals
+from airshed.workspace import checkpointed
+
+_log = logging.getLogger(__name__)
 
 
 def combine_shards(lines: DataFrame, events: DataFrame) -> DataFrame:
@@ -80,27 +83,26 @@ class DailyReport:
         """One row per load and day that the load touched."""
         return _with_mean(self._table.history())
 
-    def merge(self, events: DataFrame) -> list[date]:
+    def merge(self, events: DataFrame, ended_by: date | None = None) -> list[date]:
         """Merge the weekly loads among ``events``, oldest first, and return those that were new.
 
-        A week counts as one load, so pass it whole: once merged, it is skipped from then on.
+        A week is merged once and skipped from then on, so it must be whole. With ``ended_by``,
+        a week that is still running on that day is left for a later call.
         """
-        loads, found = checkpointed_with_totals(
-            _weekly_loads(events), weeks=F.collect_set(F.col("load_week"))
-        )
-        merged = self._merged_weeks()
-        pending = sorted(set(found["weeks"]) - merged)
+        loads = checkpointed(_weekly_loads(events))
+        offered, merged = _readings_per_week(loads), _readings_per_week(self._table.history())
+        for week in sorted(offered.keys() & merged.keys()):
+            if offered[week] > merged[week]:
+                _log.warning("Week %s has readings that were not there when it was merged.", week)
+        pending = sorted(offered.keys() - merged.keys())
+        if ended_by is not None:
+            pending = [week for week in pending if week + timedelta(weeks=1) <= ended_by]
         if pending and merged and pending[0] < max(merged):
             raise OutOfOrderLoadError(f"Cannot merge week {pending[0]} after week {max(merged)}.")
         for week in pending:
             self._merge_load(loads.where(F.col("load_week") == week))
         return pending
 
-    def _merged_weeks(self) -> set[date]:
-        if not self._table.exists():
-            return set()
-        return set(self._table.history().agg(F.collect_set("load_week")).first()[0])
-
     def _merge_load(self, load: DataFrame) -> None:
         so_far = self._table.read().select("event_date", "total_readings", "pm25_sum")
         days = (
@@ -124,6 +126,11 @@ def _weekly_loads(events: DataFrame) -> DataFrame:
     )
 
 
+def _readings_per_week(loads: DataFrame) -> dict[date, int]:
+    """One entry per calendar week, whatever the size of the lake."""
+    return dict(loads.groupBy("load_week").sum("added_readings").collect())
+
+
 def _with_mean(days: DataFrame) -> DataFrame:
     mean = F.col("pm25_sum") / F.col("total_readings")
     return days.select(

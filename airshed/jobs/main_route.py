@@ -1,5 +1,7 @@
 """The whole route in one run: export, topic, streamed lake, reports and serving table."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from airshed.jobs.lake_reports import write_lake_reports
@@ -9,11 +11,13 @@ from airshed.jobs.serving import rows_from_lake
 from airshed.operators.reports import LAKE_REPORTS, stack_reports
 from airshed.sources.files import StoragePath, is_complete
 from airshed.sources.serving_table import ServingTable
-from airshed.sources.text_files import read_lines, read_numbered_lines
+from airshed.sources.text_files import read_lake_parts, read_lines
 from airshed.sources.topics import FolderTopic
 from airshed.streaming.consumer import Consumer
 from airshed.streaming.ingest import run_ingest
 
+_log = logging.getLogger(__name__)
+
 
 def run_main_route(cells: DataFrame, output_dir: str) -> Outcome:
     """Take one export's raw event fields all the way, and return the three reports stacked.
@@ -27,7 +31,7 @@ def run_main_route(cells: DataFrame, output_dir: str) -> Outcome:
     run_ingest(Consumer(spark, topic, f"{output_dir}/progress"), lake_dir, output_dir, figures=())
 
     summary, counters = write_lake_reports(read_lines(spark, lake_dir), f"{output_dir}/reports")
-    load = rows_from_lake(read_numbered_lines(spark, lake_dir), output_dir)
+    load = rows_from_lake(read_lake_parts(spark, lake_dir), output_dir)
     ServingTable(spark, f"{output_dir}/serving").load(load.rows)
 
     reports = stack_reports({report.name: report.pick(summary) for report in LAKE_REPORTS})
@@ -38,7 +42,9 @@ def _published_once(cells: DataFrame, folder: str) -> FolderTopic:
     """Publish unless an earlier run has. An attempt that was cut short is passed over."""
     spark = cells.sparkSession
     attempts = len(StoragePath(spark, folder).child_names())
-    if not is_complete(spark, f"{folder}/attempt-{attempts}"):
+    if is_complete(spark, f"{folder}/attempt-{attempts}"):
+        _log.warning("%s is already published; resuming without sending the input again.", folder)
+    else:
         attempts += 1
         publish_events(cells, FolderTopic(f"{folder}/attempt-{attempts}"))
     return FolderTopic(f"{folder}/attempt-{attempts}")

@@ -1,14 +1,17 @@
 """Serving rows: measurements keyed by sensor and second, and checks on a load of them."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.numbers import finite, number
-from airshed.functions.row_keys import row_key
+from airshed.functions.row_keys import key_time, row_key
 from airshed.functions.text import cleaned, has_content
 from airshed.functions.times import serving_time
 from airshed.operators.frames import broadcast_if_small, with_columns_once
-from airshed.schema import SERVING_FAMILIES
+from airshed.schema import SERVING_FAMILIES, SERVING_MEASURES
 
 
 def with_row_key(measurements: DataFrame) -> DataFrame:
@@ -19,11 +22,7 @@ def with_row_key(measurements: DataFrame) -> DataFrame:
     moment = F.col("key_ts")
     timed = with_columns_once(measurements, key_ts=serving_time(F.col("event_time")))
     keyed = with_columns_once(timed, row_key=row_key(F.col("sensor_id"), moment))
-    time_cells = {
-        "event_date": F.date_format(moment, "yyyy-MM-dd"),
-        "event_hour": F.date_format(moment, "HH"),
-    }
-    return keyed.withColumns(time_cells).drop("key_ts")
+    return keyed.withColumns(_time_cells(moment)).drop("key_ts")
 
 
 def families() -> list[Column]:
@@ -102,5 +101,33 @@ def reconcile(events: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def audit_cells(store: DataFrame) -> DataFrame:
+    """Per day of the key, how many stored rows a reader would stumble over, and why.
+
+    Loads store measures as unchecked text, so this is where junk in them comes to light.
+    """
+    moment = F.col("key_ts")
+    rows = store.select(key_time(F.col("row_key")).alias("key_ts"), *flat_cells())
+    lacks = {name: number(F.col(name)).isNull() for name in SERVING_MEASURES}
+    has_junk = reduce(or_, [lacks[name] & has_content(F.col(name)) for name in SERVING_MEASURES])
+    is_misdated = reduce(
+        or_, [~F.col(name).eqNullSafe(cell) for name, cell in _time_cells(moment).items()]
+    )
+    return rows.groupBy(F.to_date(moment).alias("key_date")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(has_junk).alias("with_junk"),
+        F.count_if(lacks["pm25"] & lacks["no2"]).alias("without_pollutant"),
+        F.count_if(lacks["latitude"] | lacks["longitude"]).alias("without_position"),
+        F.count_if(is_misdated).alias("misdated"),
+    )
+
+
+def _time_cells(moment: Column) -> dict[str, Column]:
+    return {
+        "event_date": F.date_format(moment, "yyyy-MM-dd"),
+        "event_hour": F.date_format(moment, "HH"),
+    }
+
+
 def _keyed_events(events: DataFrame) -> DataFrame:
     return with_row_key(events).where(F.col("row_key").isNotNull())

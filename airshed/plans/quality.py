@@ -26,6 +26,11 @@ def lake_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.key_census(read_table(spark, data_dir, "lake_lines"))
 
 
+def sensor_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ids that are another sensor's in a different case or with padding."""
+    return quality.id_variants(read_table(spark, data_dir, "lake_events"))
+
+
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each topic partition for lost offsets, redeliveries and payloads sent twice."""
     return quality.offset_audit(read_table(spark, data_dir, "topic_messages"))

@@ -44,6 +44,15 @@ SELECT json_key, count(*) AS line_count, count(DISTINCT file_path) AS file_count
 FROM entries GROUP BY json_key
 """
 
+SENSOR_ID_VARIANTS = f"""
+SELECT *, first(sensor_id) OVER alike AS usual_id,
+       first(event_count) OVER alike AS usual_event_count
+FROM (SELECT sensor_id, count(*) AS event_count FROM lake_events GROUP BY sensor_id)
+WINDOW alike AS (
+    PARTITION BY upper({sql.trimmed("sensor_id")}) ORDER BY event_count DESC, sensor_id)
+QUALIFY sensor_id <> usual_id
+"""
+
 TOPIC_OFFSET_AUDIT = f"""
 WITH messages AS (
     SELECT {sql.MESSAGE_ID}, count(*) AS copies,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs import serving as loading
 from airshed.operators import lookups
-from airshed.operators.serving import flat_cells, key_collisions, reconcile
+from airshed.operators.serving import audit_cells, flat_cells, key_collisions, reconcile
 from airshed.sources.serving_table import ServingTable
 from airshed.sources.tables import read_table
 from airshed.workspace import new_folder
@@ -45,6 +45,11 @@ def serving_scan_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.scan(_store(spark, data_dir))
 
 
+def serving_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each day's stored rows with junk, without pollutant or position, or misdated."""
+    return audit_cells(_store(spark, data_dir))
+
+
 def serving_point_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request with the row of its sensor and exact second."""
     return lookups.point_lookups(_requests(spark, data_dir), _store(spark, data_dir))

@@ -63,6 +63,21 @@ SELECT row_number() OVER (ORDER BY row_key)::INT AS scan_no, row_key, {sql.STORE
 FROM serving_store QUALIFY scan_no <= 10
 """
 
+_HAS_JUNK = " OR ".join(
+    f"({sql.number(name)} IS NULL AND {sql.trimmed(name)} <> '')" for name in sql.STORED_MEASURES
+)
+SERVING_CELL_AUDIT = f"""
+SELECT key_ts::DATE AS key_date, count(*) AS row_count, count(*) FILTER (has_junk) AS with_junk,
+       count(*) FILTER (pm25 IS NULL AND no2 IS NULL) AS without_pollutant,
+       count(*) FILTER (latitude IS NULL OR longitude IS NULL) AS without_position,
+       count(*) FILTER (event_date IS DISTINCT FROM strftime(key_ts, '%Y-%m-%d')
+                        OR event_hour IS DISTINCT FROM strftime(key_ts, '%H')) AS misdated
+FROM (SELECT try_strptime(row_key[-16:], '_%Y%m%dT%H%M%S') AS key_ts, {_HAS_JUNK} AS has_junk,
+             {sql.each(sql.STORED_MEASURES, sql.number)}, event_date, event_hour
+      FROM (SELECT row_key, {sql.STORED_CELLS} FROM serving_store))
+GROUP BY key_date
+"""
+
 SERVING_POINT_LOOKUPS = f"""
 WITH {_REQUESTS_AND_ROWS}
 SELECT request_id, asked.row_key, serving_store.row_key IS NOT NULL AS found, {sql.STORED_CELLS}

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.operators.lake_lines import json_events, part_files
 from airshed.schema import EVENT_FIELDS, EVENT_SCHEMA
 from airshed.session import configure
-from airshed.sources.text_files import PART_FILES, read_numbered_lines
+from airshed.sources.text_files import read_lake_parts
 
 
 def read_streamed_lake(spark: SparkSession, path: str) -> DataFrame:
@@ -18,7 +18,7 @@ def read_lake_events(spark: SparkSession, path: str) -> DataFrame:
     """The events in any lake's part files, in the form that the analyses take.
 
     Quoted numbers count and lines that are not JSON objects are passed over. ``event_seq``
-    follows the order of the files' paths and of the lines in them.
+    follows the order in which the files were written and of the lines in them.
     """
-    events = json_events(part_files(read_numbered_lines(spark, path, PART_FILES)))
+    events = json_events(part_files(read_lake_parts(spark, path)))
     return events.withColumnRenamed("line_id", "event_seq").select("event_seq", *EVENT_FIELDS)

@@ -12,23 +12,30 @@ from airshed.operators.frames import broadcast_if_small, column_named
 from airshed.session import configure
 from airshed.sources.files import StoragePath
 
-PART_FILES = "part*"
 
-
-def read_lines(spark: SparkSession, path: str, file_names: str = "*") -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line as ``line_text``, with its ``file_path`` relative to ``path``."""
-    return _text(spark, path, file_names).select(
+    return _text(spark, path).select(
         _relative(spark, path, F.col("_metadata.file_path")).alias("file_path"), "line_text"
     )
 
 
-def read_numbered_lines(spark: SparkSession, path: str, file_names: str = "*") -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`read_lines`, at the cost of a counting pass.
 
     Adds ``file_id`` and ``line_id``, which count from 1 in the order of the paths, and
     ``line_no``, which counts from 1 in each file.
     """
-    return _numbered(spark, path, _text(spark, path, file_names)).select("_place.*", "line_text")
+    return _numbered(spark, path, _text(spark, path)).select("_place.*", "line_text")
+
+
+def read_lake_parts(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_numbered_lines` for a lake's part files, numbered from the oldest file on.
+
+    A stream gives its files random names, so only their age tells which line was written later.
+    """
+    lines = _numbered(spark, path, _text(spark, path, "part*"), oldest_first=True)
+    return lines.select("_place.*", "line_text")
 
 
 def read_export(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -36,13 +43,13 @@ def read_export(spark: SparkSession, path: str, multi_line: bool = False) -> Dat
 
     With ``multi_line``, quoted cells may hold line breaks, but a file is then read by one task.
     """
-    table = configure(spark).read.csv(
-        path,
-        header=True,
-        escape='"',
-        multiLine=multi_line,
-        recursiveFileLookup=True,
+    reader = configure(spark).read.options(
+        header=True, escape='"', multiLine=multi_line, recursiveFileLookup=True
     )
+    table = reader.csv(path)
+    if len(table.inputFiles()) > 1:
+        # Spark would otherwise take every file's cells by the positions of the first header.
+        table = reader.csv(path, table.schema, enforceSchema=False)
     if not table.columns:
         raise MalformedInputError(f"{path} has no header line.")
     if "row_no" in table.columns:
@@ -52,12 +59,14 @@ def read_export(spark: SparkSession, path: str, multi_line: bool = False) -> Dat
     )
 
 
-def _text(spark: SparkSession, path: str, file_names: str) -> DataFrame:
+def _text(spark: SparkSession, path: str, file_names: str = "*") -> DataFrame:
     reader = configure(spark).read.schema("line_text string")
     return reader.text(path, recursiveFileLookup=True, pathGlobFilter=file_names)
 
 
-def _numbered(spark: SparkSession, path: str, scan: DataFrame) -> DataFrame:
+def _numbered(
+    spark: SparkSession, path: str, scan: DataFrame, oldest_first: bool = False
+) -> DataFrame:
     """Add the struct ``_place`` to a file scan without shuffling its rows.
 
     Rows are counted per file split, and only those counts, as many as the scan has splits, are
@@ -66,24 +75,26 @@ def _numbered(spark: SparkSession, path: str, scan: DataFrame) -> DataFrame:
     tagged = scan.select(
         "*",
         F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_modification_time").alias("_written"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_serial"),
     )
-    overall = Window.orderBy("_file", "_split")
+    file_order = ["_written", "_file"] if oldest_first else ["_file"]
+    overall = Window.orderBy(*file_order, "_split")
     in_file = Window.partitionBy("_file").orderBy("_split")
 
     def shift(order: Window) -> Column:
         return F.sum("size").over(order) - F.col("last_serial")
 
     splits = (
-        tagged.groupBy("_file", "_split")
+        tagged.groupBy(*file_order, "_split")
         .agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
         .select(
             "_file",
             "_split",
             shift(overall).alias("_id_shift"),
             shift(in_file).alias("_line_shift"),
-            F.dense_rank().over(Window.orderBy("_file")).cast("bigint").alias("_file_id"),
+            F.dense_rank().over(Window.orderBy(*file_order)).cast("bigint").alias("_file_id"),
             _relative(spark, path, F.col("_file")).alias("_file_path"),
         )
     )

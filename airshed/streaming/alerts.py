@@ -60,12 +60,16 @@ class AlertBook:
         readings = checkpointed(batch.withColumn("event_date", F.to_date("event_ts")))
         if readings.isEmpty():
             return
-        readings.write.parquet(self._readings_path, mode="append", partitionBy="event_date")
+        by_day = readings.hint("rebalance", "event_date")
+        by_day.write.parquet(self._readings_path, mode="append", partitionBy="event_date")
         self._closings.upsert(last_per_key(readings, _SENSOR_DAY, _READING_ORDER))
 
         days = broadcast_if_small(self._days_to_rework(readings))
-        fresh = self._alerts_on(days)
-        before = self._standing().join(days, _SENSOR_DAY, "left_semi").select(*_ALERT_KEY)
+        # Naming the dates, of which a calendar has few, keeps the scans away from all others.
+        on_dates = F.col("event_date").isin(days.agg(F.collect_set("event_date")).first()[0])
+        history = self._spark.read.schema(_READING_SCHEMA).parquet(self._readings_path)
+        fresh = self._changes_in(history.where(on_dates).join(days, _SENSOR_DAY))
+        before = self._standing().where(on_dates).join(days, _SENSOR_DAY).select(*_ALERT_KEY)
         # An earlier alert that is not found again is written back empty, which withdraws it.
         self._alerts.upsert(last_per_key(union_all([fresh, before]), _ALERT_KEY, ["alert"]))
 
@@ -85,14 +89,10 @@ class AlertBook:
             .select(*_SENSOR_DAY, "opens_high")
         )
 
-    def _alerts_on(self, days: DataFrame) -> DataFrame:
+    def _changes_in(self, readings: DataFrame) -> DataFrame:
         def is_high(reading: Column) -> Column:
             return reading["pm25"] > self._limit
 
-        # Naming the dates, of which a calendar has few, keeps the scan out of all other folders.
-        dates = [row.event_date for row in days.select("event_date").distinct().collect()]
-        stored = self._spark.read.schema(_READING_SCHEMA).parquet(self._readings_path)
-        readings = stored.where(F.col("event_date").isin(dates)).join(days, _SENSOR_DAY)
         runs = find_runs(
             readings, _SENSOR_DAY, _READING_ORDER, lambda one, two: is_high(one) == is_high(two)
         )

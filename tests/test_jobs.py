@@ -116,6 +116,13 @@ def test_an_export_without_no2_is_refused(spark, capsys, tmp_path, command):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_wrong_path_is_reported_plainly(spark, capsys, tmp_path):
+    assert main(["lake-reports", "--input", f"{tmp_path}/absent", "--output", str(tmp_path)]) == 1
+    assert "Path does not exist" in capsys.readouterr().err
+    assert main(["serving-scan", "--table", str(tmp_path)]) == 1
+    assert "holds no serving table" in capsys.readouterr().err
+
+
 def test_validation_splits_the_export(spark, run, export, tmp_path):
     verdicts = run("validate", input=export, output=tmp_path)
     assert verdicts == {"valid": 6, "no_sensor": 1, "bad_time": 2, "no_pollutant": 1}
@@ -245,17 +252,21 @@ def test_compaction_accounts_for_every_row_and_can_be_rerun(spark, run, tmp_path
     assert merged == {"weeks_merged": ["2024-01-01"]}
 
 
-def test_daily_report_merges_each_load_once(spark, tmp_path):
+def test_daily_report_merges_each_load_once(spark, tmp_path, caplog):
     def load(published: str, *readings: tuple[int, float]):
         events = [
             event("A", datetime(2024, 1, day), pm25, ingestion_time=published)
             for day, pm25 in readings
         ]
-        return DailyReport(spark, str(tmp_path)).merge(lake(spark, events))
+        return DailyReport(spark, str(tmp_path)).merge(lake(spark, events), date(2024, 1, 22))
 
     assert load("2024-01-03", (1, 10.0), (2, 20.0)) == [date(2024, 1, 1)]
     assert load("2024-01-21", (2, 40.0)) == [date(2024, 1, 15)]
     assert load("2024-01-21", (2, 40.0)) == []
+    assert load("2024-01-22", (2, 1.0)) == []
+    assert "were not there" not in caplog.text
+    assert load("2024-01-21", (2, 40.0), (2, 1.0)) == []
+    assert "Week 2024-01-15 has readings that were not there" in caplog.text
     with pytest.raises(OutOfOrderLoadError):
         load("2024-01-08", (2, 1.0))
     assert_same_rows(

@@ -1,17 +1,19 @@
 """Readers, writers and the shared workspace."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from airshed.errors import ConfigurationError, MalformedInputError, NoResultsError
 from airshed.operators.lake_lines import visible_files
 from airshed.schema import MESSAGE_SCHEMA
 from airshed.sources.keyed_table import KeyedTable
 from airshed.sources.results import read_results, write_results
-from airshed.sources.text_files import read_export, read_lines, read_numbered_lines
+from airshed.sources.text_files import read_export, read_lake_parts, read_lines, read_numbered_lines
 from airshed.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
 from airshed.workspace import new_folder, shared_folder
 from tests.building import frame, write_files, written_lines
@@ -35,6 +37,13 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, use_set
     )
 
 
+def test_lake_parts_are_numbered_from_the_oldest_file_on(spark, tmp_path):
+    write_files(tmp_path, {"part-a": "newer\n", "part-b": "older\n", "notes": "no part\n"})
+    os.utime(tmp_path / "part-b", (1_000_000, 1_000_000))
+    lines = read_lake_parts(spark, str(tmp_path))
+    assert_same_rows(lines.select("line_id", "line_text"), [(1, "older"), (2, "newer")])
+
+
 def test_hidden_paths_are_skipped_only_below_the_input(spark, tmp_path):
     names = ["part-0", "sub/part-1", "_temporary/part-2", ".part-3", "_day=1/part-4"]
     folder = write_files(tmp_path / "_staging" / "lake", dict.fromkeys(names, "x\n"))
@@ -49,6 +58,13 @@ def test_an_export_keeps_its_cells_as_text(spark, tmp_path):
     assert_same_rows(export, [(1, "007", ' a, "b" '), (2, None, "two\nlines")])
 
 
+def test_the_files_of_an_export_must_share_their_header(spark, tmp_path):
+    folder = write_files(tmp_path, {"1.csv": "a,b\n1,2\n", "2.csv": "a,b\n3,4\n"})
+    assert_same_rows(read_export(spark, folder), [(1, "1", "2"), (2, "3", "4")])
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_export(spark, write_files(tmp_path, {"3.csv": "b,a\n5,6\n"})).collect()
+
+
 def test_an_export_without_a_header_is_refused(spark, tmp_path):
     with pytest.raises(MalformedInputError, match="no header"):
         read_export(spark, write_files(tmp_path, {"e.csv": "\n"}))
@@ -179,6 +195,16 @@ def test_work_folders_lie_in_the_configured_shared_folder(spark, tmp_path):
     assert shared_folder(spark) == shared_folder(spark)
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one():
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert Path(shared_folder(session)).is_dir()
+    assert folders == [None, shared_folder(session)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
