@@ -43,7 +43,9 @@ def readable_time(text: Column) -> Column:
 
 def serving_time(text: Column) -> Column:
     """Like :func:`readable_time`, but every field except the year may have one digit."""
-    return readable_time(F.regexp_replace(text, r"(?<!\d)\d(?!\d)", "0$0"))
+    padded = F.regexp_replace(text, r"(?<!\d)\d(?!\d)", "0$0")
+    # Nearly all times are padded already, and are spared the rewriting.
+    return F.coalesce(readable_time(text), readable_time(padded))
 
 
 def batch_time(text: Column) -> Column:

@@ -100,7 +100,8 @@ class DailyReport:
         if pending and merged and pending[0] < max(merged):
             raise OutOfOrderLoadError(f"Cannot merge week {pending[0]} after week {max(merged)}.")
         for week in pending:
-            self._merge_load(loads.where(F.col("load_week") == week))
+            # As text, because PySpark cannot pass on a date before the year 1000.
+            self._merge_load(loads.where(F.col("load_week") == week.isoformat()))
         return pending
 
     def _merge_load(self, load: DataFrame) -> None:

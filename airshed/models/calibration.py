@@ -20,8 +20,8 @@ def level_factors(events: DataFrame, iterations: int = 10) -> DataFrame:
     """
     hourly = checkpointed(hourly_pm25(events.where(F.col("pm25") > 0)))
     sensor = Window.partitionBy("sensor_id")
-    factor = F.sum("pm25").over(sensor) / F.sum("level").over(sensor)
-    level = F.sum("pm25") / F.sum("factor")
+    factor = F.try_divide(F.sum("pm25").over(sensor), F.sum("level").over(sensor))
+    level = F.try_divide(F.sum("pm25"), F.sum("factor"))
     with cached(hourly.repartition("sensor_id").sortWithinPartitions("sensor_id")) as values:
         fitted = values.withColumn("factor", F.lit(1.0))
         for _ in range(iterations):
@@ -39,11 +39,14 @@ def humidity_response(events: DataFrame, threshold: float = 5.0) -> DataFrame:
     # Readings have few decimals, so the distinct pairs stop growing long before the lake does.
     paired = events.where(is_finite(F.col("pm25")) & is_finite(F.col("humidity")))
     pairs = checkpointed(paired.groupBy("humidity", "pm25").count())
-    features = [F.lit(1), F.col("humidity") - _CENTRAL_HUMIDITY]
-    level, slope = fit_huber(pairs, features, F.col("pm25"), threshold, weight=F.col("count"))
+    # Scaled to within 1, so that squaring cannot overflow however absurd a humidity is.
+    excess = F.col("humidity") - _CENTRAL_HUMIDITY
+    widest = pairs.agg(F.max(F.abs(excess))).first()[0] or 1.0
+    features = [F.lit(1), excess / widest]
+    level, rise = fit_huber(pairs, features, F.col("pm25"), threshold, weight=F.col("count"))
     humidity_varies = F.min("humidity") < F.max("humidity")
     return pairs.agg(
         F.coalesce(F.sum("count"), F.lit(0)).alias("pair_count"),
         F.when(humidity_varies, level).alias("pm25_at_50"),
-        F.when(humidity_varies, slope).alias("slope"),
+        F.when(humidity_varies, rise / widest).alias("slope"),
     )

@@ -4,11 +4,11 @@ A request has ``request_id``, ``sensor_id``, ``from_ts`` and, for ranges, ``to_t
 at most one row per sensor and second, which bounds every group that is formed here.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.row_keys import key_sensor, key_time, row_key, safe_id
-from airshed.functions.times import DAY_SECONDS, HOUR_SECONDS, period_no
+from airshed.functions.times import DAY_SECONDS, period_no
 from airshed.operators.frames import union_all, with_columns_once
 from airshed.operators.ranking import first_rows
 from airshed.operators.serving import flat_cells
@@ -34,34 +34,32 @@ def point_lookups(requests: DataFrame, store: DataFrame) -> DataFrame:
 def range_scans(requests: DataFrame, store: DataFrame) -> DataFrame:
     """For each request, its sensor's rows from ``from_ts`` up to but not including ``to_ts``.
 
-    A request is joined only to the hours of its range in which the sensor has rows, so it meets
-    at most two partial hours beyond its answer, however long the range or busy the sensor is.
+    A request narrows the sensor's occupied days down to hours and minutes, and is joined to those
+    minutes only. So it meets at most two minutes' worth of rows beyond its answer, however long
+    the range or busy the sensor is.
     """
-    hour_no = F.col("hour_no")
-    readings = _stored_readings(store).withColumn(
-        "hour_no", period_no(F.col("reading_ts"), HOUR_SECONDS)
-    )
-    occupied = readings.groupBy("safe_id", F.floor(hour_no / 24)).agg(
-        F.collect_set(hour_no).alias("hours"),
-        F.min(hour_no).alias("earliest"),
-        F.max(hour_no).alias("latest"),
-    )
+    readings = _stored_readings(store).withColumn("minute", _minute_of("reading_ts"))
     ranges = requests.where(F.col("from_ts") < F.col("to_ts")).withColumns(
         {
             "safe_id": safe_id(F.col("sensor_id")),
-            "first_hour": period_no(F.col("from_ts"), HOUR_SECONDS),
-            "last_hour": period_no(F.col("to_ts"), HOUR_SECONDS),
+            "from_minute": _minute_of("from_ts"),
+            "to_minute": _minute_of("to_ts"),
         }
     )
-    first_hour, last_hour = F.col("first_hour"), F.col("last_hour")
+
+    def touches(first: str, last: str) -> Column:
+        return (F.col(last) >= F.col("from_minute")) & (F.col(first) <= F.col("to_minute"))
+
     probes = (
-        ranges.join(occupied, "safe_id")
-        .where((F.col("latest") >= first_hour) & (F.col("earliest") <= last_hour))
-        .withColumn("hour_no", F.explode("hours"))
-        .where(hour_no.between(first_hour, last_hour))
+        ranges.join(_occupied_days(readings), "safe_id")
+        .where(touches("day_first", "day_last"))
+        .select(*ranges.columns, F.inline("hours"))
+        .where(touches("hour_first", "hour_last"))
+        .select(*ranges.columns, F.explode("minutes").alias("minute"))
+        .where(touches("minute", "minute"))
     )
     return (
-        probes.join(readings, ["safe_id", "hour_no"])
+        probes.join(readings, ["safe_id", "minute"])
         .where((F.col("reading_ts") >= F.col("from_ts")) & (F.col("reading_ts") < F.col("to_ts")))
         .select("request_id", "row_key", "reading_ts", "pm25", "no2")
     )
@@ -112,6 +110,24 @@ def as_of_lookups(requests: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def _occupied_days(readings: DataFrame) -> DataFrame:
+    """Per sensor and day, the minutes that have rows, nested by hour, and the outermost ones."""
+    hours = readings.groupBy("safe_id", F.floor(F.col("minute") / 60).alias("hour")).agg(
+        F.min("minute").alias("hour_first"),
+        F.max("minute").alias("hour_last"),
+        F.collect_set("minute").alias("minutes"),
+    )
+    return hours.groupBy("safe_id", F.floor(F.col("hour") / 24)).agg(
+        F.min("hour_first").alias("day_first"),
+        F.max("hour_last").alias("day_last"),
+        F.collect_list(F.struct("hour_first", "hour_last", "minutes")).alias("hours"),
+    )
+
+
+def _minute_of(column: str) -> Column:
+    return period_no(F.col(column), seconds=60)
+
+
 def _stored_readings(store: DataFrame) -> DataFrame:
     key = F.col("row_key")
     timed = with_columns_once(store.select(key, "m.pm25", "m.no2"), reading_ts=key_time(key))

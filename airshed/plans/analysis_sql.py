@@ -129,7 +129,8 @@ FROM (SELECT *, unnest(range(1, span)) AS step FROM gaps)
 def _indexed(rows: str, pm25: str) -> str:
     return f"""
 SELECT * EXCLUDE (tenths, category, low, high, index_low, index_high),
-       round(index_low + (index_high - index_low) * (tenths - low) / (high - low))::INT AS aqi,
+       TRY_CAST(round(index_low + (index_high - index_low) * (tenths - low) / (high - low)) AS INT)
+           AS aqi,
        category
 FROM (SELECT *, floor(round(greatest({pm25}, 0) * 10, 6)) AS tenths FROM ({rows}))
 ASOF JOIN (VALUES ('good', 0, 90, 0, 50), ('moderate', 91, 354, 51, 100),

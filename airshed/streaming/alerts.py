@@ -66,7 +66,8 @@ class AlertBook:
 
         days = broadcast_if_small(self._days_to_rework(readings))
         # Naming the dates, of which a calendar has few, keeps the scans away from all others.
-        on_dates = F.col("event_date").isin(days.agg(F.collect_set("event_date")).first()[0])
+        dates = days.agg(F.collect_set(F.col("event_date").cast("string"))).first()[0]
+        on_dates = F.col("event_date").isin([F.lit(date).cast("date") for date in dates])
         history = self._spark.read.schema(_READING_SCHEMA).parquet(self._readings_path)
         fresh = self._changes_in(history.where(on_dates).join(days, _SENSOR_DAY))
         before = self._standing().where(on_dates).join(days, _SENSOR_DAY).select(*_ALERT_KEY)

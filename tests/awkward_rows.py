@@ -70,6 +70,7 @@ def _events() -> list[dict]:
     rows += [event("not finite", _NOON, value, no2=value) for value in (math.nan, -math.inf, None)]
     rows += [event(name, "2024-03-10 02:30:00", 1.0) for name in ("D 1", "D/1", " D 1", "NULL", "")]
     rows += [event("ALL", time, 9.0) for time in ("1969-12-31 23:59:59", "1970-01-01", "2024")]
+    rows += [event("unset clock", "0001-01-01T00:00:00", 3.0)]
     rows += [
         event("lagging", _NOON, 5.0, ingestion_time=published)
         for published in ("2024-03-10T13:00:00.9Z", "2024-03-10T07:00:01-06:00", "2024", "soon")
@@ -90,7 +91,7 @@ def _messages() -> list[dict]:
         (4 * _HOUR, reading(_NOON + 5 * _HOUR + _SECOND, 2)),
         (5 * _HOUR, reading("3/10/2024 1:2:3 PM", math.nan, "null")),
         (5 * _HOUR, reading("2999-01-01", 99, "")),
-        (5 * _HOUR, reading("1600-01-01 01:00:00", 99, None)),
+        (5 * _HOUR, reading("0002-01-01 01:00:00", 99, None)),
     ]
     timed += [(n * _DAY, reading(_NOON + n * _DAY, 30 + n % 3 * 4)) for n in range(1, 9)]
     broken = [b'{"pm25": 50} junk', b'[{"pm25": 50}]', b'{"sensor_id": "\xe2\x82"}', b"", None]

@@ -54,6 +54,12 @@ def test_humidity_line_when_nearly_every_reading_is_an_outlier(spark):
     assert_minimises_huber_loss(humidity_response(lake(spark, events)), humidity, pm25)
 
 
+def test_an_absurd_humidity_flattens_the_line_without_breaking_the_fit(spark):
+    events = [event("A", None, 10.0 + n, humidity=40.0 + n) for n in range(5)]
+    fit = humidity_response(lake(spark, [*events, event("A", None, 11.0, humidity=1e300)]))
+    assert rows_of(fit) == [(6, pytest.approx(12), pytest.approx(0))]
+
+
 def test_no_humidity_line_without_two_humidities(spark):
     events = [event("A", None, pm25, humidity=40.0) for pm25 in (1.0, 90.0, math.nan)]
     assert rows_of(humidity_response(lake(spark, events))) == [(2, None, None)]
