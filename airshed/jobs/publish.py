@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airshed.operators.exports import bound_cells, column_mapping, file_headers, to_events
-from airshed.operators.frames import broadcast_if_small
 from airshed.operators.headers import INGEST_RULES, HeaderRules, bind_headers
 from airshed.operators.messages import encode_events
 from airshed.sources.results import write_csv
 from airshed.sources.topics import Topic
+from airshed.workspace import checkpointed
 
 _log = logging.getLogger(__name__)
 
 
 def bind_exports(lines: DataFrame, report_dir: str, rules: HeaderRules = INGEST_RULES) -> DataFrame:
     """The raw event fields of every data line. Each file's mapping goes to ``column_mapping``."""
-    bindings = broadcast_if_small(bind_headers(file_headers(lines), rules))
+    bindings = checkpointed(bind_headers(file_headers(lines), rules))
     mapping = column_mapping(bindings).sortWithinPartitions("file_id")
     write_csv(mapping, f"{report_dir}/column_mapping")
     return bound_cells(lines, bindings, rules)

@@ -13,7 +13,6 @@ from airshed.errors import MalformedInputError
 from airshed.functions.text import cleaned
 from airshed.jobs.outcome import Outcome, finished
 from airshed.operators.exports import bound_cells, file_headers, refused_files
-from airshed.operators.frames import broadcast_if_small
 from airshed.operators.headers import SERVING_RULES, HeaderRules, bind_headers
 from airshed.operators.lake_lines import (
     MEASUREMENT_FIELDS,
@@ -26,7 +25,7 @@ from airshed.operators.lake_lines import (
 from airshed.operators.serving import load_tallies, with_row_key
 from airshed.schema import SERVING_CELLS
 from airshed.sources.results import write_csv
-from airshed.workspace import checkpointed_with_totals
+from airshed.workspace import checkpointed, checkpointed_with_totals
 
 
 def rows_from_lake(lines: DataFrame, report_dir: str, strict: bool = False) -> Outcome:
@@ -45,7 +44,7 @@ def rows_from_exports(
     lines: DataFrame, report_dir: str, rules: HeaderRules = SERVING_RULES
 ) -> Outcome:
     """Prepare the rows of CSV exports, each file by its own header."""
-    bindings = broadcast_if_small(bind_headers(file_headers(lines), rules))
+    bindings = checkpointed(bind_headers(file_headers(lines), rules))
     write_csv(refused_files(bindings), f"{report_dir}/refused_files")
     cells = bound_cells(lines, bindings, rules)
     return rows_from(cells.withColumns({name: cleaned(F.col(name)) for name in MEASUREMENT_FIELDS}))
@@ -61,7 +60,7 @@ def read_any_format(
     lines: DataFrame, report_dir: str, strict: bool = False, rules: HeaderRules = SERVING_RULES
 ) -> Outcome:
     """The six measurement fields, as text, of files that may each be JSON or CSV."""
-    formats = broadcast_if_small(detect_formats(lines, rules))
+    formats = checkpointed(detect_formats(lines, rules))
     refused = refused_files(formats.where(F.col("file_format") == "csv"))
     write_csv(refused, f"{report_dir}/refused_files")
     rows, totals = _set_bad_lines_aside(measurements_by_format(lines, formats), report_dir, strict)

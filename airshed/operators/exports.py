@@ -13,7 +13,7 @@ from airshed.functions.csv_cells import all_cells_blank, cell_at, header_cells,
 from airshed.functions.numbers import number
 from airshed.functions.text import INGEST_NULL_WORDS, cleaned
 from airshed.functions.times import iso_text
-from airshed.operators.frames import union_all, with_columns_once
+from airshed.operators.frames import broadcast_if_small, union_all, with_columns_once
 from airshed.operators.headers import (
     ALL_RULES,
     HeaderRules,
@@ -80,18 +80,24 @@ def bound_cells(lines: DataFrame, bindings: DataFrame, rules: HeaderRules) -> Da
     accepted = bindings.where(F.size("missing_fields") == 0)
     data_lines = (
         lines.where(F.col("line_text") != "")
-        .join(accepted.select("file_id", "header_line_id", "positions"), "file_id")
+        .join(file_layouts(accepted, "file_id"), "file_id")
         .where(F.col("line_id") > F.col("header_line_id"))
-        .select("line_id", "positions", split_cells(F.col("line_text")).alias("cells"))
+        .select("line_id", "layout", split_cells(F.col("line_text")).alias("cells"))
     )
-    return with_columns_once(data_lines, **cells_by_field(rules)).drop("positions", "cells")
+    return with_columns_once(data_lines, **cells_by_field(rules)).drop("layout", "cells")
+
+
+def file_layouts(bindings: DataFrame, *columns: str) -> DataFrame:
+    """What the lines need to know of their file, kept small so that many files fit a broadcast."""
+    layout = F.map_values("positions").alias("layout")
+    return broadcast_if_small(bindings.select(*columns, "header_line_id", layout))
 
 
 def cells_by_field(rules: HeaderRules) -> dict[str, Column]:
-    """Pick each field from the columns ``cells`` and ``positions``, under its event name."""
+    """Pick each field from the columns ``cells`` and ``layout``, under its event name."""
     return {
-        field_column(field): cell_at(F.col("cells"), F.col("positions")[field])
-        for field in rules.spellings
+        field_column(field): cell_at(F.col("cells"), F.col("layout")[at])
+        for at, field in enumerate(rules.spellings)
     }
 
 

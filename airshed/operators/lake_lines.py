@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airshed.functions.csv_cells import cell_at, split_cells
 from airshed.functions.numbers import number
 from airshed.functions.text import cleaned, has_content, non_empty
-from airshed.operators.exports import cells_by_field, file_headers
+from airshed.operators.exports import cells_by_field, file_headers, file_layouts
 from airshed.operators.headers import SERVING_RULES, HeaderRules, bind_headers
 from airshed.operators.json_objects import opens_object, with_json_fields, with_json_text
 from airshed.schema import MEASURES, SERVING_MEASURES, TEXT_FIELDS
@@ -135,9 +135,10 @@ def measurements_by_format(lines: DataFrame, formats: DataFrame) -> DataFrame:
     CSV files that lack a field give no rows.
     """
     is_json = F.col("file_format") == "json"
+    readable = formats.where(is_json | (F.size("missing_fields") == 0))
     data_lines = (
         non_blank_lines(lines)
-        .join(formats.where(is_json | (F.size("missing_fields") == 0)), "file_path")
+        .join(file_layouts(readable, "file_path", "file_format"), "file_path")
         .where(is_json | (F.col("line_id") > F.col("header_line_id")))
         .withColumn("cells", F.when(~is_json, split_cells(F.col("line_text"))))
     )

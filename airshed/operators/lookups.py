@@ -77,23 +77,7 @@ def as_of_lookups(requests: DataFrame, store: DataFrame) -> DataFrame:
         F.unix_seconds("from_ts").alias("second"),
     )
     questions = asked.select("safe_id", "second").dropna().distinct()
-    readings = _stored_readings(store).select(
-        "safe_id",
-        F.unix_seconds("reading_ts").alias("second"),
-        F.struct("reading_ts", "row_key", "pm25", "no2").alias("reading"),
-    )
-    is_question = F.col("reading").isNull()
-    within_day = Window.partitionBy("safe_id", "day_no").orderBy("second", is_question)
-    # Questions and each day's last entry are all that is needed from here on.
-    timeline = (
-        union_all([readings, questions])
-        .withColumn("day_no", F.floor(F.col("second") / DAY_SECONDS))
-        .withColumn("latest", F.last("reading", ignorenulls=True).over(within_day))
-        .withColumn("closes_day", F.lead("second").over(within_day).isNull())
-        .where(is_question | F.col("closes_day"))
-        .select("safe_id", "day_no", "second", "latest", "closes_day", is_question.alias("asked"))
-        .transform(checkpointed)
-    )
+    timeline = checkpointed(_latest_within_day(questions, store))
     earlier_days = (
         Window.partitionBy("safe_id").orderBy("day_no").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -110,6 +94,25 @@ def as_of_lookups(requests: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def _latest_within_day(questions: DataFrame, store: DataFrame) -> DataFrame:
+    """The day's ``latest`` row so far, at each second that is ``asked`` or ``closes_day``."""
+    readings = _stored_readings(store).select(
+        "safe_id",
+        F.unix_seconds("reading_ts").alias("second"),
+        F.struct("reading_ts", "row_key", "pm25", "no2").alias("reading"),
+    )
+    day_no = F.floor(F.col("second") / DAY_SECONDS)
+    within_day = Window.partitionBy("safe_id", "day_no").orderBy("second", "asked")
+    return (
+        union_all([readings, questions])
+        .withColumns({"day_no": day_no, "asked": F.col("reading").isNull()})
+        .withColumn("latest", F.last("reading", ignorenulls=True).over(within_day))
+        .withColumn("closes_day", F.lead("second").over(within_day).isNull())
+        .where("asked or closes_day")
+        .drop("reading")
+    )
+
+
 def _occupied_days(readings: DataFrame) -> DataFrame:
     """Per sensor and day, the minutes that have rows, nested by hour, and the outermost ones."""
     hours = readings.groupBy("safe_id", F.floor(F.col("minute") / 60).alias("hour")).agg(

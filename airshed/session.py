@@ -2,6 +2,17 @@
 
 from pyspark.sql import SparkSession
 
+# For sessions that the library starts itself. A streaming job compiles more classes per batch than
+# the default cache holds, and its outputs can share them only if they share a class loader.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 # Results depend on these, so they are always set. In a zone with daylight saving, for one, a
 # reading taken at 02:30 on the day the clocks change would move and get another row key.
 _REQUIRED = {
@@ -39,15 +50,7 @@ def build_session(
     app_name: str = "airshed", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=_AT_START | (settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

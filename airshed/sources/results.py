@@ -66,6 +66,7 @@ def _result_files(spark: SparkSession, path: str, schema: str) -> DataFrame | No
     if StoragePath(spark, path).exists():
         reader = spark.read.schema(schema)
         for file_names in _RESULT_FILE_NAMES:
+            # Multi-line, because a quoted id may hold a line break.
             rows = reader.csv(
                 path,
                 sep="\t",

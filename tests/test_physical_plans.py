@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from airshed.jobs.publish import bind_exports
+from airshed.operators.frames import BROADCAST_LIMIT_SETTING
 from airshed.operators.lookups import scan
 from airshed.plans import analysis, ingestion, quality, serving
 from airshed.sources.tables import read_table
@@ -51,6 +53,15 @@ def test_previews_are_cut_down_before_the_shuffle(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit .*Partial", plan.rpartition("Exchange")[2])
 
 
+@pytest.mark.parametrize(("limit", "join"), [(100_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_headers_are_broadcast_only_within_the_limit(
+    spark, awkward_dir, tmp_path, use_settings, limit, join
+):
+    use_settings({BROADCAST_LIMIT_SETTING: str(limit)})
+    cells = bind_exports(read_table(spark, awkward_dir, "export_lines"), str(tmp_path))
+    assert re.findall(r"\w+Join", final_plan(cells)) == [join]
+
+
 def test_a_key_lookup_reaches_the_files(spark, awkward_dir):
     found = scan(read_table(spark, awkward_dir, "serving_store"), key_prefix="edge_")
     assert "StringStartsWith(row_key,edge_)" in final_plan(found)
