@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.geo import EARTH_RADIUS_KM, distance_km, site
-from airshed.functions.numbers import comparable, is_finite
+from airshed.functions.numbers import comparable, finite
 from airshed.operators.components import connected_components
 from airshed.operators.events import (
+    first_site,
     hourly_pm25,
     pm25_readings,
     positioned_events,
@@ -102,11 +103,10 @@ def interpolated_surface(
     events: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM, min_distance_km: float = 0.05
 ) -> DataFrame:
     """Mean PM2.5 at the centre of each map cell near a sensor, by inverse squared distance."""
-    measured = events.where(is_finite(F.col("pm25")))
-    levels = measured.groupBy("sensor_id").agg(F.avg("pm25").alias("level"))
     sites = (
-        sensor_sites(events)
-        .join(levels, "sensor_id")
+        events.groupBy("sensor_id")
+        .agg(first_site(), F.avg(finite(F.col("pm25"))).alias("level"))
+        .dropna(subset=["site", "level"])
         .groupBy("site")
         .agg(F.sum("level").alias("level_sum"), F.count("*").alias("sensors"))
     )

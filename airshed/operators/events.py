@@ -3,7 +3,7 @@
 The input has ``event_seq``, the order of writing, and the nine event fields as they were sent.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.geo import is_valid_position, site
@@ -54,5 +54,11 @@ def geolocated(events: DataFrame) -> DataFrame:
 
 def sensor_sites(events: DataFrame) -> DataFrame:
     """Each sensor's ``site``: the first valid position it wrote to the lake."""
-    first = [F.min_by(coordinate, "event_seq") for coordinate in ("latitude", "longitude")]
-    return positioned_events(events).groupBy("sensor_id").agg(site(*first).alias("site"))
+    return positioned_events(events).groupBy("sensor_id").agg(first_site())
+
+
+def first_site() -> Column:
+    """The aggregate ``site``: the first valid position by ``event_seq``, or null."""
+    order = F.when(is_valid_position(F.col("latitude"), F.col("longitude")), F.col("event_seq"))
+    first = site(F.min_by("latitude", order), F.min_by("longitude", order))
+    return F.when(F.count(order) > 0, first).alias("site")

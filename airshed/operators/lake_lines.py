@@ -82,9 +82,10 @@ def extract_events(lines: DataFrame, positions: CellPositions = PORTAL_POSITIONS
         }
     )
     is_header = _is_heading("sensor_id", SENSOR_HEADINGS) | _is_heading("event_time", TIME_HEADINGS)
-    judged = raw.withColumn("rejected", ~is_json & ((F.size(cells) <= max(positions)) | is_header))
+    is_short = F.size(cells) <= max(positions)
+    screened = raw.withColumn("rejected", ~is_json & (is_short | is_header))
     accepted = ~F.col("rejected")
-    return judged.select(
+    return screened.select(
         *[name for name in lines.columns if name != "line_text"],
         _format_name(is_json).alias("line_format"),
         "rejected",

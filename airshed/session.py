@@ -22,8 +22,7 @@ _REQUIRED = {
 }
 
 # Set unless the session has its own value: split skewed joins, keep generated methods small enough
-# for the JVM to compile, keep streaming state off the heap, and merge a busy sensor's sessions
-# before they are shuffled.
+# for the JVM to compile, and keep streaming state off the heap.
 _PREFERRED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -32,7 +31,6 @@ _PREFERRED = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 # On one machine, small files are worth splitting, and Hadoop's default way of saving stream

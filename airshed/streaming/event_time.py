@@ -2,23 +2,23 @@
 
 None of these sets a watermark: a watermark drops messages according to how the stream happened
 to be cut into batches, and sensors deliver readings up to a month late. State is one row per
-result row. Every job writes below ``output_dir`` and returns its table as the run left it.
+stored row. Every job writes below ``output_dir`` and returns its table as the run left it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.numbers import comparable, exceedance_flag
-from airshed.functions.times import HOUR_SECONDS, readable_time, report_date
+from airshed.functions.times import HOUR_SECONDS, period_no, readable_time, report_date
 from airshed.operators.frames import with_columns_once
 from airshed.operators.messages import decode_events
 from airshed.operators.ranking import last_per_key
 from airshed.operators.reports import exceedance_count, mean_pollutants
 from airshed.schema import ARRIVAL_ORDER, PM25_LIMIT, SERVING_MEASURES
 from airshed.sources.keyed_table import KeyedTable
-from airshed.streaming.consumer import Consumer, appending, each_batch, upserting
+from airshed.streaming.consumer import Consumer, appending, upserting
 from airshed.streaming.redeliveries import first_deliveries
 
 
@@ -55,14 +55,14 @@ def keep_hourly_windows(
     hour_start, is_late = F.date_trunc("hour", "event_ts"), F.col("is_late")
     deadline = _plus(hour_start, HOUR_SECONDS + grace_seconds)
 
-    def judged(messages: DataFrame) -> DataFrame:
+    def with_lateness(messages: DataFrame) -> DataFrame:
         return timed_messages(messages, ["pm25", "no2"]).withColumns(
             {"hour_start": hour_start, "is_late": F.col("broker_ts") > deadline}
         )
 
     keys = ["sensor_id", "hour_start"]
     hours = (
-        judged(consumer.distinct_messages())
+        with_lateness(consumer.distinct_messages())
         .withColumns({name: F.when(~is_late, F.col(name)) for name in ("pm25", "no2")})
         .groupBy(*keys)
         .agg(
@@ -73,7 +73,7 @@ def keep_hourly_windows(
         )
     )
     table = KeyedTable(consumer.spark, f"{output_dir}/hours", keys, hours.schema)
-    late = first_deliveries(judged(consumer.messages()).where(is_late).drop("is_late"))
+    late = first_deliveries(with_lateness(consumer.messages()).where(is_late).drop("is_late"))
     consumer.run(hours=upserting(hours, table), late=appending(late, f"{output_dir}/late_messages"))
     return table.read()
 
@@ -96,23 +96,43 @@ def keep_sliding_days(consumer: Consumer, output_dir: str, limit: float = PM25_L
 def keep_sessions(
     consumer: Consumer, output_dir: str, silence_seconds: int = 2 * HOUR_SECONDS
 ) -> DataFrame:
-    """Keep each sensor's unbroken periods online. A late message can extend or join them."""
-    # Times are whole seconds, so the extra half keeps a silence of exactly the limit inside.
-    session = F.session_window("event_ts", f"{silence_seconds}.5 seconds")
-    sessions = (
+    """Keep when each sensor was online, and return its unbroken periods.
+
+    What is stored are slots as long as the allowed silence, each of which lies within one
+    session. A batch rewrites only the slots it touches, even if a late message joins two
+    sessions. Without a watermark, Spark's session windows would rewrite all of history each time.
+    """
+    slots = (
         timed_messages(consumer.distinct_messages(), ["pm25"])
-        .groupBy("sensor_id", session)
+        .groupBy("sensor_id", period_no(F.col("event_ts"), silence_seconds).alias("slot"))
         .agg(
             F.min("event_ts").alias("start_ts"),
             F.max("event_ts").alias("end_ts"),
             F.count("*").alias("event_count"),
-            F.avg("pm25").alias("avg_pm25"),
+            F.count("pm25").alias("pm25_count"),
+            F.sum("pm25").alias("pm25_sum"),
         )
-        .drop("session_window")
     )
-    table = KeyedTable(consumer.spark, output_dir, schema=sessions.schema)
-    consumer.run(sessions=each_batch(sessions, table.replace, "complete"))
-    return table.read()
+    stored = _keep_upserted(consumer, slots, output_dir, ["sensor_id", "slot"])
+    return sessions_of(stored, silence_seconds)
+
+
+def sessions_of(slots: DataFrame, silence_seconds: int = 2 * HOUR_SECONDS) -> DataFrame:
+    """Join up the slots that :func:`keep_sessions` stores wherever no long silence parts them."""
+    by_slot = Window.partitionBy("sensor_id").orderBy("slot")
+    after_silence = F.col("start_ts") > _plus(F.lag("end_ts").over(by_slot), silence_seconds)
+    return (
+        slots.withColumn("after_silence", after_silence)
+        .withColumn("session_no", F.count_if("after_silence").over(by_slot))
+        .groupBy("sensor_id", "session_no")
+        .agg(
+            F.min("start_ts").alias("start_ts"),
+            F.max("end_ts").alias("end_ts"),
+            F.sum("event_count").alias("event_count"),
+            F.try_divide(F.sum("pm25_sum"), F.sum("pm25_count")).alias("avg_pm25"),
+        )
+        .drop("session_no")
+    )
 
 
 def keep_current_conditions(

@@ -1,4 +1,4 @@
-"""Column expressions, against worked examples and against Python's own parsers."""
+"""Column expressions, against worked examples and Python's own parsers. All input is made up."""
 
 import csv
 import io

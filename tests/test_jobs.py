@@ -15,6 +15,7 @@ from airshed.operators.reports import AVG_NO2_BY_SENSOR, PM25_EXCEEDANCES, senso
 from airshed.sources.keyed_table import KeyedTable
 from airshed.sources.lake import read_streamed_lake
 from airshed.sources.serving_table import ServingTable
+from airshed.sources.tables import read_table
 from tests.building import event, lake, write_files, written_lines
 from tests.comparing import assert_same_rows, rows_of
 
@@ -145,6 +146,7 @@ def test_a_saved_sample_has_the_header_and_unchanged_cells(run, export, tmp_path
 
 
 def test_main_route_resumes_without_doubling_and_feeds_the_charts(spark, run, export, tmp_path):
+    # A made-up leftover of a publication that was cut short.
     write_files(tmp_path, {"topic/attempt-1/part-cut-short.parquet": "not Parquet"})
     run("main-route", input=export, output=tmp_path)
     for commit in (tmp_path / "progress/lake/commits").iterdir():
@@ -292,6 +294,33 @@ def test_imported_tables_serve_the_named_queries(spark, run, export, tmp_path):
     assert "unknown_sensor" in run("query", "export_to_reports_end_to_end", data=tmp_path)
 
 
+def test_every_table_can_be_imported_from_what_the_jobs_write(spark, run, export, tmp_path):
+    run("main-route", input=export, output=tmp_path)
+    requests = "request_id,sensor_id,from_ts,to_ts\n7,D/1,2024-01-06 02:00:00,\n"
+    inputs = {
+        "lake_events": (tmp_path / "lake", 10),
+        "lake_lines": (tmp_path / "lake", 10),
+        "export_lines": (export, 11),
+        "topic_messages": (tmp_path / "topic/attempt-1", 10),
+        "serving_store": (tmp_path / "serving", 7),
+        "serving_requests": (write_files(tmp_path / "asked", {"requests.csv": requests}), 1),
+    }
+    for table, (source, row_count) in inputs.items():
+        run("import-table", table, input=source, data=tmp_path)
+        assert len(read_table(spark, str(tmp_path), table).collect()) == row_count
+    assert "D_1_20240106T020000|true" in run("query", "serving_point_lookups", data=tmp_path)
+
+
+def test_unusual_readings_are_measured_against_a_json_lake(spark, run, export, tmp_path):
+    history = [json.dumps(event(sensor, None, 20.0)) for sensor in ["A"] * 50 + ["C"] * 49]
+    folders = {"topic": tmp_path / "topic", "progress": tmp_path / "p", "output": tmp_path / "out"}
+    run("publish", input=export, topic=folders["topic"])
+    lake_dir = write_files(tmp_path / "lake", {"part-0": "\n".join(history)})
+    run("stream-unusual", lake=lake_dir, **folders)
+    flagged = spark.read.parquet(str(folders["output"]))
+    assert rows_of(flagged.select("sensor_id", "pm25", "usual_limit")) == [("A", 40.0, 20.0)]
+
+
 def test_reports_work_on_any_frame_of_events(spark):
     events = lake(spark, [event("A", None, 36.0, no2=2.0), event("B", None, 35.0)])
     assert rows_of(AVG_NO2_BY_SENSOR.compute(events)) == [("A", 2.0)]

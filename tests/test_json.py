@@ -59,7 +59,7 @@ def test_lake_line_decoder(spark):
 
 
 @pytest.mark.parametrize("read", [with_json_fields, with_json_text])
-def test_damaged_objects_are_judged_and_spelled_as_python_does(spark, read):
+def test_damaged_objects_are_refused_or_read_as_python_does(spark, read):
     chance = random.Random(1)
     whole = r'{"a": -1.50e+2, "x": ["q\":1,", {"a": 0}], "b": "t\\ 2, é", "c": NaN}'
 
