@@ -1,8 +1,10 @@
 """Streaming jobs under shuffled delivery, several batches, a crash and a restart."""
 
 import random
+import time
 from collections import Counter
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -175,6 +177,18 @@ def test_a_failing_output_stops_the_others(spark, feed):
     assert not spark.streams.active
 
 
+def test_an_output_that_ends_while_following_stops_the_others(spark, feed):
+    following = Consumer(spark, feed.consumer.topic, feed.consumer.progress_dir, follow=True)
+    outputs = {name: following.messages().writeStream.format("noop") for name in ("one", "two")}
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(following.run, **outputs)
+        while len(spark.streams.active) < len(outputs) and not job.done():
+            time.sleep(0.1)
+        spark.streams.active[0].stop()
+        job.result()
+    assert not spark.streams.active
+
+
 def assert_busiest_within_bounds(result: DataFrame, counts: dict[str, int]) -> None:
     total = sum(counts.values())
     listed = rows_of(result)
