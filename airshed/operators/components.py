@@ -1,30 +1,33 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each pass, every node joins the neighbour, or itself, with the lowest hash. That shrinks the
-graph by a constant share, so even a long chain takes only a logarithmic number of passes, and no
-component ever has to fit in one task.
+graph by a constant share, so even a long chain takes only a logarithmic number of passes. Neither
+a component nor the links of one node ever have to fit in one task.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.frames import measured
 from airshed.workspace import checkpointed_with_totals
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` that is linked to another a ``component``, equal for connected nodes.
 
-    ``links`` has the columns ``a`` and ``b``, in any direction and perhaps repeated. The distinct
-    links of one node meet in one task, which suits graphs of neighbouring places.
+    ``links`` has the columns ``a`` and ``b``, in any direction and perhaps repeated.
     """
     contractions = []
-    links_left = True
-    while links_left:
-        contracted, totals = checkpointed_with_totals(
-            _contract(links, seed=len(contractions)), links=F.count_if(F.col("a") != F.col("b"))
-        )
-        contractions.append(contracted.where("is_first").select("node", F.col("a").alias("leader")))
-        links, links_left = contracted, totals["links"]
+    links, links_left = _distinct_links(links)
+    while links_left or not contractions:
+        # Each hash serves two passes, in which a star of any size collapses.
+        leaders, fits = measured(_leaders(links, seed=len(contractions) // 2))
+        contractions.append(leaders)
+        lookup = F.broadcast(leaders) if fits else leaders
+        for end, other in ("ab", "ba"):
+            joined = links.join(lookup.withColumnRenamed("node", end), end)
+            links = joined.select(F.col("leader").alias(end), other)
+        links, links_left = _distinct_links(links)
 
     labels = contractions.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(contractions):
@@ -34,23 +37,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _contract(links: DataFrame, seed: int) -> DataFrame:
-    """Each link in both directions: the ``node`` it leaves, and its ends' leaders as a and b."""
-
-    def directed(start: str, end: str) -> Column:
-        return F.struct(F.col(start).alias("node"), F.col(end).alias("other"))
-
-    def bid(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("bidder"))
+def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
+    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    distinct = ordered.where(F.col("a") != F.col("b")).distinct()
+    distinct, totals = checkpointed_with_totals(distinct, links=F.count("*"))
+    return distinct, totals["links"]
 
-    def leader_of(end: str) -> Column:
-        return F.min(F.least(bid("node"), bid("other"))).over(Window.partitionBy(end))["bidder"]
 
-    is_first = F.row_number().over(Window.partitionBy("node").orderBy("other")) == 1
-    return (
-        links.where(F.col("a") != F.col("b"))
-        .select(F.inline(F.array(directed("a", "b"), directed("b", "a"))))
-        .distinct()
-        .withColumns({"a": leader_of("node"), "is_first": is_first})
-        .select("node", "is_first", "a", leader_of("other").alias("b"))
-    )
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    ends = F.array("a", "b")
+    bids = links.withColumn("node", F.explode(ends)).withColumn("bidder", F.explode(ends))
+    lowest = F.min_by("bidder", F.xxhash64(F.lit(seed), "bidder"))
+    return bids.groupBy("node").agg(lowest.alias("leader"))
