@@ -1,16 +1,33 @@
 """Named queries: each operator with its production settings, over the corpus in a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm.corpus import read_corpus_table
+from airshed.llm.decontamination import flag_contaminated
+from airshed.llm.lm_scoring import evaluate_language_model
+from airshed.llm.minhash import matching_documents
+from airshed.llm.near_duplicates import near_duplicate_classes
 from airshed.llm.packing import cut_pieces, place_pieces
+from airshed.llm.pii import BASE_KINDS, find_personal_data
+from airshed.llm.sharding import assign_shards
 from airshed.llm.token_ids import vocabulary_file
 from airshed.llm.token_store import read_token_store, write_token_store
+from airshed.llm.toxicity import fit_severity_model, score_toxicity
 from airshed.workspace import new_folder
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
+SHARDS = 16
+SHARD_DIMENSIONS = ("n_chars", "lang", "source")
+FOLDS, HELD_OUT_FOLD = 7, 2
+
+
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity, by a model that is fitted to the labelled ones."""
+    docs = read_corpus_table(spark, data_dir)
+    model = fit_severity_model(docs, read_corpus_table(spark, data_dir, "labels"), "toxic")
+    return score_toxicity(docs, model)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,9 +36,59 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score by a model that learns from six of seven folds, and the baseline's."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
+    return evaluate_language_model(read_corpus_table(spark, data_dir), held_out)
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus to a token store, and list each document as it is read back."""
     folder = new_folder(spark, "token-store")
     docs = read_corpus_table(spark, data_dir)
     write_token_store(docs, folder, vocabulary_file(VOCABULARY), END_ID)
     return read_token_store(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def fingerprint_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of texts with matching fingerprints and 80% of shingles in common."""
+    return matching_documents(read_corpus_table(spark, data_dir))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the benchmark items that have leaked into it."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return flag_contaminated(read_corpus_table(spark, data_dir), benchmark)
+
+
+def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and slot.
+
+    ``law`` says that the shards are equal in bytes. ``grown_shard`` is null, because a tree with
+    one more leaf is cut anew and promises nothing about which documents move.
+    """
+    manifest = assign_shards(read_corpus_table(spark, data_dir), SHARD_DIMENSIONS, shards=SHARDS)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return manifest.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by its lowest id."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the base kinds, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def spelled(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return find_personal_data(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(spelled(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )
