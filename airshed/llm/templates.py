@@ -10,7 +10,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-from airshed.llm.words import Words, is_digit, letters_and_digits, owners, split_words
+from airshed.llm.words import HashList, Words, is_digit, letters_and_digits, owners, split_words
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
 
@@ -32,7 +32,6 @@ _WORDS_OF_KIND = {
         there if when while after before then and but so at by for from in of on to with
         how what which who where why is are was were do does did can will""",
 }
-_FILTER_SIZE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -60,8 +59,9 @@ def template(words: Words) -> Tokens:
     is_capitalised = changed[words.starts] | (starts_wide & changed[words.starts + 1])
     kinds = is_capitalised * np.uint8(NAME)
     kinds[is_digit(words.data[words.starts])] = NUMBER
-    listed, listed_kinds = _listed_words(words.hashes)
-    kinds[listed] = listed_kinds
+    listed_words, listed_kinds = _listed()
+    found, places = listed_words.find(words.hashes)
+    kinds[found] = listed_kinds[places]
 
     owner = owners(words.bounds)
     continues = np.zeros(len(kinds), bool)
@@ -76,20 +76,7 @@ def template(words: Words) -> Tokens:
     return Tokens(values, kinds[firsts], np.searchsorted(firsts, words.bounds))
 
 
-def _listed_words(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the words whose kind is listed, and those kinds."""
-    listed, kinds, may_be_listed = _word_list()
-    candidates = np.flatnonzero(may_be_listed[hashes.astype(np.uint16)])
-    places = np.searchsorted(listed, hashes[candidates]) % len(listed)
-    is_listed = listed[places] == hashes[candidates]
-    return candidates[is_listed], kinds[places[is_listed]]
-
-
 @cache
-def _word_list() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _listed() -> tuple[HashList, np.ndarray]:
     words = split_words(pa.array(_WORDS_OF_KIND.values()), letters_and_digits)
-    kinds = np.array(list(_WORDS_OF_KIND), np.uint8)[owners(words.bounds)]
-    may_be_listed = np.zeros(_FILTER_SIZE, bool)
-    may_be_listed[words.hashes.astype(np.uint16)] = True
-    order = np.argsort(words.hashes)
-    return words.hashes[order], kinds[order], may_be_listed
+    return HashList(words.hashes), np.array(list(_WORDS_OF_KIND), np.uint8)[owners(words.bounds)]

@@ -1,7 +1,8 @@
-"""Toxicity as expected severity, by cumulative-link ordinal regression on word counts.
+"""Toxicity as expected severity, by cumulative-link ordinal regression on sparse term counts.
 
-The features are ``log(1 + count)`` of the words that go with higher grades. They are not divided by
-a text's length, so padding abuse with harmless text does not hide it.
+A term is a word or the beginning of one, so that what is learned of an insult carries over to its
+other endings. The features are ``log(1 + count)`` of the terms that go with higher grades. They are
+not divided by a text's length, so padding abuse with harmless text does not hide it.
 """
 
 from dataclasses import dataclass
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from airshed.llm.batches import Columns, as_binaries, flat_bytes, map_slices, map_text
 from airshed.llm.corpus import stored, texts_of
 from airshed.llm.ordinal import fit_cumulative_link, sigmoid
-from airshed.llm.words import WeightedSets, counted, letters_and_digits, owners, split_words
+from airshed.llm.words import HashList, counted, letters_and_digits, owners, split_words, with_stems
 
 _SEVERITY_TYPE = "struct<expected_severity: double, toxic_probability: double, grade: int>"
+_STEM_BYTES = (3, 12)
 _COUNT_CEILING = 255
 _LEAST_STANDARD_SCORE = 3.0
 _LEAST_GRADE_RATIO = 1.5
@@ -24,16 +26,16 @@ _LEAST_GRADE_RATIO = 1.5
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Word hashes in ascending order with their weights, and a threshold between each two grades."""
+    """Terms with their weights, and a threshold between each two grades."""
 
-    words: np.ndarray
+    terms: HashList
     weights: np.ndarray
     thresholds: np.ndarray
     grades: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability of each of the model's grades."""
-        row, feature, counts = _known_words(texts, self.words)
+        row, feature, counts = _term_counts(texts, self.terms)
         scores = np.bincount(row, np.log1p(counts) * self.weights[feature], len(texts))
         above = sigmoid(scores[:, None] - np.concatenate([[-np.inf], self.thresholds, [np.inf]]))
         return above[:, :-1] - above[:, 1:]
@@ -60,7 +62,7 @@ def fit_severity_model(
     grade_column: str = "grade",
     toxic_grades: int = 3,
     max_examples: int = 20_000,
-    max_words: int = 2048,
+    max_terms: int = 2048,
     penalty: float = 0.5,
 ) -> SeverityModel:
     """Learn severity from ``labels``, which give some ``doc_id`` a grade: 0 is clean, more is worse.
@@ -68,18 +70,18 @@ def fit_severity_model(
     Labels that only say clean or toxic are first fitted as two grades. The toxic examples are then
     split by that score into ``toxic_grades`` equal parts, and the model is fitted to those.
 
-    At most ``max_examples`` labels, chosen by a hash of their id, and ``max_words`` words take
+    At most ``max_examples`` labels, chosen by a hash of their id, and ``max_terms`` terms take
     part, so their product bounds the bytes that are collected. Labels with a null id or grade, or
     without a document, are skipped. Of several grades or texts for one id, the greatest counts.
     With a single grade the model always predicts it, and with no labels it predicts 0.
     """
     examples = _examples(docs, labels, grade_column, max_examples)
-    words = _telling_words(examples, max_words)
-    grades, entries = _count_matrix(examples, words)
+    terms = _telling_terms(examples, max_terms)
+    grades, entries = _count_matrix(examples, HashList(terms))
 
     def fit(grades: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         levels, ranks = np.unique(grades, return_inverse=True)
-        return *fit_cumulative_link(*entries, ranks, len(words), penalty), levels
+        return *fit_cumulative_link(*entries, ranks, len(terms), penalty), levels
 
     weights, thresholds, levels = fit(grades)
     if levels.tolist() == [0, 1] and toxic_grades > 1:
@@ -89,7 +91,7 @@ def fit_severity_model(
         weights, thresholds, levels = fit(grades * (1 + np.searchsorted(cuts, scores)))
     used = weights != 0
     levels = levels if len(levels) else np.zeros(1, np.int32)
-    return SeverityModel(words[used], weights[used], thresholds, levels)
+    return SeverityModel(HashList(terms[used]), weights[used], thresholds, levels)
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel, reject_from: float = 0.5) -> DataFrame:
@@ -109,19 +111,16 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, reject_from: float = 0.5)
     return docs.where(model.severity("text")["toxic_probability"] < reject_from)
 
 
-def _word_counts(texts: pa.Array) -> WeightedSets:
-    words = split_words(texts, letters_and_digits)
-    return counted(words.hashes, words.bounds)
+def _terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return with_stems(split_words(texts, letters_and_digits), *_STEM_BYTES)
 
 
-def _known_words(texts: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, the place in ``words`` and the count of each word that a text has from them."""
-    counts = _word_counts(texts)
-    places = np.searchsorted(words, counts.hashes)
-    known = np.flatnonzero(places < len(words))
-    known = known[words[places[known]] == counts.hashes[known]]
-    ceiled = np.minimum(counts.weights[known], _COUNT_CEILING)
-    return owners(counts.bounds)[known], places[known], ceiled
+def _term_counts(texts: pa.Array, terms: HashList) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, the place in ``terms`` and the count of each listed term that a text has."""
+    hashes, bounds = _terms_of(texts)
+    found, places = terms.find(hashes)
+    counts = counted(places, np.searchsorted(found, bounds))
+    return owners(counts.bounds), counts.hashes, np.minimum(counts.weights, _COUNT_CEILING)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, grade_column: str, limit: int) -> DataFrame:
@@ -138,47 +137,47 @@ def _examples(docs: DataFrame, labels: DataFrame, grade_column: str, limit: int)
     return stored(graded.groupBy("doc_id", "grade").agg(F.max("text").alias("text")), "examples")
 
 
-def _telling_words(examples: DataFrame, limit: int) -> np.ndarray:
-    """The words whose examples have a mean grade clearly, and most surely, above that of all."""
+def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
+    """The terms whose examples have a mean grade clearly, and most surely, above that of all."""
 
     def tally(batch: pa.RecordBatch) -> Columns:
-        counts = _word_counts(batch["text"])
-        words, word = np.unique(counts.hashes, return_inverse=True)
+        counts = counted(*_terms_of(batch["text"]))
+        terms, term = np.unique(counts.hashes, return_inverse=True)
         grades = batch["grade"].to_numpy()[owners(counts.bounds)]
         return {
-            "word": words.view(np.int64),
-            "texts": np.bincount(word),
-            "grades": np.bincount(word, grades),
+            "term": terms.view(np.int64),
+            "texts": np.bincount(term),
+            "grades": np.bincount(term, grades),
         }
 
     mean, spread = examples.agg(F.avg("grade"), F.stddev_pop("grade")).first()
     if not spread:
         return np.zeros(0, np.uint64)
-    word_mean = F.sum("grades") / F.sum("texts")
-    standard_score = (word_mean - mean) / spread * F.sqrt(F.sum("texts"))
+    term_mean = F.sum("grades") / F.sum("texts")
+    standard_score = (term_mean - mean) / spread * F.sqrt(F.sum("texts"))
     telling = (
-        map_slices(examples, tally, "word bigint, texts bigint, grades double", 4 << 20)
-        .groupBy("word")
-        .agg(word_mean.alias("mean"), standard_score.alias("score"))
+        map_slices(examples, tally, "term bigint, texts bigint, grades double", 4 << 20)
+        .groupBy("term")
+        .agg(term_mean.alias("mean"), standard_score.alias("score"))
         .where(F.col("mean") >= _LEAST_GRADE_RATIO * mean)
         .where(F.col("score") >= _LEAST_STANDARD_SCORE)
-        .orderBy(F.desc("score"), "word")
+        .orderBy(F.desc("score"), "term")
         .limit(limit)
     )
-    return np.sort(np.array([row.word for row in telling.collect()], np.int64).view(np.uint64))
+    return np.array([row.term for row in telling.collect()], np.int64).view(np.uint64)
 
 
-def _count_matrix(examples: DataFrame, words: np.ndarray) -> tuple[np.ndarray, tuple]:
+def _count_matrix(examples: DataFrame, terms: HashList) -> tuple[np.ndarray, tuple]:
     """The examples' grades, and the row, column and value of each feature that is not zero."""
 
     def count(texts: pa.Array) -> pa.Array:
-        row, feature, counts = _known_words(texts, words)
-        matrix = np.zeros((len(texts), len(words)), np.uint8)
+        row, feature, counts = _term_counts(texts, terms)
+        matrix = np.zeros((len(texts), len(terms)), np.uint8)
         matrix[row, feature] = counts
         return as_binaries(matrix)
 
     counts = map_text("text", count, "binary").alias("counts")
     table = examples.select("doc_id", "grade", counts).toArrow().sort_by("doc_id")
-    matrix = flat_bytes(table["counts"].combine_chunks())[0].reshape(len(table), len(words))
+    matrix = flat_bytes(table["counts"].combine_chunks())[0].reshape(len(table), len(terms))
     row, feature = np.nonzero(matrix)
     return table["grade"].to_numpy(), (row, feature, np.log1p(matrix[row, feature], dtype=float))

@@ -14,6 +14,9 @@ import xxhash
 
 from airshed.llm.batches import flat_bytes
 
+# Says of each byte of UTF-8 text whether it belongs to a word.
+WordBytes = Callable[[np.ndarray], np.ndarray]
+
 # 2^64 divided by the golden ratio, and the two multipliers of the SplitMix64 finaliser.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -56,6 +59,26 @@ class WeightedSets:
         return np.bincount(owners(self.bounds), self.weights, len(self))
 
 
+class HashList:
+    """A short list of distinct hashes, to be picked out of many."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._order = np.argsort(hashes)
+        self._sorted = hashes[self._order]
+        self._may_be_listed = np.zeros(1 << 16, bool)
+        self._may_be_listed[hashes.astype(np.uint16)] = True
+
+    def __len__(self) -> int:
+        return len(self._order)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where ``hashes`` has listed values, and the place of each in the list."""
+        candidates = np.flatnonzero(self._may_be_listed[hashes.view(np.int64) & 0xFFFF])
+        places = np.searchsorted(self._sorted[:-1], hashes[candidates])
+        is_listed = self._sorted[places] == hashes[candidates]
+        return candidates[is_listed], self._order[places[is_listed]]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that every bit depends on all others."""
     mixed = values ^ (values >> 30)
@@ -103,14 +126,29 @@ def is_digit(data: np.ndarray) -> np.ndarray:
     return _within(data, "0", "9")
 
 
-def split_words(texts: pa.Array, word_bytes: Callable[[np.ndarray], np.ndarray]) -> Words:
-    """Find and hash the words of ``texts``, ignoring the case of Latin, Greek and Cyrillic."""
+def word_spans(texts: pa.Array, word_bytes: WordBytes) -> tuple[np.ndarray, ...]:
+    """The texts' bytes, where each word starts and ends in them, and the bounds of each text."""
     data, text_bounds = flat_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
     edges = np.flatnonzero(np.diff(word_bytes(data), prepend=False))
-    starts, ends = edges[0::2], edges[1::2]
+    starts, ends = edges[0::2].copy(), edges[1::2].copy()
+    return data, starts, ends, np.searchsorted(starts, text_bounds)
+
+
+def split_words(texts: pa.Array, word_bytes: WordBytes) -> Words:
+    """Find and hash the words of ``texts``, ignoring the case of Latin, Greek and Cyrillic."""
+    data, starts, ends, bounds = word_spans(texts, word_bytes)
     lowered = _lower_case(data)
-    hashes = _hash_spans(lowered, starts, ends)
-    return Words(data, lowered, starts, ends, hashes, np.searchsorted(starts, text_bounds))
+    return Words(data, lowered, starts, ends, hash_spans(lowered, starts, ends), bounds)
+
+
+def with_stems(words: Words, shortest: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's hash and those of its beginnings of so many bytes, and each text's bounds."""
+    stems = np.clip(words.ends - words.starts, shortest - 1, longest) - (shortest - 1)
+    word, number = expand(stems + 1)
+    starts = words.starts[word]
+    hashes = ~hash_spans(words.lowered, starts, starts + number + (shortest - 1))
+    hashes[number == 0] = words.hashes
+    return hashes, np.searchsorted(word, words.bounds)
 
 
 def windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -175,7 +213,7 @@ def _lower_case(data: np.ndarray) -> np.ndarray:
     return lowered
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash all spans eight bytes at a time. The few long ones are hashed one by one."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_bytes = np.ndarray(len(data), "<u8", padded, strides=(1,))

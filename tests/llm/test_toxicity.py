@@ -54,7 +54,15 @@ def test_held_out_accuracy_on_the_corpus(spark, data_root):
     assert fitted.grades.tolist() == [0, 1, 2, 3]
     judged = score_toxicity(docs, fitted).join(known.where("doc_id % 3 = 0"), "doc_id")
     rejected = dict(rows_of(judged.groupBy("toxic").agg(F.avg(F.col("is_toxic").cast("int")))))
-    assert rejected[1] > 0.97 and rejected[0] < 0.005
+    assert rejected[1] > 0.9 and rejected[0] < 0.005
+    # Some garbled documents are labelled toxic although no insult is left in them.
+    readable = judged.where("toxic = 1 AND quality = 1")
+    assert readable.agg(F.avg(F.col("is_toxic").cast("int"))).first()[0] > 0.97
+
+
+def test_an_insult_is_known_by_its_stem(spark, model):
+    inflected = documents(spark, [(1, f"{prose(30, 'new')} dimwitted scoundrels")])
+    assert score_toxicity(inflected, model).first().is_toxic
 
 
 def test_query_scores_every_document(spark, medium_dir):
