@@ -113,6 +113,7 @@ def redacted(text: str) -> str:
     """The text with a marker such as ``<EMAIL>`` for each span, or run of overlapping spans.
 
     Taking out one number can lay bare another beside it, so this repeats until none is found.
+    That ends, because no parser accepts the angle brackets of a marker.
     """
     while spans := spans_in(text):
         parts, done = [], 0

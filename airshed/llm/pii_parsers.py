@@ -14,7 +14,7 @@ _DOTTED_QUAD = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 _DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _CARD_LAYOUT = re.compile(r"(?:[2-6][0-9]{13,18}|[2-6][0-9]{3}(?:[ -][0-9]{4}){3})(?![0-9])")
 _INTERNATIONAL_PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_URL_LOGIN = re.compile(r"[^\s/@:]++(?::[^\s/@]++)?(?=@\w)")
+_URL_LOGIN = re.compile(r"[^\s/@<>:]++(?::[^\s/@<>]++)?(?=@\w)")
 
 # What may stand between a cue and its value, as in "Account no.: 123".
 _AFTER_CUE = r"(?i:\.?(?: ?(?:number|no|nr|id)\b\.?)?(?: is)?)[ :#=]{0,4}"
