@@ -27,14 +27,14 @@ def measures(rows):
     return [(doc_id, len(data) + 1, zlib.crc32(data)) for doc_id, data in encoded]
 
 
-def test_query_balances_bytes_and_keeps_equal_texts_together(spark, medium_dir):
+def test_query_balances_bytes_and_splits_only_heavy_groups_of_copies(spark, medium_dir):
     docs = rows_of(read_corpus_table(spark, medium_dir).select("doc_id", "text"))
     manifest = shard_manifest(spark, medium_dir).cache()
     assert "Python" not in manifest._jdf.queryExecution().toString()
     assert_same_rows(manifest.select("doc_id", "size", "text_crc32"), measures(docs))
     groups = rows_of(manifest.groupBy("text_crc32").agg(F.count_distinct("shard"), F.sum("size")))
-    assert {homes for _, homes, _ in groups} == {1}
     sizes, heaviest = bytes_by_shard(manifest), max(size for *_, size in groups)
+    assert all(homes == 1 or size > sizes.total() / 16 / 4 for _, homes, size in groups)
     assert sorted(sizes) == list(range(16))
     assert all(abs(size - sizes.total() / 16) <= heaviest for size in sizes.values())
 

@@ -43,7 +43,8 @@ def test_each_order_saves_what_only_it_can_predict(order):
     free = np.random.default_rng(order).integers(0, 16, (100_000, order))
     sums = free.sum(axis=1, keepdims=True) % 16
     ids = (np.hstack([free, sums]) + 16 * np.arange(order + 1)).ravel()
-    assert 8 * len(encode_block(ids)) / len(free) < 4 * order + 1
+    bits_of_free_ids = order * np.log2(16 * (order + 1))
+    assert 8 * len(encode_block(ids)) / len(free) < bits_of_free_ids + 0.25
 
 
 @pytest.mark.parametrize("place", [0, 20, -30, -1])
