@@ -16,6 +16,8 @@ from airshed.llm.batches import Columns, as_binaries, flat_bytes, map_slices, ma
 from airshed.llm.corpus import stored, texts_of
 from airshed.llm.ordinal import fit_cumulative_link, sigmoid
 from airshed.llm.words import HashList, counted, letters_and_digits, owners, split_words, with_stems
+from airshed.operators.sampling import exact_sample
+from airshed.workspace import checkpointed
 
 _SEVERITY_TYPE = "struct<expected_severity: double, toxic_probability: double, grade: int>"
 _STEM_BYTES = (3, 12)
@@ -130,10 +132,9 @@ def _examples(docs: DataFrame, labels: DataFrame, grade_column: str, limit: int)
         .groupBy("doc_id")
         .agg(F.max("grade").alias("grade"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(limit)
     )
-    graded = texts_of(docs).join(F.broadcast(grades), "doc_id")
+    sample = exact_sample(checkpointed(grades), "doc_id", limit, seed=1)
+    graded = texts_of(docs).join(F.broadcast(sample), "doc_id")
     return stored(graded.groupBy("doc_id", "grade").agg(F.max("text").alias("text")), "examples")
 
 
