@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.batches import Columns, as_binaries, map_slices
 from airshed.llm.corpus import numbered_within, stored, texts_of
-from airshed.llm.token_ids import TOKENIZER_SLICE_BYTES, DocumentEncoder
+from airshed.llm.token_ids import DocumentEncoder
 from airshed.llm.words import bounds_of, expand
 
 SEQUENCE_TOKENS = 4096
@@ -70,7 +70,7 @@ def cut_pieces(
             "ids": as_binaries(ids, bounds_of(lengths)),
         }
 
-    return map_slices(texts_of(docs), cut, _PIECE_SCHEMA, TOKENIZER_SLICE_BYTES)
+    return map_slices(texts_of(docs), cut, _PIECE_SCHEMA)
 
 
 def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
@@ -110,8 +110,9 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     plan = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(Slots._fields))
     slots = pieces.sparkSession.createDataFrame(pa.table(list(plan.T), Slots._fields))
 
-    wrapped = pieces.select("doc_id", "piece", "length", F.struct("*").alias("row"))
-    ranked = numbered_within(wrapped, "length", ["doc_id", "piece"], "rank", sum(histogram.values()))
+    identity = ["doc_id", "piece"]
+    wrapped = pieces.select(*identity, "length", F.struct("*").alias("row"))
+    ranked = numbered_within(wrapped, "length", identity, "rank", sum(histogram.values()))
     place = F.col("rank") - F.col("first_rank")
     sequence_id = F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))
     offset = F.col("first_offset") + place % F.col("per_sequence") * F.col("length")

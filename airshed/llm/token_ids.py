@@ -1,29 +1,35 @@
 """Token ids of whole documents, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
+import string
+from collections.abc import Callable, Iterable
 from functools import lru_cache
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from airshed.errors import ConfigurationError
-from airshed.llm.batches import Columns, as_binaries, flat_bytes
-from airshed.llm.words import bounds_of
+from airshed.llm.words import bounds_of, hash_spans, not_space, word_spans
 
 ID_TYPE = np.dtype("<u4")
 
-# Large slices, because each distinct word of a slice is looked up only once.
-TOKENIZER_SLICE_BYTES = 4 << 20
+# Adds a text's ids to the end of a list.
+_Appender = Callable[[str, list[int]], None]
 
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
+_MEMORY_SLOTS = 1 << 22
+_IDS_PER_SLOT = 3
 _PROBE = " It's  42,\tisn't it?\r\n\nNaïve (re)use : x_1 . "
 
+# Latin, Greek and Cyrillic letters.
+_LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
+_REMEMBERED_ENDINGS = 4096
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one in ``$TOKENIZER_DIR``."""
@@ -48,56 +54,126 @@ class DocumentEncoder:
 
 
 class WordTokenizer:
-    """Gives a tokenizer's exact ids, but has it encode each distinct word only once.
+    """Gives a tokenizer's ids, but has it encode each distinct word only once.
 
-    That is several times faster, and right for tokenizers that drop the white space between words.
-    Any other tokenizer is recognised by a probe and gets the whole texts.
+    That is many times faster, and right for tokenizers that drop the white space between words.
+    Any other tokenizer is recognised by a probe and gets the whole texts. Words are remembered by
+    a 64-bit hash, in a table that is emptied when it is half full.
     """
 
-    def __init__(self, definition: str, remembered_words: int = _REMEMBERED_WORDS):
+    def __init__(self, definition: str, slots: int = _MEMORY_SLOTS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         word_by_word = [token for word in _PROBE.split() for token in self._ids_of(word)]
         self._drops_white_space = word_by_word == self._ids_of(_PROBE)
-        self._remembered_words = remembered_words
-        self._recent: Columns = {"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())}
+        self._append_word = self._word_appender()
+        self._slots = slots
+        self._forget(slots)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
         if not self._drops_white_space:
-            lists = [np.array(self._ids_of(text), ID_TYPE) for text in texts.to_pylist()]
-            return np.concatenate(lists), bounds_of(np.array([len(ids) for ids in lists]))
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        numbered = words.flatten().dictionary_encode()
-        data, word_bounds = flat_bytes(self._look_up(numbered.dictionary).take(numbered.indices))
-        return data.view(ID_TYPE), word_bounds[words.offsets.to_numpy()] // ID_TYPE.itemsize
+            return _encoded(texts.to_pylist(), lambda text, ids: ids.extend(self._ids_of(text)))
+        data, starts, ends, text_bounds = word_spans(texts, not_space)
+        is_crowded = 2 * (self._word_count + len(starts)) >= len(self._hashes)
+        if is_crowded or self._id_count > _IDS_PER_SLOT * self._slots:
+            self._forget(max(self._slots, 2 << len(starts).bit_length()))
+        slots, new = self._claim_slots(hash_spans(data, starts, ends) | 1)
+        spelled = data.tobytes()
+        places = zip(starts[new].tolist(), ends[new].tolist(), strict=True)
+        self._remember(slots[new], [spelled[start:end].decode() for start, end in places])
+
+        firsts, counts = self._spans.take(slots, axis=0).T
+        bounds = bounds_of(counts)
+        ids = self._ids[np.repeat(firsts - bounds[:-1], counts) + np.arange(bounds[-1])]
+        return ids, bounds[text_bounds]
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words as binaries. The words used longest ago are forgotten."""
-        places = pc.index_in(self._recent["word"], words)
-        known = places.drop_null().to_numpy()
-        new = np.delete(np.arange(len(words)), known)
-        found = [self._recent["ids"].filter(places.is_valid()), self._encode_each(words.take(new))]
-        ids = pa.concat_arrays(found).take(pc.inverse_permutation(np.concatenate([known, new])))
-        for name, used in (("word", words), ("ids", ids)):
-            unused = self._recent[name].filter(places.is_null())
-            self._recent[name] = pa.concat_arrays([used, unused])[: self._remembered_words]
-        return ids
-
-    def _encode_each(self, words: pa.Array) -> pa.Array:
-        listed = words.to_numpy(zero_copy_only=False).tolist()
-        ids: list[int] = []
-        lengths = np.zeros(len(listed), np.int64)
-        for first in range(0, len(listed), _WORDS_PER_CALL):
-            group = listed[first : first + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            np.add.at(lengths, first + np.array(encoded.word_ids, np.int64), 1)
-        return as_binaries(np.array(ids, ID_TYPE), bounds_of(lengths))
+    def _forget(self, slots: int) -> None:
+        self._hashes, self._spans = np.zeros(slots, np.uint64), np.zeros((slots, 2), np.int32)
+        self._ids = np.zeros(0, ID_TYPE)
+        self._word_count = self._id_count = 0
+
+    def _claim_slots(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's slot by linear probing, and one occurrence of each word that is new."""
+        mask = len(self._hashes) - 1
+        slots = hashes.view(np.int64) >> 1 & mask
+        pending = np.flatnonzero(self._hashes[slots] != hashes)
+        new = [pending[:0]]
+        while len(pending):
+            at_free = pending[self._hashes[slots[pending]] == 0]
+            new.append(at_free[np.unique(slots[at_free], return_index=True)[1]])
+            self._hashes[slots[new[-1]]] = hashes[new[-1]]
+            pending = pending[self._hashes[slots[pending]] != hashes[pending]]
+            slots[pending] = slots[pending] + 1 & mask
+        return slots, np.concatenate(new)
+
+    def _remember(self, slots: np.ndarray, words: list[str]) -> None:
+        ids, bounds = _encoded(words, self._append_word)
+        end = self._id_count + len(ids)
+        if end > len(self._ids):
+            self._ids = np.concatenate([self._ids[: self._id_count], np.empty(end, ID_TYPE)])
+        self._ids[self._id_count : end] = ids
+        self._spans[slots] = np.column_stack([self._id_count + bounds[:-1], np.diff(bounds)])
+        self._word_count, self._id_count = self._word_count + len(words), end
+
+    def _word_appender(self) -> _Appender:
+        """Most words are plain letters and then perhaps punctuation.
+
+        Their letters go straight to the tokenizer's model, at a third of the cost of a full call.
+        """
+        spellings, signs = self._plain_letters(), self._plain_signs()
+        letters, signs = ("".join(map(re.escape, plain)) for plain in (spellings, signs))
+        # No word holds a space, which only keeps the classes from being empty.
+        split = re.compile(f"([ {letters}]+)([ {signs}]{{0,8}})").fullmatch
+        spellings, tokenize = str.maketrans(spellings), self._tokenizer.model.tokenize
+        id_of, ending_ids = attrgetter("id"), lru_cache(_REMEMBERED_ENDINGS)(self._ids_of)
+
+        def append(word: str, ids: list[int]) -> None:
+            if parts := split(word):
+                ids += map(id_of, tokenize(parts[1].translate(spellings)))
+                ids += ending_ids(parts[2])
+            else:
+                ids += self._ids_of(word)
+
+        return append
+
+    def _pieces_of(self, text: str) -> list[str]:
+        """What the tokenizer hands its model for a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def _plain_letters(self) -> dict[str, str]:
+        """How the model sees each letter that reads the same wherever it stands in a word."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(token.content[0].isalpha() for token in added):
+            return {}
+        spellings = {letter: "".join(self._pieces_of(letter)) for letter in _LETTERS}
+        return {
+            letter: spelling
+            for letter, spelling in spellings.items()
+            if self._pieces_of(f"{letter}a{letter}{letter}") == [f"{spelling}a{spelling}{spelling}"]
+        }
+
+    def _plain_signs(self) -> list[str]:
+        """The punctuation that the tokenizer keeps apart from the letters before it."""
+        return [
+            sign
+            for sign in string.punctuation
+            if self._pieces_of(f"a{sign}") == ["a", *self._pieces_of(sign)]
+        ]
+
+
+def _encoded(texts: Iterable[str], append: _Appender) -> tuple[np.ndarray, np.ndarray]:
+    ids, bounds = [], [0]
+    for text in texts:
+        append(text, ids)
+        bounds.append(len(ids))
+    return np.fromiter(ids, ID_TYPE, len(ids)), np.array(bounds)
 
 
 @lru_cache(maxsize=1)

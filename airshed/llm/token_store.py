@@ -7,6 +7,7 @@ documents that one task wrote.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from airshed.llm.batches import Columns, as_binaries, map_partitions
 from airshed.llm.corpus import texts_of
 from airshed.llm.range_coder import decode_block, encode_block
-from airshed.llm.token_ids import ID_TYPE, TOKENIZER_SLICE_BYTES, DocumentEncoder
+from airshed.llm.token_ids import DocumentEncoder
 from airshed.llm.words import bounds_of
 from airshed.operators.frames import broadcast_if_small
 
@@ -56,19 +57,20 @@ def write_token_store(
 
     def code(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         written = 0
-        for doc_ids, lengths, ids in _blocks(parts, encoder, block_ids):
+        for doc_ids, documents in _blocks(parts, encoder, block_ids):
+            ids = np.concatenate(documents)
             yield {
                 "segment": [TaskContext.get().partitionId()],
                 "start_in_segment": [written],
                 "n_tokens": [len(ids)],
                 "doc_ids": [doc_ids],
-                "lengths": [lengths],
+                "lengths": [[len(tokens) for tokens in documents]],
                 "coded": [encode_block(ids)],
             }
             written += len(ids)
 
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    blocks = map_partitions(ordered, code, _BLOCK_SCHEMA, TOKENIZER_SLICE_BYTES)
+    blocks = map_partitions(ordered, code, _BLOCK_SCHEMA)
     blocks.write.options(**_BLOCK_LAYOUT).parquet(f"{folder}/blocks")
     _segment_starts(_read_blocks(spark, folder)).write.parquet(f"{folder}/segments")
 
@@ -101,20 +103,20 @@ def _read_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 def _blocks(
     parts: Iterator[pa.RecordBatch], encoder: DocumentEncoder, block_ids: int
-) -> Iterator[tuple[list[int | None], np.ndarray, np.ndarray]]:
-    """Gather documents into blocks: their ids, their lengths and their tokens."""
-    doc_ids, lengths, ids = [], np.zeros(0, np.int64), np.zeros(0, ID_TYPE)
+) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
+    """Gather documents into blocks: their ids, and the tokens of each."""
+    doc_ids, documents, held = [], [], 0
     for part in parts:
-        more, bounds = encoder.encode(part["text"])
-        doc_ids += part["doc_id"].to_pylist()
-        lengths, ids = np.concatenate([lengths, np.diff(bounds)]), np.concatenate([ids, more])
-        while len(ids) >= block_ids:
-            bounds = bounds_of(lengths)
-            taken = np.searchsorted(bounds, block_ids)
-            yield doc_ids[:taken], lengths[:taken], ids[: bounds[taken]]
-            doc_ids, lengths, ids = doc_ids[taken:], lengths[taken:], ids[bounds[taken] :]
+        ids, bounds = encoder.encode(part["text"])
+        for doc_id, (start, end) in zip(part["doc_id"].to_pylist(), pairwise(bounds), strict=True):
+            doc_ids.append(doc_id)
+            documents.append(ids[start:end])
+            held += end - start
+            if held >= block_ids:
+                yield doc_ids, documents
+                doc_ids, documents, held = [], [], 0
     if doc_ids:
-        yield doc_ids, lengths, ids
+        yield doc_ids, documents
 
 
 def _segment_starts(blocks: DataFrame) -> DataFrame:

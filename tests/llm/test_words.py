@@ -33,7 +33,8 @@ def test_every_byte_of_a_long_word_counts():
 def test_shingles_are_counted_within_each_text(texts):
     sets = counted(*shingles(pa.array(texts), 5))
     for number, text in enumerate(texts):
-        assert sorted(sets.part(number, number + 1).weights) == sorted(shingle_counts(text).values())
+        counts = sets.part(number, number + 1).weights
+        assert sorted(counts) == sorted(shingle_counts(text).values())
 
 
 def test_punctuation_parts_words_but_not_numbers():
@@ -52,7 +53,7 @@ def test_slices_keep_every_row_and_stay_small():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name):
     plain = Tokenizer.from_file(vocabulary_file(name))
-    forgetful = WordTokenizer(plain.to_str(), remembered_words=50)
+    forgetful = WordTokenizer(plain.to_str(), slots=64)
 
     def compare(texts):
         ids, bounds = forgetful.encode(pa.array(["unused", *texts])[1:])
@@ -62,4 +63,6 @@ def test_remembering_words_changes_no_id(name):
     compare([(text or "")[:9000] for _, text in ODD_ROWS])
     for seed in range(3):
         compare([prose(200, seed), "a ́b 's Σ ΑΣ Σ"])
-    settings(max_examples=200)(given(st.lists(st.text(), min_size=1, max_size=5))(compare))()
+    european = st.text(st.characters(max_codepoint=0x520))
+    some_text = st.text() | european | st.text("aJsßİΣéЖ\u030c .,'!<|")
+    settings(max_examples=500)(given(st.lists(some_text, min_size=1, max_size=5))(compare))()
