@@ -26,10 +26,12 @@ ID_LIMIT = 1 << 20
 _HEADER = struct.Struct("<QII")
 _CHECKSUM = struct.Struct("<I")
 _LANE_IDS = 1024
+_ROWS_TURNED_AT_ONCE = 16
 _WORD_BITS = 32
 _WORD = 1 << _WORD_BITS
 
 _WEIGHT_BITS = 8
+_WEIGHT_MASK = (1 << _WEIGHT_BITS) - 1
 _ORDER_2_SLOTS = 1 << 17
 _CONFIDENCE_BITS = 2
 _MOST_CONFIDENCE = (1 << _CONFIDENCE_BITS) - 1
@@ -43,7 +45,7 @@ class _Model:
     Order 0 is the frequency of each symbol so far. Orders 1 and 2 each bet on one symbol: the one
     that has lately followed the same one or two symbols. The mixing weights are how often each
     order was right, counted apart by the bets' confidence and by whether they agree. All arithmetic
-    is on integers, so every machine decodes alike.
+    is exact, so every machine decodes alike.
     """
 
     def __init__(self, alphabet_size: int, lanes: int):
@@ -51,9 +53,11 @@ class _Model:
         self.precision = self._order_0_bits + _WEIGHT_BITS
         self._counts = np.ones(alphabet_size, np.int64)
         self._bets = np.zeros(alphabet_size + _ORDER_2_SLOTS, np.int32)
-        self._wins = np.ones((3, _GATES), np.int64)
+        self._wins = np.ones((_GATES, 3), np.int64)
+        self._outcomes: list[np.ndarray] = []
         self._slots = np.zeros((2, lanes), np.int64)
         self._slots[1] = alphabet_size
+        self._nothing = np.zeros((2, lanes), np.int32)
         self._steps = 0
         self._refresh()
         self._predict()
@@ -64,43 +68,59 @@ class _Model:
             self._symbol_at = np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)
         guess, stake = self._guesses, self._stakes
         first_is_lower = guess[0] <= guess[1]
-        stake_starts = self._order_0_weight * self._starts.take(guess)
-        stake_starts[0] += stake[1] * ~first_is_lower
-        stake_starts[1] += stake[0] * first_is_lower
-        staked = np.minimum(np.maximum(points - stake_starts, 0), stake)
-        return self._symbol_at.take((points - staked[0] - staked[1]) // self._order_0_weight)
+        beyond = points - self._order_0_weight * _at(self._starts, guess)
+        beyond[0] -= stake[1] * ~first_is_lower
+        beyond[1] -= stake[0] * first_is_lower
+        staked = np.minimum(np.maximum(beyond, self._nothing, out=beyond), stake, out=beyond)
+        # Dividing doubles is faster, and cannot round numbers this small up to a whole one.
+        return _at(self._symbol_at, (points - staked[0] - staked[1]) / self._order_0_weight)
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each symbol's interval. The model then learns the symbols."""
-        hits = self._guesses == symbols
-        passed, won = self._stakes * (self._guesses < symbols), self._stakes * hits
+        errors = symbols - self._guesses
+        hits = errors == 0
+        passed, won = self._stakes * (errors > 0), self._stakes * hits
         indexes = symbols.astype(np.int64)
-        starts = self._order_0_weight * self._starts.take(indexes) + passed[0] + passed[1]
-        sizes = self._order_0_weight * self._sizes.take(indexes) + won[0] + won[1]
+        starts = self._order_0_weight * _at(self._starts, indexes) + passed[0] + passed[1]
+        sizes = self._order_0_weight * _at(self._sizes, indexes) + won[0] + won[1]
 
         np.add.at(self._counts, indexes, 1)
-        winner = np.maximum(hits[0], hits[1] * np.int32(2))
-        self._wins += np.bincount(winner * _GATES + self._gate, minlength=3 * _GATES).reshape(3, -1)
+        self._outcomes.append(self._gate * 4 + hits[1].view(np.int8) * 2 + hits[0].view(np.int8))
         # A hit raises a bet's confidence and a miss lowers it. A miss without any replaces the bet.
-        confidence = np.minimum(self._confidence + hits * np.int32(2) - 1, _MOST_CONFIDENCE)
-        guesses = self._guesses + (symbols - self._guesses) * (confidence < 0)
-        self._bets.put(self._slots, guesses << _CONFIDENCE_BITS | np.maximum(confidence, 0))
+        is_held = self._confidence > 0
+        raised, lowered = hits & (self._confidence < _MOST_CONFIDENCE), is_held & ~hits
+        errors *= (~is_held).view(np.int8) * (1 << _CONFIDENCE_BITS)
+        errors += raised.view(np.int8) - lowered.view(np.int8)
+        self._bets[self._slots] = self._placed + errors
 
         pair = (self._slots[0] * 40503 + indexes) & (_ORDER_2_SLOTS - 1)
         self._slots[0], self._slots[1] = indexes, len(self._counts) + pair
         self._steps += 1
         if self._steps.bit_count() == 1 or self._steps % _STEPS_PER_REFRESH == 0:
+            self._count_wins()
             self._refresh()
         self._predict()
         return starts.astype(np.uint64), sizes.astype(np.uint64)
 
     def _predict(self) -> None:
-        bets = self._bets.take(self._slots)
-        self._guesses, self._confidence = bets >> _CONFIDENCE_BITS, bets & _MOST_CONFIDENCE
-        confidences = self._confidence[0] << _CONFIDENCE_BITS | self._confidence[1]
-        self._gate = confidences << 1 | (self._guesses[0] == self._guesses[1])
-        weights = self._weights.take(self._gate, axis=1)
-        self._order_0_weight, self._stakes = weights[0], weights[1:] << self._order_0_bits
+        self._placed = _at(self._bets, self._slots)
+        self._guesses = self._placed >> _CONFIDENCE_BITS
+        self._confidence = self._placed.astype(np.int8) & _MOST_CONFIDENCE
+        confidences = self._confidence[0] * (1 << _CONFIDENCE_BITS) + self._confidence[1]
+        self._gate = confidences * 2 + (self._guesses[0] == self._guesses[1]).view(np.int8)
+        weights = _at(self._weights, self._gate)
+        self._order_0_weight = weights & _WEIGHT_MASK
+        self._stakes = np.empty_like(self._placed)
+        np.right_shift(weights, _WEIGHT_BITS, out=self._stakes[0])
+        np.right_shift(weights, 2 * _WEIGHT_BITS, out=self._stakes[1])
+        self._stakes &= _WEIGHT_MASK
+        self._stakes <<= self._order_0_bits
+
+    def _count_wins(self) -> None:
+        """Credit each symbol since the last refresh to the highest order that was right."""
+        outcomes = np.bincount(np.concatenate(self._outcomes), minlength=4 * _GATES)
+        self._wins += np.add.reduceat(outcomes.reshape(_GATES, 4), [0, 1, 2], axis=1)
+        self._outcomes.clear()
 
     def _refresh(self) -> None:
         """Scale the counts to shares of the range, in which no symbol and no order gets nothing."""
@@ -108,11 +128,18 @@ class _Model:
         self._sizes = (1 + self._counts * spare // self._counts.sum()).astype(np.int32)
         self._starts = bounds_of(self._sizes).astype(np.int32)
         self._symbol_at = None
-        spare = (1 << _WEIGHT_BITS) - len(self._wins)
-        self._weights = (1 + self._wins * spare // self._wins.sum(axis=0)).astype(np.int32)
+        spare = (1 << _WEIGHT_BITS) - 3
+        weights = 1 + self._wins * spare // self._wins.sum(axis=1, keepdims=True)
+        # A gate's three weights share one integer, which makes them one lookup.
+        self._weights = (weights << _WEIGHT_BITS * np.arange(3)).sum(axis=1, dtype=np.int32)
         self._wins -= self._wins // 2
 
 
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]`` in the form that NumPy runs fastest."""
+    return table.take(places.astype(np.int64, copy=False), mode="wrap")
+
+
 def encode_block(ids: np.ndarray) -> bytes:
     """Code one or more ids, each below :data:`ID_LIMIT`."""
     ids = np.ascontiguousarray(ids, ID_TYPE)
@@ -121,9 +148,8 @@ def encode_block(ids: np.ndarray) -> bytes:
     occurs = np.zeros(ids.max() + 1, bool)
     occurs[ids] = True
     lanes, steps = _shape(len(ids))
-    symbols = np.zeros(lanes * steps, np.int32)
-    symbols[: len(ids)] = (np.cumsum(occurs, dtype=np.int32) - 1)[ids]
-    word_counts, words = _encode_lanes(symbols.reshape(lanes, steps), int(occurs.sum()))
+    padded = np.concatenate([ids, np.full(lanes * steps - len(ids), ids.min())])
+    word_counts, words = _encode_lanes(_transposed(padded.reshape(lanes, steps)), occurs)
 
     alphabet = zlib.compress(np.packbits(occurs))
     header = _HEADER.pack(len(ids), zlib.crc32(ids), len(alphabet))
@@ -144,7 +170,7 @@ def decode_block(block: bytes) -> np.ndarray:
     word_counts = np.frombuffer(body, "<u2", lanes, lanes_at)
     words = np.frombuffer(body, "<u4", offset=lanes_at + word_counts.nbytes)
 
-    ids = _decode_lanes(word_counts, words, steps, alphabet).ravel()[:count]
+    ids = _transposed(_decode_lanes(word_counts, words, steps, alphabet)).ravel()[:count]
     if zlib.crc32(ids) != ids_checksum:
         raise MalformedInputError("A block of token ids does not decode to what was written.")
     return ids
@@ -155,55 +181,68 @@ def _shape(count: int) -> tuple[int, int]:
     return lanes, -(-count // lanes)
 
 
-def _encode_lanes(symbols: np.ndarray, alphabet_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Range-code each row of ``symbols``: the number of words of each, and all their words."""
-    lanes, steps = symbols.shape
-    model = _Model(alphabet_size, lanes)
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """Transpose a few rows at a time, so that they stay in the processor's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for first in range(0, len(matrix), _ROWS_TURNED_AT_ONCE):
+        rows = slice(first, first + _ROWS_TURNED_AT_ONCE)
+        result[:, rows] = matrix[rows].T
+    return result
+
+
+def _encode_lanes(ids: np.ndarray, occurs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Range-code each column of ``ids``: the number of words of each, and all their words."""
+    steps, lanes = ids.shape
+    symbol_of = np.cumsum(occurs, dtype=np.int32) - 1
+    model = _Model(int(occurs.sum()), lanes)
     low = np.zeros(lanes, np.uint64)
     width = ~low
-    # Two further steps write out what is left of ``low``.
-    words = np.empty((steps + 2, lanes), np.uint32)
-    written = np.ones((steps + 2, lanes), bool)
-    carries = np.zeros((steps + 2, lanes), bool)
-    for step, column in enumerate(np.ascontiguousarray(symbols.T)):
-        starts, sizes = model.advance(column)
-        unit = width >> model.precision
-        raised = low + unit * starts
-        carries[step] |= raised < low
-        width = unit * sizes
-        words[step], written[step] = raised >> _WORD_BITS, width < _WORD
-        carries[step + 1] = carries[step] & ~written[step]
-        shift = written[step] * np.uint64(_WORD_BITS)
-        low, width = raised << shift, width << shift
-    words[steps], words[steps + 1] = low >> _WORD_BITS, low % _WORD
-
-    stream = words.T[written.T]
-    # Where ``low`` overflowed, the word before gains one, and passes that on if it overflows too.
-    gaining = np.flatnonzero(carries.T[written.T]) - 1
-    while len(gaining):
-        stream[gaining] += 1
-        gaining = gaining[stream[gaining] == 0] - 1
-    return written.sum(axis=0), stream
+    # A step writes at most one word, and two more at the end hold what is left of ``low``.
+    words = np.empty((lanes, steps + 2), np.uint32)
+    stream, firsts = words.ravel(), np.arange(lanes) * (steps + 2)
+    cursor = firsts.copy()
+    for row in ids:
+        starts, sizes = model.advance(_at(symbol_of, row))
+        width >>= model.precision
+        starts *= width
+        width *= sizes
+        low += starts
+        # Where ``low`` overflowed, the word before gains one, and passes it on if that overflows.
+        gaining = cursor[np.flatnonzero(low < starts)] - 1
+        while len(gaining):
+            stream[gaining] += 1
+            gaining = gaining[stream[gaining] == 0] - 1
+        narrow = np.flatnonzero(width < _WORD)
+        stream[cursor[narrow]] = low[narrow] >> _WORD_BITS
+        cursor[narrow] += 1
+        low[narrow] <<= _WORD_BITS
+        width[narrow] <<= _WORD_BITS
+    stream[cursor], stream[cursor + 1] = low >> _WORD_BITS, low % _WORD
+    word_counts = cursor + 2 - firsts
+    longest = word_counts.max()
+    return word_counts, words[:, :longest][np.arange(longest) < word_counts[:, None]]
 
 
 def _decode_lanes(
     word_counts: np.ndarray, words: np.ndarray, steps: int, alphabet: np.ndarray
 ) -> np.ndarray:
-    """The ids of each lane as a row. ``code`` is how far the coded value lies above ``low``."""
+    """The ids of each lane as a column. ``code`` is how far the coded value lies above ``low``."""
     model = _Model(len(alphabet), len(word_counts))
+    words = np.require(words, requirements=["ALIGNED"])
     cursor = bounds_of(word_counts)[:-1] + 2
     code = words[cursor - 2].astype(np.uint64) << _WORD_BITS | words[cursor - 1]
     width = ~np.zeros_like(code)
     ids = np.empty((steps, len(word_counts)), ID_TYPE)
     for step in range(steps):
-        unit = width >> model.precision
-        symbols = model.locate((code // unit).astype(np.int32))
-        ids[step] = alphabet.take(symbols)
+        width >>= model.precision
+        symbols = model.locate((code // width).astype(np.int32))
+        ids[step] = _at(alphabet, symbols)
         starts, sizes = model.advance(symbols)
-        width = unit * sizes
-        is_narrow = width < _WORD
-        shift = is_narrow * np.uint64(_WORD_BITS)
-        code = (code - unit * starts) << shift | words.take(cursor, mode="clip") * is_narrow
-        width <<= shift
-        cursor += is_narrow
-    return ids.T
+        starts *= width
+        width *= sizes
+        code -= starts
+        narrow = np.flatnonzero(width < _WORD)
+        code[narrow] = code[narrow] << _WORD_BITS | words[cursor[narrow]]
+        width[narrow] <<= _WORD_BITS
+        cursor[narrow] += 1
+    return ids
