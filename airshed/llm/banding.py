@@ -167,15 +167,41 @@ def _prefix_pairs(texts: DataFrame, hasher: Hasher, least: float) -> DataFrame:
         "prefixes",
     )
 
-    share = least / (1 + least)
-    lighter = prefixes.where(F.col("rest") >= 2 * share * F.col("total"))
-    # Meeting the other classes first keeps a large class from being paired with itself.
-    return (
-        lighter.toDF("shingle", "class_a", "a", "total_a", "rest_a")
-        .join(prefixes.select("shingle", "class_id").distinct(), "shingle")
-        .where(F.col("class_id") != F.col("class_a"))
-        .join(prefixes, ["shingle", "class_id"])
-        .where(F.col("total_a") <= F.col("total"))
-        .where(F.least("rest_a", "rest") >= share * (F.col("total_a") + F.col("total")))
-        .select("a", F.col("node").alias("b"))
+    return _overlapping(prefixes, least / (1 + least))
+
+
+def _overlapping(prefixes: DataFrame, share: float) -> DataFrame:
+    """Pairs that meet on a shingle where the ``rest`` of each is ``share`` of both totals.
+
+    Whole classes meet first, by the bounds on their members. A large class thus counts once, and
+    is spelled out only against the documents that one of its members might match.
+    """
+    # ``reach`` is the greatest total of a partner that a text's rest is enough for.
+    members = prefixes.select(
+        "shingle",
+        "class_id",
+        "node",
+        F.col("total").alias("lightest"),
+        F.col("total").alias("heaviest"),
+        (F.col("rest") / share - F.col("total")).alias("reach"),
     )
+    lighter = members.where(F.col("reach") >= F.col("lightest"))
+
+    def side(rows: DataFrame, end: str) -> DataFrame:
+        return rows.select(F.struct("*").alias(end))
+
+    def by_class(rows: DataFrame) -> DataFrame:
+        extremes = {"lightest": F.min, "heaviest": F.max, "reach": F.max}
+        bounds = [extreme(name).alias(name) for name, extreme in extremes.items()]
+        return rows.groupBy("shingle", "class_id").agg(*bounds)
+
+    a, b = F.col("a"), F.col("b")
+    may_match = (a.lightest <= F.least(b.heaviest, b.reach)) & (b.lightest <= a.reach)
+    meet = (a.shingle == b.shingle) & (a.class_id != b.class_id)
+    pairs = side(by_class(lighter), "a").join(side(by_class(members), "b"), meet & may_match)
+    for end, rows in (("b", members), ("a", lighter)):
+        whole, member = F.col(end), F.col("member")
+        belongs = (member.shingle == whole.shingle) & (member.class_id == whole.class_id)
+        pairs = pairs.join(side(rows, "member"), belongs).withColumn(end, member)
+        pairs = pairs.drop("member").where(may_match)
+    return pairs.select(a.node.alias("a"), b.node.alias("b"))
