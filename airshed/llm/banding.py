@@ -8,7 +8,8 @@
    other. An exact prefix-filter join (Xiao, Wang, Lin and Yu, WWW 2008) finds those pairs, and
    makes none for documents that merely share a common passage.
 
-So two similar texts that share any bucket end in one class, and no bucket is capped.
+So two similar texts that share any bucket end in one class, and no bucket is capped. Figures per
+bucket are stored before they are joined back, because only then can Spark split a hot bucket.
 """
 
 from typing import Protocol
@@ -22,6 +23,7 @@ from airshed.llm.batches import Columns, as_lists, map_slices, map_text
 from airshed.llm.corpus import stored, texts_of, with_ids
 from airshed.llm.words import GOLDEN, WeightedSets, mix, owners
 from airshed.operators.components import connected_components
+from airshed.operators.frames import broadcast_if_small
 from airshed.workspace import checkpointed
 
 SHINGLE_WORDS = 5
@@ -55,8 +57,8 @@ def similarity_classes(docs: DataFrame, hasher: Hasher, threshold: float = SIMIL
     bands = map_text("text", lambda texts: _bands(hasher, texts), "array<bigint>")
     digest = F.unhex(F.sha2("text", 256))
     signed = stored(texts.select("doc_id", digest.alias("digest"), bands.alias("bands")), "bands")
-    nodes = signed.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
-    nodes = stored(nodes.where(F.col("node").isNotNull()), "distinct-texts")
+    first_copy = [F.min("doc_id").alias("node"), F.first("bands").alias("bands")]
+    nodes = stored(signed.groupBy("digest").agg(*first_copy).dropna(), "distinct-texts")
 
     members = _bucket_members(nodes)
     involved = with_ids(texts, members.select(F.col("node").alias("doc_id"))).distinct()
@@ -66,7 +68,8 @@ def similarity_classes(docs: DataFrame, hasher: Hasher, threshold: float = SIMIL
     classes = _classes(_verified(stars, involved, hasher, least))
 
     unsettled = involved.join(_unsettled(followers, classes), "node")
-    further = checkpointed(_verified(_prefix_pairs(unsettled, hasher, least), involved, hasher, least))
+    pairs = _prefix_pairs(unsettled, hasher, least)
+    further = checkpointed(_verified(pairs, involved, hasher, least))
     if not further.isEmpty():
         classes = _classes(further.union(classes.select("node", "class_id")))
 
@@ -96,11 +99,11 @@ def _bands(hasher: Hasher, texts: pa.Array) -> pa.Array:
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The ``bucket``, ``node`` and ``leader`` of each place in a bucket that is shared."""
     places = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = places.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = broadcast_if_small(places.groupBy("bucket").count().where(F.col("count") > 1))
     company = F.sum("count").over(Window.partitionBy("node"))
     members = checkpointed(places.join(shared, "bucket").withColumn("company", company))
     leader = F.max_by("node", F.struct("company", "node")).alias("leader")
-    led = members.join(members.groupBy("bucket").agg(leader), "bucket")
+    led = members.join(broadcast_if_small(members.groupBy("bucket").agg(leader)), "bucket")
     return stored(led.select("bucket", "node", "leader"), "buckets")
 
 
@@ -121,11 +124,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, hasher: Hasher, least: float)
 def _classes(links: DataFrame) -> DataFrame:
     components = checkpointed(connected_components(links))
     lowest = components.groupBy("component").agg(F.min("node").alias("class_id"))
-    return stored(components.join(lowest, "component").select("node", "class_id"), "classes")
+    named = components.join(broadcast_if_small(lowest), "component")
+    return stored(named.select("node", "class_id"), "classes")
 
 
 def _with_class(nodes: DataFrame, classes: DataFrame) -> DataFrame:
-    return nodes.join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
+    joined = nodes.join(classes, "node", "left")
+    return joined.withColumn("class_id", F.coalesce("class_id", "node"))
 
 
 def _unsettled(followers: DataFrame, classes: DataFrame) -> DataFrame:
@@ -133,7 +138,7 @@ def _unsettled(followers: DataFrame, classes: DataFrame) -> DataFrame:
     classed = _with_class(followers, classes)
     is_mixed = (F.min("class_id") < F.max("class_id")).alias("is_mixed")
     mixed = classed.groupBy("bucket").agg(is_mixed).where("is_mixed")
-    return classed.join(mixed, "bucket").select("node", "class_id").distinct()
+    return classed.join(broadcast_if_small(mixed), "bucket").select("node", "class_id").distinct()
 
 
 def _prefix_pairs(texts: DataFrame, hasher: Hasher, least: float) -> DataFrame:
@@ -160,7 +165,7 @@ def _prefix_pairs(texts: DataFrame, hasher: Hasher, least: float) -> DataFrame:
     spread = elements.groupBy("shingle").agg(F.count_distinct("class_id").alias("classes"))
     from_common = Window.partitionBy("node").orderBy(F.desc("classes"), "shingle")
     prefixes = stored(
-        elements.join(spread.where(F.col("classes") > 1), "shingle")
+        elements.join(broadcast_if_small(spread.where(F.col("classes") > 1)), "shingle")
         .withColumn("rest", F.sum("weight").over(from_common))
         .where(F.col("rest") >= least * F.col("total"))
         .select("shingle", "class_id", "node", "total", "rest"),
