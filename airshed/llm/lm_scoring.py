@@ -76,8 +76,8 @@ def train_language_model(docs: DataFrame, max_table_bits: int = 23) -> LanguageM
     distinct = windows.count()
     table_bits = min((distinct * _SLOTS_PER_WINDOW).bit_length(), max_table_bits)
     table = _bit_table(windows, 1 << table_bits)
-    mixer = _learn_mixer(windows, table, -(-distinct // _WINDOWS_PER_STREAM)) if distinct else Mixer()
-    return LanguageModel(table, mixer)
+    streams = -(-distinct // _WINDOWS_PER_STREAM)
+    return LanguageModel(table, _learn_mixer(windows, table, streams) if streams else Mixer())
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -109,9 +109,8 @@ def evaluate_language_model(docs: DataFrame, held_out: Column) -> DataFrame:
     base = score_by_frequency(docs, vocabulary).alias("base")
     scores = score_documents(docs, train_language_model(training)).alias("model")
     is_same = [F.col(f"model.{name}").eqNullSafe(F.col(f"base.{name}")) for name in ROW_KEY]
-    return scores.join(base, is_same).select(
-        "model.doc_id", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"
-    ).select(
+    both = scores.join(base, is_same).drop(F.col("base.doc_id"))
+    return both.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

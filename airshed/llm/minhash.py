@@ -66,8 +66,8 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     """The share of values on which two fingerprints agree: an estimate of Jaccard similarity."""
     size = F.lit(_VALUE_TYPE.itemsize)
     places = F.sequence(F.lit(1), F.octet_length(one), size)
-    agreeing = F.filter(places, lambda at: F.substring(one, at, size) == F.substring(other, at, size))
-    return F.size(agreeing) / F.size(places)
+    equal = F.filter(places, lambda at: F.substring(one, at, size) == F.substring(other, at, size))
+    return F.size(equal) / F.size(places)
 
 
 def with_fingerprints(rows: DataFrame, hasher: MinHash = MinHash(), **texts: str) -> DataFrame:

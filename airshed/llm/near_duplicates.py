@@ -52,9 +52,9 @@ class DartMinHash:
 
     def signatures(self, sets: WeightedSets) -> np.ndarray:
         """A row per set, with the rank of each coordinate's earliest dart. No set may be empty."""
-        firsts = range(0, len(sets), _SETS_AT_ONCE)
+        firsts, size = range(0, len(sets), _SETS_AT_ONCE), self.bands * self.band_rows
         parts = (sets.part(first, first + _SETS_AT_ONCE) for first in firsts)
-        return np.concatenate([_earliest_darts(part, self.bands * self.band_rows) for part in parts])
+        return np.concatenate([_earliest_darts(part, size) for part in parts])
 
 
 def near_duplicate_classes(

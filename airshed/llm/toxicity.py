@@ -67,7 +67,7 @@ def fit_severity_model(
     max_terms: int = 2048,
     penalty: float = 0.5,
 ) -> SeverityModel:
-    """Learn severity from ``labels``, which give some ``doc_id`` a grade: 0 is clean, more is worse.
+    """Learn severity from ``labels``, which grade some ``doc_id``: 0 is clean, more is worse.
 
     Labels that only say clean or toxic are first fitted as two grades. The toxic examples are then
     split by that score into ``toxic_grades`` equal parts, and the model is fitted to those.

@@ -60,7 +60,8 @@ def test_query_finds_the_documents_that_share_thirteen_words(spark, medium_dir):
         found = re.findall(r"[^\W_]+", text.lower())
         return set(zip(*(found[at:] for at in range(13))))
 
-    items = [(n, runs(text)) for n, text in rows_of(read_corpus_table(spark, medium_dir, "benchmark"))]
+    benchmark = rows_of(read_corpus_table(spark, medium_dir, "benchmark"))
+    items = [(item_id, runs(text)) for item_id, text in benchmark]
     expected = []
     for doc_id, text in rows_of(read_corpus_table(spark, medium_dir).select("doc_id", "text")):
         own = runs(text)

@@ -28,12 +28,13 @@ def lower_tokens(text):
 
 
 def plain_baseline(rows, is_held_out):
-    counts = Counter(t for doc_id, text in rows if not is_held_out(doc_id) for t in lower_tokens(text))
-    mass = counts.total() + len(counts) + 1
+    training = [text for doc_id, text in rows if not is_held_out(doc_id)]
+    counts = Counter(token for text in training for token in lower_tokens(text))
+    total = counts.total()
     for doc_id, text in rows:
         seen = [counts[token] for token in lower_tokens(text)]
-        score = math.fsum(math.log10((count + 1) / mass) for count in seen)
-        yield doc_id, is_held_out(doc_id), len(seen), sum(map(bool, seen)), mass - len(counts) - 1, score
+        score = math.fsum(math.log10((count + 1) / (total + len(counts) + 1)) for count in seen)
+        yield doc_id, is_held_out(doc_id), len(seen), sum(map(bool, seen)), total, score
 
 
 def windows_of(data):
@@ -64,7 +65,8 @@ def test_sharing_windows_gives_the_cost_of_byte_after_byte(model, monkeypatch):
     for text, own_bits, size in zip(texts, bits, sizes, strict=True):
         data = "".join(f"{word} " for word in lower_tokens(text)[:-1]).encode() + b"\n"
         assert size == len(data)
-        assert own_bits == pytest.approx(model.mixer.cost(model.table, windows_of(b"\n" * 5 + data)).sum())
+        costs = model.mixer.cost(model.table, windows_of(b"\n" * 5 + data))
+        assert own_bits == pytest.approx(costs.sum())
 
 
 def test_held_out_text_costs_near_its_entropy_and_word_order_counts(spark, model):

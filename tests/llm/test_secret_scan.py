@@ -56,7 +56,8 @@ def model(files):
 
 
 def test_candidates_have_exact_places_and_context(spark):
-    text = 'é🙂 pwd = "hunter2!x" https://example.org/page short=abc ABCDEFGH12345678==, 1234567890123456.'
+    text = 'é🙂 pwd = "hunter2!x" https://example.org/page short=abc '
+    text += "ABCDEFGH12345678==, 1234567890123456."
     docs = frame(spark, "doc_id bigint, path string, text string", [(1, None, text)])
     first, second = sorted(rows_of(find_candidates(docs)))
     assert first[:6] == (1, "", 10, 19, "hunter2!x", 'é🙂 pwd = "')

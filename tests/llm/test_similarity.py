@@ -11,7 +11,7 @@ from airshed.llm.corpus import read_corpus_table
 from airshed.llm.minhash import MinHash, likeness, matching_documents, with_fingerprints
 from airshed.llm.near_duplicates import DartMinHash, drop_near_duplicates, near_duplicate_classes
 from airshed.llm.queries import fingerprint_matches, near_duplicates
-from airshed.llm.words import GOLDEN, WeightedSets, bounds_of, mix
+from airshed.llm.words import GOLDEN, WeightedSets, mix
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.texts import (
@@ -61,14 +61,17 @@ def test_minhash_is_the_least_value_of_each_function():
     for row, signature in enumerate(hasher.signatures(sets)):
         keys = (sets.part(row, row + 1).hashes >> 32).tolist()
         functions = zip(numbers[::2], numbers[1::2], strict=True)
-        assert signature.tolist() == [min((a * x + b) % 2**64 >> 32 for x in keys) for a, b in functions]
+        minima = [min((a * x + b) % 2**64 >> 32 for x in keys) for a, b in functions]
+        assert signature.tolist() == minima
 
 
-@pytest.mark.parametrize(("hasher", "weights_of"), [(MinHash, set_weights), (DartMinHash, damped_weights)])
+@pytest.mark.parametrize(
+    ("hasher", "weights_of"), [(MinHash, set_weights), (DartMinHash, damped_weights)]
+)
 @pytest.mark.parametrize("length", [7, 60, 9000])
 def test_signatures_agree_as_often_as_texts_are_similar(hasher, weights_of, length):
-    shared = prose(length, "shared")
-    texts = [f"{shared} {shared} {shared} {prose(length // 2, 1)}", f"{shared} {prose(length // 3, 2)}"]
+    shared = prose(length, "shared") + " "
+    texts = [3 * shared + prose(length // 2, 1), shared + prose(length // 3, 2)]
     hasher = hasher(bands=400)
     sets, truth = hasher.sets(pa.array(texts)), similarity(*map(weights_of, texts))
     assert jaccard(sets.part(0, 1), sets.part(1, 2))[0] == pytest.approx(truth)
@@ -77,7 +80,7 @@ def test_signatures_agree_as_often_as_texts_are_similar(hasher, weights_of, leng
 
 def test_darts_respect_fractions_of_weight_and_ignore_other_sets():
     hashes = np.tile(np.sort(mix(np.arange(1, 4, dtype=np.uint64))), 2)
-    sets = WeightedSets(hashes, np.array([0.2, 1.0, 6.5, 0.7, 2.5, 3.0]), bounds_of(np.array([3, 3])))
+    sets = WeightedSets(hashes, np.array([0.2, 1.0, 6.5, 0.7, 2.5, 3.0]), np.array([0, 3, 6]))
     hasher = DartMinHash(bands=500)
     assert np.equal(*hasher.signatures(sets)).mean() == pytest.approx(4.2 / 9.7, abs=0.03)
     assert np.array_equal(hasher.signatures(sets)[1:], hasher.signatures(sets.part(1, 2)))
@@ -123,8 +126,10 @@ def test_no_documents_give_no_classes(no_docs):
 
 
 def test_fingerprints_cover_whole_texts(spark, odd_docs):
-    pairs = [(None, ""), ("A b\nc", "a B c"), ("a", "b"), (LONG_TEXT, LONG_TEXT[: len(LONG_TEXT) // 2])]
+    first_half = LONG_TEXT[: len(LONG_TEXT) // 2]
+    pairs = [(None, ""), ("A b\nc", "a B c"), ("a", "b"), (LONG_TEXT, first_half)]
     signed = with_fingerprints(frame(spark, "a string, b string", pairs), a="a", b="b")
     measured = [value for (value,) in rows_of(signed.select(likeness("a", "b")))]
     assert measured == [1, 1, 0, pytest.approx(0.5, abs=0.1)]
-    assert with_fingerprints(odd_docs, hash="text").where("length(hash) = 768").count() == len(ODD_ROWS)
+    replaced = with_fingerprints(odd_docs, hash="text")
+    assert replaced.where("length(hash) = 768").count() == len(ODD_ROWS)

@@ -83,7 +83,7 @@ def similarity(one: dict, other: dict) -> float:
     return shared / (sum(one.values()) + sum(other.values()) - shared)
 
 
-def classes_by_all_pairs(texts: dict[int, str], weights_of: Callable[[str], dict]) -> dict[int, int]:
+def classes_by_all_pairs(texts: dict[int, str], weights_of: Callable) -> dict[int, int]:
     weights = {doc_id: weights_of(text) for doc_id, text in texts.items()}
     classes = {doc_id: doc_id for doc_id in texts}
     for one, other in combinations(texts, 2):
