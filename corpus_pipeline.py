@@ -4,8 +4,12 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 the benchmark, and works on all that the stage before it kept. All but the last return the columns
 they were given. Null and empty texts, null ids, repeated rows, further columns and empty tables are
 treated as each stage's operator says.
+
+    python corpus_pipeline.py --data tables/ --output packed/
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from airshed.llm.pii import redact_personal_data
 from airshed.llm.queries import END_ID, VOCABULARY
 from airshed.llm.token_ids import vocabulary_file
 from airshed.llm.toxicity import drop_toxic, fit_severity_model
+from airshed.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +41,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers, and bring ``n_chars`` up to date. No document is dropped."""
+    """Replace personal data by markers and bring ``n_chars`` up to date. No row is dropped."""
     length = F.coalesce(F.length("text").cast("bigint"), "n_chars")
     return redact_personal_data(docs).withColumn("n_chars", length)
 
@@ -64,3 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, scrub and pack a corpus.")
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
