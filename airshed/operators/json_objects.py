@@ -2,10 +2,11 @@
 
 On its own, ``from_json`` is too forgiving in two ways. It ignores whatever follows the first
 object, and it respells numbers that are read as text (``1.50`` becomes ``1.5``). So the text is
-parsed as the first element of an array that must end in a known marker, and bare numbers are put
+parsed as the first element of an array that must end in a secret marker, and bare numbers are put
 in quotes wherever their spelling matters.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,13 +24,18 @@ from pyspark.sql.types import (
 from airshed.functions.text import PADDING
 from airshed.operators.frames import with_columns_once
 
-_END_MARKER = "_end_of_text"
+# The marker's value is drawn anew in each run, so that no text can bring its own.
+_END_MARKER, _END_VALUE = "_end_of_text", secrets.token_hex(8)
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_ENDS_VALUE = r"(?=\s*+[,}\]])"
 # Skips strings and punctuation from the end of the last match, then takes one bare number.
-_NEXT_BARE_NUMBER = (
-    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\dNI-]++)*+)'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|-?Infinity)(?=\s*+[,}\]])"
-)
+_NEXT_BARE_NUMBER = rf'\G((?:{_STRING}|[^"\dNI-]++)*+)({_NUMBER}|NaN|-?Infinity){_ENDS_VALUE}'
+# The same, but it also skips the numbers that are short enough for the parser.
+_LONGEST_NUMBER = 1000
+_SHORT_NUMBER = rf"[\d.eE+-]{{1,{_LONGEST_NUMBER}}}+(?![\d.eE+-])"
+_NEXT_LONG_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_SHORT_NUMBER})*+)({_NUMBER}){_ENDS_VALUE}'
 # What the parser can make of a bare number that was spelled in another way.
 _PERHAPS_RESPELLED = r'\A(?:0|-?\d++\.\d++(?:E-?\d++)?|"NaN"|"-?Infinity")\z'
 
@@ -52,7 +58,11 @@ def with_json_fields(
     or, without ``quoted_numbers``, as doubles that are null unless the value is a bare number.
     """
     number_type = StringType() if quoted_numbers else VariantType()
-    parsed = _with_object(rows, text, _struct_of(text_keys, number_keys, number_type), "fields")
+    # The parser would give up on the whole object for the sake of one over-long number.
+    rows, text = rows.withColumn("_json", text), F.col("_json")
+    is_long = F.octet_length(text) > _LONGEST_NUMBER
+    readable = F.when(is_long, F.regexp_replace(text, _NEXT_LONG_NUMBER, '$1"$2"')).otherwise(text)
+    parsed = _with_object(rows, readable, _struct_of(text_keys, number_keys, number_type), "fields")
 
     # Text fields hardly ever hold a bare number, so only such rows are parsed a second time.
     fields = F.col("fields")
@@ -65,7 +75,8 @@ def with_json_fields(
         *[(fields[k] if quoted_numbers else _bare_number(fields[k])).alias(k) for k in number_keys],
     )
     rechecked = parsed.withColumn("spelled", F.when(in_doubt, spelled))
-    return with_columns_once(rechecked, fields=F.when(fields.isNotNull(), merged)).drop("spelled")
+    complete = with_columns_once(rechecked, fields=F.when(fields.isNotNull(), merged))
+    return complete.drop("spelled", "_json")
 
 
 def with_json_text(rows: DataFrame, text: Column, keys: Sequence[str]) -> DataFrame:
@@ -94,13 +105,14 @@ def with_json_entries(rows: DataFrame, text: Column) -> DataFrame:
 
 def _with_object(rows: DataFrame, text: Column, object_type: DataType, name: str) -> DataFrame:
     elements = F.col(name)
-    is_whole = (F.size(elements) == 2) & F.get(elements, 1)[_END_MARKER].isNotNull()
+    marker = F.get(elements, 1)[_END_MARKER].cast("string")
+    is_whole = (F.size(elements) == 2) & (marker == _END_VALUE)
     parsed = with_columns_once(rows, **{name: _parse_with_marker(text, object_type)})
     return parsed.withColumn(name, F.when(is_whole, F.get(elements, 0)))
 
 
 def _parse_with_marker(text: Column, object_type: DataType) -> Column:
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARKER}":""}}]'))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARKER}":"{_END_VALUE}"}}]'))
     return F.from_json(wrapped, ArrayType(object_type), {"allowSingleQuotes": "false"})
 
 
