@@ -1,6 +1,6 @@
 """General helpers that shape how Spark runs a plan without changing its result."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from airshed.workspace import checkpointed_with_totals
 BROADCAST_LIMIT_SETTING = "spark.airshed.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 _FIELD_BYTES = 8
+_LAST_CHARACTER = "\U0010ffff"
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -27,10 +28,8 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Checkpoint ``rows`` and say whether their actual size allows a broadcast."""
-    row_bytes = sum((_stored_bytes(field) for field in rows.schema), F.lit(_FIELD_BYTES))
-    stored, totals = checkpointed_with_totals(rows, size=F.sum(row_bytes))
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    return stored, (totals["size"] or 0) <= int(limit)
+    stored, fits, _ = _measured(rows)
+    return stored, fits
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -43,6 +42,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits else stored.hint("merge")
 
 
+def key_filter(keys: DataFrame, sorted_by: str | None = None) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows that have one of ``keys``, before anything is shuffled.
+
+    The bounds of the first key are pushed down to the files; with ``sorted_by``, onto that text
+    column, which begins with the key. The keys themselves are broadcast if they fit.
+    """
+    first = F.col(keys.columns[0])
+    last = F.concat(first, F.lit(_LAST_CHARACTER)) if sorted_by else first
+    stored, fits, bounds = _measured(keys.dropna().distinct(), low=F.min(first), high=F.max(last))
+    in_bounds = F.col(sorted_by or keys.columns[0]).between(bounds["low"], bounds["high"])
+    wanted = F.broadcast(stored) if fits else stored.hint("merge")
+    return lambda rows: rows.where(in_bounds).join(wanted, keys.columns, "left_semi")
+
+
 def union_all(shards: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Repeats stay, and a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), shards)
@@ -58,6 +71,13 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, bool, dict]:
+    row_bytes = sum((_stored_bytes(field) for field in rows.schema), F.lit(_FIELD_BYTES))
+    stored, found = checkpointed_with_totals(rows, size=F.sum(row_bytes), **totals)
+    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
+    return stored, (found["size"] or 0) <= int(limit), found
+
+
 def _stored_bytes(field: StructField) -> Column:
     value = column_named(field.name)
     if not isinstance(field.dataType, AtomicType):

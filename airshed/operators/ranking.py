@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.operators.frames import broadcast_if_small
 from airshed.workspace import checkpointed
 
 Order = Sequence[Column | str]
 
+# Spark's increasing ids count a task's rows in this many low bits.
+_SERIAL_BITS = 33
+
 
 def first_rows(rows: DataFrame, order: Order, count: int, number_as: str) -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from 1 in a leading column.
@@ -43,12 +47,36 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return winners.select(*keys, "winner.*").select(*rows.columns)
 
 
-def number_all(rows: DataFrame, order: Order, number_as: str) -> DataFrame:
-    """Number all rows from 1 in ``order``, which each task does for its own range of them."""
-    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+def number_all(
+    rows: DataFrame, order: Order, number_as: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Number all rows, or each group's, from 1 in ``order``, with one shuffle and no large window.
+
+    After a sort, each task counts its own rows, and needs to learn only where it starts.
+    """
+    task = F.shiftright("_serial", _SERIAL_BITS).alias("_task")
+    ordered = rows.orderBy(*keys, *order).withColumn("_serial", F.monotonically_increasing_id())
     # Range borders come from a sample, so the counts and the rows must come from the same copy.
-    ranged = checkpointed(ranged)
-    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    starts = ranged.groupBy("_range").count().select("_range", before.alias("_before"))
-    number = F.col("_before") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return ranged.join(starts, "_range").select(number.alias(number_as), *rows.columns)
+    ordered = checkpointed(ordered).select("*", task)
+    so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_task"))
+    shifts = (
+        ordered.groupBy(*keys, "_task")
+        .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+        .select(*keys, "_task", (so_far - F.col("_last")).alias("_shift"))
+    )
+    placed = ordered.join(broadcast_if_small(shifts), [*keys, "_task"])
+    return placed.select((F.col("_serial") + F.col("_shift")).alias(number_as), *rows.columns)
+
+
+def running_totals(rows: DataFrame, order: Order, **amounts: Column) -> DataFrame:
+    """Add each amount's sum over the rows so far in a unique order, a range of it per task."""
+    ranged = rows.withColumns(amounts).repartitionByRange(*order)
+    ranged = checkpointed(ranged.withColumn("_range", F.spark_partition_id()))
+    sums = ranged.groupBy("_range").agg(*[F.sum(name).alias(name) for name in amounts])
+    before = [(F.sum(n).over(Window.orderBy("_range")) - F.col(n)).alias(n) for n in amounts]
+    in_range = Window.partitionBy("_range").orderBy(*order)
+    return (
+        ranged.join(sums.select("_range", F.struct(*before).alias("_before")), "_range")
+        .withColumns({n: F.col("_before")[n] + F.sum(n).over(in_range) for n in amounts})
+        .drop("_range", "_before")
+    )
