@@ -16,6 +16,7 @@ from airshed.operators.events import (
     sensor_sites,
     timed_events,
 )
+from airshed.operators.frames import broadcast_if_small
 from airshed.operators.proximity import home_patch, nearest_neighbours, neighbourhoods
 from airshed.operators.reports import exceedance_count, mean_pollutants
 from airshed.schema import PM25_LIMIT
@@ -62,26 +63,31 @@ def with_neighbour_mean(
     """
     reach, members = neighbourhoods(sensors, radius_km)
     located = checkpointed(values.join(sensors, "sensor_id"))
+    # The sensor's own value is taken out of its home patch alone. There, the value of greatest
+    # magnitude is kept apart, so that taking out a wild value leaves the others' sum unharmed.
+    in_patches = located.join(members, "site")
+    peak = F.max(F.struct(F.abs(value), "sensor_id", F.col(value).alias("value"))).alias("peak")
+    peaks = broadcast_if_small(in_patches.groupBy("patch", period).agg(peak))
+    unless_peak = F.when(F.col("sensor_id") != F.col("peak.sensor_id"), F.col(value)).otherwise(0.0)
     patch_totals = (
-        located.join(members, "site")
-        .groupBy("patch", period)
-        .agg(F.sum(value).alias("sum"), F.count("*").alias("count"))
+        in_patches.join(peaks, ["patch", period])
+        .groupBy("patch", period, "peak")
+        .agg(F.sum(unless_peak).alias("rest"), F.count("*").alias("count"))
     )
-    # The sensor's own value is taken out of its home patch alone, where it is usually the only
-    # one, so that a wild value of its own does not blur the sum of the others.
-    at_home = F.col("at_home")
+    at_home, whole = F.col("at_home"), F.col("rest") + F.col("peak.value")
     nearby = (
         reach.withColumn("at_home", F.col("patch") == home_patch(F.col("site"), radius_km))
         .join(patch_totals, "patch")
         .groupBy("site", period)
         .agg(
-            F.sum(F.when(at_home, F.col("sum"))).alias("home_sum"),
-            F.sum(F.when(~at_home, F.col("sum")).otherwise(0.0)).alias("outer_sum"),
+            F.sum(F.when(at_home, F.col("rest"))).alias("home_rest"),
+            F.sum(F.when(at_home, F.col("peak.value"))).alias("home_peak"),
+            F.sum(F.when(~at_home, whole).otherwise(0.0)).alias("outer_sum"),
             (F.sum("count") - 1).alias("others"),
         )
         .where(F.col("others") > 0)
     )
-    others_sum = (F.col("home_sum") - F.col(value)) + F.col("outer_sum")
+    others_sum = (F.col("home_peak") - F.col(value)) + F.col("home_rest") + F.col("outer_sum")
     return located.join(nearby, ["site", period]).select(
         *values.columns, (others_sum / F.col("others")).alias("neighbour_mean")
     )

@@ -8,10 +8,11 @@ from airshed.functions.text import non_empty, trimmed
 from airshed.functions.times import HOUR_SECONDS, batch_time, report_date, serving_time
 from airshed.operators.events import timed_events
 from airshed.operators.frames import column_named, with_columns_once
+from airshed.operators.headers import BATCH_RULES, INGEST_RULES
 from airshed.operators.json_objects import opens_object, with_json_entries
 from airshed.operators.lake_lines import visible_files
 from airshed.operators.percentiles import exact_percentiles, value_counts
-from airshed.operators.portal import bound_fields, cell_columns
+from airshed.operators.portal import bound_side_by_side, cell_columns
 
 _PARTITION = ("topic", "partition_no")
 _WORD_BITS = 6
@@ -95,20 +96,20 @@ def time_readings(events: DataFrame) -> DataFrame:
 
 def compare_routes(export: DataFrame) -> DataFrame:
     """Daily PM2.5 of one export by the rules of the streamed route and of the batch job."""
-    measured = with_columns_once(bound_fields(export), pm25=number(F.col("pm25")))
-    time_text, has_sensor = F.col("event_time"), non_empty(F.col("sensor_id")).isNotNull()
-    dates = {"main": report_date(time_text), "batch": F.when(has_sensor, batch_time(time_text))}
-    routed = (
-        measured.where(F.col("pm25").isNotNull())
-        .withColumns({route: date.cast("date") for route, date in dates.items()})
-        .select("pm25", F.posexplode(F.array(*dates)).alias("route_no", "event_date"))
-    )
-    figures = []
-    for route_no, route in enumerate(dates):
-        pm25 = F.when(F.col("route_no") == route_no, F.col("pm25"))
+    has_sensor = non_empty(F.col("batch.sensor_id")).isNotNull()
+    dates = {
+        "main": report_date(F.col("main.event_time")),
+        "batch": F.when(has_sensor, batch_time(F.col("batch.event_time"))).cast("date"),
+    }
+    readings, figures = [], []
+    for route, date in dates.items():
+        measured = number(F.col(route)["pm25"]).alias("pm25")
+        readings.append(F.struct(F.lit(route).alias("route"), date.alias("event_date"), measured))
+        pm25 = F.when(F.col("route") == route, F.col("pm25"))
         figures.append(F.count(pm25).alias(f"{route}_readings"))
         figures.append(F.avg(pm25).alias(f"{route}_avg_pm25"))
-    return routed.where(F.col("event_date").isNotNull()).groupBy("event_date").agg(*figures)
+    bound = bound_side_by_side(export, main=INGEST_RULES, batch=BATCH_RULES)
+    return bound.select(F.inline(F.array(*readings))).dropna().groupBy("event_date").agg(*figures)
 
 
 def offset_audit(messages: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.numbers import number
@@ -43,16 +43,16 @@ def bound_fields(
 
     An optional field that has no column is null.
     """
-    columns = cell_columns(export)
-    table = normalise_columns(export.select("row_no", *map(column_named, columns)))
-    cells = [F.col(name) for name in cell_columns(table)]
-    fields = [
-        (F.lit(None) if at is None else cells[at]).cast("string").alias(field_column(field))
-        for field, at in bind_columns(columns, rules).items()
-    ]
+    table, (fields,) = _bind(export, rules)
     return table.select("row_no", *fields, *extra)
 
 
+def bound_side_by_side(export: DataFrame, **rule_sets: HeaderRules) -> DataFrame:
+    """For each named set of rules, a struct with the raw text of the fields as it binds them."""
+    table, bound = _bind(export, *rule_sets.values())
+    return table.select(*[F.struct(*fields).alias(name) for name, fields in zip(rule_sets, bound)])
+
+
 def event_cells(export: DataFrame) -> DataFrame:
     """The raw text of the event fields by ``line_id``, ready to be published."""
     return bound_fields(export, INGEST_RULES).withColumnRenamed("row_no", "line_id")
@@ -93,3 +93,18 @@ def non_blank_rows(export: DataFrame) -> DataFrame:
     cells = [column_named(name) for name in cell_columns(export)]
     # The first cell settles nearly every row, without the others being joined together.
     return export.where(has_content(cells[0]) | has_content(F.concat_ws("", *cells)))
+
+
+def _bind(export: DataFrame, *rule_sets: HeaderRules) -> tuple[DataFrame, list[list[Column]]]:
+    """The export under normalised names, and the columns of its fields by each set of rules."""
+    columns = cell_columns(export)
+    table = normalise_columns(export.select("row_no", *map(column_named, columns)))
+    cells = [F.col(name) for name in cell_columns(table)]
+
+    def fields(rules: HeaderRules) -> list[Column]:
+        return [
+            (F.lit(None) if at is None else cells[at]).cast("string").alias(field_column(field))
+            for field, at in bind_columns(columns, rules).items()
+        ]
+
+    return table, [fields(rules) for rules in rule_sets]
