@@ -1,7 +1,8 @@
 """Reading the serving table: scans, and whole batches of requests answered by joins.
 
 A request has ``request_id``, ``sensor_id``, ``from_ts`` and, for ranges, ``to_ts``. The table has
-at most one row per sensor and second, which bounds every group that is formed here.
+at most one row per sensor and second, which bounds every group that is formed here. Every lookup
+first narrows the table to the keys or sensors that were asked for, so only their rows are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from airshed.functions.row_keys import key_sensor, key_time, row_key, safe_id
 from airshed.functions.times import DAY_SECONDS, period_no
-from airshed.operators.frames import union_all, with_columns_once
+from airshed.operators.frames import broadcast_if_small, key_filter, union_all, with_columns_once
 from airshed.operators.ranking import first_rows
 from airshed.operators.serving import flat_cells
 from airshed.workspace import checkpointed
 
+_DAY_MINUTES = DAY_SECONDS // 60
+
 
 def scan(store: DataFrame, count: int = 10, key_prefix: str | None = None) -> DataFrame:
     """The first rows in key order. A prefix, or a whole key, is pushed down to the files."""
@@ -26,33 +29,45 @@ def point_lookups(requests: DataFrame, store: DataFrame) -> DataFrame:
     keys = requests.select(
         "request_id", row_key(F.col("sensor_id"), F.col("from_ts")).alias("row_key")
     )
-    stored = store.select("row_key", F.lit(True).alias("found"), *flat_cells())
-    answers = keys.join(stored, "row_key", "left").fillna({"found": False})
+    asked_for = key_filter(keys.select("row_key"))
+    stored = asked_for(store).select("row_key", F.lit(True).alias("found"), *flat_cells())
+    answers = keys.join(broadcast_if_small(stored), "row_key", "left").fillna({"found": False})
     return answers.select("request_id", *stored.columns)
 
 
 def range_scans(requests: DataFrame, store: DataFrame) -> DataFrame:
     """For each request, its sensor's rows from ``from_ts`` up to but not including ``to_ts``.
 
-    A request narrows the sensor's occupied days down to hours and minutes, and is joined to those
-    minutes only. So it meets at most two minutes' worth of rows beyond its answer, however long
-    the range or busy the sensor is.
+    A request is joined to the days that it shares with its sensor's stored span, narrows those
+    down to occupied hours and minutes, and is joined to these minutes only. So it meets at most two
+    minutes' worth of rows beyond its answer, however long the range or the history is.
     """
-    readings = _stored_readings(store).withColumn("minute", _minute_of("reading_ts"))
-    ranges = requests.where(F.col("from_ts") < F.col("to_ts")).withColumns(
-        {
-            "safe_id": safe_id(F.col("sensor_id")),
-            "from_minute": _minute_of("from_ts"),
-            "to_minute": _minute_of("to_ts"),
-        }
+    ranges = requests.where(F.col("from_ts") < F.col("to_ts")).select(
+        "request_id",
+        "from_ts",
+        "to_ts",
+        safe_id(F.col("sensor_id")).alias("safe_id"),
+        _minute_of("from_ts").alias("from_minute"),
+        _minute_of("to_ts").alias("to_minute"),
+    )
+    readings = _stored_readings(store, ranges).withColumn("minute", _minute_of("reading_ts"))
+    readings = checkpointed(readings)
+    spans = readings.groupBy("safe_id").agg(
+        F.min("minute").alias("first_minute"), F.max("minute").alias("last_minute")
+    )
+    shared_days = F.sequence(
+        F.floor(F.greatest("from_minute", "first_minute") / _DAY_MINUTES),
+        F.floor(F.least("to_minute", "last_minute") / _DAY_MINUTES),
     )
 
     def touches(first: str, last: str) -> Column:
         return (F.col(last) >= F.col("from_minute")) & (F.col(first) <= F.col("to_minute"))
 
     probes = (
-        ranges.join(_occupied_days(readings), "safe_id")
-        .where(touches("day_first", "day_last"))
+        ranges.join(spans, "safe_id")
+        .where(touches("first_minute", "last_minute"))
+        .select(*ranges.columns, F.explode(shared_days).alias("day_no"))
+        .join(_occupied_days(readings), ["safe_id", "day_no"])
         .select(*ranges.columns, F.inline("hours"))
         .where(touches("hour_first", "hour_last"))
         .select(*ranges.columns, F.explode("minutes").alias("minute"))
@@ -96,7 +111,7 @@ def as_of_lookups(requests: DataFrame, store: DataFrame) -> DataFrame:
 
 def _latest_within_day(questions: DataFrame, store: DataFrame) -> DataFrame:
     """The day's ``latest`` row so far, at each second that is ``asked`` or ``closes_day``."""
-    readings = _stored_readings(store).select(
+    readings = _stored_readings(store, questions).select(
         "safe_id",
         F.unix_seconds("reading_ts").alias("second"),
         F.struct("reading_ts", "row_key", "pm25", "no2").alias("reading"),
@@ -114,16 +129,14 @@ def _latest_within_day(questions: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def _occupied_days(readings: DataFrame) -> DataFrame:
-    """Per sensor and day, the minutes that have rows, nested by hour, and the outermost ones."""
+    """Per sensor and day, the minutes that have rows, nested by hour."""
     hours = readings.groupBy("safe_id", F.floor(F.col("minute") / 60).alias("hour")).agg(
         F.min("minute").alias("hour_first"),
         F.max("minute").alias("hour_last"),
         F.collect_set("minute").alias("minutes"),
     )
-    return hours.groupBy("safe_id", F.floor(F.col("hour") / 24)).agg(
-        F.min("hour_first").alias("day_first"),
-        F.max("hour_last").alias("day_last"),
-        F.collect_list(F.struct("hour_first", "hour_last", "minutes")).alias("hours"),
+    return hours.groupBy("safe_id", F.floor(F.col("hour") / 24).alias("day_no")).agg(
+        F.collect_list(F.struct("hour_first", "hour_last", "minutes")).alias("hours")
     )
 
 
@@ -131,7 +144,9 @@ def _minute_of(column: str) -> Column:
     return period_no(F.col(column), seconds=60)
 
 
-def _stored_readings(store: DataFrame) -> DataFrame:
+def _stored_readings(store: DataFrame, asked: DataFrame) -> DataFrame:
+    """The rows of the sensors that have a ``safe_id`` in ``asked``, with the time in their key."""
     key = F.col("row_key")
-    timed = with_columns_once(store.select(key, "m.pm25", "m.no2"), reading_ts=key_time(key))
-    return timed.where(F.col("reading_ts").isNotNull()).withColumn("safe_id", key_sensor(key))
+    asked_for = key_filter(asked.select("safe_id"), sorted_by="row_key")
+    rows = asked_for(store.select(key_sensor(key).alias("safe_id"), key, "m.pm25", "m.no2"))
+    return with_columns_once(rows, reading_ts=key_time(key)).where(F.col("reading_ts").isNotNull())
