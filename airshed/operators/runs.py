@@ -1,21 +1,25 @@
 """Runs of consecutive rows in a series, for series of any length.
 
 A window over one sensor would put all of its readings in one task. Instead, the ordered rows are
-cut into chunks of even size, wherever that falls, even within one second of one sensor. Runs are
-found inside each chunk, and the pieces at the chunks' edges are sewn together afterwards.
+cut into chunks at sampled rows, wherever those fall, even within one second of one sensor. Runs are
+found inside each chunk, with one shuffle, and the pieces at the edges are sewn together afterwards.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from airshed.workspace import checkpointed
+from airshed.workspace import checkpointed, checkpointed_with_totals
 
 Continues = Callable[[Column, Column], Column]
 # A function that gives the same answer over partial results, such as F.sum or F.max, and its input.
 Total = tuple[Callable[[str], Column], str]
 
+_LEAST_CHUNK_ROWS = 100_000
+_CHUNKS_PER_PARTITION = 16
+
 
 def sensor_runs(
     events: DataFrame,
@@ -51,8 +55,8 @@ def find_runs(
 ) -> DataFrame:
     """One row per maximal stretch in which ``continues(previous_row, row)`` holds.
 
-    ``order`` starts with a time column and holds no nulls. The result has the ``keys``, the
-    ``totals`` and:
+    ``order`` is a time column and what identifies a row, and holds no nulls. The result has the
+    ``keys``, the ``totals`` and:
 
     * ``run_no``, counting all of a key's runs from 1;
     * ``first`` and ``last``, the run's outer rows as structs;
@@ -65,7 +69,6 @@ def find_runs(
     totals = totals or {}
     keep = F.lit(True) if keep is None else keep
     at_edge = (F.col("piece_no") == 1) | F.col("next_start").isNull()
-    # Chunk borders come from a sample, so both readers of the pieces must see the same copy.
     pieces = checkpointed(_pieces(rows, keys, order, continues, totals).where(at_edge | keep))
 
     repeats_time = ((F.col("piece_no") == 1) & F.col("shares_time")).cast("int")
@@ -93,16 +96,13 @@ def _pieces(
 ) -> DataFrame:
     """The runs within each chunk, numbered from 1 in ``piece_no``."""
     time = order[0]
-    chunks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fields = [name for name in rows.columns if name not in keys]
     in_chunk = Window.partitionBy(*keys, "chunk").orderBy(*order)
     previous = F.struct(*[F.lag(name).over(in_chunk).alias(name) for name in fields])
     opens = ~F.coalesce(continues(F.col("previous"), F.struct(*fields)), F.lit(False))
     so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        rows.repartitionByRange(chunks, *keys, *order)
-        .withColumn("chunk", F.spark_partition_id())
-        .repartitionById(chunks, "chunk")
+        rows.withColumn("chunk", _chunk_no(rows, keys, order))
         .withColumns(
             {
                 "previous": previous,
@@ -123,8 +123,31 @@ def _pieces(
     )
 
 
+def _chunk_no(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """How many of a sample's rows come no later than a row, by binary search.
+
+    The sample is drawn by identity, so its scan parses no other row's time, and it is thinned to
+    a few rows per shuffle partition before it is collected.
+    """
+    draw, place = F.xxhash64(*order[1:]), F.struct(*keys, *order)
+    sample = rows.where(draw % _LEAST_CHUNK_ROWS == 0).select(*keys, *order)
+    sample, totals = checkpointed_with_totals(sample, drawn=F.count("*"))
+    if not totals["drawn"]:
+        return F.lit(0)
+    wanted = _CHUNKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    thinned = sample.where(draw % (_LEAST_CHUNK_ROWS * -(-totals["drawn"] // wanted)) == 0)
+    count, listed = thinned.agg(F.count("*"), F.to_json(F.sort_array(F.collect_set(place)))).first()
+    borders = F.from_json(F.lit(listed), ArrayType(sample.schema))
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(borders, at + step - 1) <= place, at + step).otherwise(at)
+
+    steps = [1 << bit for bit in range(count.bit_length(), -1, -1)]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def _seams(edges: DataFrame, keys: Sequence[str], time: str, continues: Continues) -> DataFrame:
-    """How each chunk attaches to its neighbours. A key has at most one row per task here."""
+    """How each chunk attaches to its neighbours. A key has one row per chunk here."""
     chunks = edges.groupBy(*keys, "chunk").agg(
         F.min_by("first", "piece_no").alias("first"),
         F.max_by("last", "piece_no").alias("last"),

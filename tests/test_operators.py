@@ -15,8 +15,8 @@ from airshed.operators.components import connected_components
 from airshed.operators.frames import BROADCAST_LIMIT_SETTING, measured
 from airshed.operators.percentiles import exact_percentiles, value_counts
 from airshed.operators.proximity import nearest_neighbours, neighbourhoods
-from airshed.operators.ranking import number_all
-from airshed.operators.runs import find_runs
+from airshed.operators.ranking import number_all, running_totals
+from airshed.operators.runs import _chunk_no, find_runs
 from airshed.operators.sampling import exact_sample
 from airshed.plans.quality_sql import PM25_SPIKES
 from airshed.sources.tables import read_table
@@ -24,9 +24,18 @@ from tests.building import event, frame, lake
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
-@pytest.mark.parametrize("chunks", [1, 37])
-def test_runs_do_not_depend_on_where_the_series_is_cut(spark, use_settings, chunks):
-    use_settings({"spark.sql.shuffle.partitions": str(chunks)})
+def test_a_busy_second_is_cut_into_chunks_of_consecutive_rows(spark, monkeypatch):
+    monkeypatch.setattr("airshed.operators.runs._LEAST_CHUNK_ROWS", 10)
+    rows = spark.range(20_000).selectExpr("'busy' AS key", "timestamp'2024' AS time", "id AS seq")
+    chunk = _chunk_no(rows, ["key"], ["time", "seq"])
+    numbers = [number for (number,) in rows_of(rows.select(chunk))]
+    assert numbers == sorted(numbers)
+    assert max(len(list(members)) for _, members in groupby(numbers)) < 2000
+
+
+@pytest.mark.parametrize("chunk_rows", [10**9, 40, 2])
+def test_runs_do_not_depend_on_where_the_series_is_cut(spark, monkeypatch, chunk_rows):
+    monkeypatch.setattr("airshed.operators.runs._LEAST_CHUNK_ROWS", chunk_rows)
     chance = random.Random(3)
     rows, level = [], 0
     for seq in range(1500):
@@ -105,6 +114,15 @@ def test_all_rows_are_numbered_across_tasks(spark, use_settings):
     assert_same_rows(numbered, [(300 - value, value) for value in range(300)])
 
 
+def test_groups_are_numbered_and_amounts_summed_across_tasks(spark, use_settings):
+    use_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(300).repartition(5).withColumn("is_hot", F.col("id") >= 20)
+    numbered = number_all(rows, ["id"], "place", keys=["is_hot"]).drop("is_hot")
+    assert_same_rows(numbered, [(n + 1 if n < 20 else n - 19, n) for n in range(300)])
+    totals = running_totals(rows, ["id"], total=F.col("id")).drop("is_hot")
+    assert_same_rows(totals, [(n, n * (n + 1) // 2) for n in range(300)])
+
+
 def test_components_of_a_long_chain_and_small_islands(spark):
     links = [(n, n + 1) for n in range(300)] + [(1001, 1000), (1000, 1001), (2000, 2000)]
     members = defaultdict(set)
