@@ -7,24 +7,23 @@ one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airshed.errors import NoResultsError
-from airshed.operators.frames import no_rows
+from airshed.operators.frames import broadcast_if_small, no_rows
 from airshed.operators.ranking import last_per_key
 from airshed.session import configure
 from airshed.sources.files import StoragePath, is_complete
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_VERSION_NAME = re.compile(rf"\d{{10}}-(?:{_SNAPSHOT}|{_CHANGES})")
+# A folder such as ``0000000020-since-5`` holds the changes from number 5 on, merged.
+_SNAPSHOT, _CHANGES, _SINCE = "snapshot", "changes", "since"
+_VERSION_NAME = re.compile(rf"(\d{{10}})-(?:{_SNAPSHOT}|{_CHANGES}|{_SINCE}-(\d+))\Z")
 
-# Changes are folded into a new snapshot only when there are many of them and they amount to a
-# fair share of it, so that a large table is not rewritten for the sake of a few small batches.
-_FOLD_CHECK_INTERVAL = 16
+_MOST_CHANGE_FOLDERS = 16
 _FOLD_AT_SHARE = 0.1
 
 
@@ -50,21 +49,27 @@ class KeyedTable:
         self._schema = schema
         self._precedence = precedence
         self._keep_history = keep_history
-        self._written_here: list[str] = []
+        self._written_here: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return bool(self._live_versions())
 
-    def read(self) -> DataFrame:
-        """The table as of now. Filters on the keys are pushed down to the files."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as of now, or the keys that ``narrow`` picks from each scan.
+
+        Only changed keys are shuffled. The snapshot's other rows pass straight through, as long
+        as the changed keys are few enough to be broadcast.
+        """
         versions = self._live_versions()
-        rows = self._read(versions)
         if len(versions) <= 1:
-            return rows
-        version = F.regexp_extract("_metadata.file_path", r"(\d+)-\w+/[^/]+\z", 1).cast("bigint")
-        versioned = rows.withColumn("_version", version)
-        return last_per_key(versioned, self._keys, [*self._precedence, "_version"]).drop("_version")
+            return narrow(self._read(versions))
+        base, changes = narrow(self._versioned(versions[:1])), narrow(self._versioned(versions[1:]))
+        changed = broadcast_if_small(changes.select(F.struct(*self._keys).alias("_changed")))
+        is_changed = [F.col(key).eqNullSafe(F.col("_changed")[key]) for key in self._keys]
+        contested = base.join(changed, is_changed, "left_semi").unionByName(changes)
+        untouched = base.join(changed, is_changed, "left_anti").drop("_version")
+        return untouched.unionByName(self._winners(contested))
 
     def history(self) -> DataFrame:
         """Every row ever upserted into a table that was opened with ``keep_history``."""
@@ -73,27 +78,58 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        previous = self._live_versions()
-        self._write(rows, _SNAPSHOT)
-        if previous and not self._keep_history:
-            self._remove_own_versions_before(previous[0])
+        self._supersede(rows, _SNAPSHOT)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace ``rows``, which must have distinct keys."""
         self._write(rows, _CHANGES)
-        base, *changes = self._live_versions()
-        if changes and len(changes) % _FOLD_CHECK_INTERVAL == 0:
-            if sum(map(self._size_of, changes)) >= _FOLD_AT_SHARE * self._size_of(base):
-                self.replace(self.read().orderBy(*self._keys))
+        if len(self._live_versions()) > _MOST_CHANGE_FOLDERS:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the changes into a new snapshot if they amount to a fair share of it.
+
+        Otherwise merge the newest with each other, back to one that outweighs them together. A
+        row is thus rewritten only a few times, and a large table not for a few small batches.
+        """
+        versions = self._live_versions()
+        if len(versions) <= 1:
+            return
+        base_size, *sizes = (StoragePath(self._spark, v).size_in_bytes() for v in versions)
+        if sum(sizes) >= _FOLD_AT_SHARE * base_size:
+            self.replace(self.read().orderBy(*self._keys))
+        elif len(sizes) >= _MOST_CHANGE_FOLDERS:
+            taken = 2
+            while taken < len(sizes) and sizes[-taken - 1] <= sum(sizes[-taken:]):
+                taken += 1
+            merged = self._winners(self._versioned(versions[-taken:]))
+            kind = f"{_SINCE}-{_number(versions[-taken])}"
+            self._supersede(merged.sortWithinPartitions(*self._keys), kind)
+
+    def obsolete_versions(self) -> list[str]:
+        """The folders that no new read uses. Those of earlier runs are left for their owner."""
+        live = self._live_versions()
+        older = [v for v in self._all_versions() if live and v < live[-1] and v not in live]
+        return [v for v in older if not (self._keep_history and v.endswith(_CHANGES))]
+
+    def _supersede(self, rows: DataFrame, kind: str) -> None:
+        """Write a version that stands for earlier ones, and keep a long run from filling the disk.
+
+        The state before it stays for readers that are still at it, and whatever an earlier run
+        wrote is left alone.
+        """
+        spent = set() if self._keep_history else self._written_here - set(self._live_versions())
+        self._write(rows, kind)
+        for version in spent:
+            StoragePath(self._spark, version).remove()
+        self._written_here -= spent
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        last_number = 0
-        if versions := self._all_versions():
-            last_number = int(versions[-1].rpartition("/")[2].partition("-")[0])
-        version = f"{self._path}/{last_number + 1:010d}-{kind}"
+        number = max(map(_number, self._all_versions()), default=0) + 1
+        version = f"{self._path}/{number:010d}-{kind}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(version)
         self._schema = self._schema or rows.schema
-        self._written_here.append(version)
+        self._written_here.add(version)
 
     def _read(self, versions: list[str]) -> DataFrame:
         if versions:
@@ -102,28 +138,33 @@ class KeyedTable:
             raise NoResultsError(f"{self._path} holds no table.")
         return no_rows(self._spark, self._schema)
 
+    def _versioned(self, versions: list[str]) -> DataFrame:
+        number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]+/[^/]+\z", 1)
+        if len(versions) == 1:
+            number = F.lit(_number(versions[0]))
+        return self._read(versions).withColumn("_version", number.cast("bigint"))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self._keys, [*self._precedence, "_version"]).drop("_version")
+
     def _all_versions(self) -> list[str]:
         names = StoragePath(self._spark, self._path).child_names()
-        return [f"{self._path}/{name}" for name in names if _VERSION_NAME.fullmatch(name)]
+        return [f"{self._path}/{name}" for name in names if _VERSION_NAME.match(name)]
 
     def _live_versions(self) -> list[str]:
-        """The last complete snapshot and the complete changes after it, oldest first."""
+        """The last complete snapshot and the complete changes that follow it, oldest first."""
         live: list[str] = []
+        merged_from = None
         for version in reversed(self._all_versions()):
+            if merged_from and _number(version) >= int(merged_from):
+                continue
             if version in self._written_here or is_complete(self._spark, version):
                 live.insert(0, version)
                 if version.endswith(_SNAPSHOT):
                     break
+                merged_from = _VERSION_NAME.search(version)[2]
         return live
 
-    def _size_of(self, version: str) -> int:
-        return StoragePath(self._spark, version).size_in_bytes()
-
-    def _remove_own_versions_before(self, oldest_kept: str) -> None:
-        """Keep a long-running writer from filling the disk.
 
-        The state before the newest snapshot stays for readers that are still at it, and whatever
-        an earlier run wrote is left alone.
-        """
-        while self._written_here[0] < oldest_kept:
-            StoragePath(self._spark, self._written_here.pop(0)).remove()
+def _number(version: str) -> int:
+    return int(_VERSION_NAME.search(version)[1])
