@@ -1,14 +1,15 @@
 """Alerts that are raised when PM2.5 goes above the limit and cleared when it falls back.
 
 A late reading takes its proper place and can add or withdraw alerts, so all readings are kept,
-in a table laid out by day. A batch reworks only the sensor-days that it touches and the day that
-follows each; of any earlier day it needs to know only how that day closed.
+in a table laid out by day and sorted by sensor. A batch reads only its own sensors, and reworks
+only the days that it touches and the day that follows each. Of any earlier day it needs to know
+only how that day closed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airshed.operators.frames import broadcast_if_small, union_all
+from airshed.operators.frames import broadcast_if_small, key_filter, union_all
 from airshed.operators.ranking import last_per_key
 from airshed.operators.runs import find_runs
 from airshed.schema import ARRIVAL_ORDER, ARRIVAL_SCHEMA, MESSAGE_ID, PM25_LIMIT
@@ -53,38 +54,40 @@ class AlertBook:
 
     def alerts(self) -> DataFrame:
         """One row per change, with the reading that caused it."""
-        return self._standing().select(*MESSAGE_ID, "sensor_id", "event_ts", "alert", "pm25")
+        standing = self._alerts.read().dropna(subset="alert")
+        return standing.select(*MESSAGE_ID, "sensor_id", "event_ts", "alert", "pm25")
 
     def add(self, batch: DataFrame) -> None:
         """Take in new readings and bring the alerts up to date."""
         readings = checkpointed(batch.withColumn("event_date", F.to_date("event_ts")))
         if readings.isEmpty():
             return
-        by_day = readings.hint("rebalance", "event_date")
+        by_day = readings.hint("rebalance", "event_date").sortWithinPartitions(*_SENSOR_DAY[::-1])
         by_day.write.parquet(self._readings_path, mode="append", partitionBy="event_date")
         self._closings.upsert(last_per_key(readings, _SENSOR_DAY, _READING_ORDER))
 
-        days = broadcast_if_small(self._days_to_rework(readings))
+        own_sensors = key_filter(readings.select("sensor_id"))
+        days = broadcast_if_small(self._days_to_rework(readings, self._closings.read(own_sensors)))
         # Naming the dates, of which a calendar has few, keeps the scans away from all others.
         dates = days.agg(F.collect_set(F.col("event_date").cast("string"))).first()[0]
         on_dates = F.col("event_date").isin([F.lit(date).cast("date") for date in dates])
+
+        def on_days(rows: DataFrame) -> DataFrame:
+            return own_sensors(rows.where(on_dates)).join(days, _SENSOR_DAY)
+
         history = self._spark.read.schema(_READING_SCHEMA).parquet(self._readings_path)
-        fresh = self._changes_in(history.where(on_dates).join(days, _SENSOR_DAY))
-        before = self._standing().where(on_dates).join(days, _SENSOR_DAY).select(*_ALERT_KEY)
+        fresh = self._changes_in(on_days(history))
+        before = self._alerts.read(on_days).dropna(subset="alert").select(*_ALERT_KEY)
         # An earlier alert that is not found again is written back empty, which withdraws it.
         self._alerts.upsert(last_per_key(union_all([fresh, before]), _ALERT_KEY, ["alert"]))
 
-    def _standing(self) -> DataFrame:
-        return self._alerts.read().where(F.col("alert").isNotNull())
-
-    def _days_to_rework(self, readings: DataFrame) -> DataFrame:
+    def _days_to_rework(self, readings: DataFrame, closings: DataFrame) -> DataFrame:
         """The touched sensor-days and their successors, each with whether it ``opens_high``."""
         touched = readings.select(*_SENSOR_DAY, F.lit(True).alias("touched")).distinct()
         by_day = Window.partitionBy("sensor_id").orderBy("event_date")
         was_high = F.lag(F.col("pm25") > self._limit, default=False).over(by_day)
         return (
-            self._closings.read()
-            .join(touched, _SENSOR_DAY, "left")
+            closings.join(touched, _SENSOR_DAY, "left")
             .withColumns({"opens_high": was_high, "follows": F.lag("touched").over(by_day)})
             .where(F.col("touched") | F.col("follows"))
             .select(*_SENSOR_DAY, "opens_high")
