@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airshed.sources.keyed_table import KeyedTable
 from airshed.sources.topics import Topic
-from airshed.streaming.redeliveries import first_deliveries
 
 _POLL_SECONDS = 0.2
 
@@ -31,10 +30,6 @@ class Consumer:
         """The topic as a stream of deliveries."""
         return self.topic.stream(self.spark, self.progress_dir)
 
-    def distinct_messages(self) -> DataFrame:
-        """The topic as a stream without redeliveries, and without the keys, which no job reads."""
-        return first_deliveries(self.messages().drop("msg_key"))
-
     def run(self, **outputs: DataStreamWriter) -> None:
         """Start the outputs and wait. If one fails, or ends while following, all are stopped."""
         with ExitStack() as running:

@@ -54,15 +54,13 @@ def keep_hourly_windows(
     """
     hour_start, is_late = F.date_trunc("hour", "event_ts"), F.col("is_late")
     deadline = _plus(hour_start, HOUR_SECONDS + grace_seconds)
-
-    def with_lateness(messages: DataFrame) -> DataFrame:
-        return timed_messages(messages, ["pm25", "no2"]).withColumns(
-            {"hour_start": hour_start, "is_late": F.col("broker_ts") > deadline}
-        )
+    timed = timed_messages(consumer.messages(), ["pm25", "no2"]).withColumns(
+        {"hour_start": hour_start, "is_late": F.col("broker_ts") > deadline}
+    )
 
     keys = ["sensor_id", "hour_start"]
     hours = (
-        with_lateness(consumer.distinct_messages())
+        first_deliveries(timed.drop("broker_ts", "event_ts"))
         .withColumns({name: F.when(~is_late, F.col(name)) for name in ("pm25", "no2")})
         .groupBy(*keys)
         .agg(
@@ -73,7 +71,7 @@ def keep_hourly_windows(
         )
     )
     table = KeyedTable(consumer.spark, f"{output_dir}/hours", keys, hours.schema)
-    late = first_deliveries(with_lateness(consumer.messages()).where(is_late).drop("is_late"))
+    late = first_deliveries(timed.where(is_late).drop("is_late"))
     consumer.run(hours=upserting(hours, table), late=appending(late, f"{output_dir}/late_messages"))
     return table.read()
 
@@ -83,9 +81,10 @@ def keep_sliding_days(consumer: Consumer, output_dir: str, limit: float = PM25_L
 
     All periods are stored, because a later reading can take a mean back under the limit.
     """
-    readings = timed_messages(consumer.distinct_messages(), ["pm25"]).dropna(subset="pm25")
+    readings = timed_messages(consumer.messages(), ["pm25"]).dropna(subset="pm25")
     periods = (
-        readings.groupBy("sensor_id", F.window("event_ts", "24 hours", "6 hours"))
+        first_deliveries(readings.drop("broker_ts"))
+        .groupBy("sensor_id", F.window("event_ts", "24 hours", "6 hours"))
         .agg(F.count("*").alias("reading_count"), F.avg("pm25").alias("avg_pm25"))
         .selectExpr("sensor_id", "window.start AS period_start", "reading_count", "avg_pm25")
     )
@@ -103,7 +102,7 @@ def keep_sessions(
     sessions. Without a watermark, Spark's session windows would rewrite all of history each time.
     """
     slots = (
-        timed_messages(consumer.distinct_messages(), ["pm25"])
+        first_deliveries(timed_messages(consumer.messages(), ["pm25"]).drop("broker_ts"))
         .groupBy("sensor_id", period_no(F.col("event_ts"), silence_seconds).alias("slot"))
         .agg(
             F.min("event_ts").alias("start_ts"),

@@ -1,7 +1,8 @@
 """The tables behind a live dashboard.
 
-Messages are decoded leniently, and each counts once however often it is delivered. Every job
-writes to ``output_dir`` and returns the table as the run left it.
+Messages are decoded leniently, and each counts once however often it is delivered. Redeliveries
+are dropped after decoding, so that only the fields a view needs are shuffled. Every job writes to
+``output_dir`` and returns the table as the run left it.
 """
 
 from collections.abc import Callable
@@ -17,19 +18,20 @@ from airshed.operators.reports import headline_figures, sensor_totals
 from airshed.schema import ARRIVAL_ORDER, EVENT_FIELDS, MESSAGE_ID
 from airshed.sources.keyed_table import KeyedTable
 from airshed.streaming.consumer import Consumer, each_batch
+from airshed.streaming.redeliveries import first_deliveries
 
 
 def keep_event_feed(consumer: Consumer, output_dir: str) -> DataFrame:
     """Append every message as an event, with malformed payloads kept as raw text."""
-    events = decode_leniently(consumer.distinct_messages())
-    return consumer.append_to(events.select(*MESSAGE_ID, *EVENT_FIELDS, "raw_value"), output_dir)
+    events = decode_leniently(consumer.messages()).select(*MESSAGE_ID, *EVENT_FIELDS, "raw_value")
+    return consumer.append_to(first_deliveries(events), output_dir)
 
 
 def keep_map_points(consumer: Consumer, output_dir: str) -> DataFrame:
     """Append every event that has both coordinates."""
     fields = ["sensor_id", "latitude", "longitude", "pm25"]
-    points = geolocated(decode_leniently(consumer.distinct_messages(), fields))
-    return consumer.append_to(points.select(*MESSAGE_ID, *fields), output_dir)
+    points = geolocated(decode_leniently(consumer.messages(), fields))
+    return consumer.append_to(first_deliveries(points.select(*MESSAGE_ID, *fields)), output_dir)
 
 
 def keep_kpis(consumer: Consumer, output_dir: str) -> DataFrame:
@@ -75,7 +77,9 @@ def keep_latest_events(consumer: Consumer, output_dir: str, count: int = 50) ->
 def _keep_view(
     consumer: Consumer, output_dir: str, view: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    totals = sensor_totals(decode_leniently(consumer.distinct_messages(), ["sensor_id", "pm25"]))
+    fields = ["sensor_id", "pm25"]
+    readings = decode_leniently(consumer.messages(), fields).select(*MESSAGE_ID, *fields)
+    totals = sensor_totals(first_deliveries(readings))
     table = _table_for(consumer, output_dir, totals, view)
     consumer.run(view=each_batch(totals, lambda batch: table.replace(view(batch)), "complete"))
     return table.read()
