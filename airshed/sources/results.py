@@ -16,6 +16,7 @@ _VERBATIM = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhi
 
 # Reducer output of an older job, where a folder has any, is taken in place of other part files.
 _RESULT_FILE_NAMES = ("part-r-*", "part*")
+_SMALL_RESULT_BYTES = 64 * 1024 * 1024
 
 
 def write_csv(rows: DataFrame, path: str, header: bool = True, single_file: bool = False) -> None:
@@ -63,19 +64,14 @@ def read_results(
 
 
 def _result_files(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    if StoragePath(spark, path).exists():
-        reader = spark.read.schema(schema)
-        for file_names in _RESULT_FILE_NAMES:
-            # Multi-line, because a quoted id may hold a line break.
-            rows = reader.csv(
-                path,
-                sep="\t",
-                multiLine=True,
-                lineSep="\n",
-                recursiveFileLookup=True,
-                pathGlobFilter=file_names,
-                **_VERBATIM,
-            )
-            if rows.inputFiles():
-                return rows
+    folder = StoragePath(spark, path)
+    for file_names in _RESULT_FILE_NAMES if folder.exists() else ():
+        files = {"lineSep": "\n", "recursiveFileLookup": True, "pathGlobFilter": file_names}
+        lines = spark.read.text(path, **files)
+        if lines.inputFiles():
+            # A quoted id may hold a line break, and allowing for that costs one task per file.
+            # So a large result is first searched for a line that leaves a quote open.
+            left_open = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+            multi_line = folder.size_in_bytes() <= _SMALL_RESULT_BYTES or not left_open.isEmpty()
+            return spark.read.csv(path, schema, "\t", multiLine=multi_line, **files, **_VERBATIM)
     return None

@@ -1,17 +1,21 @@
 """Shared storage for intermediate results, so that losing an executor loses no work."""
 
 import atexit
+import logging
 import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from airshed.errors import ConfigurationError
 from airshed.session import runs_locally
 
+_log = logging.getLogger(__name__)
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,7 +38,10 @@ def shared_folder(spark: SparkSession) -> str:
         temporary = tempfile.mkdtemp(prefix="airshed-")
         atexit.register(shutil.rmtree, temporary, ignore_errors=True)
         context.setCheckpointDir(temporary)
-    return context.getCheckpointDir()
+    folder = context.getCheckpointDir()
+    if folder.startswith("file:") and not runs_locally(spark):
+        _warn_of_local_path(folder)
+    return folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -64,6 +71,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@cache
+def _warn_of_local_path(folder: str) -> None:
+    _log.warning("%s is a local path, which works only if every machine has it mounted.", folder)
+
+
 def _lies_below(qualified: str, folder: str) -> bool:
     """Compare a path as Spark reports it with one as configured, perhaps without a scheme."""
     parent = qualified.rpartition("/")[0]
