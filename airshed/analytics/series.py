@@ -1,4 +1,4 @@
-"""Each sensor's PM2.5 over time: trailing means, pollution episodes and a regular hourly series."""
+"""Each sensor's PM2.5 over time: trailing means, episodes, a regular hourly series and trends."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,9 @@ from airshed.operators.events import hourly_pm25, pm25_readings
 from airshed.operators.runs import run_extent, sensor_runs
 from airshed.schema import PM25_LIMIT
 
+# A change between two daily means that is smaller than this is only rounding.
+_LEAST_CHANGE = 1e-9
+
 
 def trailing_means(events: DataFrame, seconds: int = DAY_SECONDS) -> DataFrame:
     """For each reading, the count and mean of its sensor's readings over the last ``seconds``.
@@ -87,3 +90,31 @@ def gap_filled_hours(events: DataFrame, max_empty_hours: int = 6) -> DataFrame:
         F.when(step > 0, on_line).otherwise(pm25).alias("pm25"),
         (step > 0).alias("filled"),
     )
+
+
+def trends(events: DataFrame, min_hours: int = 12) -> DataFrame:
+    """Each sensor's Theil-Sen slope: the median slope between any two of its daily means.
+
+    A day counts if it has readings in ``min_hours`` clock hours. The pairs are of days, so the
+    calendar bounds their number, however often a sensor reports.
+    """
+    days = (
+        pm25_readings(events)
+        .groupBy("sensor_id", "event_date")
+        .agg(F.avg("pm25").alias("pm25"), F.expr("bit_or(1 << hour(event_ts))").alias("hours"))
+        .where(F.bit_count("hours") >= min_hours)
+        .groupBy("sensor_id")
+        .agg(F.sort_array(F.collect_list(F.struct("event_date", "pm25"))).alias("days"))
+        .withColumn("covered_days", F.size("days").cast("bigint"))
+    )
+    pairs = days.select("*", F.posexplode("days").alias("before", "later")).withColumn(
+        "earlier", F.explode(F.slice("days", 1, "before"))
+    )
+    difference = F.col("later.pm25") - F.col("earlier.pm25")
+    change = F.when(F.abs(difference) < _LEAST_CHANGE, 0.0).otherwise(difference)
+    slope = change / F.date_diff("later.event_date", "earlier.event_date")
+    return pairs.groupBy("sensor_id", "covered_days").agg(
+        F.count_if(change > 0).alias("rising_pairs"),
+        F.count_if(change < 0).alias("falling_pairs"),
+        F.median(slope).alias("slope_per_day"),
+    )

@@ -1,7 +1,6 @@
 """Commands that turn exports and lake files into reports and tables."""
 
 from argparse import Namespace
-from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -18,21 +17,24 @@ from airshed.cli.options import (
     switch,
 )
 from airshed.jobs import portal
-from airshed.jobs.charts import write_chart_data
+from airshed.jobs.charts import results_page, write_chart_data
 from airshed.jobs.lake_reports import write_lake_reports
 from airshed.jobs.lake_upkeep import DailyReport, compact_lake
 from airshed.jobs.main_route import run_main_route
 from airshed.jobs.publish import bind_exports
+from airshed.jobs.screening import screen_lake
 from airshed.operators.headers import BATCH_RULES, INGEST_RULES
 from airshed.operators.lake_lines import PORTAL_POSITIONS, CellPositions
 from airshed.operators.portal import detect_mapping
 from airshed.operators.reports import LAKE_REPORTS
 from airshed.sources.lake import read_lake_events
-from airshed.sources.text_files import read_export, read_lines, read_numbered_lines
+from airshed.sources.results import write_csv
+from airshed.sources.text_files import read_export, read_lines, read_ordered_lines
 
 _REPORTS = {report.name: report for report in LAKE_REPORTS}
 
 _LAKE = required("--input", "the lake folder")
+_STORED_REPORTS = required("--reports", "the folder that lake-reports wrote")
 _EXPORT = (
     required("--input", "the CSV export"),
     switch("--multi-line", "allow line breaks inside quoted cells"),
@@ -42,7 +44,7 @@ _EXPORT = (
 @command(required("--input", "a CSV export, or a folder of them"), OUTPUT, EXACT_HEADERS)
 def main_route(spark: SparkSession, options: Namespace) -> Summary:
     """Take exports through topic and lake to the three reports and the serving table."""
-    lines = read_numbered_lines(spark, options.input)
+    lines = read_ordered_lines(spark, options.input)
     cells = bind_exports(lines, options.output, header_rules(INGEST_RULES, options))
     return run_main_route(cells, options.output).summary
 
@@ -75,7 +77,7 @@ def lake_reports(spark: SparkSession, options: Namespace) -> Summary:
 @command(*_EXPORT, OUTPUT, switch("--single-file", "one CSV file per report"), EXACT_HEADERS, LIMIT)
 def batch_reports(spark: SparkSession, options: Namespace) -> Summary:
     """Write five pollution reports straight from the portal export."""
-    export = read_export(spark, options.input, options.multi_line)
+    export = read_export(spark, options.input, options.multi_line, counted=False)
     rules = header_rules(BATCH_RULES, options)
     reports = portal.write_batch_reports(
         export,
@@ -108,14 +110,24 @@ def sample(spark: SparkSession, options: Namespace) -> Summary:
 
 
 @command(
-    required("--reports", "the folder that lake-reports wrote"),
+    _STORED_REPORTS,
     OUTPUT,
     option("--lake", "the JSON lake, for the sensor map"),
+    switch("--missing-ok", "draw on whichever reports exist"),
 )
 def charts(spark: SparkSession, options: Namespace) -> Summary:
     """Write the datasets behind the trend chart, the rankings and the sensor map."""
     events = read_lake_events(spark, options.lake) if options.lake else None
-    return {"charts": write_chart_data(spark, options.reports, options.output, events)}
+    names = write_chart_data(spark, options.reports, options.output, events, options.missing_ok)
+    return {"charts": names}
+
+
+@command(_STORED_REPORTS, OUTPUT)
+def refresh_results(spark: SparkSession, options: Namespace) -> Summary:
+    """Write a dashboard's results page, with an empty panel for each report that is missing."""
+    page = results_page(spark, options.reports).orderBy("panel", "point_no")
+    write_csv(page, f"{options.output}/results_page")
+    return {"page": f"{options.output}/results_page"}
 
 
 @command(_LAKE, OUTPUT)
@@ -124,12 +136,27 @@ def compact(spark: SparkSession, options: Namespace) -> Summary:
     return compact_lake(read_lake_events(spark, options.input), options.output).summary
 
 
-@command(_LAKE, required("--report", "folder of the stored daily report"))
-def merge_loads(spark: SparkSession, options: Namespace) -> Summary:
-    """Merge the lake's finished weeks into the stored daily PM2.5 report."""
-    report = DailyReport(spark, options.report)
-    events = read_lake_events(spark, options.input)
-    return {"weeks_merged": report.merge(events, ended_by=datetime.now(UTC).date())}
+@command(_LAKE, OUTPUT)
+def screen(spark: SparkSession, options: Namespace) -> Summary:
+    """Split the JSON lake into screened PM2.5 readings and a quarantine, and report by day."""
+    return screen_lake(read_lake_events(spark, options.input), options.output).summary
 
 
-COMMANDS = (main_route, lake_reports, batch_reports, validate, sample, charts, compact, merge_loads)
+@command(_LAKE, required("--report", "folder of the stored daily report"))
+def merge_loads(spark: SparkSession, options: Namespace) -> Summary:
+    """Merge the lake's new files into the stored daily PM2.5 report."""
+    return {"weeks_merged": DailyReport(spark, options.report).merge_new_files(options.input)}
+
+
+COMMANDS = (
+    main_route,
+    lake_reports,
+    batch_reports,
+    validate,
+    sample,
+    charts,
+    refresh_results,
+    compact,
+    screen,
+    merge_loads,
+)

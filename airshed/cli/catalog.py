@@ -2,9 +2,10 @@
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from airshed.cli.options import Summary, command, option, required
+from airshed.operators.ranking import number_all
 from airshed.plans import catalog
 from airshed.sources.lake import read_lake_events
 from airshed.sources.serving_table import ServingTable
@@ -12,8 +13,14 @@ from airshed.sources.tables import TABLE_SCHEMAS, table_path
 from airshed.sources.text_files import read_export, read_numbered_lines
 from airshed.sources.topics import open_topic
 
+
+def _numbered_events(spark: SparkSession, path: str) -> DataFrame:
+    events = read_lake_events(spark, path).withColumnRenamed("event_seq", "place")
+    return number_all(events, ["place"], "event_seq").drop("place")
+
+
 _IMPORTERS = {
-    "lake_events": read_lake_events,
+    "lake_events": _numbered_events,
     "lake_lines": read_numbered_lines,
     "export_lines": read_numbered_lines,
     "portal_rows": read_export,

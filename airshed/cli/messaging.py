@@ -17,14 +17,15 @@ from airshed.cli.options import (
     switch,
 )
 from airshed.errors import ConfigurationError
+from airshed.jobs.archive import TopicArchive
 from airshed.jobs.publish import bind_exports, publish_events
 from airshed.operators.headers import INGEST_RULES
 from airshed.operators.messages import snapshot
 from airshed.sources.lake import read_lake_events
 from airshed.sources.serving_table import ServingTable
-from airshed.sources.text_files import read_numbered_lines
-from airshed.sources.topics import EARLIEST, open_topic
-from airshed.streaming import alerts, event_time, live
+from airshed.sources.text_files import read_ordered_lines
+from airshed.sources.topics import EARLIEST, open_topic, parse_offsets
+from airshed.streaming import alerts, corroboration, event_time, live
 from airshed.streaming.busiest import keep_busiest_sensors
 from airshed.streaming.consumer import Consumer, each_batch
 from airshed.streaming.ingest import run_ingest
@@ -45,6 +46,7 @@ _VIEWS = {
     "sessions": event_time.keep_sessions,
     "current-conditions": event_time.keep_current_conditions,
     "alerts": alerts.keep_alerts,
+    "verdicts": corroboration.keep_verdicts,
 }
 
 _TOPIC = required("--topic", "kafka://host:port/name, or a folder that stands in for the topic")
@@ -52,6 +54,10 @@ _START = option("--start", "earliest, or latest for new messages only", default=
 _FOLLOW = switch("--follow", "keep waiting for messages instead of ending when caught up")
 _PROGRESS = required("--progress", "folder of this job's saved progress; reuse it to resume")
 _CONSUMER = (_TOPIC, _PROGRESS, _START, _FOLLOW)
+_OFFSET_RANGE = (
+    option("--from-offsets", 'the first offsets, as {"topic": {"0": 23}}', type=parse_offsets),
+    option("--to-offsets", "the offsets before which the read stops, alike", type=parse_offsets),
+)
 
 
 @command(
@@ -64,7 +70,7 @@ _CONSUMER = (_TOPIC, _PROGRESS, _START, _FOLLOW)
 def publish(spark: SparkSession, options: Namespace) -> Summary:
     """Publish the rows of CSV exports as sensor events."""
     report_dir = options.report or new_folder(spark, "publish")
-    lines = read_numbered_lines(spark, options.input)
+    lines = read_ordered_lines(spark, options.input)
     cells = bind_exports(lines, report_dir, header_rules(INGEST_RULES, options))
     sent = publish_events(cells, open_topic(options.topic), options.limit)
     return {"messages_sent": sent, "report": report_dir}
@@ -116,7 +122,13 @@ def stream_busiest(spark: SparkSession, options: Namespace) -> None:
     busiest.orderBy("approx_rows", ascending=False).show(busiest.count(), truncate=False)
 
 
-@command(_TOPIC, _START, _FOLLOW, option("--count", "messages to show", type=positive, default=500))
+@command(
+    _TOPIC,
+    _START,
+    _FOLLOW,
+    *_OFFSET_RANGE,
+    option("--count", "messages to show", type=positive, default=500),
+)
 def peek(spark: SparkSession, options: Namespace) -> None:
     """Print the first messages of the topic, or of each new batch, without moving any consumer."""
 
@@ -124,11 +136,38 @@ def peek(spark: SparkSession, options: Namespace) -> None:
         snapshot(messages, options.count).show(options.count, truncate=False)
 
     topic = open_topic(options.topic, options.start)
+    if options.follow and (options.from_offsets or options.to_offsets):
+        raise ConfigurationError("A read between offsets ends there, so it cannot --follow.")
     if options.follow:
         onlooker = Consumer(spark, topic, new_folder(spark, "peek"), follow=True)
         onlooker.run(console=each_batch(onlooker.messages(), show))
     else:
-        show(topic.read(spark))
+        show(topic.read(spark, options.from_offsets, options.to_offsets))
+
+
+@command(_TOPIC, required("--archive", "folder of the archive; created if there is none"))
+def archive(spark: SparkSession, options: Namespace) -> Summary:
+    """Copy the topic's new messages to an archive, and bring its manifest up to date."""
+    return TopicArchive(spark, options.archive).catch_up(open_topic(options.topic)).summary
+
+
+@command(
+    option("--topic", "the topic to read"),
+    option("--archive", "or else the archive to read"),
+    *_OFFSET_RANGE,
+    required("--output", "a new folder, which any command can then read as a topic"),
+)
+def replay(spark: SparkSession, options: Namespace) -> Summary:
+    """Copy the messages between two sets of offsets, unchanged, from a topic or an archive."""
+    if bool(options.topic) == bool(options.archive):
+        raise ConfigurationError("Give either --topic or --archive.")
+    offsets = options.from_offsets, options.to_offsets
+    if options.archive:
+        messages = TopicArchive(spark, options.archive).read(*offsets)
+    else:
+        messages = open_topic(options.topic).read(spark, *offsets)
+    messages.write.parquet(options.output)
+    return {"messages_copied": open_topic(options.output).read(spark).count()}
 
 
 def _consumer(spark: SparkSession, options: Namespace) -> Consumer:
@@ -136,4 +175,14 @@ def _consumer(spark: SparkSession, options: Namespace) -> Consumer:
     return Consumer(spark, topic, options.progress, options.follow)
 
 
-COMMANDS = (publish, ingest, stream, stream_serving, stream_unusual, stream_busiest, peek)
+COMMANDS = (
+    publish,
+    ingest,
+    stream,
+    stream_serving,
+    stream_unusual,
+    stream_busiest,
+    peek,
+    archive,
+    replay,
+)

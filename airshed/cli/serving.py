@@ -15,15 +15,16 @@ from airshed.cli.options import (
     required,
     switch,
 )
-from airshed.errors import NoResultsError
-from airshed.jobs import serving
+from airshed.errors import MissingColumnError, NoResultsError
+from airshed.jobs import export_load, serving
 from airshed.jobs.outcome import Outcome
 from airshed.operators.headers import SERVING_RULES
 from airshed.operators.lookups import scan
 from airshed.sources.files import StoragePath
 from airshed.sources.serving_table import ServingTable
-from airshed.sources.text_files import read_lake_parts, read_numbered_lines
+from airshed.sources.text_files import read_lake_parts, read_ordered_lines
 
+_TABLE = required("--table", "folder of the serving table")
 _INPUT = (
     required("--input", "a lake folder, or JSON or CSV files"),
     option(
@@ -31,7 +32,7 @@ _INPUT = (
         "how to read the input; if not given, a folder is a lake and a file is detected",
         choices=["lake", "exports", "detect"],
     ),
-    switch("--strict", "stop at a line that is not a JSON object"),
+    switch("--strict", "stop at a line that is not a JSON object, or a file that lacks a field"),
     EXACT_HEADERS,
 )
 
@@ -41,19 +42,35 @@ def bulk_file(spark: SparkSession, options: Namespace) -> Summary:
     """Write the headerless CSV from which a key-value store loads the serving table."""
     prepared = _prepare(spark, options, options.output)
     serving.write_bulk_file(prepared.rows, options.output)
-    return prepared.summary
+    return _unless_refused(prepared, options.output)
 
 
-@command(*_INPUT, required("--table", "folder of the serving table; created if there is none"))
+@command(*_INPUT, _TABLE)
 def serving_load(spark: SparkSession, options: Namespace) -> Summary:
-    """Merge measurements into the serving table."""
-    prepared = _prepare(spark, options, f"{options.table}/last_load")
+    """Merge measurements into the serving table, which is created if there is none."""
+    report_dir = f"{options.table}/last_load"
+    prepared = _prepare(spark, options, report_dir)
     ServingTable(spark, options.table).load(prepared.rows)
-    return prepared.summary
+    return _unless_refused(prepared, report_dir)
+
+
+@command(required("--input", "a CSV export, or a folder of them"), _TABLE, EXACT_HEADERS)
+def load_exports(spark: SparkSession, options: Namespace) -> Summary:
+    """Load CSV exports into the serving table in the order of their paths, and keep a ledger."""
+    lines, table = read_ordered_lines(spark, options.input), ServingTable(spark, options.table)
+    report_dir, rules = f"{options.table}/last_load", header_rules(SERVING_RULES, options)
+    loaded = export_load.load_exports(lines, table, report_dir, rules=rules)
+    return _unless_refused(loaded, report_dir)
+
+
+@command(_TABLE)
+def serving_obsolete(spark: SparkSession, options: Namespace) -> Summary:
+    """List the table's folders that later loads have replaced, for you to clear away."""
+    return {"obsolete": ServingTable(spark, options.table).obsolete_versions()}
 
 
 @command(
-    required("--table", "folder of the serving table"),
+    _TABLE,
     option("--key", "a row key, or the start of one"),
     option("--count", "rows to show", type=positive, default=10),
 )
@@ -67,13 +84,24 @@ def serving_scan(spark: SparkSession, options: Namespace) -> None:
 
 def _prepare(spark: SparkSession, options: Namespace, report_dir: str) -> Outcome:
     kind = options.format or ("lake" if StoragePath(spark, options.input).is_folder() else "detect")
-    lines = (read_lake_parts if kind == "lake" else read_numbered_lines)(spark, options.input)
+    lines = (read_lake_parts if kind == "lake" else read_ordered_lines)(spark, options.input)
     if kind == "lake":
         return serving.rows_from_lake(lines, report_dir, options.strict)
     rules = header_rules(SERVING_RULES, options)
     if kind == "exports":
-        return serving.rows_from_exports(lines, report_dir, rules)
-    return serving.rows_from(serving.read_any_format(lines, report_dir, options.strict, rules).rows)
+        return serving.rows_from_exports(lines, report_dir, options.strict, rules)
+    measurements, counts = serving.read_any_format(lines, report_dir, options.strict, rules)
+    return serving.rows_from(measurements, **counts)
+
+
+def _unless_refused(outcome: Outcome, report_dir: str) -> Summary:
+    """The other files have been taken by now, but a refused one must not pass for success."""
+    if refused := outcome.summary.get("files_refused"):
+        raise MissingColumnError(
+            f"{refused} of the files lacked a field and were left out; "
+            f"see {report_dir}/refused_files. The others gave {outcome.summary}."
+        )
+    return outcome.summary
 
 
-COMMANDS = (bulk_file, serving_load, serving_scan)
+COMMANDS = (bulk_file, serving_load, load_exports, serving_scan, serving_obsolete)

@@ -25,5 +25,5 @@ class NoConvergenceError(AirshedError):
     """A model could not be fitted to the data."""
 
 
-class OutOfOrderLoadError(AirshedError):
-    """A load is older than one that has already been merged."""
+class LostRowsError(AirshedError):
+    """What a job wrote does not add up to what it read."""

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.jobs.lake_reports import read_report
+from airshed.operators.frames import union_all
 from airshed.operators.ranking import top_sensors
 from airshed.operators.reports import (
     AVG_NO2_BY_SENSOR,
     AVG_PM25_BY_DAY,
+    LAKE_REPORTS,
     PM25_EXCEEDANCES,
     Report,
     sensor_map,
@@ -18,21 +20,52 @@ from airshed.sources.results import write_csv
 
 _log = logging.getLogger(__name__)
 
+_CHART_NAMES = {
+    AVG_PM25_BY_DAY: "pm25_by_day",
+    AVG_NO2_BY_SENSOR: "top_no2_sensors",
+    PM25_EXCEEDANCES: "top_exceedances",
+}
 _MAP_FIELDS = ["sensor_id", "latitude", "longitude"]
 
 
-def daily_series(spark: SparkSession, results_dir: str) -> DataFrame:
-    """The stored daily PM2.5 report, typed and numbered by date."""
+def chart_points(
+    spark: SparkSession, results_dir: str, report: Report, missing_ok: bool = False
+) -> DataFrame:
+    """A stored report as a chart: every day numbered by date, or the ten highest sensors."""
+    rows = read_report(spark, results_dir, report, missing_ok)
+    if report.key == "sensor_id":
+        return top_sensors(rows, report.figure)
     # One row per calendar day, whatever the size of the lake.
-    point_no = F.row_number().over(Window.orderBy("event_date"))
-    return read_report(spark, results_dir, AVG_PM25_BY_DAY).select(point_no.alias("point_no"), "*")
+    return rows.select(F.row_number().over(Window.orderBy(report.key)).alias("point_no"), "*")
 
 
-def top_of_report(
-    spark: SparkSession, results_dir: str, report: Report, count: int = 10
-) -> DataFrame:
-    """The sensors with the highest figures in a stored per-sensor report."""
-    return top_sensors(read_report(spark, results_dir, report), report.figure, count)
+def stored_reports(spark: SparkSession, results_dir: str) -> list[Report]:
+    """The reports that have result files. If none has, this logs a notice."""
+    stored = [r for r in LAKE_REPORTS if read_report(spark, results_dir, r, True).inputFiles()]
+    if not stored:
+        _log.warning("%s holds no report yet. Run lake-reports first.", results_dir)
+    return stored
+
+
+def results_page(spark: SparkSession, results_dir: str) -> DataFrame:
+    """The points of a dashboard's three panels, from whichever reports are stored now.
+
+    A panel without a report or without points has one row, whose ``point_no`` is 0.
+    """
+    stored = stored_reports(spark, results_dir)
+    blank = spark.sql("SELECT 0 point_no, string(null) point_key, double(null) point_value")
+
+    def panel(report: Report) -> DataFrame:
+        points = blank
+        if report in stored:
+            chart = chart_points(spark, results_dir, report)
+            points = points.union(chart.select(chart[0], chart[1].cast("string"), chart[2]))
+        return points.select(F.lit(report.name).alias("panel"), "*")
+
+    page = union_all(map(panel, LAKE_REPORTS))
+    has_points = F.max("point_no").over(Window.partitionBy("panel")) > 0
+    is_shown = (F.col("point_no") > 0) == has_points
+    return page.withColumn("is_shown", is_shown).where("is_shown").drop("is_shown")
 
 
 def can_draw_map(events: DataFrame) -> bool:
@@ -48,14 +81,18 @@ def can_draw_map(events: DataFrame) -> bool:
 
 
 def write_chart_data(
-    spark: SparkSession, results_dir: str, output_dir: str, events: DataFrame | None = None
+    spark: SparkSession,
+    results_dir: str,
+    output_dir: str,
+    events: DataFrame | None = None,
+    missing_ok: bool = False,
 ) -> list[str]:
-    """Write the trend, both rankings and, given the lake's events, the map. Returns their names."""
-    charts = {
-        "pm25_by_day": daily_series(spark, results_dir),
-        "top_no2_sensors": top_of_report(spark, results_dir, AVG_NO2_BY_SENSOR),
-        "top_exceedances": top_of_report(spark, results_dir, PM25_EXCEEDANCES),
-    }
+    """Write the trend, both rankings and, given the lake's events, the map. Returns their names.
+
+    A report that is not stored is an error, or with ``missing_ok`` gives no chart.
+    """
+    reports = stored_reports(spark, results_dir) if missing_ok else LAKE_REPORTS
+    charts = {_CHART_NAMES[report]: chart_points(spark, results_dir, report) for report in reports}
     if events is not None and can_draw_map(events):
         charts["sensor_map"] = sensor_map(events).orderBy("sensor_id")
     for name, rows in charts.items():

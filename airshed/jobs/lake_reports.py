@@ -27,9 +27,7 @@ def summarise_lake(
     limit: float = PM25_LIMIT,
 ) -> DataFrame:
     """The figures and the reject tallies of all ``reports``, from one pass over the lines."""
-    events = extract_events(lines, positions)
-    dated = events.withColumn("event_date", report_date(F.col("event_time")))
-    return summarise(dated, reports, limit, extra=line_tallies(reports))
+    return _summarise_events(extract_events(lines, positions), reports, limit)
 
 
 def write_lake_reports(
@@ -43,7 +41,17 @@ def write_lake_reports(
 
     The outcome's rows are the summary, from which ``Report.pick`` takes any of the reports.
     """
-    summary = checkpointed(summarise_lake(lines, reports, positions, limit))
+    return write_event_reports(extract_events(lines, positions), output_dir, reports, limit)
+
+
+def write_event_reports(
+    events: DataFrame,
+    output_dir: str,
+    reports: Sequence[Report] = LAKE_REPORTS,
+    limit: float = PM25_LIMIT,
+) -> Outcome:
+    """:func:`write_lake_reports` for events that have been taken from their lines already."""
+    summary = checkpointed(_summarise_events(events, reports, limit))
     for report in reports:
         write_results(report.pick(summary), f"{output_dir}/{report.name}")
     counters: dict[str, dict[str, int]] = {report.name: {} for report in reports}
@@ -53,7 +61,13 @@ def write_lake_reports(
 
 
 def read_report(
-    spark: SparkSession, output_dir: str, report: Report, drop_comma_keys: bool = True
+    spark: SparkSession, output_dir: str, report: Report, missing_ok: bool = False
 ) -> DataFrame:
     """Read back one of the reports that :func:`write_lake_reports` wrote to ``output_dir``."""
-    return read_results(spark, f"{output_dir}/{report.name}", report.column_types, drop_comma_keys)
+    folder = f"{output_dir}/{report.name}"
+    return read_results(spark, folder, report.column_types, missing_ok=missing_ok)
+
+
+def _summarise_events(events: DataFrame, reports: Sequence[Report], limit: float) -> DataFrame:
+    dated = events.withColumn("event_date", report_date(F.col("event_time")))
+    return summarise(dated, reports, limit, extra=line_tallies(reports))

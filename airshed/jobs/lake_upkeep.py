@@ -1,12 +1,10 @@
 """Keeping the lake usable: one table from its shards, a compact copy, an incremental report."""
 
-import logging
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.errors import OutOfOrderLoadError
 from airshed.functions.times import batch_time, readable_time
 from airshed.jobs.outcome import Outcome, finished
 from airshed.operators.events import pm25_readings, timed_events, with_finite_measures
@@ -15,10 +13,9 @@ from airshed.operators.lake_lines import json_events, part_files
 from airshed.schema import EVENT_FIELDS, MEASURES
 from airshed.sources.files import replacing
 from airshed.sources.keyed_table import KeyedTable
+from airshed.sources.text_files import stream_lake_parts
 from airshed.workspace import checkpointed
 
-_log = logging.getLogger(__name__)
-
 
 def combine_shards(lines: DataFrame, events: DataFrame) -> DataFrame:
     """The events of older JSON part files and of the typed lake, each with where it came from."""
@@ -61,18 +58,21 @@ def compact_lake(events: DataFrame, output_dir: str) -> Outcome:
 
 
 class DailyReport:
-    """A stored daily PM2.5 report that is brought up to date one weekly load at a time.
+    """A stored daily PM2.5 report that is brought up to date one load at a time.
 
-    Each day keeps its count and sum, so a load never rereads earlier ones, and a load writes
-    only the days it has readings for, in one step that either happens or does not.
+    A load is one week of an input. Each day keeps its count and sum, so a load never rereads
+    earlier ones, and a load writes only the days it has readings for, along with its input's id,
+    in one step that either happens or does not.
     """
 
     _SCHEMA = (
-        "event_date date, load_week date, added_readings bigint, total_readings bigint, "
-        "pm25_sum double"
+        "event_date date, input_id string, load_week date, added_readings bigint, "
+        "total_readings bigint, pm25_sum double"
     )
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._progress_dir = f"{path}/files_read"
         self._table = KeyedTable(spark, path, ["event_date"], self._SCHEMA, keep_history=True)
 
     def current(self) -> DataFrame:
@@ -83,28 +83,38 @@ class DailyReport:
         """One row per load and day that the load touched."""
         return _with_mean(self._table.history())
 
-    def merge(self, events: DataFrame, ended_by: date | None = None) -> list[date]:
-        """Merge the weekly loads among ``events``, oldest first, and return those that were new.
+    def merge(self, events: DataFrame, input_id: str) -> list[date]:
+        """Merge the weeks among ``events``, oldest first, and return those that were new.
 
-        A week is merged once and skipped from then on, so it must be whole. With ``ended_by``,
-        a week that is still running on that day is left for a later call.
+        ``input_id`` names exactly these events. Given again, as after a stop, they change nothing.
+        Any other input counts in full, however late its readings or wrong their clocks.
         """
         loads = checkpointed(_weekly_loads(events))
-        offered, merged = _readings_per_week(loads), _readings_per_week(self._table.history())
-        for week in sorted(offered.keys() & merged.keys()):
-            if offered[week] > merged[week]:
-                _log.warning("Week %s has readings that were not there when it was merged.", week)
-        pending = sorted(offered.keys() - merged.keys())
-        if ended_by is not None:
-            pending = [week for week in pending if week + timedelta(weeks=1) <= ended_by]
-        if pending and merged and pending[0] < max(merged):
-            raise OutOfOrderLoadError(f"Cannot merge week {pending[0]} after week {max(merged)}.")
+        merged = self._table.history().where(F.col("input_id") == input_id)
+        # One row per calendar week, whatever the size of the input.
+        weeks = loads.select("load_week").subtract(merged.select("load_week")).collect()
+        pending = sorted(week for (week,) in weeks)
         for week in pending:
             # As text, because PySpark cannot pass on a date before the year 1000.
-            self._merge_load(loads.where(F.col("load_week") == week.isoformat()))
+            self._merge_load(loads.where(F.col("load_week") == week.isoformat()), input_id)
         return pending
 
-    def _merge_load(self, load: DataFrame) -> None:
+    def merge_new_files(self, lake_dir: str) -> list[date]:
+        """Merge the lake's part files that no earlier call has read, and return their weeks.
+
+        Files are known by their path, so a report belongs to one lake in one place.
+        """
+        weeks: set[date] = set()
+
+        def merge_batch(lines: DataFrame, batch_no: int) -> None:
+            weeks.update(self.merge(json_events(part_files(lines)), f"file batch {batch_no}"))
+
+        writer = stream_lake_parts(self._spark, lake_dir).writeStream.foreachBatch(merge_batch)
+        query = writer.trigger(availableNow=True).start(checkpointLocation=self._progress_dir)
+        query.awaitTermination()
+        return sorted(weeks)
+
+    def _merge_load(self, load: DataFrame, input_id: str) -> None:
         so_far = self._table.read().select("event_date", "total_readings", "pm25_sum")
         days = (
             union_all([load.withColumn("total_readings", F.col("added_readings")), so_far])
@@ -114,7 +124,8 @@ class DailyReport:
                 *[F.sum(n).alias(n) for n in ("added_readings", "total_readings", "pm25_sum")],
             )
         )
-        self._table.upsert(days.where(F.col("load_week").isNotNull()))
+        touched = days.where(F.col("load_week").isNotNull())
+        self._table.upsert(touched.withColumn("input_id", F.lit(input_id)))
 
 
 def _weekly_loads(events: DataFrame) -> DataFrame:
@@ -127,11 +138,6 @@ def _weekly_loads(events: DataFrame) -> DataFrame:
     )
 
 
-def _readings_per_week(loads: DataFrame) -> dict[date, int]:
-    """One entry per calendar week, whatever the size of the lake."""
-    return dict(loads.groupBy("load_week").sum("added_readings").collect())
-
-
 def _with_mean(days: DataFrame) -> DataFrame:
     mean = F.col("pm25_sum") / F.col("total_readings")
     return days.select(

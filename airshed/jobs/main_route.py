@@ -2,16 +2,19 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from airshed.jobs.lake_reports import write_lake_reports
+from airshed.errors import ConfigurationError
+from airshed.functions.numbers import number
+from airshed.jobs.lake_reports import write_event_reports
 from airshed.jobs.outcome import Outcome, finished
-from airshed.jobs.publish import publish_events
-from airshed.jobs.serving import rows_from_lake
+from airshed.jobs.publish import publish_events, to_messages
+from airshed.jobs.serving import loadable, parse_lake
 from airshed.operators.reports import LAKE_REPORTS, stack_reports
 from airshed.sources.files import StoragePath, is_complete
 from airshed.sources.serving_table import ServingTable
-from airshed.sources.text_files import read_lake_parts, read_lines
+from airshed.sources.text_files import read_lake_parts
 from airshed.sources.topics import FolderTopic
 from airshed.streaming.consumer import Consumer
 from airshed.streaming.ingest import run_ingest
@@ -23,28 +26,40 @@ def run_main_route(cells: DataFrame, output_dir: str) -> Outcome:
     """Take one export's raw event fields all the way, and return the three reports stacked.
 
     Below ``output_dir`` this leaves ``topic``, ``lake``, ``reports`` and ``serving``. Run again
-    with the same folder after a stop, it goes on where it was and doubles nothing.
+    with the same folder after a stop, it goes on where it was and doubles nothing. A folder that
+    holds another export is refused. The lake is read and parsed once, for reports and load alike.
     """
     spark = cells.sparkSession
     lake_dir = f"{output_dir}/lake"
     topic = _published_once(cells, f"{output_dir}/topic")
     run_ingest(Consumer(spark, topic, f"{output_dir}/progress"), lake_dir, output_dir, figures=())
 
-    summary, counters = write_lake_reports(read_lines(spark, lake_dir), f"{output_dir}/reports")
-    load = rows_from_lake(read_lake_parts(spark, lake_dir), output_dir)
-    ServingTable(spark, f"{output_dir}/serving").load(load.rows)
+    parsed, row_counts = parse_lake(read_lake_parts(spark, lake_dir), output_dir)
+    measures = {name: number(F.col(name)) for name in ("pm25", "no2")}
+    events = parsed.withColumns({**measures, "rejected": F.lit(False)})
+    summary, counters = write_event_reports(events, f"{output_dir}/reports")
+    ServingTable(spark, f"{output_dir}/serving").load(loadable(parsed))
 
     reports = stack_reports({report.name: report.pick(summary) for report in LAKE_REPORTS})
-    return finished("main route", reports, **counters, **load.summary)
+    return finished("main route", reports, **counters, **row_counts)
 
 
 def _published_once(cells: DataFrame, folder: str) -> FolderTopic:
     """Publish unless an earlier run has. An attempt that was cut short is passed over."""
     spark = cells.sparkSession
     attempts = len(StoragePath(spark, folder).child_names())
-    if is_complete(spark, f"{folder}/attempt-{attempts}"):
-        _log.warning("%s is already published; resuming without sending the input again.", folder)
+    topic = FolderTopic(f"{folder}/attempt-{attempts}")
+    if not is_complete(spark, topic.path):
+        topic = FolderTopic(f"{folder}/attempt-{attempts + 1}")
+        publish_events(cells, topic)
+    elif _fingerprint(topic.read(spark)) == _fingerprint(to_messages(cells)):
+        _log.info("This input is already published in %s; resuming.", folder)
     else:
-        attempts += 1
-        publish_events(cells, FolderTopic(f"{folder}/attempt-{attempts}"))
-    return FolderTopic(f"{folder}/attempt-{attempts}")
+        raise ConfigurationError(f"{folder} holds another input. Choose a new output folder.")
+    return topic
+
+
+def _fingerprint(messages: DataFrame) -> Row:
+    """The number of messages and the sum of their hashes, whenever they were published."""
+    timeless = F.regexp_replace(F.col("msg_value").cast("string"), '"ingestion_time":"[^"]*"', "")
+    return messages.agg(F.count("*"), F.sum(F.xxhash64(timeless).cast("decimal(38)"))).first()

@@ -2,10 +2,9 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from airshed.operators.exports import bound_cells, column_mapping, file_headers, to_events
+from airshed.operators.exports import bound_cells, column_mapping, file_headers, file_key, to_events
 from airshed.operators.headers import INGEST_RULES, HeaderRules, bind_headers
 from airshed.operators.messages import encode_events
 from airshed.sources.results import write_csv
@@ -18,11 +17,16 @@ _log = logging.getLogger(__name__)
 def bind_exports(lines: DataFrame, report_dir: str, rules: HeaderRules = INGEST_RULES) -> DataFrame:
     """The raw event fields of every data line. Each file's mapping goes to ``column_mapping``."""
     bindings = checkpointed(bind_headers(file_headers(lines), rules))
-    mapping = column_mapping(bindings).sortWithinPartitions("file_id")
+    mapping = column_mapping(bindings).sortWithinPartitions(file_key(lines))
     write_csv(mapping, f"{report_dir}/column_mapping")
     return bound_cells(lines, bindings, rules)
 
 
+def to_messages(cells: DataFrame) -> DataFrame:
+    """One message for each row of raw event fields, in the order of their lines."""
+    return encode_events(to_events(cells), sequence="line_id")
+
+
 def publish_events(cells: DataFrame, topic: Topic, limit: int | None = None) -> int:
     """Publish one message per row of raw event fields, and return how many were sent.
 
@@ -30,8 +34,6 @@ def publish_events(cells: DataFrame, topic: Topic, limit: int | None = None) ->
     """
     if limit is not None and limit > 0:
         cells = cells.orderBy("line_id").limit(limit)
-    sent = Observation()
-    messages = encode_events(to_events(cells), sequence="line_id")
-    topic.publish(messages.observe(sent, F.count("*").alias("messages")))
-    _log.info("Sent %d messages to %s.", sent.get["messages"], topic)
-    return sent.get["messages"]
+    sent = topic.publish(to_messages(cells))
+    _log.info("Sent %d messages to %s.", sent, topic)
+    return sent

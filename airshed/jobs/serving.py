@@ -3,57 +3,64 @@
 A prepared row has ``line_id``, ``row_key`` and the six cells. Lines without a sensor or a
 readable time are skipped and counted. What cannot be read at all is listed below ``report_dir``:
 JSON lines in ``bad_lines``, and CSV files that lack a field in ``refused_files``. In ``strict``
-mode a bad line stops the job instead.
+mode either stops the job instead.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from airshed.errors import MalformedInputError
-from airshed.functions.text import cleaned
+from airshed.errors import MalformedInputError, MissingColumnError
+from airshed.functions.text import cleaned, has_content
 from airshed.jobs.outcome import Outcome, finished
-from airshed.operators.exports import bound_cells, file_headers, refused_files
+from airshed.operators.exports import bound_cells, file_headers, file_key, refused_files
 from airshed.operators.headers import SERVING_RULES, HeaderRules, bind_headers
 from airshed.operators.lake_lines import (
     MEASUREMENT_FIELDS,
     detect_formats,
     json_measurements,
     measurements_by_format,
-    non_blank_lines,
     part_files,
 )
 from airshed.operators.serving import load_tallies, with_row_key
 from airshed.schema import SERVING_CELLS
 from airshed.sources.results import write_csv
+from airshed.sources.text_files import with_line_numbers
 from airshed.workspace import checkpointed, checkpointed_with_totals
 
 
+def parse_lake(lines: DataFrame, report_dir: str, strict: bool = False) -> Outcome:
+    """The measurements in a JSON lake's part files, parsed once and keyed where they can be."""
+    parsed = with_row_key(json_measurements(part_files(lines)))
+    counts = _row_counts(readable=F.col("is_read"))
+    return Outcome(*_set_bad_lines_aside(parsed, report_dir, strict, **counts))
+
+
+def loadable(keyed: DataFrame) -> DataFrame:
+    """The prepared rows among keyed measurements."""
+    return keyed.where(F.col("row_key").isNotNull()).select("line_id", "row_key", *SERVING_CELLS)
+
+
 def rows_from_lake(lines: DataFrame, report_dir: str, strict: bool = False) -> Outcome:
     """Prepare the events in a JSON lake's part files."""
-    parsed = json_measurements(non_blank_lines(part_files(lines)))
-    keyed, totals = _set_bad_lines_aside(
-        with_row_key(parsed).drop("sensor_id", "event_time"),
-        report_dir,
-        strict,
-        **_row_counts(readable=~F.col("bad_line")),
-    )
-    return _prepared(keyed, totals)
+    keyed, totals = parse_lake(lines, report_dir, strict)
+    return finished("serving rows", loadable(keyed), **totals)
 
 
 def rows_from_exports(
-    lines: DataFrame, report_dir: str, rules: HeaderRules = SERVING_RULES
+    lines: DataFrame, report_dir: str, strict: bool = False, rules: HeaderRules = SERVING_RULES
 ) -> Outcome:
     """Prepare the rows of CSV exports, each file by its own header."""
     bindings = checkpointed(bind_headers(file_headers(lines), rules))
-    write_csv(refused_files(bindings), f"{report_dir}/refused_files")
-    cells = bound_cells(lines, bindings, rules)
-    return rows_from(cells.withColumns({name: cleaned(F.col(name)) for name in MEASUREMENT_FIELDS}))
+    refused = report_refusals(bindings, report_dir, strict)
+    return rows_from(export_measurements(lines, bindings, rules), files_refused=refused)
 
 
-def rows_from(measurements: DataFrame) -> Outcome:
+def rows_from(measurements: DataFrame, **earlier_counts: int) -> Outcome:
     """Prepare measurements that have been read already, as by :func:`read_any_format`."""
     keyed = with_row_key(measurements).select("line_id", "row_key", *SERVING_CELLS)
-    return _prepared(*checkpointed_with_totals(keyed, **_row_counts(readable=F.lit(True))))
+    keyed, totals = checkpointed_with_totals(keyed, **_row_counts(readable=F.lit(True)))
+    return finished("serving rows", loadable(keyed), **totals, **earlier_counts)
 
 
 def read_any_format(
@@ -61,10 +68,29 @@ def read_any_format(
 ) -> Outcome:
     """The six measurement fields, as text, of files that may each be JSON or CSV."""
     formats = checkpointed(detect_formats(lines, rules))
-    refused = refused_files(formats.where(F.col("file_format") == "csv"))
-    write_csv(refused, f"{report_dir}/refused_files")
+    refused = report_refusals(formats.where(F.col("file_format") == "csv"), report_dir, strict)
     rows, totals = _set_bad_lines_aside(measurements_by_format(lines, formats), report_dir, strict)
-    return finished("measurements", rows, **totals)
+    return finished("measurements", rows, **totals, files_refused=refused)
+
+
+def export_measurements(lines: DataFrame, bindings: DataFrame, rules: HeaderRules) -> DataFrame:
+    """The six measurement fields of CSV exports as cleaned text."""
+    cells = bound_cells(lines, bindings, rules)
+    return cells.withColumns({name: cleaned(F.col(name)) for name in MEASUREMENT_FIELDS})
+
+
+def report_refusals(bindings: DataFrame, report_dir: str, strict: bool = False) -> int:
+    """List the files that lack a field, and return their number."""
+    lacking = bindings.where(F.size("missing_fields") > 0)
+    count = lacking.count()
+    if strict and count:
+        first = lacking.orderBy(file_key(lacking)).first()
+        raise MissingColumnError(
+            f"No column of {first[file_key(lacking)]} holds {', '.join(first.missing_fields)} "
+            f"among: {first.header_text}"
+        )
+    write_csv(refused_files(lacking), f"{report_dir}/refused_files")
+    return count
 
 
 def write_bulk_file(prepared: DataFrame, output_dir: str) -> None:
@@ -88,23 +114,23 @@ def _row_counts(readable: Column) -> dict[str, Column]:
     }
 
 
-def _prepared(keyed: DataFrame, totals: dict[str, int]) -> Outcome:
-    rows = keyed.where(F.col("row_key").isNotNull()).select("line_id", "row_key", *SERVING_CELLS)
-    return finished("serving rows", rows, **totals)
-
-
 def _set_bad_lines_aside(
     parsed: DataFrame, report_dir: str, strict: bool, **counts: Column
 ) -> tuple[DataFrame, dict[str, int]]:
     """Parse once for all outputs, and return the readable rows with the wanted counts."""
-    bad_text = F.when(F.col("bad_line"), F.col("line_text"))
-    stored, totals = checkpointed_with_totals(
-        parsed.withColumn("line_text", bad_text), **counts, bad_lines=F.count_if("bad_line")
+    is_bad, text = F.col("bad_line"), F.col("line_text")
+    marked = parsed.withColumns(
+        {"is_read": ~is_bad & has_content(text), "line_text": F.when(is_bad, text)}
     )
-    line = "line_no" if "line_no" in parsed.columns else "line_id"
-    bad_lines = stored.where("bad_line").select("file_path", line, "line_text")
+    stored, totals = checkpointed_with_totals(marked, **counts, bad_lines=F.count_if(is_bad))
+    bad_lines, line = stored.where(is_bad), "line_id"
+    if not totals["bad_lines"]:
+        bad_lines, line = bad_lines.limit(0).withColumn("line_no", F.lit(0)), "line_no"
+    elif isinstance(stored.schema[line].dataType, StructType):
+        bad_lines, line = with_line_numbers(bad_lines, stored), "line_no"
+    bad_lines = bad_lines.select("file_path", line, "line_text")
     if strict and totals["bad_lines"]:
         first = bad_lines.orderBy("file_path", line).first()
         raise MalformedInputError(f"Line {first[line]} of {first.file_path} is not a JSON object.")
     write_csv(bad_lines, f"{report_dir}/bad_lines")
-    return stored.where("not bad_line").drop("bad_line", "line_text"), totals
+    return stored.where("is_read").drop("is_read", "bad_line", "line_text"), totals

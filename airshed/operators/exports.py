@@ -1,7 +1,7 @@
 """CSV exports whose headers differ from file to file.
 
-The input is one row per line: ``file_id``, ``line_id`` and ``line_text``. Headers are reduced to
-one row per file and joined back, so a very large file is still read by many tasks.
+The input is one row per line: ``file_id`` or ``file_path``, ``line_id`` and ``line_text``. Headers
+are reduced to one row per file and joined back, so a very large file is still read by many tasks.
 """
 
 from collections.abc import Sequence
@@ -70,23 +70,29 @@ def compare_bindings(lines: DataFrame, rule_sets: Sequence[HeaderRules] = ALL_RU
 
 
 def refused_files(bindings: DataFrame) -> DataFrame:
-    """One row per file and required field that it has no column for."""
+    """One row per file and required field that it has no column for, with the file's header."""
     missing_field = F.explode("missing_fields").alias("missing_field")
-    return bindings.select(*_file_columns(bindings), missing_field)
+    return bindings.select(*_file_columns(bindings), missing_field, "header_text")
 
 
 def bound_cells(lines: DataFrame, bindings: DataFrame, rules: HeaderRules) -> DataFrame:
-    """The raw text of each field, by ``line_id``, for the non-empty lines of accepted files."""
+    """The raw text of each field, by file and line, for the non-empty lines of accepted files."""
+    file = file_key(lines)
     accepted = bindings.where(F.size("missing_fields") == 0)
     data_lines = (
         lines.where(F.col("line_text") != "")
-        .join(file_layouts(accepted, "file_id"), "file_id")
+        .join(file_layouts(accepted, file), file)
         .where(F.col("line_id") > F.col("header_line_id"))
-        .select("line_id", "layout", split_cells(F.col("line_text")).alias("cells"))
+        .select(file, "line_id", "layout", split_cells(F.col("line_text")).alias("cells"))
     )
     return with_columns_once(data_lines, **cells_by_field(rules)).drop("layout", "cells")
 
 
+def file_key(rows: DataFrame) -> str:
+    """The column that identifies and orders files: their id, or else their path."""
+    return _file_columns(rows)[0]
+
+
 def file_layouts(bindings: DataFrame, *columns: str) -> DataFrame:
     """What the lines need to know of their file, kept small so that many files fit a broadcast."""
     layout = F.map_values("positions").alias("layout")

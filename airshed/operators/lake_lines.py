@@ -125,6 +125,7 @@ def detect_formats(lines: DataFrame, rules: HeaderRules = SERVING_RULES) -> Data
         "file_path",
         file_format.alias("file_format"),
         "header_line_id",
+        "header_text",
         "positions",
         "missing_fields",
     )
@@ -133,13 +134,12 @@ def detect_formats(lines: DataFrame, rules: HeaderRules = SERVING_RULES) -> Data
 def measurements_by_format(lines: DataFrame, formats: DataFrame) -> DataFrame:
     """Like :func:`json_measurements`, for files in either of the detected ``formats``.
 
-    CSV files that lack a field give no rows.
+    CSV files that lack a field give no rows. Blank lines are kept, so that lines can be counted.
     """
     is_json = F.col("file_format") == "json"
     readable = formats.where(is_json | (F.size("missing_fields") == 0))
     data_lines = (
-        non_blank_lines(lines)
-        .join(file_layouts(readable, "file_path", "file_format"), "file_path")
+        lines.join(file_layouts(readable, "file_path", "file_format"), "file_path")
         .where(is_json | (F.col("line_id") > F.col("header_line_id")))
         .withColumn("cells", F.when(~is_json, split_cells(F.col("line_text"))))
     )

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from airshed.functions.numbers import exceedance_flag, finite, number
 from airshed.functions.text import non_empty, sensor_or_unknown, utf8_text
+from airshed.functions.times import iso_text
 from airshed.operators.json_objects import with_json_fields
 from airshed.operators.ranking import first_rows
 from airshed.schema import (
+    ARRIVAL_KEY,
     ARRIVAL_ORDER,
     EVENT_FIELDS,
     MEASURES,
@@ -29,8 +31,10 @@ def encode_events(events: DataFrame, sequence: str) -> DataFrame:
     )
 
 
-def decode_events(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
-    """Each message's arrival columns and ``fields``, held to the event schema.
+def decode_events(
+    messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS, keep: Sequence[str] = ARRIVAL_ORDER
+) -> DataFrame:
+    """Each message's ``keep`` columns and ``fields``, held to the event schema.
 
     A measure that is quoted or not finite is null, a malformed message has only nulls, and a
     missing sensor gets the stand-in id.
@@ -43,7 +47,7 @@ def decode_events(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) ->
             return sensor_or_unknown(value)
         return finite(value) if name in MEASURES else value
 
-    return parsed.select(*ARRIVAL_ORDER, *[decoded(name).alias(name) for name in fields])
+    return parsed.select(*keep, *[decoded(name).alias(name) for name in fields])
 
 
 def decode_leniently(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
@@ -59,22 +63,36 @@ def decode_leniently(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS)
     )
 
 
+def with_malformed_flag(messages: DataFrame) -> DataFrame:
+    """Add ``is_malformed``: whether the value is null, not UTF-8 or not one whole JSON object."""
+    parsed = _with_payload(messages, ["sensor_id"], quoted_numbers=True)
+    return parsed.select(*messages.columns, F.col("fields").isNull().alias("is_malformed"))
+
+
+def arrival_text() -> Column:
+    """A message's place in arrival order, as one text that sorts the same way."""
+    numbers = F.lpad("partition_no", 10, "0"), F.lpad("offset_no", 19, "0")
+    return F.concat_ws(" ", iso_text(F.col("broker_ts")), "topic", *numbers).alias(ARRIVAL_KEY)
+
+
 def lake_rows(messages: DataFrame, limit: float = PM25_LIMIT) -> DataFrame:
-    """One lake event per delivery: the nine fields and the ``pm25_exceedance`` flag."""
-    flag = exceedance_flag(F.col("pm25"), limit)
-    return decode_events(messages).select(*EVENT_FIELDS, flag.alias("pm25_exceedance"))
+    """One lake event per delivery: its arrival, the nine fields and ``pm25_exceedance``."""
+    flag = exceedance_flag(F.col("pm25"), limit).alias("pm25_exceedance")
+    return decode_events(messages).select(arrival_text(), *EVENT_FIELDS, flag)
 
 
 def end_of_topic(messages: DataFrame, count: int, newest: bool = False) -> DataFrame:
     """The ``count`` distinct messages that arrived first, or with ``newest`` last.
 
     Every occupied second holds a message, so the outermost ``count`` such seconds hold all that
-    are wanted. Finding them reads one column, and only their rows are shuffled.
+    are wanted. Finding them reads one column, and their bounds are pushed to the payloads' scan.
     """
     inwards = F.desc if newest else F.asc
-    timed = messages.withColumn("second", F.unix_seconds("broker_ts"))
-    seconds = timed.select("second").distinct().orderBy(inwards("second")).limit(count)
-    candidates = timed.join(F.broadcast(seconds), "second", "left_semi").drop("second")
+    seconds = messages.select(F.unix_seconds("broker_ts").alias("second")).distinct()
+    outermost = seconds.orderBy(inwards("second")).limit(count)
+    bounds = outermost.agg(F.min("second"), F.max("second") + 1).first()
+    start, end = (F.timestamp_seconds(F.lit(second or 0)) for second in bounds)
+    candidates = messages.where((F.col("broker_ts") >= start) & (F.col("broker_ts") < end))
     return candidates.distinct().orderBy(*map(inwards, ARRIVAL_ORDER)).limit(count)
 
 

@@ -85,6 +85,16 @@ def home_patch(position: Column, radius_km: float) -> Column:
     return _patch(cartesian_km(position), radius_km, level=0)
 
 
+def own_block(position: Column, radius_km: float) -> Column:
+    """The block under which a site is found by :func:`blocks_within_reach`."""
+    return _cube(cartesian_km(position), F.lit(2 * radius_km))
+
+
+def blocks_within_reach(position: Column, radius_km: float) -> Column:
+    """The eight blocks that hold every site within the radius of this one."""
+    return _blocks_around(cartesian_km(position), F.lit(radius_km))
+
+
 def neighbourhoods(sensors: DataFrame, radius_km: float) -> Neighbourhoods:
     """Cover the disc around each distinct ``site`` of ``sensors`` with patches.
 

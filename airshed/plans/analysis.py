@@ -52,6 +52,11 @@ def exceedance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.episodes(_events(spark, data_dir))
 
 
+def sensor_pm25_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how fast each sensor's PM2.5 rises or falls, unswayed by a few smoky days."""
+    return series.trends(_events(spark, data_dir))
+
+
 def hourly_series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample each sensor's PM2.5 to hours, bridging gaps of up to six."""
     return series.gap_filled_hours(_events(spark, data_dir))

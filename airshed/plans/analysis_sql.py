@@ -247,3 +247,18 @@ FROM timed_events GROUP BY ROLLUP (event_date)
 DAILY_PM25_VALUES = f"""
 WITH {sql.TIMED_EVENTS} SELECT event_date, list(pm25) AS pm25 FROM readings GROUP BY event_date
 """
+
+SENSOR_PM25_TRENDS = f"""
+WITH {sql.TIMED_EVENTS},
+days AS (
+    SELECT sensor_id, event_date, avg(pm25) AS level,
+           count(*) OVER (PARTITION BY sensor_id) AS covered_days
+    FROM readings GROUP BY sensor_id, event_date HAVING count(DISTINCT hour(event_ts)) >= 12),
+pairs AS (
+    SELECT sensor_id, later.covered_days, later.event_date - earlier.event_date AS days_apart,
+           if(abs(later.level - earlier.level) < 1e-9, 0, later.level - earlier.level) AS change
+    FROM days AS later JOIN days AS earlier USING (sensor_id) WHERE days_apart > 0)
+SELECT sensor_id, covered_days, count(*) FILTER (change > 0) AS rising_pairs,
+       count(*) FILTER (change < 0) AS falling_pairs, median(change / days_apart) AS slope_per_day
+FROM pairs GROUP BY sensor_id, covered_days
+"""

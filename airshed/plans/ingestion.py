@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.jobs import lake_upkeep, portal, publish, serving
+from airshed.jobs.archive import TopicArchive
 from airshed.operators import exports, lake_lines, messages
 from airshed.operators.frames import union_all
-from airshed.schema import EVENT_FIELDS
-from airshed.sources.tables import read_table
+from airshed.sources.tables import read_table, table_path
 from airshed.sources.topics import FolderTopic
 from airshed.workspace import new_folder
 
@@ -20,9 +20,8 @@ def publish_export_events(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(f"{folder}/topic")
     cells = publish.bind_exports(read_table(spark, data_dir, "export_lines"), folder)
     publish.publish_events(cells, topic)
-    # In a new folder topic, a message's offset is the id of its line.
-    sent = messages.decode_events(topic.read(spark))
-    return sent.select(F.col("offset_no").alias("line_id"), *EVENT_FIELDS)
+    sent = messages.decode_events(topic.read_with_sequence(spark), keep=["sequence_no"])
+    return sent.withColumnRenamed("sequence_no", "line_id")
 
 
 def export_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +72,12 @@ def topic_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.snapshot(read_table(spark, data_dir, "topic_messages"))
 
 
+def archive_topic_by_offset_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every message once, and list the ranges of 500 by which they can be replayed."""
+    topic = FolderTopic(table_path(data_dir, "topic_messages"))
+    return TopicArchive(spark, new_folder(spark, "archive")).catch_up(topic).rows
+
+
 def union_event_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the older JSON lake and the current one into one event table."""
     return lake_upkeep.combine_shards(

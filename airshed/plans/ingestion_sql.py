@@ -105,3 +105,15 @@ FROM timed_events
 WINDOW versions AS (PARTITION BY sensor_id, event_ts)
 QUALIFY event_seq = max(event_seq) OVER versions
 """
+
+ARCHIVE_TOPIC_BY_OFFSET_RANGE = f"""
+SELECT topic, partition_no, (message_no - 1) // 500 + 1 AS range_no,
+       min(offset_no) AS start_offset, max(offset_no) AS end_offset, count(*) AS message_count,
+       count(*) FILTER ({sql.json_object("value_text")} IS NULL) AS malformed_count,
+       coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes,
+       min({sql.utc("broker_ts")}) AS earliest_ts, max({sql.utc("broker_ts")}) AS latest_ts
+FROM (SELECT *, try(decode(msg_value)) AS value_text,
+             row_number() OVER (PARTITION BY topic, partition_no ORDER BY offset_no) AS message_no
+      FROM (SELECT DISTINCT * FROM topic_messages))
+GROUP BY ALL
+"""

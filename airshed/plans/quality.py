@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.analytics import health, quality
+from airshed.jobs.screening import screen_lake
 from airshed.sources.tables import read_table
+from airshed.workspace import new_folder
 
 
 def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +58,12 @@ def pm25_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.spikes(read_table(spark, data_dir, "lake_events"))
 
 
+def screen_lake_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen out replays, invalid values, stuck runs and spikes, and show each day's change."""
+    events = read_table(spark, data_dir, "lake_events")
+    return screen_lake(events, new_folder(spark, "screening")).rows
+
+
 def sensor_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where each sensor has stood, and from when to when."""
     return health.position_history(read_table(spark, data_dir, "lake_events"))

@@ -120,3 +120,28 @@ SELECT sensor_id, run_no::INT AS stay_no, latitude, longitude, min(event_ts) AS
        count(*) AS event_count
 FROM runs GROUP BY sensor_id, run_no, latitude, longitude
 """
+
+SCREEN_LAKE_AND_REPORT = f"""
+WITH {sql.TIMED_EVENTS},
+latest AS (
+    FROM timed_events QUALIFY event_seq = max(event_seq) OVER (PARTITION BY sensor_id, event_ts)),
+valid AS (FROM latest WHERE pm25 >= 0),
+{sql.runs("valid", "pm25 = lag(pm25) OVER series")},
+moving AS (FROM runs QUALIFY count(*) OVER (PARTITION BY sensor_id, run_no) < 6),
+centred AS (
+    SELECT *, abs(pm25 - quantile_disc(pm25, 0.5) OVER (PARTITION BY sensor_id, event_date)) AS gap
+    FROM moving),
+kept AS (
+    SELECT event_seq, pm25, quantile_disc(gap, 0.5) OVER sensor_day AS spread FROM centred
+    WINDOW sensor_day AS (PARTITION BY sensor_id, event_date)
+    QUALIFY count(*) OVER sensor_day < 12 OR spread = 0 OR gap <= 8 * spread)
+SELECT timed_events.event_date, count(*) - count(latest.event_seq) AS superseded_rows,
+       count(latest.event_seq) - count(valid.event_seq) AS invalid_rows,
+       count(valid.event_seq) - count(moving.event_seq) AS stuck_rows,
+       count(moving.event_seq) - count(kept.event_seq) AS spike_rows,
+       count(kept.event_seq) AS kept_rows,
+       avg(timed_events.pm25) AS raw_avg_pm25, avg(kept.pm25) AS screened_avg_pm25
+FROM timed_events LEFT JOIN latest USING (event_seq) LEFT JOIN valid USING (event_seq)
+LEFT JOIN moving USING (event_seq) LEFT JOIN kept USING (event_seq)
+GROUP BY timed_events.event_date
+"""

@@ -1,11 +1,13 @@
 """The pollution reports, by each route that leads to them, and the charts drawn from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.jobs import charts, portal
 from airshed.jobs.lake_reports import summarise_lake, write_lake_reports
 from airshed.jobs.lake_upkeep import DailyReport
 from airshed.jobs.main_route import run_main_route
+from airshed.operators.frames import union_all
 from airshed.operators.portal import event_cells
 from airshed.operators.reports import (
     AVG_NO2_BY_SENSOR,
@@ -17,8 +19,9 @@ from airshed.operators.reports import (
     sensor_map,
     stack_reports,
 )
+from airshed.sources.results import write_results
 from airshed.sources.tables import read_table
-from airshed.workspace import new_folder
+from airshed.workspace import checkpointed, new_folder
 
 
 def lake_avg_pm25_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,25 +66,23 @@ def export_to_reports_end_to_end(spark: SparkSession, data_dir: str) -> DataFram
 def incremental_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the lake into a stored daily report week by week, and show each load's changes."""
     report = DailyReport(spark, new_folder(spark, "daily-report"))
-    report.merge(read_table(spark, data_dir, "lake_events"))
+    report.merge(read_table(spark, data_dir, "lake_events"), input_id="lake_events")
     return report.change_log()
 
 
 def chart_daily_pm25_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily PM2.5 report and read it back as the trend chart's series."""
-    folder = new_folder(spark, "reports")
-    _write_report(spark, data_dir, AVG_PM25_BY_DAY, folder)
-    return charts.daily_series(spark, folder)
+    return _chart_of_stored(spark, data_dir, AVG_PM25_BY_DAY)
 
 
 def chart_top_no2_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the NO2 report and rank its ten highest sensors."""
-    return _top_of_stored(spark, data_dir, AVG_NO2_BY_SENSOR)
+    return _chart_of_stored(spark, data_dir, AVG_NO2_BY_SENSOR)
 
 
 def chart_top_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the exceedance report and rank its ten highest sensors."""
-    return _top_of_stored(spark, data_dir, PM25_EXCEEDANCES)
+    return _chart_of_stored(spark, data_dir, PM25_EXCEEDANCES)
 
 
 def chart_sensor_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +91,23 @@ def chart_sensor_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_map(events if charts.can_draw_map(events) else events.limit(0))
 
 
+def dashboard_results_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the three reports one by one, and show the results page as it is after each."""
+    folder, pages = new_folder(spark, "reports"), []
+    summary = checkpointed(summarise_lake(read_table(spark, data_dir, "lake_lines")))
+    for refresh_no, report in enumerate(LAKE_REPORTS, 1):
+        write_results(report.pick(summary), f"{folder}/{report.name}")
+        page = charts.results_page(spark, folder)
+        pages.append(page.select(F.lit(refresh_no).alias("refresh_no"), "*"))
+    return union_all(pages)
+
+
 def _write_report(spark: SparkSession, data_dir: str, report: Report, folder: str) -> DataFrame:
     lines = read_table(spark, data_dir, "lake_lines")
     return report.pick(write_lake_reports(lines, folder, [report]).rows)
 
 
-def _top_of_stored(spark: SparkSession, data_dir: str, report: Report) -> DataFrame:
+def _chart_of_stored(spark: SparkSession, data_dir: str, report: Report) -> DataFrame:
     folder = new_folder(spark, "reports")
     _write_report(spark, data_dir, report, folder)
-    return charts.top_of_report(spark, folder, report)
+    return charts.chart_points(spark, folder, report)

@@ -105,3 +105,15 @@ SELECT sensor_id, arg_min(latitude, event_seq) AS latitude,
        avg({sql.finite("pm25")}) AS avg_pm25, avg({sql.finite("no2")}) AS avg_no2
 FROM lake_events WHERE isfinite(latitude) AND isfinite(longitude) GROUP BY sensor_id
 """
+
+DASHBOARD_RESULTS_REFRESH = f"""
+WITH points(stored_at, point_no, point_key, point_value) AS (
+    SELECT 1, point_no, event_date::VARCHAR, avg_pm25 FROM ({CHART_DAILY_PM25_SERIES})
+    UNION ALL SELECT 2, * FROM ({CHART_TOP_NO2_SENSORS})
+    UNION ALL SELECT 3, * FROM ({CHART_TOP_EXCEEDANCES})),
+panels(place, panel) AS (
+    VALUES (1, 'avg_pm25_by_day'), (2, 'avg_no2_by_sensor'), (3, 'pm25_exceedances'))
+SELECT refresh_no, panel, coalesce(point_no, 0) AS point_no, point_key, point_value
+FROM (SELECT unnest([1, 2, 3]) AS refresh_no, * FROM panels)
+LEFT JOIN points ON stored_at = place AND stored_at <= refresh_no
+"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs import serving as loading
+from airshed.jobs.export_load import load_exports
 from airshed.operators import lookups
 from airshed.operators.serving import audit_cells, flat_cells, key_collisions, reconcile
 from airshed.sources.serving_table import ServingTable
@@ -35,6 +36,13 @@ def serving_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("row_key", *flat_cells())
 
 
+def exports_to_serving_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV exports into a copy of the serving table, and show what each file did."""
+    lines, folder = read_table(spark, data_dir, "export_lines"), new_folder(spark, "serving")
+    table = ServingTable(spark, f"{folder}/table")
+    return load_exports(lines, table, folder, initial=_store(spark, data_dir)).rows
+
+
 def serving_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each lake file's lines in a load: written, skipped or unparsable."""
     return loading.audit_load(read_table(spark, data_dir, "lake_lines")).rows

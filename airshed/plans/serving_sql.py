@@ -34,13 +34,33 @@ stored AS (
 SERVING_BULK_FILE_FROM_LAKE = f"WITH {_KEYED_LAKE_LINES} {_BULK_ROWS}"
 
 _MEASUREMENT_FIELDS = ("event_time", "sensor_id", *sql.STORED_MEASURES)
-SERVING_BULK_FILE_FROM_EXPORTS = f"""
-WITH {sql.bound_export_lines("serving")},
+_KEYED_EXPORT_LINES = f"""{sql.bound_export_lines("serving")},
 measurements AS MATERIALIZED (
     SELECT line_id, {sql.each(_MEASUREMENT_FIELDS, lambda name: sql.cleaned(sql.bound_cell(name)))}
     FROM bound_lines),
-{_keyed("measurements")}
-{_BULK_ROWS}
+{_keyed("measurements")}"""
+
+SERVING_BULK_FILE_FROM_EXPORTS = f"WITH {_KEYED_EXPORT_LINES} {_BULK_ROWS}"
+
+EXPORTS_TO_SERVING_LOAD = f"""
+WITH {_KEYED_EXPORT_LINES},
+lines AS (
+    SELECT file_id, row_key, file_id = min(file_id) OVER (PARTITION BY row_key)
+               AND row_key NOT IN (SELECT row_key FROM serving_store) AS is_new
+    FROM keyed JOIN export_lines USING (line_id)),
+files AS (
+    SELECT file_id, arg_min(field_name, list_position(
+               ['time', 'sensor', 'pm25', 'no2', 'latitude', 'longitude'], field_name))
+               FILTER (cell_no IS NULL) AS missing_field
+    FROM bindings WHERE rule_set = 'serving' GROUP BY file_id)
+SELECT files.file_id, if(missing_field IS NULL, 'loaded', 'failed') AS status, missing_field,
+       count(row_key) AS rows_written, count(lines.file_id) - rows_written AS rows_skipped,
+       count(DISTINCT row_key) FILTER (is_new) AS keys_added,
+       count(DISTINCT row_key) - keys_added AS keys_replaced,
+       (sum(keys_added) OVER (ORDER BY files.file_id)
+           + (SELECT count(*) FROM serving_store))::BIGINT AS table_rows
+FROM files LEFT JOIN lines ON lines.file_id = files.file_id
+GROUP BY files.file_id, missing_field
 """
 
 SERVING_TABLE_UPSERT = f"""

@@ -14,6 +14,7 @@ from airshed.sources.tables import read_table, table_path
 from airshed.sources.topics import FolderTopic
 from airshed.streaming import alerts, busiest, event_time, ingest, live, serving, unusual
 from airshed.streaming.consumer import Consumer
+from airshed.streaming.corroboration import keep_verdicts
 from airshed.workspace import new_folder
 
 
@@ -94,6 +95,11 @@ def stream_exceedance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, alerts.keep_alerts)
 
 
+def stream_corroborated_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each PM2.5 reading above 35 against the sensors within 2 km and half an hour."""
+    return _run(spark, data_dir, keep_verdicts)
+
+
 def stream_unusual_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag readings above the 98th percentile of their sensor's history in the lake."""
     limits = unusual.usual_limits(read_table(spark, data_dir, "lake_events"))

@@ -171,3 +171,22 @@ FROM (SELECT row_key, {sql.STORED_CELLS} FROM serving_store) ANTI JOIN streamed
 SENSOR_DELIVERY_COUNTS = f"""
 WITH {_DELIVERIES} SELECT sensor_id, count(*) AS deliveries FROM deliveries GROUP BY sensor_id
 """
+
+STREAM_CORROBORATED_EXCEEDANCES = f"""
+WITH {_DELIVERIES},
+placed AS MATERIALIZED (
+    FROM timed_messages
+    WHERE pm25 IS NOT NULL AND sensor_id <> 'unknown_sensor' AND {sql.VALID_POSITION}),
+pairs AS (
+    SELECT own.*, other.pm25 AS other_pm25,
+           CASE WHEN other.sensor_id <> own.sensor_id AND {sql.distance_km("own", "other")} <= 2
+               THEN other.sensor_id END AS witness
+    FROM placed AS own JOIN placed AS other ON other.event_ts
+        BETWEEN own.event_ts - INTERVAL 1800 SECOND AND own.event_ts + INTERVAL 1800 SECOND
+    WHERE own.pm25 > 35)
+SELECT {sql.MESSAGE_ID}, sensor_id, event_ts, pm25, count(DISTINCT witness) AS nearby_sensors,
+       count(DISTINCT witness) FILTER (other_pm25 > 35) AS high_sensors,
+       CASE WHEN nearby_sensors = 0 THEN 'unchecked' WHEN high_sensors > 0 THEN 'confirmed'
+           ELSE 'isolated' END AS verdict
+FROM pairs GROUP BY {sql.MESSAGE_ID}, sensor_id, event_ts, pm25
+"""

@@ -20,6 +20,9 @@ ARRIVAL_ORDER = ("broker_ts", *MESSAGE_ID)
 ARRIVAL_SCHEMA = "broker_ts timestamp, topic string, partition_no int, offset_no bigint"
 MESSAGE_SCHEMA = f"{ARRIVAL_SCHEMA}, msg_key binary, msg_value binary"
 
+# The key under which a lake line or a serving row keeps its message's place in arrival order.
+ARRIVAL_KEY = "arrival"
+
 # A serving row: a key and six text cells in the families measurement, location and time.
 SERVING_FAMILIES = {
     "m": ("pm25", "no2"),

@@ -17,8 +17,8 @@ def read_streamed_lake(spark: SparkSession, path: str) -> DataFrame:
 def read_lake_events(spark: SparkSession, path: str) -> DataFrame:
     """The events in any lake's part files, in the form that the analyses take.
 
-    Quoted numbers count and lines that are not JSON objects are passed over. ``event_seq``
-    follows the order in which the files were written and of the lines in them.
+    Quoted numbers count and lines that are not JSON objects are passed over. ``event_seq`` is
+    the ``line_id`` of :func:`read_lake_parts`: not a number, but it sorts in the lake's order.
     """
     events = json_events(part_files(read_lake_parts(spark, path)))
     return events.withColumnRenamed("line_id", "event_seq").select("event_seq", *EVENT_FIELDS)

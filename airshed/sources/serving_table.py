@@ -1,27 +1,29 @@
 """The stored serving table: one row per sensor and second, in key order for fast lookups."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from airshed.operators.frames import union_all
+from airshed.operators.frames import key_filter, union_all
+from airshed.operators.messages import arrival_text
 from airshed.operators.ranking import last_per_key
 from airshed.operators.serving import families
-from airshed.schema import ARRIVAL_ORDER, ARRIVAL_SCHEMA, SERVING_FAMILIES, SERVING_SCHEMA
+from airshed.schema import ARRIVAL_KEY, SERVING_FAMILIES, SERVING_SCHEMA
 from airshed.sources.keyed_table import KeyedTable
 
-_ARRIVAL_TYPE = f"struct<{ARRIVAL_SCHEMA}>"
+_COLUMNS = ("row_key", *SERVING_FAMILIES)
 
 
 class ServingTable:
     """Rows of ``row_key`` and the families ``m``, ``l`` and ``t``.
 
-    A row written from a message also stores that message's place in arrival order, so that an
-    older message that is delivered later cannot replace it.
+    Each key also remembers the last message that reached it, by stream or through the lake, so
+    that an older message that is delivered later cannot replace its row.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{SERVING_SCHEMA}, arrival {_ARRIVAL_TYPE}"
-        self._table = KeyedTable(spark, path, ["row_key"], schema, precedence=["arrival"])
+        schema = f"{SERVING_SCHEMA}, {ARRIVAL_KEY} string, is_loaded boolean"
+        self._table = KeyedTable(spark, path, ["row_key"], schema, [ARRIVAL_KEY, "is_loaded"])
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -29,35 +31,58 @@ class ServingTable:
 
     def read(self) -> DataFrame:
         """The current rows; none if the table has not been created."""
-        return self._table.read().drop("arrival")
+        return self._table.read().select(*_COLUMNS)
+
+    def obsolete_versions(self) -> list[str]:
+        """The table's folders that can be cleared away once no reader is at them."""
+        return self._table.obsolete_versions()
 
     def start_from(self, initial: DataFrame) -> None:
         """Create the table as a copy of ``initial``, unless it exists."""
         if not self.exists():
-            self._table.replace(_without_arrival(initial).orderBy("row_key"))
+            self._table.replace(initial.select(*_COLUMNS).orderBy("row_key"))
 
     def load(self, rows: DataFrame, initial: DataFrame | None = None) -> None:
-        """Merge flat keyed ``rows`` into a new version of the whole table.
+        """Merge flat keyed ``rows``. For each key, the highest ``line_id`` replaces the stored row.
 
-        For each key, the row with the highest ``line_id`` replaces the stored one. A table that
-        does not exist yet is created, from ``initial`` if that is given.
+        A table that does not exist yet is created, from ``initial`` if that is given. Otherwise
+        only the loaded keys are written, and the rest is rewritten only after a large load.
         """
-        cells = rows.select("row_key", "line_id", *families())
+        cells = rows.select("row_key", "line_id", *families(), _arrival_of_line(rows))
         loaded = last_per_key(cells, ["row_key"], ["line_id"]).drop("line_id")
-        starts_now = initial is not None and not self.exists()
-        stored = _without_arrival(initial) if starts_now else self._table.read()
-        both = union_all([stored, loaded.withColumn("is_loaded", F.lit(True))])
-        # With at most two rows per key, one range shuffle serves both the merge and the key order.
-        merged = last_per_key(both.repartitionByRange("row_key"), ["row_key"], ["is_loaded"])
-        self._table.replace(merged.drop("is_loaded").sortWithinPartitions("row_key"))
+        loaded = loaded.withColumn("is_loaded", F.lit(True))
+        if self.exists():
+            replaced = self._table.read(key_filter(rows.select("row_key")))
+            self._table.upsert(_merged(loaded, replaced))
+            self._table.compact()
+        else:
+            self._table.replace(_merged(loaded, *([] if initial is None else [initial])))
 
     def apply_messages(self, rows: DataFrame) -> None:
         """Upsert flat keyed ``rows`` that carry their message's arrival columns."""
-        changes = rows.select("row_key", *families(), F.struct(*ARRIVAL_ORDER).alias("arrival"))
-        latest = last_per_key(changes, ["row_key"], ["arrival"])
+        changes = rows.select("row_key", *families(), arrival_text())
+        latest = last_per_key(changes, ["row_key"], [ARRIVAL_KEY])
         self._table.upsert(latest.sortWithinPartitions("row_key"))
 
 
-def _without_arrival(rows: DataFrame) -> DataFrame:
-    no_arrival = F.lit(None).cast(_ARRIVAL_TYPE)
-    return rows.select("row_key", *SERVING_FAMILIES, no_arrival.alias("arrival"))
+def _arrival_of_line(rows: DataFrame) -> Column:
+    """Lines of a streamed lake have their message's arrival in their ``line_id``."""
+    kind = rows.schema["line_id"].dataType
+    is_known = isinstance(kind, StructType) and ARRIVAL_KEY in kind.names
+    arrival = F.col("line_id")[ARRIVAL_KEY] if is_known else F.lit(None).cast("string")
+    return arrival.alias(ARRIVAL_KEY)
+
+
+def _merged(loaded: DataFrame, *stored: DataFrame) -> DataFrame:
+    """Each key's loaded cells, or else its stored ones, with the later of the two arrivals."""
+    cells = F.max(F.struct("is_loaded", *SERVING_FAMILIES)).alias("cells")
+    # With at most two rows per key, one range shuffle serves both the merge and the key order.
+    return (
+        union_all([loaded, *stored])
+        .repartitionByRange("row_key")
+        .groupBy("row_key")
+        .agg(cells, F.max(ARRIVAL_KEY).alias(ARRIVAL_KEY))
+        .select("row_key", "cells.*", ARRIVAL_KEY)
+        .select(*_COLUMNS, ARRIVAL_KEY, "is_loaded")
+        .sortWithinPartitions("row_key")
+    )

@@ -2,46 +2,76 @@
 
 A path may be a file or a folder. Folders are read with their subfolders; a lake written by a
 stream is read through its commit log, so the files of a batch that never finished stay unseen.
+
+Jobs only compare lines, so ``line_id`` is a struct that sorts in line order and comes with the one
+scan. Counted numbers take a further pass, and are worked out only where people will read them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.errors import MalformedInputError
+from airshed.functions.text import non_empty
 from airshed.operators.frames import broadcast_if_small, column_named
+from airshed.operators.ranking import running_totals
+from airshed.schema import ARRIVAL_KEY
 from airshed.session import configure
 from airshed.sources.files import StoragePath
 
+_PART_FILES = "part*"
+_OWN_NAMES = "line_id line_no overall_no file_id file_path split split_key serial".split()
+_LEADING_ARRIVAL = rf'\A\{{"{ARRIVAL_KEY}":"([^"]*+)"'
+
+# By default, a stream passes over a new file that is a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line as ``line_text``, with its ``file_path`` relative to ``path``."""
-    return _text(spark, path).select(
-        _relative(spark, path, F.col("_metadata.file_path")).alias("file_path"), "line_text"
-    )
+    return _text(spark, path).select(_file_path(spark, path), "line_text")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`read_lines`, at the cost of a counting pass.
+def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_lines`, with a ``line_id`` that sorts by path and then by line."""
+    return _with_line_id(_text(spark, path), _file_path(spark, path))
 
-    Adds ``file_id`` and ``line_id``, which count from 1 in the order of the paths, and
-    ``line_no``, which counts from 1 in each file.
+
+def read_lake_parts(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_ordered_lines` for a lake's part files.
+
+    A stream gives its files random names, so lines that the ingest job wrote sort by the arrival
+    of their messages, after all other lines. The order is thus in the data and survives a copy.
     """
-    return _numbered(spark, path, _text(spark, path)).select("_place.*", "line_text")
+    arrival = non_empty(F.regexp_extract("line_text", _LEADING_ARRIVAL, 1))
+    return _with_line_id(_text(spark, path, _PART_FILES), _file_path(spark, path), arrival)
 
 
-def read_lake_parts(spark: SparkSession, path: str) -> DataFrame:
-    """:func:`read_numbered_lines` for a lake's part files, numbered from the oldest file on.
+def stream_lake_parts(spark: SparkSession, path: str) -> DataFrame:
+    """A lake's part files as a stream of ``file_path`` and ``line_text`` that reads each once."""
+    reader = configure(spark).readStream.schema("line_text string").option("maxFileAge", _ANY_AGE)
+    lines = reader.text(path, recursiveFileLookup=True, pathGlobFilter=_PART_FILES)
+    return lines.select(_file_path(spark, path), "line_text")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_lines`, at the cost of a counting pass.
 
-    A stream gives its files random names, so only their age tells which line was written later.
+    Adds ``file_id`` and ``line_id``, which count from 1 in the order of the paths, and
+    ``line_no``, which counts from 1 in each file.
     """
-    lines = _numbered(spark, path, _text(spark, path, "part*"), oldest_first=True)
-    return lines.select("_place.*", "line_text")
+    lines = read_ordered_lines(spark, path)
+    return with_line_numbers(lines, lines).select(
+        F.col("overall_no").alias("line_id"), "file_id", "file_path", "line_no", "line_text"
+    )
 
 
-def read_export(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, multi_line: bool = False, counted: bool = True
+) -> DataFrame:
     """CSV files that share one header, with every cell as text and ``row_no`` as the line order.
 
     With ``multi_line``, quoted cells may hold line breaks, but a file is then read by one task.
+    Unless ``counted``, ``row_no`` only sorts like a number, which spares a pass.
     """
     reader = configure(spark).read.options(
         header=True, escape='"', multiLine=multi_line, recursiveFileLookup=True
@@ -54,9 +84,38 @@ def read_export(spark: SparkSession, path: str, multi_line: bool = False) -> Dat
         raise MalformedInputError(f"{path} has no header line.")
     if "row_no" in table.columns:
         raise MalformedInputError(f"{path} has a column row_no; that name is taken by the reader.")
-    return _numbered(spark, path, table).select(
-        F.col("_place.line_id").alias("row_no"), *map(column_named, table.columns)
+    # Only clashing names step aside: Catalyst's constraints double with each renamed column.
+    aside = {name: f"_cell_{name}" for name in table.columns if name.lower() in _OWN_NAMES}
+    cells = table.withColumnsRenamed(aside) if aside else table
+    rows = _with_line_id(cells, _file_path(spark, path))
+    if counted:
+        rows = with_line_numbers(rows, rows).withColumn("line_id", F.col("overall_no"))
+    ordered = rows.select(F.col("line_id").alias("row_no"), *map(column_named, cells.columns))
+    return ordered.withColumnsRenamed({stand_in: name for name, stand_in in aside.items()})
+
+
+def with_line_numbers(some: DataFrame, whole_files: DataFrame) -> DataFrame:
+    """Add ``line_no``, ``overall_no`` and ``file_id`` to ``some`` of the lines of ``whole_files``.
+
+    Lines are counted per file split, and only those counts are put in order.
+    """
+    split = F.xxhash64("line_id.file_path", "line_id.split").alias("split_key")
+    splits = whole_files.groupBy(split, "line_id.file_path", "line_id.split").agg(
+        F.count("*").alias("size"), F.max("line_id.serial").alias("last_serial")
     )
+    in_file = F.sum("size").over(Window.partitionBy("file_path").orderBy("split"))
+    shifts = running_totals(
+        splits.withColumn("line_no", in_file),
+        ["file_path", "split"],
+        overall_no=F.col("size"),
+        file_id=(F.col("line_no") == F.col("size")).cast("int"),
+    )
+    numbers = ("line_no", "overall_no")
+    shifts = shifts.select(
+        "split_key", "file_id", *[(F.col(n) - F.col("last_serial")).alias(n) for n in numbers]
+    )
+    placed = some.select("*", split).join(broadcast_if_small(shifts), "split_key").drop("split_key")
+    return placed.withColumns({n: F.col(n) + F.col("line_id.serial") for n in numbers})
 
 
 def _text(spark: SparkSession, path: str, file_names: str = "*") -> DataFrame:
@@ -64,52 +123,23 @@ def _text(spark: SparkSession, path: str, file_names: str = "*") -> DataFrame:
     return reader.text(path, recursiveFileLookup=True, pathGlobFilter=file_names)
 
 
-def _numbered(
-    spark: SparkSession, path: str, scan: DataFrame, oldest_first: bool = False
-) -> DataFrame:
-    """Add the struct ``_place`` to a file scan without shuffling its rows.
-
-    Rows are counted per file split, and only those counts, as many as the scan has splits, are
-    put in order to find where each split starts.
-    """
-    tagged = scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_modification_time").alias("_written"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_serial"),
-    )
-    file_order = ["_written", "_file"] if oldest_first else ["_file"]
-    overall = Window.orderBy(*file_order, "_split")
-    in_file = Window.partitionBy("_file").orderBy("_split")
-
-    def shift(order: Window) -> Column:
-        return F.sum("size").over(order) - F.col("last_serial")
-
-    splits = (
-        tagged.groupBy(*file_order, "_split")
-        .agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
-        .select(
-            "_file",
-            "_split",
-            shift(overall).alias("_id_shift"),
-            shift(in_file).alias("_line_shift"),
-            F.dense_rank().over(Window.orderBy(*file_order)).cast("bigint").alias("_file_id"),
-            _relative(spark, path, F.col("_file")).alias("_file_path"),
-        )
-    )
-    place = F.struct(
-        (F.col("_serial") + F.col("_id_shift")).alias("line_id"),
-        F.col("_file_id").alias("file_id"),
-        F.col("_file_path").alias("file_path"),
-        (F.col("_serial") + F.col("_line_shift")).alias("line_no"),
-    )
-    return tagged.join(broadcast_if_small(splits), ["_file", "_split"]).withColumn("_place", place)
+def _with_line_id(scan: DataFrame, file_path: Column, arrival: Column | None = None) -> DataFrame:
+    """Add ``file_path`` and ``line_id``. The ``serial`` in it rises by one within a split."""
+    place = {
+        **({} if arrival is None else {ARRIVAL_KEY: arrival}),
+        "file_path": file_path,
+        "split": F.col("_metadata.file_block_start"),
+        "serial": F.monotonically_increasing_id(),
+    }
+    own = map(column_named, scan.columns)
+    placed = scan.select(*[value.alias(name) for name, value in place.items()], "*")
+    return placed.select(F.struct(*place).alias("line_id"), "file_path", *own)
 
 
-def _relative(spark: SparkSession, root: str, uri: Column) -> Column:
+def _file_path(spark: SparkSession, root: str) -> Column:
     """A file's path below ``root``, so that folders above the input cannot make it look hidden."""
     location = StoragePath(spark, root)
     depth = location.depth() if location.is_folder() else location.depth() - 1
-    below_root = F.regexp_replace(uri, rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/", "")
-    return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+    above_root = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/"
+    below_root = F.regexp_replace("_metadata.file_path", above_root, "")
+    return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))).alias("file_path")

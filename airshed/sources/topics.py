@@ -3,22 +3,31 @@
 Both hand out rows of :data:`airshed.schema.MESSAGE_SCHEMA`, so no job knows which it reads.
 """
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.errors import ConfigurationError
+from airshed.functions.row_keys import safe_id
 from airshed.operators.frames import no_rows
+from airshed.operators.ranking import number_all
 from airshed.schema import MESSAGE_SCHEMA
 from airshed.session import configure
 from airshed.sources.files import StoragePath, is_complete, replacing
+from airshed.workspace import cached
 
 EARLIEST = "earliest"
 LATEST = "latest"
 
+# An offset for each partition of each topic.
+Offsets = Mapping[str, Mapping[int, int]]
+
 _KAFKA_SCHEME = "kafka://"
+_KAFKA_EARLIEST = -2
 # A backlog is worked off in batches of this size per core, so a failure repeats only one of them.
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 _BATCH_MESSAGES_PER_CORE = 1_000_000
@@ -27,11 +36,16 @@ _BATCH_MESSAGES_PER_CORE = 1_000_000
 class Topic(Protocol):
     """What the jobs need from a topic."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append rows of ``sequence_no`` (unique, from 1), ``msg_key`` and ``msg_value``."""
+    def publish(self, messages: DataFrame) -> int:
+        """Append rows of ``msg_key``, ``msg_value`` and a unique ``sequence_no``; say how many."""
+
+    def read(
+        self, spark: SparkSession, starts: Offsets | None = None, ends: Offsets | None = None
+    ) -> DataFrame:
+        """The messages present now, or those from ``starts`` up to, and not including, ``ends``.
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The messages present now. No consumer's position is read or moved."""
+        No consumer's position is read or moved.
+        """
 
     def stream(self, spark: SparkSession, progress_dir: str) -> DataFrame:
         """The messages as a stream, for the consumer that saves its position in the folder."""
@@ -66,12 +80,27 @@ class KafkaTopic:
             "startingOffsets": start,
         }
 
-    def publish(self, messages: DataFrame) -> None:
+    def range_options(self, starts: Offsets | None, ends: Offsets | None) -> dict[str, str]:
+        """Kafka wants every partition named, so those without a start begin at their earliest."""
+        options = {"endingOffsets": json.dumps(ends)} if ends else {}
+        if starts:
+            earliest = dict.fromkeys((ends or {}).get(self.name, ()), _KAFKA_EARLIEST)
+            named = earliest | dict(starts.get(self.name, {}))
+            options["startingOffsets"] = json.dumps({self.name: named})
+        return options
+
+    def publish(self, messages: DataFrame) -> int:
+        sent = Observation()
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format("kafka").options(**self.write_options()).save()
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        reader = configure(spark).read.format("kafka").options(**self.read_options(bounded=True))
+        counted = records.observe(sent, F.count("*").alias("messages"))
+        counted.write.format("kafka").options(**self.write_options()).save()
+        return sent.get["messages"]
+
+    def read(
+        self, spark: SparkSession, starts: Offsets | None = None, ends: Offsets | None = None
+    ) -> DataFrame:
+        options = self.read_options(bounded=True) | self.range_options(starts, ends)
+        reader = configure(spark).read.format("kafka").options(**options)
         return from_kafka_records(reader.load(minPartitions=spark.sparkContext.defaultParallelism))
 
     def stream(self, spark: SparkSession, progress_dir: str) -> DataFrame:
@@ -98,23 +127,34 @@ class FolderTopic:
         if self.start not in (EARLIEST, LATEST):
             raise ConfigurationError(f"A folder topic starts at {EARLIEST} or {LATEST}.")
 
-    def publish(self, messages: DataFrame) -> None:
-        """Offsets are the sequence numbers, moved past any that the folder already holds."""
-        spark = messages.sparkSession
-        used = 0
-        if StoragePath(spark, self.path).exists():
-            used = self.read(spark).agg(F.max("offset_no")).first()[0] or 0
-        messages.select(
-            F.current_timestamp().alias("broker_ts"),
-            F.lit(self.name).alias("topic"),
-            F.pmod(F.hash("msg_key"), F.lit(self.partitions)).alias("partition_no"),
-            (F.col("sequence_no") + used).alias("offset_no"),
-            "msg_key",
-            "msg_value",
-        ).write.parquet(self.path, mode="append")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return configure(spark).read.schema(MESSAGE_SCHEMA).parquet(self.path)
+    def publish(self, messages: DataFrame) -> int:
+        """Number each partition's messages on from its last offset, in the order of sequence."""
+        # Ids that share a serving key share a partition, so that their order is kept as well.
+        sensor = safe_id(F.col("msg_key").cast("string"))
+        partition_no = F.pmod(F.hash(sensor), F.lit(self.partitions))
+        placed = messages.withColumns({"topic": F.lit(self.name), "partition_no": partition_no})
+        with cached(placed):
+            numbered = number_all(placed, ["sequence_no"], "offset_no", ["partition_no"])
+        if StoragePath(messages.sparkSession, self.path).exists():
+            ends = F.broadcast(self._ends(messages.sparkSession))
+            offset_no = F.col("offset_no") + F.coalesce("end_offset", F.lit(0))
+            numbered = numbered.join(ends, ["topic", "partition_no"], "left")
+            numbered = numbered.withColumn("offset_no", offset_no).drop("end_offset")
+        sent = Observation()
+        stamped = numbered.withColumn("broker_ts", F.current_timestamp())
+        counted = stamped.observe(sent, F.count("*").alias("messages"))
+        counted.write.parquet(self.path, mode="append")
+        return sent.get["messages"]
+
+    def read(
+        self, spark: SparkSession, starts: Offsets | None = None, ends: Offsets | None = None
+    ) -> DataFrame:
+        messages = configure(spark).read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        return between_offsets(messages, starts, ends)
+
+    def read_with_sequence(self, spark: SparkSession) -> DataFrame:
+        """The messages of a publication, each with the ``sequence_no`` it was published under."""
+        return configure(spark).read.parquet(self.path)
 
     def stream(self, spark: SparkSession, progress_dir: str) -> DataFrame:
         reader = configure(spark).readStream.schema(MESSAGE_SCHEMA)
@@ -128,7 +168,6 @@ class FolderTopic:
         messages = reader.parquet(f"{parent}{slash}{{{name}}}")
         if self.start == EARLIEST:
             return messages
-        # One row per topic partition, which the broker's own set-up keeps few.
         ends = F.broadcast(self._ends_at_first_start(spark, progress_dir))
         is_new = F.coalesce(F.col("offset_no") > F.col("end_offset"), F.lit(True))
         unseen = messages.join(ends, ["topic", "partition_no"], "left").where(is_new)
@@ -138,14 +177,46 @@ class FolderTopic:
         """Where each partition ended when this consumer first ran; restarts keep that point."""
         saved = f"{progress_dir}/starting_offsets"
         if not is_complete(spark, saved):
-            exists = StoragePath(spark, self.path).exists()
-            present = self.read(spark) if exists else no_rows(spark, MESSAGE_SCHEMA)
-            ends = present.groupBy("topic", "partition_no").agg(
-                F.max("offset_no").alias("end_offset")
-            )
-            replacing(ends, saved).save(format="parquet")
+            replacing(self._ends(spark), saved).save(format="parquet")
         return spark.read.parquet(saved)
 
+    def _ends(self, spark: SparkSession) -> DataFrame:
+        """One row per topic partition, which the broker's own set-up keeps few."""
+        exists = StoragePath(spark, self.path).exists()
+        present = self.read(spark) if exists else no_rows(spark, MESSAGE_SCHEMA)
+        return present.groupBy("topic", "partition_no").agg(F.max("offset_no").alias("end_offset"))
+
+
+def parse_offsets(text: str) -> Offsets:
+    """Read Spark's JSON form of offsets, such as ``{"readings": {"0": 23, "1": 7}}``."""
+    return {
+        topic: {int(partition): int(offset) for partition, offset in dict(offsets).items()}
+        for topic, offsets in dict(json.loads(text)).items()
+    }
+
+
+def between_offsets(messages: DataFrame, starts: Offsets | None, ends: Offsets | None) -> DataFrame:
+    """Stored messages from ``starts`` up to, and not including, ``ends``.
+
+    A partition without a start is read from its beginning, and one without an end not at all,
+    unless there are no ``ends``. The outermost bounds are pushed down to the files.
+    """
+    offset = F.col("offset_no")
+    if starts:
+        messages = messages.where(offset >= F.coalesce(_own_offset(starts), offset))
+    if ends is None:
+        return messages
+    ranges = [
+        ((starts or {}).get(topic, {}).get(partition), end)
+        for topic, partitions in ends.items()
+        for partition, end in partitions.items()
+    ]
+    lowest = [start for start, _ in ranges]
+    if ranges and None not in lowest:
+        messages = messages.where(offset >= min(lowest))
+    highest = max((end for _, end in ranges), default=0)
+    return messages.where((offset < highest) & (offset < _own_offset(ends)))
+
 
 def open_topic(location: str, start: str = EARLIEST) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``location``."""
@@ -167,3 +238,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
     )
+
+
+def _own_offset(offsets: Offsets) -> Column:
+    table = F.from_json(F.lit(json.dumps(offsets)), "map<string, map<string, bigint>>")
+    return table[F.col("topic")][F.col("partition_no").cast("string")]

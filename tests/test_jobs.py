@@ -2,15 +2,13 @@
 
 import csv
 import json
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from airshed.cli import main
-from airshed.errors import OutOfOrderLoadError
 from airshed.jobs.charts import can_draw_map
-from airshed.jobs.lake_upkeep import DailyReport
 from airshed.operators.reports import AVG_NO2_BY_SENSOR, PM25_EXCEEDANCES, sensor_map
 from airshed.sources.keyed_table import KeyedTable
 from airshed.sources.lake import read_streamed_lake
@@ -170,7 +168,7 @@ def test_publish_then_consume(spark, run, export, tmp_path):
     topic = tmp_path / "topic"
     assert run("publish", input=export, topic=topic, report=tmp_path)["messages_sent"] == 10
     assert run("publish", input=export, topic=topic, limit=2)["messages_sent"] == 2
-    assert f"1,export.csv,pm25,24,{HEADINGS[24]},true" in written_lines(tmp_path / "column_mapping")
+    assert f"export.csv,pm25,24,{HEADINGS[24]},true" in written_lines(tmp_path / "column_mapping")
     assert run("peek", topic=topic, count=3).count('"sensor_id"') == 3
 
     shown = run("ingest", "--no-lake", "--show", topic=topic, progress=tmp_path / "ingest")
@@ -189,21 +187,64 @@ def test_publish_then_consume(spark, run, export, tmp_path):
 @pytest.mark.parametrize("how", [[], ["--format", "exports"]])
 def test_bulk_file_from_an_export(run, export, tmp_path, how):
     summary = run("bulk-file", *how, input=export, output=tmp_path)
-    assert summary == {"rows_written": 7, "rows_skipped": 3}
+    assert summary.items() >= {"rows_written": 7, "rows_skipped": 3, "files_refused": 0}.items()
     lines = written_lines(tmp_path / "bulk_load")
     assert lines[0] == "A_20240105T130000,10,20,41.8,-87.6,2024-01-05,13"
     assert lines[1] == "A_20240105T140000,40,,,,2024-01-05,14"
     assert lines[4] == "D_1_20240106T020000,20,abc,41.5,-87.3,2024-01-06,02"
 
 
-def test_an_export_without_coordinates_is_reported_as_refused(run, tmp_path):
+@pytest.mark.parametrize("how", ["exports", "detect"])
+def test_an_export_without_coordinates_fails_the_load(spark, capsys, tmp_path, how):
     folder = write_files(tmp_path / "in", {"e.csv": "time,sensor_id,pm25,no2\n2024-01-05,A,1,2\n"})
-    assert run("bulk-file", format="exports", input=folder, output=tmp_path)["rows_written"] == 0
+    command = ["bulk-file", "--format", how, "--input", folder, "--output"]
+    assert main([*command, str(tmp_path)]) == 1
+    assert "1 of the files lacked a field" in capsys.readouterr().err
     refusals = csv.DictReader(written_lines(tmp_path / "refused_files"))
     assert [(row["file_path"], row["missing_field"]) for row in refusals] == [
         ("e.csv", "latitude"),
         ("e.csv", "longitude"),
     ]
+    assert main([*command, f"{tmp_path}/no", "--strict"]) == 1
+    assert "e.csv holds latitude, longitude among: time,sensor_id" in capsys.readouterr().err
+    assert not (tmp_path / "no").exists()
+
+
+def test_exports_are_loaded_in_path_order_with_a_ledger(spark, capsys, tmp_path):
+    header = "time,sensor_id,pm25,no2,lat,lon\n"
+    files = {
+        "1.csv": f"{header}2024-01-05,A,1\n2024-1-5,A,2\n\njunk,A,3\n2024-01-05,B,4\n",
+        "2.csv": "time,sensor_id\n2024-01-05,A\n",
+        "3.csv": f"{header}2024-01-05,B,5\n2024-01-05,C,6\n",
+        "4.csv": header,
+    }
+    table, folder = tmp_path / "table", write_files(tmp_path / "in", files)
+    command = ["load-exports", "--input", folder, "--table", str(table)]
+    assert main(command) == 1
+    assert written_lines(table / "last_load/ledger")[1:] == [
+        "1.csv,loaded,,3,1,2,0,2",
+        "2.csv,failed,pm25,0,0,0,0,2",
+        "3.csv,loaded,,2,0,1,1,3",
+        "4.csv,loaded,,0,0,0,0,3",
+    ]
+    assert '2.csv,pm25,"time,sensor_id"' in written_lines(table / "last_load/refused_files")
+    assert main(command) == 1
+    stored = ServingTable(spark, str(table)).read()
+    assert rows_of(stored.select("m.pm25")) == [("2",), ("5",), ("6",)]
+
+
+def test_charts_and_the_results_page_make_do_with_the_stored_reports(run, export, tmp_path, caplog):
+    reports, page = tmp_path / "reports", tmp_path / "results_page"
+    run("refresh-results", reports=reports, output=tmp_path)
+    assert "holds no report yet" in caplog.text
+    assert [line.partition(",")[2] for line in written_lines(page)[1:]] == ["0,,"] * 3
+
+    run("lake-reports", only="pm25_exceedances", input=export.parent, output=reports)
+    assert main(["charts", "--reports", str(reports), "--output", str(tmp_path)]) == 1
+    drawn = run("charts", "--missing-ok", reports=reports, output=tmp_path)
+    assert drawn == {"charts": ["top_exceedances"]}
+    run("refresh-results", reports=reports, output=tmp_path)
+    assert written_lines(page)[2:4] == ["avg_pm25_by_day,0,,", "pm25_exceedances,1,A,1.0"]
 
 
 def test_a_bad_lake_line_is_set_aside_or_stops_a_strict_load(run, capsys, tmp_path):
@@ -234,6 +275,8 @@ def test_loading_twice_gives_the_same_ordered_table(spark, run, export, tmp_path
     found = run("serving-scan", table=tmp_path, key="D_1_")
     assert "D_1_20240106T020000|38 " in found
     assert "A_2024" not in found
+    obsolete = run("serving-obsolete", table=tmp_path)["obsolete"]
+    assert [Path(path).name for path in obsolete] == ["0000000001-snapshot", "0000000002-changes"]
 
 
 def test_compaction_accounts_for_every_row_and_can_be_rerun(spark, run, tmp_path):
@@ -249,37 +292,12 @@ def test_compaction_accounts_for_every_row_and_can_be_rerun(spark, run, tmp_path
     days = sorted(path.name for path in (tmp_path / "readings").glob("event_date=*"))
     assert days == ["event_date=2024-01-05", "event_date=2024-01-06"]
     readings = spark.read.parquet(str(tmp_path / "readings"))
-    assert_same_rows(readings.select("event_seq", "pm25", "copies"), [(2, None, 2), (3, 2.0, 1)])
+    assert_same_rows(readings.select("pm25", "copies"), [(None, 2), (2.0, 1)])
+    assert run("screen", input=folder, output=tmp_path) == {"readings": 1, "quarantine": 3}
     merged = run("merge-loads", input=folder, report=tmp_path / "report")
     assert merged == {"weeks_merged": ["2024-01-01"]}
 
 
-def test_daily_report_merges_each_load_once(spark, tmp_path, caplog):
-    def load(published: str, *readings: tuple[int, float]):
-        events = [
-            event("A", datetime(2024, 1, day), pm25, ingestion_time=published)
-            for day, pm25 in readings
-        ]
-        return DailyReport(spark, str(tmp_path)).merge(lake(spark, events), date(2024, 1, 22))
-
-    assert load("2024-01-03", (1, 10.0), (2, 20.0)) == [date(2024, 1, 1)]
-    assert load("2024-01-21", (2, 40.0)) == [date(2024, 1, 15)]
-    assert load("2024-01-21", (2, 40.0)) == []
-    assert load("2024-01-22", (2, 1.0)) == []
-    assert "were not there" not in caplog.text
-    assert load("2024-01-21", (2, 40.0), (2, 1.0)) == []
-    assert "Week 2024-01-15 has readings that were not there" in caplog.text
-    with pytest.raises(OutOfOrderLoadError):
-        load("2024-01-08", (2, 1.0))
-    assert_same_rows(
-        DailyReport(spark, str(tmp_path)).current(),
-        [
-            (date(2024, 1, 1), date(2024, 1, 1), 1, 1, 10.0),
-            (date(2024, 1, 15), date(2024, 1, 2), 1, 2, 30.0),
-        ],
-    )
-
-
 def test_imported_tables_serve_the_named_queries(spark, run, export, tmp_path):
     run("import-table", "portal_rows", input=export, data=tmp_path)
     run("query", "compare_report_routes", data=tmp_path, output=tmp_path / "result")

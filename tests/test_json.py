@@ -36,6 +36,8 @@ PAYLOADS = {
     '{"sensor_id":"A","pm25":"x",': ((UNKNOWN, None), NOTHING, NOTHING),
     '{"sensor_id":"A"}{"pm25":1}': ((UNKNOWN, None), NOTHING, NOTHING),
     '{"sensor_id":"A"},{"pm25":1}]': ((UNKNOWN, None), NOTHING, NOTHING),
+    '{"sensor_id":"A","pm25":99},{"_end_of_text":""}] junk': ((UNKNOWN, None), NOTHING, NOTHING),
+    f'{{"sensor_id":"A","no2":{"9" * 1100},"pm25":1e1}}': (("A", 10), ("A", 10), ("A", 10)),
     "{'sensor_id':'A'}": ((UNKNOWN, None), NOTHING, NOTHING),
 }
 
@@ -97,8 +99,8 @@ def test_decoding_undoes_encoding_and_nulls_are_spelled_out(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     topic.publish(encode_events(events, "event_seq"))
 
-    sent = topic.read(spark)
-    assert_same_rows(decode_events(sent).select("offset_no", *EVENT_FIELDS), rows_of(events))
-    key, value = sent.where("offset_no = 2").select("msg_key", "msg_value").first()
+    sent = topic.read_with_sequence(spark)
+    assert_same_rows(decode_events(sent, keep=["sequence_no"]), rows_of(events))
+    key, value = sent.where("sequence_no = 2").select("msg_key", "msg_value").first()
     assert key == b"0"
     assert json.loads(value) == {**dict.fromkeys(EVENT_FIELDS), "sensor_id": "0"}

@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from airshed.errors import ConfigurationError, MalformedInputError, NoResultsError
 from airshed.operators.lake_lines import visible_files
 from airshed.schema import MESSAGE_SCHEMA
+from airshed.sources import keyed_table
 from airshed.sources.keyed_table import KeyedTable
 from airshed.sources.results import read_results, write_results
 from airshed.sources.text_files import read_export, read_lake_parts, read_lines, read_numbered_lines
@@ -37,11 +38,14 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, use_set
     )
 
 
-def test_lake_parts_are_numbered_from_the_oldest_file_on(spark, tmp_path):
-    write_files(tmp_path, {"part-a": "newer\n", "part-b": "older\n", "notes": "no part\n"})
-    os.utime(tmp_path / "part-b", (1_000_000, 1_000_000))
-    lines = read_lake_parts(spark, str(tmp_path))
-    assert_same_rows(lines.select("line_id", "line_text"), [(1, "older"), (2, "newer")])
+def test_lake_lines_sort_by_arrival_and_then_by_path_whatever_the_files_ages(spark, tmp_path):
+    late, early = '{"arrival":"2","pm25":1}', '{"arrival":"1","pm25":2}'
+    files = {"part-a": f"{late}\nfirst\nsecond\n", "part-b": f"{early}\nthird\n", "notes": "no\n"}
+    write_files(tmp_path, files)
+    for older in ("part-a", "part-b"):
+        os.utime(tmp_path / older, (1e6 - ord(older[-1]),) * 2)
+        lines = read_lake_parts(spark, str(tmp_path)).orderBy("line_id").select("line_text")
+        assert [line for (line,) in rows_of(lines)] == ["first", "second", "third", early, late]
 
 
 def test_hidden_paths_are_skipped_only_below_the_input(spark, tmp_path):
@@ -58,6 +62,11 @@ def test_an_export_keeps_its_cells_as_text(spark, tmp_path):
     assert_same_rows(export, [(1, "007", ' a, "b" '), (2, None, "two\nlines")])
 
 
+def test_an_export_may_use_the_readers_own_column_names(spark, tmp_path):
+    export = read_export(spark, write_files(tmp_path, {"e.csv": "Serial,line_id\nx,y\n"}))
+    assert export.first().asDict() == {"row_no": 1, "Serial": "x", "line_id": "y"}
+
+
 def test_the_files_of_an_export_must_share_their_header(spark, tmp_path):
     folder = write_files(tmp_path, {"1.csv": "a,b\n1,2\n", "2.csv": "a,b\n3,4\n"})
     assert_same_rows(read_export(spark, folder), [(1, "1", "2"), (2, "3", "4")])
@@ -70,8 +79,11 @@ def test_an_export_without_a_header_is_refused(spark, tmp_path):
         read_export(spark, write_files(tmp_path, {"e.csv": "\n"}))
 
 
-def test_results_survive_storage_exactly(spark, tmp_path):
-    keys = ["007", "a,b", 'say "hi"', '"', "tab\there", "two\nlines", "a\r\nb", "#1", "\\", "北"]
+@pytest.mark.parametrize("small_bytes", [0, 10**6])
+@pytest.mark.parametrize("broken_keys", [[], ["two\nlines", "a\r\nb"]])
+def test_results_survive_storage_exactly(spark, tmp_path, monkeypatch, small_bytes, broken_keys):
+    monkeypatch.setattr("airshed.sources.results._SMALL_RESULT_BYTES", small_bytes)
+    keys = ["007", "a,b", 'say "hi"', '"', "tab\there", "#1", "\\", "北", *broken_keys]
     rows = [(key, 0.1 + 10.0 ** (9 * n - 40) / 3) for n, key in enumerate(keys)]
     write_results(frame(spark, "sensor_id string, avg_no2 double", rows), str(tmp_path / "r"))
     stored = read_results(spark, str(tmp_path / "r"), RESULT_TYPES, drop_comma_keys=False)
@@ -142,6 +154,21 @@ class TestKeyedTable:
         assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
         assert_same_rows(table.read(), [("0", 16, "x"), ("1", 17, "x")])
 
+    def test_small_changes_are_merged_without_rewriting_a_large_snapshot(
+        self, spark, tmp_path, monkeypatch
+    ):
+        monkeypatch.setattr(keyed_table, "_MOST_CHANGE_FOLDERS", 3)
+        table = KeyedTable(spark, str(tmp_path), ["key"])
+        table.replace(spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS value"))
+        for n in range(9):
+            table.upsert(frame(spark, "key bigint, value string", [(n % 4 - 1, str(n))]))
+            live = sorted({Path(file).parent.name for file in table.read().inputFiles()})
+            assert live[0] == "0000000001-snapshot" and len(live) <= 3
+        assert len(list(tmp_path.iterdir())) <= 6
+        reopened = KeyedTable(spark, str(tmp_path), ["key"]).read()
+        assert_same_rows(reopened.where("key < 3"), [(-1, "8"), (0, "5"), (1, "6"), (2, "7")])
+        assert reopened.count() == 20_001
+
     def test_a_writer_clears_away_only_its_own_old_versions(self, spark, tmp_path):
         rows = frame(spark, self.SCHEMA, [("a", 1, "x")])
         KeyedTable(spark, str(tmp_path)).replace(rows)
@@ -175,6 +202,10 @@ def test_kafka_locations_and_options():
         "startingOffsets": "latest",
     }
     assert topic.read_options(bounded=True)["startingOffsets"] == "earliest"
+    assert topic.range_options({"readings": {1: 5}}, {"readings": {0: 9, 1: 7}}) == {
+        "startingOffsets": '{"readings": {"0": -2, "1": 5}}',
+        "endingOffsets": '{"readings": {"0": 9, "1": 7}}',
+    }
     with pytest.raises(ConfigurationError):
         open_topic("kafka://one:9092")
 
@@ -209,3 +240,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_cluster_with_a_local_path_is_warned(caplog):
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "file:/mnt/work/run")
+    shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert "only if every machine has it mounted" in caplog.text

@@ -25,11 +25,11 @@ from airshed.sources.serving_table import ServingTable
 from airshed.sources.tables import read_table, table_path
 from airshed.sources.text_files import read_lines
 from airshed.sources.topics import LATEST, FolderTopic
-from airshed.streaming import alerts, event_time, ingest, live, unusual
+from airshed.streaming import alerts, corroboration, event_time, ingest, live, unusual
 from airshed.streaming.busiest import keep_busiest_sensors
 from airshed.streaming.consumer import Consumer, each_batch
 from airshed.streaming.serving import keep_serving_table
-from tests.building import frame, message
+from tests.building import event, frame, message
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 NOON = datetime(2024, 3, 1, 12)
@@ -93,6 +93,7 @@ VIEWS = {
     event_time.keep_sessions: streams_sql.STREAM_SENSOR_SESSIONS,
     event_time.keep_current_conditions: streams_sql.STREAM_CURRENT_CONDITIONS,
     alerts.keep_alerts: streams_sql.STREAM_EXCEEDANCE_ALERTS,
+    corroboration.keep_verdicts: streams_sql.STREAM_CORROBORATED_EXCEEDANCES,
 }
 
 
@@ -157,6 +158,23 @@ def test_a_late_reading_withdraws_the_alert_of_a_later_day(feed):
     assert_same_rows(standing(), [(3, "raised")])
 
 
+def test_late_witnesses_revise_a_verdict_up_to_half_an_hour_and_two_kilometres(feed):
+    def witness(offset_no: int, sensor_id: str, seconds: int, pm25: float, north: float) -> dict:
+        moment = str(NOON + timedelta(seconds=seconds))
+        place = {"latitude": 41 + north, "longitude": -87}
+        return message(offset_no, NOON, event(sensor_id, moment, pm25, **place))
+
+    def verdict_after(*delivered: dict) -> list[tuple]:
+        feed.deliver(list(delivered))
+        verdicts = corroboration.keep_verdicts(feed.consumer, feed.output).where("offset_no = 1")
+        return rows_of(verdicts.select("nearby_sensors", "high_sensors", "verdict"))
+
+    too_far, too_late = witness(2, "B", 0, 90, 0.0181), witness(3, "B", 1801, 90, 0)
+    assert verdict_after(witness(1, "A", 0, 50, 0), too_far, too_late) == [(0, 0, "unchecked")]
+    assert verdict_after(witness(4, "B", 1800, 35, 0)) == [(1, 0, "isolated")]
+    assert verdict_after(witness(5, "C", -1800, 36, 0.0179)) == [(2, 1, "confirmed")]
+
+
 def test_starting_at_latest_skips_only_what_was_there_at_first(spark, tmp_path):
     feed = Feed(spark, tmp_path, start=LATEST)
     for offset_no, sensor_id in enumerate(["old", "new", "newer"]):
