@@ -1,15 +1,53 @@
 """Properties of the plans that keep the queries cheap on a large lake."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from airshed.analytics.series import episodes, trailing_means
 from airshed.jobs.publish import bind_exports
+from airshed.jobs.serving import rows_from, rows_from_lake
+from airshed.operators.components import connected_components
 from airshed.operators.frames import BROADCAST_LIMIT_SETTING
-from airshed.operators.lookups import scan
+from airshed.operators.lookups import as_of_lookups, point_lookups, range_scans, scan
 from airshed.plans import analysis, ingestion, quality, serving
-from airshed.sources.tables import read_table
+from airshed.sources.serving_table import ServingTable
+from airshed.sources.tables import TABLE_SCHEMAS, read_table, table_path
+from airshed.sources.text_files import read_lake_parts
+from airshed.sources.topics import FolderTopic
+from airshed.streaming import event_time, live
+from airshed.streaming.alerts import AlertBook
+from airshed.streaming.consumer import Consumer
+from tests.building import frame, write_files
+from tests.measuring import measuring
+
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+SKEW_IN_MINIATURE = NO_BROADCASTS | {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def history(spark, sensors: int = 200, days: int = 100) -> DataFrame:
+    """One reading of each sensor on each day from 2024-01-01 on."""
+    moment = f"timestamp'2024-01-01' + make_dt_interval(id DIV {sensors})"
+    return spark.range(sensors * days).selectExpr(
+        "id AS line_id",
+        f"concat('S', lpad(id % {sensors}, 3, '0')) AS sensor_id",
+        f"string({moment}) AS event_time",
+        *[f"double(id % 71) AS {name}" for name in ("pm25", "no2", "latitude", "longitude")],
+    )
+
+
+@pytest.fixture(scope="module")
+def large_table(spark, tmp_path_factory) -> ServingTable:
+    table = ServingTable(spark, str(tmp_path_factory.mktemp("serving")))
+    table.load(rows_from(history(spark)).rows)
+    return table
 
 
 def final_plan(result: DataFrame) -> str:
@@ -65,3 +103,120 @@ def test_headers_are_broadcast_only_within_the_limit(
 def test_a_key_lookup_reaches_the_files(spark, awkward_dir):
     found = scan(read_table(spark, awkward_dir, "serving_store"), key_prefix="edge_")
     assert "StringStartsWith(row_key,edge_)" in final_plan(found)
+
+
+def test_lake_lines_are_put_in_order_by_one_scan_and_no_shuffle(spark, tmp_path, use_settings):
+    use_settings(NO_BROADCASTS | {"spark.sql.files.maxPartitionBytes": "5000"})
+    lines = '{"sensor_id":"A","event_time":"2024-01-05"}\n' * 500
+    folder = write_files(tmp_path / "lake", {"part-0": lines, "part-1": lines})
+    with measuring(spark) as work:
+        rows_from_lake(read_lake_parts(spark, folder), str(tmp_path))
+    assert (work.rows_read, work.rows_shuffled) == (1000, 0)
+
+
+@pytest.mark.parametrize("lookups", [point_lookups, range_scans, as_of_lookups])
+def test_lookups_shuffle_only_the_sensors_asked_for(spark, large_table, use_settings, lookups):
+    use_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    asked = [(1, "S007", datetime(2024, 2, 1), datetime(2024, 2, 2))]
+    requests = frame(spark, TABLE_SCHEMAS["serving_requests"], asked)
+    with measuring(spark) as work:
+        [answer] = lookups(requests, large_table.read()).collect()
+    assert answer.row_key == "S007_20240201T000000"
+    assert work.rows_shuffled < 500
+
+
+def test_a_small_load_and_the_scan_after_it_leave_the_snapshot_unshuffled(spark, large_table):
+    one_row = rows_from(history(spark, 1, 1).withColumn("pm25", F.lit("new"))).rows
+    with measuring(spark) as work:
+        large_table.load(one_row)
+        first, second = scan(large_table.read(), 2).collect()
+    assert (first.pm25, second.row_key) == ("new", "S000_20240102T000000")
+    assert work.rows_shuffled < 20
+
+
+def test_an_alert_batch_shuffles_only_its_own_sensors(spark, tmp_path, use_settings):
+    use_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    readings = history(spark, days=20).selectExpr(
+        "timestamp(event_time) AS broker_ts",
+        "'trial' AS topic",
+        "0 AS partition_no",
+        "line_id AS offset_no",
+        "sensor_id",
+        "pm25",
+        "timestamp(event_time) AS event_ts",
+    )
+    book = AlertBook(spark, str(tmp_path))
+    book.add(readings.where("offset_no <> 1000"))
+    with measuring(spark) as work:
+        book.add(readings.where("offset_no = 1000"))
+    assert work.rows_shuffled < 100
+
+
+def test_runs_shuffle_their_readings_once(spark):
+    events = history(spark).withColumnRenamed("line_id", "event_seq").withColumn("pm25", F.lit(50))
+    with measuring(spark) as work:
+        assert len(episodes(events, max_gap_seconds=10**6).collect()) == 200
+    assert 20_000 <= work.rows_shuffled < 22_000
+
+
+def test_a_snapshot_pushes_its_cut_off_to_the_payloads_scan(spark, awkward_dir, use_settings):
+    use_settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = final_plan(ingestion.topic_snapshot(spark, awkward_dir))
+    assert plan.count("FileScan") == 1
+    assert "LessThan(broker_ts" in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        live.keep_kpis,
+        live.keep_map_points,
+        event_time.keep_hourly_windows,
+        event_time.keep_sliding_days,
+        event_time.keep_sessions,
+    ],
+)
+def test_no_payload_is_sent_through_python(spark, awkward_dir, tmp_path, monkeypatch, job):
+    handed_over = []
+
+    def note(rows: DataFrame) -> DataFrame:
+        handed_over.extend(rows.columns)
+        return rows
+
+    monkeypatch.setattr(f"{job.__module__}.first_deliveries", note)
+    monkeypatch.setattr(Consumer, "run", lambda *_, **__: None)
+    topic = FolderTopic(table_path(awkward_dir, "topic_messages"))
+    job(Consumer(spark, topic, str(tmp_path)), str(tmp_path))
+    assert "offset_no" in handed_over
+    assert not {"msg_value", "raw_value"} & set(handed_over)
+
+
+def test_a_hot_key_in_a_join_is_split_over_tasks(spark, large_table, tmp_path, use_settings):
+    use_settings(SKEW_IN_MINIATURE)
+    crowded = spark.range(30_000, numPartitions=8).selectExpr(
+        "id AS request_id",
+        "id AS event_seq",
+        "if(id % 2 = 0, 'S007', string(id)) AS sensor_id",
+        "'2024-02-01' AS event_time",
+        "timestamp'2024-02-01' AS from_ts",
+        "rand(1) AS pm25",
+        "id AS line_id",
+        "id % 2 * id AS file_id",
+        "md5(string(id)) AS line_text",
+    )
+    joins = [
+        point_lookups(crowded, large_table.read()),
+        as_of_lookups(crowded, large_table.read()),
+        trailing_means(crowded),
+        bind_exports(crowded.select("file_id", "line_id", "line_text"), str(tmp_path)),
+    ]
+    assert ["skew=true" in final_plan(joined) for joined in joins] == [True] * len(joins)
+
+
+def test_the_links_of_a_hub_never_meet_in_one_task(spark, use_settings):
+    use_settings(SKEW_IN_MINIATURE)
+    star = spark.range(1, 40_000, numPartitions=8).selectExpr("0L AS a", "id AS b")
+    with measuring(spark) as work:
+        sizes = connected_components(star).groupBy("component").count().collect()
+    assert [size for _, size in sizes] == [40_000]
+    assert work.most_rows_in_a_task < 30_000
