@@ -61,8 +61,8 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in _REQUIRED.items():
         spark.conf.set(key, value)
     cores = str(spark.sparkContext.defaultParallelism)
-    # Left unset, the way files are split follows the number of live executors, and line numbers
-    # rely on two scans of the same files being split alike.
+    # Left unset, the way files are split follows the number of live executors, and counted line
+    # numbers and headers rely on two scans of the same files being split alike.
     preferred = {**_PREFERRED, "spark.sql.files.minPartitionNum": cores}
     if runs_locally(spark):
         preferred |= {**_PREFERRED_LOCALLY, "spark.sql.shuffle.partitions": cores}
