@@ -2,8 +2,8 @@
 
 Documents and items are cut into windows of :mod:`airshed.llm.templates` tokens and joined on the
 windows' hashes. Windows that match at the same shift form an alignment. It counts only if its slots
-are consistent: each name or unit of the item stands for exactly one in the document, and the other
-way round. Numbers are free, since two equal numbers of a question can be changed apart.
+are consistent: each name or unit of the item stands for exactly one in the document, and vice
+versa. Numbers are free, since two equal numbers of a question can be changed apart.
 
 A Bloom filter of the benchmark's windows keeps nearly all document windows out of the join. Its
 size is fixed; a huge benchmark only makes it let more through.

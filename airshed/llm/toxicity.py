@@ -45,7 +45,7 @@ class SeverityModel:
     def severity(self, text: Column | str) -> Column:
         """A text's expected severity, its chance of a grade above 0, and its median grade."""
 
-        def judge(texts: pa.Array) -> pa.Array:
+        def rate(texts: pa.Array) -> pa.Array:
             chances = self.probabilities(texts)
             median = np.argmax(np.cumsum(chances, axis=1) > 0.5, axis=1)
             fields = {
@@ -55,7 +55,7 @@ class SeverityModel:
             }
             return pa.record_batch(fields).to_struct_array()
 
-        return map_text(text, judge, _SEVERITY_TYPE)
+        return map_text(text, rate, _SEVERITY_TYPE)
 
 
 def fit_severity_model(
