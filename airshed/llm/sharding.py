@@ -49,7 +49,7 @@ def assign_shards(
     if not dimensions:
         raise ValueError("Name at least one metadata column to split along.")
     rows = stored(_measure(docs, dimensions), "shard-rows")
-    extent = rows.agg(F.count("*").alias("row_count"), *_extent("place", len(dimensions))).first()
+    extent = rows.agg(F.count("*").alias("rows"), *_extent("place", len(dimensions))).first()
     total = extent.total or 1
     shards = shards or -(-total // target_bytes)
     points = stored(_with_keys(rows, extent.lows, extent.highs, total / shards), "shard-points")
@@ -65,7 +65,7 @@ def assign_shards(
         leaves = lefts | {node + left: leaves[node] - left for node, left in lefts.items()}
 
     manifest = points.drop("keys")
-    numbered = numbered_within(manifest, "shard", ["doc_id", "text_crc32"], "slot", extent.row_count)
+    numbered = numbered_within(manifest, "shard", ["doc_id", "text_crc32"], "slot", extent.rows)
     return numbered.select(*manifest.columns, "slot")
 
 
@@ -107,18 +107,24 @@ def _extent(vector: str, axes: int) -> list[Column]:
 
 def _with_keys(rows: DataFrame, lows: list, highs: list, target_bytes: float) -> DataFrame:
     """Give each row an integer key per dimension. Equal texts get equal keys if they are few."""
-    groups = rows.groupBy("group").agg(F.sum("size").alias("bytes"), F.min("place").alias("place"))
+    groups = (
+        rows.groupBy("group")
+        .agg(F.sum("size").alias("bytes"), F.min("place").alias("shared"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
+    )
+    place = F.coalesce("shared", "place")
     stays_whole = F.col("bytes") <= _LARGEST_WHOLE_GROUP * target_bytes
     tie = F.when(stays_whole, F.col("group")).otherwise(F.xxhash64("group", "doc_id"))
 
     def key(axis: int) -> Column:
         span = highs[axis] - lows[axis] if highs[axis] != lows[axis] else 1.0
-        share = (F.col("place")[axis] - F.lit(lows[axis])) / span
+        share = (place[axis] - F.lit(lows[axis])) / span
         coordinate = F.floor(share * ((1 << _COORDINATE_BITS) - 1))
         return F.shiftleft(coordinate, _TIE_BITS) + F.shiftrightunsigned(tie, 64 - _TIE_BITS)
 
     keys = F.array(*map(key, range(len(lows)))).alias("keys")
-    return rows.drop("place").join(groups, "group").select("doc_id", "size", "text_crc32", keys)
+    placed = rows.join(broadcast_if_small(groups), "group", "left")
+    return placed.select("doc_id", "size", "text_crc32", keys)
 
 
 def _split_nodes(points: DataFrame, leaves: dict[int, int], axes: int) -> _ByNode:
@@ -131,7 +137,7 @@ def _split_nodes(points: DataFrame, leaves: dict[int, int], axes: int) -> _ByNod
         if node in leaves:
             axis = max(range(axes), key=lambda axis: highs[axis] - lows[axis])
             wanted = total * (leaves[node] // 2) // leaves[node]
-            searches[node] = {"axis": axis, "low": lows[axis], "high": highs[axis], "wanted": wanted}
+            searches[node] = dict(axis=axis, low=lows[axis], high=highs[axis], wanted=wanted)
 
     splits = {}
     while searches:
@@ -142,7 +148,7 @@ def _split_nodes(points: DataFrame, leaves: dict[int, int], axes: int) -> _ByNod
                 searches[node] = search | {"low": low, "high": high, "wanted": wanted}
             else:
                 cut = low if 2 * wanted >= weight else low - 1
-                splits[node] = {"axis": search["axis"], "cut": cut, "left_leaves": leaves[node] // 2}
+                splits[node] = dict(axis=search["axis"], cut=cut, left_leaves=leaves[node] // 2)
     return splits
 
 
