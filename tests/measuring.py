@@ -27,7 +27,8 @@ def measuring(spark: SparkSession) -> Iterator[Work]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
-    for stage in {stage for job in jobs for stage in job.stageIds}:
+    # In a long session, stages that were skipped are soon forgotten. They did no work.
+    for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
         figures = store.lastStageAttempt(stage)
         work.rows_read += figures.inputRecords()
         work.rows_shuffled += figures.shuffleWriteRecords()
