@@ -19,6 +19,9 @@ from airshed.llm.corpus import whole_text
 Columns = dict[str, pa.Array | np.ndarray | list]
 
 SLICE_BYTES = 1 << 20
+
+_BATCH_BYTES = 5 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LEAST_ROW_BYTES = 256
 _VARIABLE_WIDTH = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 
@@ -37,7 +40,7 @@ def map_partitions(
         for columns in work(parts):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
-    _expose_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -58,7 +61,7 @@ def map_text(text: Column | str, work: Callable[[pa.Array], pa.Array], result_ty
         parts = slices(pa.record_batch({"text": texts}), SLICE_BYTES)
         return pa.concat_arrays([work(part["text"]) for part in parts])
 
-    _expose_library(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     return F.arrow_udf(run, result_type)(whole_text(text))
 
 
@@ -97,11 +100,13 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, pa.array(matrix.ravel()))
 
 
-def _expose_library(spark: SparkSession) -> None:
-    """Let Python workers on this machine import the library from a checkout, as this process does.
+def _prepare_workers(spark: SparkSession) -> None:
+    """Keep batches of long texts small, and let workers import the library from a checkout.
 
-    Other machines get it in the usual ways: installed, or through ``--py-files``.
+    Workers on other machines get it in the usual ways: installed, or through ``--py-files``.
     """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
     root = str(Path(airshed.__file__).resolve().parent.parent)
     environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]

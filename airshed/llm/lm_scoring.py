@@ -36,7 +36,7 @@ from airshed.llm.words import owners
 # Windows are sorted this many at a time, each with its text's number in the low bits.
 _SORTED_AT_ONCE = 6 << 20
 _ROW_BITS = 16
-_SLICE_BYTES = 5 << 20
+_SLICE_BYTES = 6 << 20
 
 _SLOTS_PER_WINDOW = 32
 _WINDOWS_PER_STREAM = 200_000

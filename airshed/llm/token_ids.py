@@ -4,9 +4,10 @@ import os
 import re
 import string
 from collections.abc import Callable, Iterable
-from functools import lru_cache
+from functools import lru_cache, partial
 from operator import attrgetter
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,7 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._ids_of = partial(_plain_ids, self._tokenizer)
         word_by_word = [token for word in _PROBE.split() for token in self._ids_of(word)]
         self._drops_white_space = word_by_word == self._ids_of(_PROBE)
         self._append_word = self._word_appender()
@@ -89,9 +91,6 @@ class WordTokenizer:
         ids = self._ids[np.repeat(firsts - bounds[:-1], counts) + np.arange(bounds[-1])]
         return ids, bounds[text_bounds]
 
-    def _ids_of(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
     def _forget(self, slots: int) -> None:
         self._hashes, self._spans = np.zeros(slots, np.uint64), np.zeros((slots, 2), np.int32)
         self._ids = np.zeros(0, ID_TYPE)
@@ -130,14 +129,15 @@ class WordTokenizer:
         # No word holds a space, which only keeps the classes from being empty.
         split = re.compile(f"([ {letters}]+)([ {signs}]{{0,8}})").fullmatch
         spellings, tokenize = str.maketrans(spellings), self._tokenizer.model.tokenize
-        id_of, ending_ids = attrgetter("id"), lru_cache(_REMEMBERED_ENDINGS)(self._ids_of)
+        id_of, ids_of = attrgetter("id"), self._ids_of
+        ending_ids = lru_cache(_REMEMBERED_ENDINGS)(ids_of)
 
         def append(word: str, ids: list[int]) -> None:
             if parts := split(word):
                 ids += map(id_of, tokenize(parts[1].translate(spellings)))
                 ids += ending_ids(parts[2])
             else:
-                ids += self._ids_of(word)
+                ids += ids_of(word)
 
         return append
 
@@ -168,6 +168,10 @@ class WordTokenizer:
         ]
 
 
+def _plain_ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def _encoded(texts: Iterable[str], append: _Appender) -> tuple[np.ndarray, np.ndarray]:
     ids, bounds = [], [0]
     for text in texts:
@@ -176,7 +180,11 @@ def _encoded(texts: Iterable[str], append: _Appender) -> tuple[np.ndarray, np.nd
     return np.fromiter(ids, ID_TYPE, len(ids)), np.array(bounds)
 
 
-@lru_cache(maxsize=1)
+_IN_USE: WeakKeyDictionary[Broadcast, WordTokenizer] = WeakKeyDictionary()
+
+
 def _worker_tokenizer(definition: Broadcast) -> WordTokenizer:
-    """One tokenizer per worker and job, so that the words it has seen outlast a task."""
-    return WordTokenizer(definition.value)
+    """One tokenizer per worker and job: its words outlast a task, and go when the job moves on."""
+    if definition not in _IN_USE:
+        _IN_USE[definition] = WordTokenizer(definition.value)
+    return _IN_USE[definition]

@@ -157,7 +157,7 @@ def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
     term_mean = F.sum("grades") / F.sum("texts")
     standard_score = (term_mean - mean) / spread * F.sqrt(F.sum("texts"))
     telling = (
-        map_slices(examples, tally, "term bigint, texts bigint, grades double", 4 << 20)
+        map_slices(examples, tally, "term bigint, texts bigint, grades double")
         .groupBy("term")
         .agg(term_mean.alias("mean"), standard_score.alias("score"))
         .where(F.col("mean") >= _LEAST_GRADE_RATIO * mean)
