@@ -135,7 +135,9 @@ def fit_secret_model(
     return SecretModel(PipelineModel.load(folder), dictionary, prior)
 
 
-def judge_candidates(candidates: DataFrame, model: SecretModel, keep_from: float = 0.5) -> DataFrame:
+def judge_candidates(
+    candidates: DataFrame, model: SecretModel, keep_from: float = 0.5
+) -> DataFrame:
     """Add ``secret_probability``, and ``is_secret`` where it is ``keep_from`` or more."""
     if model.forest:
         featured = candidates.withColumns(_measures(model.dictionary) | _word_lists())
@@ -148,7 +150,7 @@ def judge_candidates(candidates: DataFrame, model: SecretModel, keep_from: float
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel, path_column: str = "path") -> DataFrame:
-    """The candidates that the forest keeps. Each shows only its first characters, as ``preview``."""
+    """The candidates that the forest keeps, each with only a ``preview`` of its value."""
     judged = judge_candidates(find_candidates(docs, path_column), model)
     preview = F.left("value", F.lit(4)).alias("preview")
     return judged.where("is_secret").select(
