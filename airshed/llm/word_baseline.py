@@ -72,12 +72,8 @@ def score_by_frequency(
     The score adds ``log10((count + 1) / (tokens + distinct + 1))`` over a text's tokens. It does
     not depend on how many words are broadcast.
     """
-    frequent = (
-        vocabulary.counts.where(F.octet_length("word") <= _BROADCAST_WORD_BYTES)
-        .orderBy(F.desc("count"), "word")
-        .limit(broadcast_words)
-    )
-    shared = docs.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
+    frequent = _most_frequent(vocabulary.counts, broadcast_words).toArrow().combine_chunks()
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def score_frequent(batch: pa.RecordBatch) -> Columns:
         tokens = tokens_of(batch["text"])
@@ -113,3 +109,18 @@ def score_by_frequency(
             (F.sum("log_counts") - F.sum("n_tokens") * log_mass).alias("base_score"),
         )
     )
+
+
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` short words, from the top of a histogram of their counts.
+
+    A top list would have every task send that many words to one place.
+    """
+    short = counts.where(F.octet_length("word") <= _BROADCAST_WORD_BYTES)
+    level = F.floor(8 * F.log2("count"))
+    taken = 0
+    for number, words in sorted(short.groupBy(level).count().collect(), reverse=True):
+        taken += words
+        if taken > limit:
+            return short.where(level > number)
+    return short
