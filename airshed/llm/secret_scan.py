@@ -15,8 +15,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.llm.corpus import whole_text
+from airshed.llm.corpus import stored, whole_text
 from airshed.operators.frames import column_named, with_columns_once
+from airshed.operators.sampling import exact_sample
 from airshed.workspace import checkpointed_with_totals, new_folder
 
 # A candidate is the value of an assignment, or a long token with both a digit and a letter.
@@ -100,18 +101,12 @@ def fit_secret_model(
 ) -> SecretModel:
     """Fit the forest to candidates that were labelled in a boolean column ``is_secret``.
 
-    At most ``max_examples`` findings take part, chosen by a hash. Findings without a label are
-    skipped, and null texts are empty. If only one label occurs, every candidate gets it; with no
-    findings at all, every candidate counts as a secret.
+    At most ``max_examples`` findings take part, chosen by a hash. A repeated finding counts once,
+    so it cannot crowd out the others. Findings without a label are skipped, and null texts are
+    empty. If only one label occurs, every candidate gets it; with no findings at all, every
+    candidate counts as a secret.
     """
-    examples = (
-        findings.select(*_FINDING_TEXTS, F.col("is_secret").cast("double").alias("label"))
-        .where(F.col("label").isNotNull())
-        .fillna("")
-        .orderBy(F.xxhash64(*_FINDING_TEXTS, "label"))
-        .limit(max_examples)
-    )
-    measures = _measures(dictionary)
+    examples, measures = _examples(findings, max_examples), _measures(dictionary)
     examples, totals = checkpointed_with_totals(
         examples.withColumns(measures | _word_lists()), share=F.avg("label")
     )
@@ -158,6 +153,19 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path_column: str = "path")
     )
 
 
+def _examples(findings: DataFrame, limit: int) -> DataFrame:
+    distinct = (
+        findings.select(*_FINDING_TEXTS, F.col("is_secret").cast("double").alias("label"))
+        .where(F.col("label").isNotNull())
+        .fillna("")
+        .distinct()
+        .withColumn("finding", F.xxhash64(*_FINDING_TEXTS, "label"))
+    )
+    sample = exact_sample(stored(distinct, "findings"), "finding", limit, seed=1)
+    # Trees draw their rows by partition and place, so a fixed layout makes the forest repeatable.
+    return sample.repartition(1).sortWithinPartitions("finding").drop("finding")
+
+
 def _measures(dictionary: list[str]) -> dict[str, Column]:
     length = F.length("value")
 

@@ -96,6 +96,12 @@ def test_one_label_gives_a_constant_and_nulls_are_skipped(spark):
     assert (constant.forest, constant.prior) == (None, 0.0)
 
 
+def test_a_much_repeated_finding_counts_once(spark):
+    distinct = [(f"a1b2c3d4e5f6g7h{number}", "", "", "", number > 0) for number in range(4)]
+    findings = frame(spark, FINDING, distinct + distinct[:1] * 500)
+    assert fit_secret_model(findings, [], max_examples=4, trees=1, depth=1).prior == 0.75
+
+
 def test_dictionary_lists_the_most_frequent_words(spark):
     docs = documents(spark, [(1, "beta alpha beta, a1beta of gamma"), (2, None), (3, "gamma")])
     assert common_words(docs, 2) == ["beta", "gamma"]
