@@ -6,7 +6,8 @@ are consistent: each name or unit of the item stands for exactly one in the docu
 versa. Numbers are free, since two equal numbers of a question can be changed apart.
 
 A Bloom filter of the benchmark's windows keeps nearly all document windows out of the join. Its
-size is fixed; a huge benchmark only makes it let more through.
+size is fixed; a huge benchmark only makes it let more through. A text then meets only the items for
+which enough of its tokens got through, so a stock phrase of many items and texts pairs none of them.
 """
 
 from collections.abc import Callable
@@ -27,7 +28,8 @@ LEAK_TOKENS = 13
 _FILTER_WORDS = 1 << 20
 _FILTER_SHIFTS = (32, 38, 44)
 _WINDOW_SCHEMA = (
-    "doc_id bigint, is_template boolean, hash bigint, position int, tokens int, slots array<bigint>"
+    "doc_id bigint, text_hash bigint, tokens int, tokens_in_windows int, "
+    "is_template boolean, hash bigint, position int, slots array<bigint>"
 )
 
 
@@ -40,32 +42,38 @@ def find_leaks(
     """Each ``doc_id`` and ``item_id`` with a leak, its ``matched_tokens``, and ``is_verbatim``.
 
     An item has leaked if consistent alignments cover ``leak_tokens`` of its tokens, or all of a
-    shorter item. Case and punctuation do not matter, and most of a window's tokens must be
-    literals. Texts shorter than a window, null or empty ones too, match nothing; very long ones are
-    searched to their end. Rows that share an id, null included, are judged together, so repeated
-    rows change nothing. Other columns are ignored, and an empty table on either side gives no rows.
+    shorter item, and span as many of the text's. Case and punctuation do not matter, and most of a
+    window's tokens must be literals. Texts shorter than a window, null or empty ones too, match
+    nothing; very long ones are searched to their end. An id, null included, has the leaks of each
+    of its texts, so repeated rows change nothing. Other columns are ignored, and an empty table on
+    either side gives no rows.
     """
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text")
-    wanted = stored(_windows(items, window_tokens), "benchmark-windows")
-    seen = _windows(docs, window_tokens, _bloom_filter(wanted)).drop("tokens")
+    needed = F.least("tokens", F.lit(leak_tokens))
+    wanted = stored(_windows(items, window_tokens).withColumn("needed", needed), "item-windows")
+    seen = _for_each_need(_windows(docs, window_tokens, _bloom_filter(wanted)), wanted)
     renamed = {"doc_id": "item_id", "position": "item_position", "slots": "item_slots"}
+    keys = ["is_template", "hash", "needed"]
 
+    pair = ["doc_id", "text_hash", "item_id", "is_template", "needed"]
     covered = F.sequence("item_position", F.col("item_position") + window_tokens - 1)
     alignments = (
-        seen.join(wanted.withColumnsRenamed(renamed), ["is_template", "hash"])
-        .groupBy("doc_id", "item_id", "is_template", F.col("position") - F.col("item_position"))
+        seen.join(wanted.select(*keys, *renamed).withColumnsRenamed(renamed), keys)
+        .groupBy(*pair, F.col("position") - F.col("item_position"))
         .agg(
             _union(covered).alias("covered"),
             _union(F.arrays_zip("item_slots", "slots")).alias("bindings"),
-            F.min("tokens").alias("tokens"),
+            F.min("position").alias("start"),
+            (F.max("position") + window_tokens).alias("end"),
         )
     )
-    matched = F.size(_union(F.col("covered")))
+    # A phrase that an item repeats covers it twice over, though the text may say it only once.
+    matched = F.least(F.size(_union(F.col("covered"))), F.max("end") - F.min("start"))
     return (
         alignments.where(_is_one_to_one("bindings", "item_slots", "slots"))
-        .groupBy("doc_id", "item_id", "is_template")
-        .agg(matched.alias("matched"), F.min("tokens").alias("tokens"))
-        .where(F.col("matched") >= F.least("tokens", F.lit(leak_tokens)))
+        .groupBy(*pair)
+        .agg(matched.alias("matched"))
+        .where(F.col("matched") >= F.col("needed"))
         .groupBy("doc_id", "item_id")
         .agg(
             F.max("matched").alias("matched_tokens"),
@@ -123,13 +131,16 @@ def _windows(
         row = np.searchsorted(tokens.bounds, firsts, side="right") - 1
         members = firsts[:, None] + np.arange(width)
         is_bound = np.isin(tokens.kinds[members], [templates.NAME, templates.UNIT])
+        newly_covered = np.minimum(np.diff(firsts, prepend=-width), width)
         return pa.table(
             {
                 "doc_id": batch["doc_id"].take(row),
+                "text_hash": batch["text_hash"].take(row),
+                "tokens": np.diff(tokens.bounds)[row],
+                "tokens_in_windows": np.bincount(row, newly_covered).astype(np.int32)[row],
                 "is_template": np.full(len(row), is_template),
                 "hash": hashes.view(np.int64),
                 "position": firsts - tokens.bounds[row],
-                "tokens": np.diff(tokens.bounds)[row],
                 "slots": as_lists(tokens.values[members].view(np.int64) * is_bound),
             }
         )
@@ -140,7 +151,18 @@ def _windows(
         both = pa.concat_tables([verbatim, of_view(batch, templates.template(words), True)])
         return {name: both[name].combine_chunks() for name in both.column_names}
 
-    return map_slices(texts_of(docs), cut, _WINDOW_SCHEMA)
+    texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
+    return map_slices(texts, cut, _WINDOW_SCHEMA)
+
+
+def _for_each_need(seen: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each window once for every number of tokens that is ``needed`` and that its text can match.
+
+    Those numbers lie between the width of a window and the length of a leak, so they are few.
+    """
+    needs = [row.needed for row in wanted.select("needed").distinct().collect()]
+    met = F.filter(F.lit(needs).cast("array<int>"), lambda need: need <= F.col("tokens_in_windows"))
+    return seen.withColumn("needed", F.explode(met))
 
 
 def _bloom_filter(wanted: DataFrame) -> Callable[[np.ndarray], np.ndarray]:

@@ -13,6 +13,7 @@ from airshed.llm.words import letters_and_digits, split_words
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns
+from tests.measuring import measuring
 
 QUESTION = (
     "{0} walks {2} {4} to school and {1} walks {3} {4} to the park. "
@@ -80,6 +81,25 @@ def test_odd_rows_stay_and_a_leak_at_the_end_of_a_long_text_goes(spark, odd_docs
     assert_same_rows(flag_contaminated(odd_docs, benchmark), flags)
 
 
+def test_a_phrase_is_no_leak_though_the_item_repeats_it_or_two_texts_share_an_id(spark):
+    phrase, other = prose(9, "phrase"), prose(9, "other")
+    item = f"{phrase} or {phrase} or {other}"
+    docs = documents(spark, [(1, phrase), (2, phrase), (2, other), (3, item)])
+    items = frame(spark, "item_id bigint, text string", [(1, item)])
+    assert_same_rows(find_leaks(docs, items), [(3, 1, 29, True)])
+
+
+def test_a_stock_phrase_pairs_no_text_with_any_item(spark):
+    phrase = "which of the following statements is the most accurate answer"
+    items = [(n, f"{phrase} question{n} {prose(8, n)}") for n in range(300)]
+    texts = [(n, f"{phrase} remark{n} {prose(8, n + 300)}") for n in range(300)]
+    texts.append((300, items[7][1]))
+    with measuring(spark) as work:
+        questions = frame(spark, "item_id bigint, text string", items)
+        assert_same_rows(find_leaks(documents(spark, texts), questions), [(300, 7, 19, True)])
+    assert work.rows_shuffled < 15_000
+
+
 def test_a_null_id_does_not_hide_a_leak(spark, benchmark):
     docs = documents(spark, [(None, ITEM), (1, "clean")])
     assert_same_rows(drop_contaminated(docs, benchmark), [(1, "clean")])
