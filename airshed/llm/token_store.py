@@ -31,6 +31,7 @@ _BLOCK_SCHEMA = (
 _SEGMENT_SCHEMA = "segment int, segment_start bigint"
 _DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _SEGMENTS_PER_GROUP = 1024
+_BORDER_CHARACTERS = 64
 
 # A row is megabytes, and Parquet readers and writers each hold a whole row group.
 _BLOCK_LAYOUT = {
@@ -69,8 +70,9 @@ def write_token_store(
             }
             written += len(ids)
 
-    ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    blocks = map_partitions(ordered, code, _BLOCK_SCHEMA)
+    # Borders between tasks may fall within one id, so that a much used id, such as null, is split.
+    ranged = texts_of(docs).repartitionByRange("doc_id", F.left("text", F.lit(_BORDER_CHARACTERS)))
+    blocks = map_partitions(ranged.sortWithinPartitions("doc_id", "text"), code, _BLOCK_SCHEMA)
     blocks.write.options(**_BLOCK_LAYOUT).parquet(f"{folder}/blocks")
     _segment_starts(_read_blocks(spark, folder)).write.parquet(f"{folder}/segments")
 

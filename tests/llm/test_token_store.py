@@ -10,7 +10,7 @@ from airshed.llm.range_coder import ID_LIMIT, decode_block, encode_block
 from airshed.llm.token_store import read_token_store, write_token_store
 from airshed.operators.frames import BROADCAST_LIMIT_SETTING
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.texts import ODD_ROWS
+from tests.llm.texts import ODD_ROWS, documents, prose
 
 CHANCE = np.random.default_rng(1)
 BLOCKS = {
@@ -84,6 +84,16 @@ def test_odd_rows_round_trip_in_blocks_that_decode_alone(
     assert b"".join(decoded) == b"".join(row[3] for row in expected)
 
 
+def test_rows_of_one_id_are_spread_over_tasks_and_stay_in_order(
+    spark, tokenizer_file, ids_of, tmp_path, use_settings
+):
+    use_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(None, prose(30, number)) for number in range(200)]
+    write_token_store(documents(spark, rows), str(tmp_path), tokenizer_file, END_ID)
+    assert spark.read.parquet(f"{tmp_path}/segments").count() > 4
+    assert_same_rows(read_token_store(spark, str(tmp_path)), list(stored_form(rows, ids_of)))
+
+
 def test_no_documents_give_an_empty_store(spark, no_docs, tokenizer_file, tmp_path):
     write_token_store(no_docs, str(tmp_path), tokenizer_file, END_ID)
     assert read_token_store(spark, str(tmp_path)).count() == 0
