@@ -1,6 +1,6 @@
 """Logistic context mixing (Mahoney, 2005): the probability of a byte, one bit at a time.
 
-Each order hashes the last few bytes and the bits so far to a slot that counts zeros and ones. The
+Each order counts the zeros and ones that followed the last few bytes and the bits so far. The
 orders' log-odds are mixed by a set of weights that a gate picks, and an adaptive probability map
 refines the result. Weights and map learn online: they predict a batch, and then update on it.
 
@@ -8,18 +8,17 @@ A *window* is a byte with the bytes before it, as one little-endian integer whos
 one to predict. Equal windows get equal predictions, so callers hand in each only once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 
 from airshed.llm.ordinal import sigmoid
-from airshed.llm.words import GOLDEN, mix
+from airshed.llm.words import bounds_of
 
 CONTEXT_BYTES = 5
 ORDERS = CONTEXT_BYTES + 1
-COUNT_CEILING = 0xFFFF
 
 _PRIOR = np.float32(0.2)
 _LOG_ODDS_LIMIT = 12
@@ -42,6 +41,35 @@ class _Prediction(NamedTuple):
     map_shares: np.ndarray
 
 
+class BitCounts:
+    """One order's exact counts of the zeros and ones after each context.
+
+    Contexts are sorted with their next byte. Bytes that begin with the same bits then lie side by
+    side, so each count is a difference of running totals and no two contexts share one.
+    """
+
+    def __init__(self, order: int, windows: np.ndarray, counts: np.ndarray):
+        self._order = order
+        self._keys, places = np.unique(self._keys_of(windows), return_inverse=True)
+        self._totals = bounds_of(np.bincount(places, counts))
+
+    def look_up(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The zeros and ones seen in place of all first bits, then all second bits and so on."""
+        keys, places = np.unique(self._keys_of(windows), return_inverse=True)
+        open_bits = np.arange(8, -1, -1)
+        lowest = keys[:, None] >> open_bits << open_bits
+        ends = np.stack([lowest, lowest + (1 << open_bits)], axis=-1)
+        totals = self._totals[np.searchsorted(self._keys, ends)]
+        alike = totals[..., 1] - totals[..., 0]
+        either, same = alike[:, :-1], alike[:, 1:]
+        ones = np.where(keys[:, None] >> open_bits[1:] & 1, same, either - same)
+        return (either - ones)[places].T.ravel(), ones[places].T.ravel()
+
+    def _keys_of(self, windows: np.ndarray) -> np.ndarray:
+        before = windows & (1 << 8 * CONTEXT_BYTES) - 1
+        return before >> 8 * (CONTEXT_BYTES - self._order) << 8 | windows >> 8 * CONTEXT_BYTES
+
+
 @dataclass
 class Mixer:
     """Mixing weights by order and gate, and the tallies of the probability map."""
@@ -61,7 +89,7 @@ class Mixer:
         weighted, uses, tallies = np.split(sums, [ORDERS * _GATES, (ORDERS + 1) * _GATES])
         return cls(weighted.reshape(ORDERS, _GATES) / uses, uses, *np.split(tallies, 2))
 
-    def learn(self, table: np.ndarray, windows: np.ndarray, counts: np.ndarray) -> None:
+    def learn(self, table: Sequence[BitCounts], windows: np.ndarray, counts: np.ndarray) -> None:
         """Learn online from windows that occur ``counts`` times and are counted in ``table``.
 
         Each bit is predicted without its own count. Otherwise the highest order would never be
@@ -70,7 +98,7 @@ class Mixer:
         squared_slopes = np.ones_like(self.weights)
         for part in _parts(len(windows), _WINDOWS_PER_UPDATE):
             bits, nodes = _bits_and_nodes(windows[part])
-            zeros, ones = _look_up(table, windows[part], nodes)
+            zeros, ones = _look_up(table, windows[part])
             seen = self._predict(np.maximum(zeros - ~bits, 0), np.maximum(ones - bits, 0), nodes)
             times = np.tile(counts[part], 8).astype(float)
 
@@ -83,14 +111,14 @@ class Mixer:
                 np.add.at(self.map_ones, seen.map_points + above, shares * times * bits)
                 np.add.at(self.map_bits, seen.map_points + above, shares * times)
 
-    def cost(self, table: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    def cost(self, table: Sequence[BitCounts], windows: np.ndarray) -> np.ndarray:
         """The bits that each window's last byte costs: minus log2 of its probability."""
         unrefined = np.tile(sigmoid(np.arange(_MAP_POINTS) - _LOG_ODDS_LIMIT), 256)
         curve = (self.map_ones + _MAP_PRIOR * unrefined) / (self.map_bits + _MAP_PRIOR)
         costs = np.empty(len(windows))
         for part in _parts(len(windows), _WINDOWS_AT_ONCE):
             bits, nodes = _bits_and_nodes(windows[part])
-            seen = self._predict(*_look_up(table, windows[part], nodes), nodes)
+            seen = self._predict(*_look_up(table, windows[part]), nodes)
             below, above = curve.take(seen.map_points), curve.take(seen.map_points + 1)
             chance_of_one = (seen.mixed + below + (above - below) * seen.map_shares) / 2
             costs[part] = -np.log2(np.abs(~bits - chance_of_one)).reshape(8, -1).sum(axis=0)
@@ -111,14 +139,6 @@ class Mixer:
         return _Prediction(inputs, gates, mixed, nodes * _MAP_POINTS + point, place - point)
 
 
-def count_bits(tallies: np.ndarray, windows: np.ndarray, counts: np.ndarray) -> None:
-    """Add windows to ``tallies``, which has a row of zeros and ones for each slot."""
-    for part in _parts(len(windows), _WINDOWS_AT_ONCE):
-        bits, nodes = _bits_and_nodes(windows[part])
-        cells = 2 * _slots(windows[part], nodes, len(tallies)) + bits
-        np.add.at(tallies.ravel(), cells.ravel(), np.tile(counts[part], 8 * ORDERS))
-
-
 def _parts(count: int, size: int) -> Iterator[slice]:
     return (slice(first, first + size) for first in range(0, count, size))
 
@@ -130,18 +150,7 @@ def _bits_and_nodes(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (paths & 1).astype(bool), paths >> 1
 
 
-def _slots(windows: np.ndarray, nodes: np.ndarray, table_size: int) -> np.ndarray:
-    """A row of slots for each order. The bits of one byte lie close together, for the cache."""
-    orders = np.arange(ORDERS, dtype=np.uint64)[:, None]
-    before = windows.view(np.uint64) & (1 << 8 * CONTEXT_BYTES) - 1
-    contexts = mix((before >> 8 * (CONTEXT_BYTES - orders)) + orders * GOLDEN).view(np.int64)
-    return (contexts[:, None, :] + nodes.reshape(8, -1)).reshape(ORDERS, -1) & table_size - 1
-
-
-def _look_up(
-    table: np.ndarray, windows: np.ndarray, nodes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The zeros and ones that each order has seen. ``table`` packs both into 32 bits."""
-    packed = table.take(_slots(windows, nodes, len(table)))
-    halves = (packed & COUNT_CEILING, packed >> 16)
-    return tuple(half.view(np.int32).astype(np.float32) for half in halves)
+def _look_up(table: Sequence[BitCounts], windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The zeros and ones that each order has seen, with a row for each order."""
+    zeros, ones = zip(*(order.look_up(windows) for order in table))
+    return np.array(zeros, np.float32), np.array(ones, np.float32)

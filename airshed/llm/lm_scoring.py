@@ -4,11 +4,13 @@ The model of :mod:`airshed.llm.context_mixing` reads a text as the bytes of its
 followed by a space, and a line break for the end. Every training byte takes part:
 
 1. All windows of bytes are counted exactly, in a table that grows with the corpus.
-2. Their bits are summed into the predictors' hashed slots.
-3. The windows are dealt into streams. A mixer learns each online, and the mixers are averaged.
+2. The windows are dealt into blocks by a hash of the last three bytes of their context, so a block
+   holds all that orders 3 to 5 know of its contexts. A larger corpus has more blocks. The counts of
+   orders 0 to 2 are bounded by the alphabet, and every block gets them whole.
+3. A mixer learns each block online, and the mixers are averaged.
 
-The finished model is broadcast and no longer changes, so a score depends neither on how the corpus
-is partitioned nor on the documents around it.
+The finished model no longer changes, so a score depends neither on how the corpus is partitioned
+nor on the documents around it.
 """
 
 import math
@@ -18,52 +20,62 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airshed.llm.batches import Columns, flat_bytes, map_partitions, map_slices
-from airshed.llm.context_mixing import CONTEXT_BYTES, COUNT_CEILING, Mixer, count_bits
+from airshed.llm.context_mixing import CONTEXT_BYTES, ORDERS, BitCounts, Mixer
 from airshed.llm.corpus import stored, texts_of
 from airshed.llm.word_baseline import (
     ROW_KEY,
     count_words,
     keyed_texts,
+    most_frequent,
     score_by_frequency,
     tokens_of,
 )
-from airshed.llm.words import owners
+from airshed.llm.words import bounds_of, owners
 
 # Windows are sorted this many at a time, each with its text's number in the low bits.
 _SORTED_AT_ONCE = 6 << 20
 _ROW_BITS = 16
 _SLICE_BYTES = 6 << 20
 
-_SLOTS_PER_WINDOW = 32
-_WINDOWS_PER_STREAM = 200_000
+_BLOCK_ORDER = 3
+_WINDOWS_PER_BLOCK = 200_000
+_PARTIAL_SCHEMA = (
+    "row bigint, doc_id bigint, text_crc32 bigint, bits double, bytes bigint, "
+    "other_windows array<bigint>"
+)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The predictors' table of bit counts, and the mixer that combines them."""
+    """Each training ``window`` with its ``count``, the low orders' sums of those, and the mixer."""
 
-    table: np.ndarray
+    windows: DataFrame
+    blocks: int
+    low_orders: Broadcast
     mixer: Mixer
 
-    def bits_and_bytes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """What each text costs, and how many bytes that codes."""
-        bits, sizes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-        for windows, counts, rows in _distinct_windows(texts):
-            costs = self.mixer.cost(self.table, windows)
-            np.add.at(bits, rows, np.repeat(costs, counts))
-            np.add.at(sizes, rows, 1)
-        return bits, sizes
+    def costs(self, windows: DataFrame) -> DataFrame:
+        """Each distinct ``window``, seen in training or not, with the ``bits`` of its last byte."""
+        low_orders, mixer = self.low_orders, self.mixer
+
+        def cost(wanted: pa.Table, block: pa.Table) -> pa.Table:
+            bits = mixer.cost(_table_of(block, low_orders), wanted["window"].to_numpy())
+            return pa.table({"window": wanted["window"], "bits": bits})
 
+        distinct = windows.select(F.col("window").alias("window")).distinct()
+        both = _in_blocks(distinct, self.blocks).cogroup(_in_blocks(self.windows, self.blocks))
+        return both.applyInArrow(cost, "window bigint, bits double")
 
-def train_language_model(docs: DataFrame, max_table_bits: int = 23) -> LanguageModel:
+
+def train_language_model(docs: DataFrame) -> LanguageModel:
     """Learn from all rows of ``docs``. Without any, every bit is as likely as not.
 
-    The table grows with the corpus up to ``2 ** max_table_bits`` slots of 4 bytes, which bounds
-    what is collected and broadcast. Past that, contexts share slots more often; none is dropped.
+    Every context keeps exact counts of its own, in a stored table that is never collected.
     """
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -73,28 +85,68 @@ def train_language_model(docs: DataFrame, max_table_bits: int = 23) -> LanguageM
 
     partial = map_partitions(texts_of(docs), count, "window bigint, count bigint", _SLICE_BYTES)
     windows = stored(partial.groupBy("window").agg(F.sum("count").alias("count")), "windows")
-    distinct = windows.count()
-    table_bits = min((distinct * _SLOTS_PER_WINDOW).bit_length(), max_table_bits)
-    table = _bit_table(windows, 1 << table_bits)
-    streams = -(-distinct // _WINDOWS_PER_STREAM)
-    return LanguageModel(table, _learn_mixer(windows, table, streams) if streams else Mixer())
+    blocks = -(-windows.count() // _WINDOWS_PER_BLOCK)
+    low_orders = docs.sparkSession.sparkContext.broadcast(_count_low_orders(windows))
+    mixer = _learn_mixer(windows, blocks, low_orders) if blocks else Mixer()
+    return LanguageModel(windows, max(blocks, 1), low_orders, mixer)
 
 
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: LanguageModel, broadcast_windows: int = 1_000_000
+) -> DataFrame:
     """Each row's ``score``, the log10 probability of its text, and its ``bits_per_byte``.
 
     Rows are scored one by one and to their end, so null ids and repeated rows keep a result each,
     and no rows give none. A null or empty text is just the end token. Other columns are ignored.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batch: pa.RecordBatch) -> Columns:
-        bits, sizes = shared.value.bits_and_bytes(batch["text"])
-        keys = {name: batch[name] for name in ROW_KEY}
-        return keys | {"score": -bits * math.log10(2), "bits_per_byte": bits / sizes}
+    The costs of the most frequent windows are broadcast and all others are joined, so a score does
+    not depend on ``broadcast_windows``.
+    """
+    frequent = model.costs(most_frequent(model.windows, broadcast_windows)).toArrow()
+    frequent = frequent.sort_by("window")
+    # A last entry above all windows gives every search a place to end.
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (
+            np.append(frequent["window"].to_numpy(), np.iinfo(np.int64).max),
+            np.append(frequent["bits"].to_numpy(), 0),
+        )
+    )
 
-    schema = "doc_id bigint, text_crc32 bigint, score double, bits_per_byte double"
-    return map_slices(keyed_texts(docs), score, schema, _SLICE_BYTES)
+    def score_frequent(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        listed, costs = shared.value
+        for part in parts:
+            for windows, counts, rows in _distinct_windows(part["text"]):
+                places = np.searchsorted(listed, windows)
+                is_other = listed[places] != windows
+                bits = np.repeat(np.where(is_other, 0, costs[places]), counts)
+                other_rows = rows[np.repeat(is_other, counts)]
+                others = np.repeat(windows[is_other], counts[is_other])
+                yield {
+                    **{name: part[name] for name in ("row", *ROW_KEY)},
+                    "bits": np.bincount(rows, bits, len(part)),
+                    "bytes": np.bincount(rows, minlength=len(part)),
+                    "other_windows": pa.ListArray.from_arrays(
+                        bounds_of(np.bincount(other_rows, minlength=len(part))),
+                        others[np.argsort(other_rows, kind="stable")],
+                    ),
+                }
+
+    texts = keyed_texts(docs).withColumn("row", F.monotonically_increasing_id())
+    partial = map_partitions(texts, score_frequent, _PARTIAL_SCHEMA, _SLICE_BYTES)
+    partial = stored(partial, "window-scores")
+    others = partial.select("row", *ROW_KEY, F.explode("other_windows").alias("window"))
+    # Spark takes exploded rows for as small as their files, and might broadcast them.
+    other_bits = others.join(model.costs(others).hint("merge"), "window").drop("window")
+    return (
+        partial.drop("other_windows")
+        .unionByName(other_bits, allowMissingColumns=True)
+        .groupBy("row", *ROW_KEY)
+        .agg(
+            (-F.sum("bits") * math.log10(2)).alias("score"),
+            (F.sum("bits") / F.sum("bytes")).alias("bits_per_byte"),
+        )
+        .drop("row")
+    )
 
 
 def evaluate_language_model(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -144,49 +196,42 @@ def _distinct_windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray,
         yield keys[firsts].view(np.int64), np.diff(firsts, append=len(keys)), rows
 
 
-def _bit_table(windows: DataFrame, size: int) -> np.ndarray:
-    """Each slot's zeros and ones as two 16-bit halves, scaled down together where they overflow."""
+def _count_low_orders(windows: DataFrame) -> list[BitCounts]:
+    """The orders whose contexts span blocks. They read only the last three bytes of a window."""
+    ending = F.col("window").bitwiseAND(-1 << 8 * (ORDERS - _BLOCK_ORDER)).alias("window")
+    endings = windows.groupBy(ending).agg(F.sum("count").alias("count")).toArrow()
+    return _count_orders(endings, range(_BLOCK_ORDER))
+
+
+def _count_orders(counted: pa.Table, orders: range) -> list[BitCounts]:
+    windows, counts = counted["window"].to_numpy(), counted["count"].to_numpy()
+    return [BitCounts(order, windows, counts) for order in orders]
+
+
+def _table_of(block: pa.Table, low_orders: Broadcast) -> list[BitCounts]:
+    """The counts of all orders, complete for any window that falls into this block."""
+    return low_orders.value + _count_orders(block, range(_BLOCK_ORDER, ORDERS))
 
-    def tally(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tallies = np.zeros((size, 2), np.int64)
-        for part in parts:
-            count_bits(tallies, part["window"].to_numpy(), part["count"].to_numpy())
-        for slots in np.array_split(np.flatnonzero(tallies[:, 0] | tallies[:, 1]), 32):
-            yield {"slot": slots, "zeros": tallies[slots, 0], "ones": tallies[slots, 1]}
-
-    zeros, ones = F.sum("zeros"), F.sum("ones")
-    scale = F.least(F.lit(1.0), COUNT_CEILING / F.greatest(zeros, ones))
-    packed = F.floor(zeros * scale) + F.shiftleft(F.floor(ones * scale), 16)
-    entries = (
-        map_partitions(windows, tally, "slot bigint, zeros bigint, ones bigint", _SLICE_BYTES)
-        .groupBy("slot")
-        .agg((F.shiftleft("slot", 32) + packed).alias("entry"))
-        .select("entry")
-        .toArrow()
-    )
-    table = np.zeros(size, np.uint32)
-    for chunk in entries["entry"].chunks:
-        table[chunk.to_numpy() >> 32] = chunk.to_numpy().astype(np.uint32)
-    return table
 
+def _in_blocks(windows: DataFrame, blocks: int) -> GroupedData:
+    ending = F.shiftright("window", 8 * (CONTEXT_BYTES - _BLOCK_ORDER))
+    context = ending.bitwiseAND((1 << 8 * _BLOCK_ORDER) - 1)
+    return windows.withColumn("block", F.pmod(F.xxhash64(context), F.lit(blocks))).groupBy("block")
 
-def _learn_mixer(windows: DataFrame, table: np.ndarray, streams: int) -> Mixer:
-    shared = windows.sparkSession.sparkContext.broadcast(table)
 
-    def learn(stream: pa.Table) -> pa.Table:
-        mixer, shuffled = Mixer(), stream.sort_by("draw")
-        mixer.learn(shared.value, shuffled["window"].to_numpy(), shuffled["count"].to_numpy())
+def _learn_mixer(windows: DataFrame, blocks: int, low_orders: Broadcast) -> Mixer:
+    def learn(block: pa.Table) -> pa.Table:
+        mixer, shuffled = Mixer(), block.sort_by("draw")
+        table = _table_of(block, low_orders)
+        mixer.learn(table, shuffled["window"].to_numpy(), shuffled["count"].to_numpy())
         sums = mixer.to_sums()
         return pa.table({"place": np.arange(len(sums)), "value": sums})
 
     sums = (
-        windows.withColumn("draw", F.xxhash64("window"))
-        .withColumn("stream", F.pmod("draw", F.lit(streams)))
-        .groupBy("stream")
+        _in_blocks(windows.withColumn("draw", F.xxhash64("window")), blocks)
         .applyInArrow(learn, "place bigint, value double")
         .groupBy("place")
         .agg(F.sum("value").alias("value"))
         .toArrow()
     )
-    shared.destroy()
     return Mixer.from_sums(sums.sort_by("place")["value"].to_numpy())

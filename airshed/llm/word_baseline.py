@@ -72,7 +72,8 @@ def score_by_frequency(
     The score adds ``log10((count + 1) / (tokens + distinct + 1))`` over a text's tokens. It does
     not depend on how many words are broadcast.
     """
-    frequent = _most_frequent(vocabulary.counts, broadcast_words).toArrow().combine_chunks()
+    short = vocabulary.counts.where(F.octet_length("word") <= _BROADCAST_WORD_BYTES)
+    frequent = most_frequent(short, broadcast_words).toArrow().combine_chunks()
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def score_frequent(batch: pa.RecordBatch) -> Columns:
@@ -111,16 +112,15 @@ def score_by_frequency(
     )
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` short words, from the top of a histogram of their counts.
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows, from the top of a histogram of their ``count``.
 
-    A top list would have every task send that many words to one place.
+    A top list would have every task send that many rows to one place.
     """
-    short = counts.where(F.octet_length("word") <= _BROADCAST_WORD_BYTES)
     level = F.floor(8 * F.log2("count"))
     taken = 0
-    for number, words in sorted(short.groupBy(level).count().collect(), reverse=True):
-        taken += words
+    for number, rows in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        taken += rows
         if taken > limit:
-            return short.where(level > number)
-    return short
+            return counts.where(level > number)
+    return counts

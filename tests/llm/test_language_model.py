@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from airshed.llm import lm_scoring
+from airshed.llm.context_mixing import ORDERS, Mixer
 from airshed.llm.corpus import read_corpus_table
 from airshed.llm.lm_scoring import evaluate_language_model, score_documents, train_language_model
 from airshed.llm.queries import language_model_scores
 from airshed.llm.word_baseline import count_words, score_by_frequency
+from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.texts import ODD_ROWS, documents, prose, tokens
 
@@ -42,6 +45,24 @@ def windows_of(data):
     return np.array([int.from_bytes(span, "little") for span in spans])
 
 
+def coded(text):
+    return "".join(f"{word} " for word in lower_tokens(text)[:-1]).encode() + b"\n"
+
+
+def costs_of(spark, model, windows):
+    wanted = frame(spark, "window bigint", [(window,) for window in windows.tolist()])
+    costs = dict(rows_of(model.costs(wanted)))
+    return np.array([costs[window] for window in windows.tolist()])
+
+
+def bits_in_context(text):
+    data = b"\n" * 5 + coded(text)
+    for at in range(5, len(data)):
+        contexts = [data[at - order : at] for order in range(ORDERS)]
+        for left in range(7, -1, -1):
+            yield contexts, (data[at] | 0x100) >> left + 1, data[at] >> left & 1
+
+
 @pytest.fixture(scope="module")
 def stories(spark):
     return documents(spark, [(n, f"{story(n)} {prose(10, n)}") for n in range(300)])
@@ -53,20 +74,67 @@ def model(stories):
 
 
 @pytest.mark.parametrize("context", [b"\n" * 5, b"e cat", b"zq\xff\x00j"])
-def test_probabilities_of_the_next_byte_add_up_to_one(model, context):
+def test_probabilities_of_the_next_byte_add_up_to_one(spark, model, context):
     windows = np.concatenate([windows_of(context + bytes([byte])) for byte in range(256)])
-    assert np.exp2(-model.mixer.cost(model.table, windows)).sum() == pytest.approx(1)
+    assert np.exp2(-costs_of(spark, model, windows)).sum() == pytest.approx(1)
+
+
+@pytest.mark.parametrize("broadcast_windows", [0, 200, 1_000_000])
+def test_sharing_windows_gives_the_cost_of_byte_after_byte(spark, model, broadcast_windows):
+    texts = [story("a"), "", "", "  The\tCAT é\n", prose(100, 1)]
+    own = [windows_of(b"\n" * 5 + coded(text)) for text in texts]
+    costs = costs_of(spark, model, np.concatenate(own))
+    parts = np.split(costs, np.cumsum([len(coded(text)) for text in texts[:-1]]))
+    expected = [(float(-part.sum() * math.log10(2)), float(part.mean())) for part in parts]
+    docs = documents(spark, [(None, text) for text in texts]).coalesce(1)
+    scores = score_documents(docs, model, broadcast_windows)
+    assert_same_rows(scores.select("score", "bits_per_byte"), expected)
 
 
-def test_sharing_windows_gives_the_cost_of_byte_after_byte(model, monkeypatch):
+def test_windows_are_whole_when_sorted_in_parts(monkeypatch):
     monkeypatch.setattr(lm_scoring, "_SORTED_AT_ONCE", 97)
     texts = [story("a"), "", "  The\tCAT é\n", prose(100, 1)]
-    bits, sizes = model.bits_and_bytes(pa.array(texts))
-    for text, own_bits, size in zip(texts, bits, sizes, strict=True):
-        data = "".join(f"{word} " for word in lower_tokens(text)[:-1]).encode() + b"\n"
-        assert size == len(data)
-        costs = model.mixer.cost(model.table, windows_of(b"\n" * 5 + data))
-        assert own_bits == pytest.approx(costs.sum())
+    found = Counter()
+    for windows, counts, rows in lm_scoring._distinct_windows(pa.array(texts)):
+        found.update(zip(rows.tolist(), np.repeat(windows, counts).tolist(), strict=True))
+    own = (windows_of(b"\n" * 5 + coded(text)).tolist() for text in texts)
+    assert found == Counter((row, window) for row, windows in enumerate(own) for window in windows)
+
+
+def test_a_text_longer_than_one_sort_is_scored_to_its_end(spark, model):
+    text = "the cat zq " * 600_000
+    ((*_, score, rate),) = rows_of(score_documents(documents(spark, [(1, text)]), model))
+    costs = costs_of(spark, model, windows_of(b"\n" * 5 + coded("the cat zq " * 2)))
+    bits = costs.sum() + 599_998 * costs[11:22].sum()
+    assert (score, rate) == pytest.approx((-bits * math.log10(2), bits / (len(text) + 1)))
+
+
+def test_every_context_is_scored_by_its_own_counts_alone(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_WINDOWS_PER_BLOCK", 300)
+    training = [f"{story(n)} {prose(30, n)}" for n in range(20)]
+    counts = Counter(
+        (context, node, bit)
+        for text in training
+        for contexts, node, bit in bits_in_context(text)
+        for context in contexts
+    )
+
+    def plain_score(text):
+        points, score = np.arange(-12, 13), 0
+        for contexts, node, bit in bits_in_context(text):
+            seen = [(counts[c, node, bit], counts[c, node, 1 - bit]) for c in contexts]
+            mixed = np.mean([math.log((same + 0.2) / (other + 0.2)) for same, other in seen])
+            mapped = np.interp(mixed, points, 1 / (1 + np.exp(-points)))
+            score += math.log10((1 / (1 + math.exp(-mixed)) + mapped) / 2)
+        return score
+
+    trained = train_language_model(documents(spark, list(enumerate(training))))
+    texts = [training[0], prose(60, "new"), "ζωή 7#q ~Ж"]
+    scores = score_documents(
+        documents(spark, list(enumerate(texts))), replace(trained, mixer=Mixer())
+    )
+    expected = {n: plain_score(text) for n, text in enumerate(texts)}
+    assert dict(rows_of(scores.select("doc_id", "score"))) == pytest.approx(expected, rel=1e-5)
 
 
 def test_held_out_text_costs_near_its_entropy_and_word_order_counts(spark, model):
@@ -81,7 +149,8 @@ def test_held_out_text_costs_near_its_entropy_and_word_order_counts(spark, model
 def test_partitioning_does_not_change_the_model(stories, model, use_settings):
     use_settings({"spark.sql.shuffle.partitions": "3"})
     again = train_language_model(stories.repartition(5))
-    assert np.array_equal(again.table, model.table)
+    assert_same_rows(again.windows, rows_of(model.windows))
+    assert_same_rows(again.costs(again.windows), rows_of(model.costs(model.windows)))
     assert again.mixer.to_sums() == pytest.approx(model.mixer.to_sums())
 
 
