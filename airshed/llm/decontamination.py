@@ -5,6 +5,9 @@ windows' hashes. Windows that match at the same shift form an alignment. It coun
 are consistent: each name or unit of the item stands for exactly one in the document, and vice
 versa. Numbers are free, since two equal numbers of a question can be changed apart.
 
+No window is left out for its placeholders. Whether a match is specific enough is judged by the
+literal tokens that its alignments cover together.
+
 A Bloom filter of the benchmark's windows keeps nearly all document windows out of the join. Its
 size is fixed; a huge benchmark only makes it let more through. A text then meets only the items for
 which enough of its tokens got through, so a stock phrase of many items and texts pairs none of them.
@@ -29,8 +32,10 @@ _FILTER_WORDS = 1 << 20
 _FILTER_SHIFTS = (32, 38, 44)
 _WINDOW_SCHEMA = (
     "doc_id bigint, text_hash bigint, tokens int, tokens_in_windows int, "
+    "literals int, literals_in_windows int, is_literal array<boolean>, "
     "is_template boolean, hash bigint, position int, slots array<bigint>"
 )
+_NEED = ("needed", "needed_literals")
 
 
 def find_leaks(
@@ -42,26 +47,35 @@ def find_leaks(
     """Each ``doc_id`` and ``item_id`` with a leak, its ``matched_tokens``, and ``is_verbatim``.
 
     An item has leaked if consistent alignments cover ``leak_tokens`` of its tokens, or all of a
-    shorter item, and span as many of the text's. Case and punctuation do not matter, and most of a
-    window's tokens must be literals. Texts shorter than a window, null or empty ones too, match
+    shorter item, and span as many of the text's. The literals among them must fill more than half a
+    window, or be all that the item has; an item without any matches only verbatim.
+
+    Case and punctuation do not matter. Texts shorter than a window, null or empty ones too, match
     nothing; very long ones are searched to their end. An id, null included, has the leaks of each
     of its texts, so repeated rows change nothing. Other columns are ignored, and an empty table on
     either side gives no rows.
     """
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text")
-    needed = F.least("tokens", F.lit(leak_tokens))
-    wanted = stored(_windows(items, window_tokens).withColumn("needed", needed), "item-windows")
+    needs = {
+        "needed": F.least("tokens", F.lit(leak_tokens)),
+        "needed_literals": F.least("literals", F.lit(window_tokens // 2 + 1)),
+    }
+    wanted = _windows(items, window_tokens).withColumns(needs).where(F.col("literals") > 0)
+    wanted = stored(wanted, "item-windows")
     seen = _for_each_need(_windows(docs, window_tokens, _bloom_filter(wanted)), wanted)
-    renamed = {"doc_id": "item_id", "position": "item_position", "slots": "item_slots"}
-    keys = ["is_template", "hash", "needed"]
+    renamed = {name: f"item_{name}" for name in ("position", "slots", "is_literal")}
+    renamed["doc_id"] = "item_id"
+    keys = ["is_template", "hash", *_NEED]
 
-    pair = ["doc_id", "text_hash", "item_id", "is_template", "needed"]
+    pair = ["doc_id", "text_hash", "item_id", "is_template", *_NEED]
     covered = F.sequence("item_position", F.col("item_position") + window_tokens - 1)
+    literals = F.filter(covered, lambda _, place: F.col("item_is_literal")[place])
     alignments = (
         seen.join(wanted.select(*keys, *renamed).withColumnsRenamed(renamed), keys)
         .groupBy(*pair, F.col("position") - F.col("item_position"))
         .agg(
             _union(covered).alias("covered"),
+            _union(literals).alias("covered_literals"),
             _union(F.arrays_zip("item_slots", "slots")).alias("bindings"),
             F.min("position").alias("start"),
             (F.max("position") + window_tokens).alias("end"),
@@ -71,9 +85,11 @@ def find_leaks(
     matched = F.least(F.size(_union(F.col("covered"))), F.max("end") - F.min("start"))
     return (
         alignments.where(_is_one_to_one("bindings", "item_slots", "slots"))
+        .where(F.size("covered_literals") > 0)
         .groupBy(*pair)
-        .agg(matched.alias("matched"))
+        .agg(matched.alias("matched"), F.size(_union(F.col("covered_literals"))).alias("literals"))
         .where(F.col("matched") >= F.col("needed"))
+        .where(F.col("literals") >= F.col("needed_literals"))
         .groupBy("doc_id", "item_id")
         .agg(
             F.max("matched").alias("matched_tokens"),
@@ -125,19 +141,22 @@ def _windows(
         if may_match:
             passed = may_match(hashes)
             hashes, firsts = hashes[passed], firsts[passed]
-        literals = bounds_of(tokens.kinds == templates.LITERAL)
-        is_specific = 2 * (literals[firsts + width] - literals[firsts]) > width
-        hashes, firsts = hashes[is_specific], firsts[is_specific]
+        is_literal = tokens.kinds == templates.LITERAL
+        literals = bounds_of(is_literal)
         row = np.searchsorted(tokens.bounds, firsts, side="right") - 1
         members = firsts[:, None] + np.arange(width)
         is_bound = np.isin(tokens.kinds[members], [templates.NAME, templates.UNIT])
         newly_covered = np.minimum(np.diff(firsts, prepend=-width), width)
+        new_literals = literals[firsts + width] - literals[firsts + width - newly_covered]
         return pa.table(
             {
                 "doc_id": batch["doc_id"].take(row),
                 "text_hash": batch["text_hash"].take(row),
                 "tokens": np.diff(tokens.bounds)[row],
                 "tokens_in_windows": np.bincount(row, newly_covered).astype(np.int32)[row],
+                "literals": np.diff(literals[tokens.bounds])[row],
+                "literals_in_windows": np.bincount(row, new_literals).astype(np.int32)[row],
+                "is_literal": as_lists(is_literal[members]),
                 "is_template": np.full(len(row), is_template),
                 "hash": hashes.view(np.int64),
                 "position": firsts - tokens.bounds[row],
@@ -156,13 +175,18 @@ def _windows(
 
 
 def _for_each_need(seen: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each window once for every number of tokens that is ``needed`` and that its text can match.
+    """Each window once for every need of tokens and literals that its text can meet.
 
-    Those numbers lie between the width of a window and the length of a leak, so they are few.
+    Both numbers are at most the length of a leak, so the needs are few.
     """
-    needs = [row.needed for row in wanted.select("needed").distinct().collect()]
-    met = F.filter(F.lit(needs).cast("array<int>"), lambda need: need <= F.col("tokens_in_windows"))
-    return seen.withColumn("needed", F.explode(met))
+    needs = [list(row) for row in wanted.select(*_NEED).distinct().collect()]
+
+    def can_meet(need: Column) -> Column:
+        return (need[0] <= F.col("tokens_in_windows")) & (need[1] <= F.col("literals_in_windows"))
+
+    listed = F.array(*map(F.lit, needs)).cast("array<array<int>>")
+    met = seen.withColumn("need", F.explode(F.filter(listed, can_meet)))
+    return met.withColumns({name: F.col("need")[place] for place, name in enumerate(_NEED)})
 
 
 def _bloom_filter(wanted: DataFrame) -> Callable[[np.ndarray], np.ndarray]:

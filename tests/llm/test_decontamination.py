@@ -56,6 +56,22 @@ def test_leaks_need_consistent_slots(spark, benchmark):
     assert_same_rows(leaks, [(n, *leak) for n, (_, expected) in cases for leak in expected])
 
 
+def test_questions_full_of_slots_are_found_with_other_values(spark):
+    questions = [
+        "Alice runs {} km in {} minutes and Bob runs {} km in {} minutes. Who is faster?",
+        "A train travels {} miles in {} hours and then {} miles in {} hours. "
+        "What is its average speed?",
+        "Add {} kg, {} grams, {} pounds and {} ounces.",
+        "What is the mean of {}, {}, {}, {}, 1, 2, 3, 4, 5, 6, 7, 8?",
+    ]
+    items = [(n, question.format(5, 30, 8, 50)) for n, question in enumerate(questions)]
+    texts = [question.format(7, 41, 9, 62) for question in questions]
+    texts.append(f"the mean of {', '.join(map(str, range(30)))}")
+    docs = [(n, f"{prose(20, n)} {text} {prose(20, -n)}") for n, text in enumerate(texts)]
+    leaks = find_leaks(documents(spark, docs), frame(spark, "item_id bigint, text string", items))
+    assert_same_rows(leaks, [(n, n, size, False) for n, size in enumerate([18, 20, 10, 17])])
+
+
 def test_query_finds_the_documents_that_share_thirteen_words(spark, medium_dir):
     def runs(text):
         found = re.findall(r"[^\W_]+", text.lower())
