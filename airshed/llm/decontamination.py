@@ -6,14 +6,16 @@ are consistent: each name or unit of the item stands for exactly one in the docu
 versa. Numbers are free, since two equal numbers of a question can be changed apart.
 
 No window is left out for its placeholders. Whether a match is specific enough is judged by the
-literal tokens that its alignments cover together.
+literal tokens that its alignments cover together. An item shorter than a window is one window of
+its own length, and documents are cut to those lengths as well.
 
 A Bloom filter of the benchmark's windows keeps nearly all document windows out of the join. Its
 size is fixed; a huge benchmark only makes it let more through. A text then meets only the items for
 which enough of its tokens got through, so a stock phrase of many items and texts pairs none of them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm import templates
-from airshed.llm.batches import Columns, as_lists, map_slices
+from airshed.llm.batches import Columns, as_lists, map_partitions
 from airshed.llm.corpus import stored, texts_of, without_ids
 from airshed.llm.words import bounds_of, letters_and_digits, split_words, windows
 
@@ -33,9 +35,9 @@ _FILTER_SHIFTS = (32, 38, 44)
 _WINDOW_SCHEMA = (
     "doc_id bigint, text_hash bigint, tokens int, tokens_in_windows int, "
     "literals int, literals_in_windows int, is_literal array<boolean>, "
-    "is_template boolean, hash bigint, position int, slots array<bigint>"
+    "is_template boolean, width int, hash bigint, position int, slots array<bigint>"
 )
-_NEED = ("needed", "needed_literals")
+_NEED = ("needed", "needed_literals", "width")
 
 
 def find_leaks(
@@ -48,27 +50,34 @@ def find_leaks(
 
     An item has leaked if consistent alignments cover ``leak_tokens`` of its tokens, or all of a
     shorter item, and span as many of the text's. The literals among them must fill more than half a
-    window, or be all that the item has; an item without any matches only verbatim.
+    window, or be all that the item has. An item without any matches only verbatim, and so does one
+    that is shorter than a window and has too few, since "who is NAME" would match any text.
 
-    Case and punctuation do not matter. Texts shorter than a window, null or empty ones too, match
-    nothing; very long ones are searched to their end. An id, null included, has the leaks of each
-    of its texts, so repeated rows change nothing. Other columns are ignored, and an empty table on
-    either side gives no rows.
+    Case and punctuation do not matter. Texts and items without words, null ones too, match nothing;
+    very long ones are searched to their end. An id, null included, has the leaks of each of its
+    texts, so repeated rows change nothing. Other columns are ignored, and an empty table on either
+    side gives no rows.
     """
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text")
-    needs = {
-        "needed": F.least("tokens", F.lit(leak_tokens)),
-        "needed_literals": F.least("literals", F.lit(window_tokens // 2 + 1)),
-    }
-    wanted = _windows(items, window_tokens).withColumns(needs).where(F.col("literals") > 0)
-    wanted = stored(wanted, "item-windows")
-    seen = _for_each_need(_windows(docs, window_tokens, _bloom_filter(wanted)), wanted)
+    enough_literals = window_tokens // 2 + 1
+    fewest_literals = F.when(F.col("tokens") < window_tokens, enough_literals).otherwise(1)
+    all_cuts = list(product((False, True), range(1, window_tokens + 1)))
+    wanted = stored(
+        _windows(items, all_cuts)
+        .where(F.col("width") == F.least("tokens", F.lit(window_tokens)))
+        .where(F.col("literals") >= F.when(F.col("is_template"), fewest_literals).otherwise(1))
+        .withColumn("needed", F.least("tokens", F.lit(leak_tokens)))
+        .withColumn("needed_literals", F.least("literals", F.lit(enough_literals))),
+        "item-windows",
+    )
+    cuts = [tuple(row) for row in wanted.select("is_template", "width").distinct().collect()]
+    seen = _for_each_need(_windows(docs, cuts, _bloom_filter(wanted)), wanted)
     renamed = {name: f"item_{name}" for name in ("position", "slots", "is_literal")}
     renamed["doc_id"] = "item_id"
     keys = ["is_template", "hash", *_NEED]
 
     pair = ["doc_id", "text_hash", "item_id", "is_template", *_NEED]
-    covered = F.sequence("item_position", F.col("item_position") + window_tokens - 1)
+    covered = F.sequence("item_position", F.col("item_position") + F.col("width") - 1)
     literals = F.filter(covered, lambda _, place: F.col("item_is_literal")[place])
     alignments = (
         seen.join(wanted.select(*keys, *renamed).withColumnsRenamed(renamed), keys)
@@ -78,7 +87,7 @@ def find_leaks(
             _union(literals).alias("covered_literals"),
             _union(F.arrays_zip("item_slots", "slots")).alias("bindings"),
             F.min("position").alias("start"),
-            (F.max("position") + window_tokens).alias("end"),
+            F.max(F.col("position") + F.col("width")).alias("end"),
         )
     )
     # A phrase that an item repeats covers it twice over, though the text may say it only once.
@@ -132,11 +141,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _windows(
-    docs: DataFrame, width: int, may_match: Callable[[np.ndarray], np.ndarray] | None = None
+    docs: DataFrame,
+    cuts: Sequence[tuple[bool, int]],
+    may_match: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
-    """Windows of both views. ``slots`` has the value of each name and unit, and 0 elsewhere."""
+    """Windows for each ``is_template`` and ``width`` in ``cuts``.
+
+    ``slots`` has the value of each name and unit, and 0 elsewhere.
+    """
 
-    def of_view(batch: pa.RecordBatch, tokens: templates.Tokens, is_template: bool) -> pa.Table:
+    def of_view(
+        batch: pa.RecordBatch, tokens: templates.Tokens, is_template: bool, width: int
+    ) -> Columns:
         hashes, firsts = windows(tokens.canonical(), tokens.bounds, width)
         if may_match:
             passed = may_match(hashes)
@@ -148,30 +164,30 @@ def _windows(
         is_bound = np.isin(tokens.kinds[members], [templates.NAME, templates.UNIT])
         newly_covered = np.minimum(np.diff(firsts, prepend=-width), width)
         new_literals = literals[firsts + width] - literals[firsts + width - newly_covered]
-        return pa.table(
-            {
-                "doc_id": batch["doc_id"].take(row),
-                "text_hash": batch["text_hash"].take(row),
-                "tokens": np.diff(tokens.bounds)[row],
-                "tokens_in_windows": np.bincount(row, newly_covered).astype(np.int32)[row],
-                "literals": np.diff(literals[tokens.bounds])[row],
-                "literals_in_windows": np.bincount(row, new_literals).astype(np.int32)[row],
-                "is_literal": as_lists(is_literal[members]),
-                "is_template": np.full(len(row), is_template),
-                "hash": hashes.view(np.int64),
-                "position": firsts - tokens.bounds[row],
-                "slots": as_lists(tokens.values[members].view(np.int64) * is_bound),
-            }
-        )
-
-    def cut(batch: pa.RecordBatch) -> Columns:
-        words = split_words(batch["text"], letters_and_digits)
-        verbatim = of_view(batch, templates.verbatim(words), False)
-        both = pa.concat_tables([verbatim, of_view(batch, templates.template(words), True)])
-        return {name: both[name].combine_chunks() for name in both.column_names}
+        return {
+            "doc_id": batch["doc_id"].take(row),
+            "text_hash": batch["text_hash"].take(row),
+            "tokens": np.diff(tokens.bounds)[row],
+            "tokens_in_windows": np.bincount(row, newly_covered).astype(np.int32)[row],
+            "literals": np.diff(literals[tokens.bounds])[row],
+            "literals_in_windows": np.bincount(row, new_literals).astype(np.int32)[row],
+            "is_literal": as_lists(is_literal[members]),
+            "is_template": np.full(len(row), is_template),
+            "width": np.full(len(row), width),
+            "hash": hashes.view(np.int64),
+            "position": firsts - tokens.bounds[row],
+            "slots": as_lists(tokens.values[members].view(np.int64) * is_bound),
+        }
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            words = split_words(batch["text"], letters_and_digits)
+            views = {False: templates.verbatim(words), True: templates.template(words)}
+            for is_template, width in cuts:
+                yield of_view(batch, views[is_template], is_template, width)
 
     texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
-    return map_slices(texts, cut, _WINDOW_SCHEMA)
+    return map_partitions(texts, cut, _WINDOW_SCHEMA)
 
 
 def _for_each_need(seen: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -182,7 +198,11 @@ def _for_each_need(seen: DataFrame, wanted: DataFrame) -> DataFrame:
     needs = [list(row) for row in wanted.select(*_NEED).distinct().collect()]
 
     def can_meet(need: Column) -> Column:
-        return (need[0] <= F.col("tokens_in_windows")) & (need[1] <= F.col("literals_in_windows"))
+        return (
+            (need[0] <= F.col("tokens_in_windows"))
+            & (need[1] <= F.col("literals_in_windows"))
+            & (need[2] == F.col("width"))
+        )
 
     listed = F.array(*map(F.lit, needs)).cast("array<array<int>>")
     met = seen.withColumn("need", F.explode(F.filter(listed, can_meet)))

@@ -72,6 +72,17 @@ def test_questions_full_of_slots_are_found_with_other_values(spark):
     assert_same_rows(leaks, [(n, n, size, False) for n, size in enumerate([18, 20, 10, 17])])
 
 
+def test_items_shorter_than_a_window_are_found_whole(spark):
+    items = [(n, " ".join(f"w{n}x{at}" for at in range(n))) for n in range(1, 8)]
+    texts = items + [(-n, text.rpartition(" ")[0]) for n, text in items]
+    items += [(8, "What is the capital of Australia?"), (9, "Who is Alice?")]
+    texts += [*items[-2:], (10, "What is the capital of New Zealand?"), (11, "a man who is French")]
+    docs = [(n, f"{prose(20, n)} {text} {prose(20, -n)}") for n, text in texts] + [(12, "w1x0")]
+    leaks = find_leaks(documents(spark, docs), frame(spark, "item_id bigint, text string", items))
+    expected = [(8, 8, 6, True), (9, 9, 3, True), (10, 8, 6, False), (12, 1, 1, True)]
+    assert_same_rows(leaks, [(n, n, n, True) for n in range(1, 8)] + expected)
+
+
 def test_query_finds_the_documents_that_share_thirteen_words(spark, medium_dir):
     def runs(text):
         found = re.findall(r"[^\W_]+", text.lower())
@@ -92,8 +103,9 @@ def test_query_finds_the_documents_that_share_thirteen_words(spark, medium_dir):
 def test_odd_rows_stay_and_a_leak_at_the_end_of_a_long_text_goes(spark, odd_docs, benchmark):
     leaking = documents(spark, [(50, f"{LONG_TEXT} {ITEM}"), (51, ITEM), (51, ITEM)])
     kept = drop_contaminated(odd_docs.union(with_clashing_columns(leaking)), benchmark)
-    assert_same_rows(kept, rows_of(odd_docs))
-    flags = [(doc_id, False, [], 0, False) for doc_id, _ in ODD_ROWS]
+    # One odd row is the whole of the one-word item, whose id is null.
+    assert_same_rows(kept, rows_of(odd_docs.where("text IS DISTINCT FROM 'word'")))
+    flags = [(doc_id, text == "word", [], int(text == "word"), False) for doc_id, text in ODD_ROWS]
     assert_same_rows(flag_contaminated(odd_docs, benchmark), flags)
 
 
