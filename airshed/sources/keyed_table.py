@@ -19,9 +19,9 @@ from airshed.operators.ranking import last_per_key
 from airshed.session import configure
 from airshed.sources.files import StoragePath, is_complete
 
-# A folder such as ``0000000020-since-5`` holds the changes from number 5 on, merged.
-_SNAPSHOT, _CHANGES, _SINCE = "snapshot", "changes", "since"
-_VERSION_NAME = re.compile(rf"(\d{{10}})-(?:{_SNAPSHOT}|{_CHANGES}|{_SINCE}-(\d+))\Z")
+# Older tables may hold merged changes such as ``0000000020-since-5``, which read like any others.
+_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_VERSION_NAME = re.compile(rf"(\d{{10}})-(?:{_SNAPSHOT}|{_CHANGES}|since-\d+)\Z")
 
 _MOST_CHANGE_FOLDERS = 16
 _FOLD_AT_SHARE = 0.1
@@ -77,8 +77,16 @@ class KeyedTable:
         return self._read([version for version in changes if is_complete(self._spark, version)])
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._supersede(rows, _SNAPSHOT)
+        """Make ``rows`` the whole table, and keep a long run from filling the disk.
+
+        The state before it stays for readers that are still at it, and whatever an earlier run
+        wrote is left alone.
+        """
+        spent = set() if self._keep_history else self._written_here - set(self._live_versions())
+        self._write(rows, _SNAPSHOT)
+        for version in spent:
+            StoragePath(self._spark, version).remove()
+        self._written_here -= spent
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace ``rows``, which must have distinct keys."""
@@ -87,24 +95,13 @@ class KeyedTable:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot if they amount to a fair share of it.
-
-        Otherwise merge the newest with each other, back to one that outweighs them together. A
-        row is thus rewritten only a few times, and a large table not for a few small batches.
-        """
+        """Fold the changes into a new snapshot if they are many, or a fair share of it."""
         versions = self._live_versions()
         if len(versions) <= 1:
             return
         base_size, *sizes = (StoragePath(self._spark, v).size_in_bytes() for v in versions)
-        if sum(sizes) >= _FOLD_AT_SHARE * base_size:
+        if len(sizes) >= _MOST_CHANGE_FOLDERS or sum(sizes) >= _FOLD_AT_SHARE * base_size:
             self.replace(self.read().orderBy(*self._keys))
-        elif len(sizes) >= _MOST_CHANGE_FOLDERS:
-            taken = 2
-            while taken < len(sizes) and sizes[-taken - 1] <= sum(sizes[-taken:]):
-                taken += 1
-            merged = self._winners(self._versioned(versions[-taken:]))
-            kind = f"{_SINCE}-{_number(versions[-taken])}"
-            self._supersede(merged.sortWithinPartitions(*self._keys), kind)
 
     def obsolete_versions(self) -> list[str]:
         """The folders that no new read uses. Those of earlier runs are left for their owner."""
@@ -112,18 +109,6 @@ class KeyedTable:
         older = [v for v in self._all_versions() if live and v < live[-1] and v not in live]
         return [v for v in older if not (self._keep_history and v.endswith(_CHANGES))]
 
-    def _supersede(self, rows: DataFrame, kind: str) -> None:
-        """Write a version that stands for earlier ones, and keep a long run from filling the disk.
-
-        The state before it stays for readers that are still at it, and whatever an earlier run
-        wrote is left alone.
-        """
-        spent = set() if self._keep_history else self._written_here - set(self._live_versions())
-        self._write(rows, kind)
-        for version in spent:
-            StoragePath(self._spark, version).remove()
-        self._written_here -= spent
-
     def _write(self, rows: DataFrame, kind: str) -> None:
         number = max(map(_number, self._all_versions()), default=0) + 1
         version = f"{self._path}/{number:010d}-{kind}"
@@ -154,15 +139,11 @@ class KeyedTable:
     def _live_versions(self) -> list[str]:
         """The last complete snapshot and the complete changes that follow it, oldest first."""
         live: list[str] = []
-        merged_from = None
         for version in reversed(self._all_versions()):
-            if merged_from and _number(version) >= int(merged_from):
-                continue
             if version in self._written_here or is_complete(self._spark, version):
                 live.insert(0, version)
                 if version.endswith(_SNAPSHOT):
                     break
-                merged_from = _VERSION_NAME.search(version)[2]
         return live
 
 

@@ -154,7 +154,7 @@ class TestKeyedTable:
         assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
         assert_same_rows(table.read(), [("0", 16, "x"), ("1", 17, "x")])
 
-    def test_small_changes_are_merged_without_rewriting_a_large_snapshot(
+    def test_small_changes_rewrite_a_large_snapshot_only_once_they_are_many(
         self, spark, tmp_path, monkeypatch
     ):
         monkeypatch.setattr(keyed_table, "_MOST_CHANGE_FOLDERS", 3)
@@ -163,12 +163,26 @@ class TestKeyedTable:
         for n in range(9):
             table.upsert(frame(spark, "key bigint, value string", [(n % 4 - 1, str(n))]))
             live = sorted({Path(file).parent.name for file in table.read().inputFiles()})
-            assert live[0] == "0000000001-snapshot" and len(live) <= 3
+            assert live[0] == f"{1 + (n + 1) // 3 * 4:010d}-snapshot" and len(live) <= 3
+            assert all(name.endswith("-changes") for name in live[1:])
         assert len(list(tmp_path.iterdir())) <= 6
         reopened = KeyedTable(spark, str(tmp_path), ["key"]).read()
         assert_same_rows(reopened.where("key < 3"), [(-1, "8"), (0, "5"), (1, "6"), (2, "7")])
         assert reopened.count() == 20_001
 
+    def test_merged_changes_of_an_older_table_are_still_read(self, spark, tmp_path):
+        folders = {
+            "0000000001-snapshot": [("a", 1, "old"), ("b", 1, "old")],
+            "0000000002-changes": [("b", 1, "stale")],
+            "0000000004-since-2": [("b", 1, "new"), ("c", 1, "new")],
+        }
+        for name, rows in folders.items():
+            frame(spark, self.SCHEMA, rows).write.parquet(str(tmp_path / name))
+        assert_same_rows(
+            KeyedTable(spark, str(tmp_path), ["key"]).read(),
+            [("a", 1, "old"), ("b", 1, "new"), ("c", 1, "new")],
+        )
+
     def test_a_writer_clears_away_only_its_own_old_versions(self, spark, tmp_path):
         rows = frame(spark, self.SCHEMA, [("a", 1, "x")])
         KeyedTable(spark, str(tmp_path)).replace(rows)
