@@ -30,6 +30,7 @@ from airshed.operators.reports import LAKE_REPORTS
 from airshed.sources.lake import read_lake_events
 from airshed.sources.results import write_csv
 from airshed.sources.text_files import read_export, read_lines, read_ordered_lines
+from airshed.workspace import scratch_tables
 
 _REPORTS = {report.name: report for report in LAKE_REPORTS}
 
@@ -139,7 +140,9 @@ def compact(spark: SparkSession, options: Namespace) -> Summary:
 @command(_LAKE, OUTPUT)
 def screen(spark: SparkSession, options: Namespace) -> Summary:
     """Split the JSON lake into screened PM2.5 readings and a quarantine, and report by day."""
-    return screen_lake(read_lake_events(spark, options.input), options.output).summary
+    # Screening reads its input several times, and the JSON is to be parsed only once.
+    with scratch_tables(spark) as store:
+        return screen_lake(store(read_lake_events(spark, options.input)), options.output).summary
 
 
 @command(_LAKE, required("--report", "folder of the stored daily report"))

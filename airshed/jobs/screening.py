@@ -1,6 +1,6 @@
 """Screening the lake's PM2.5: a table fit for analysis, a quarantine, and what that changes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.analytics.health import spikes, stuck_runs
@@ -9,14 +9,17 @@ from airshed.functions.numbers import finite
 from airshed.functions.times import readable_time
 from airshed.jobs.outcome import Outcome, finished
 from airshed.operators.events import with_finite_measures
-from airshed.operators.frames import broadcast_if_small
+from airshed.operators.frames import broadcast_if_small, measured, task_count
 from airshed.schema import MEASURES
 from airshed.sources.files import replacing
 from airshed.sources.results import write_csv
-from airshed.workspace import checkpointed, checkpointed_with_totals
+from airshed.workspace import Store, checkpointed, scratch_tables
 
 SCREENS = ("superseded", "invalid", "stuck", "spike")
 
+_MOMENT = ["sensor_id", "event_ts"]
+_ROWS_PER_DRAW = 10_000
+
 
 def screen_lake(events: DataFrame, output_dir: str) -> Outcome:
     """Write ``readings``, ``quarantine`` and ``daily_report`` below ``output_dir``.
@@ -24,15 +27,22 @@ def screen_lake(events: DataFrame, output_dir: str) -> Outcome:
     The outcome's rows are the report: for each day, the rows that each screen removed and that
     were kept, and the mean PM2.5 before and after.
     """
-    spark = events.sparkSession
-    screened, rows_read = with_reasons(events)
+    with scratch_tables(events.sparkSession) as store:
+        screened, rows_read = with_reasons(events, store)
+        return _write_outputs(screened, rows_read, events.columns, output_dir)
+
+
+def _write_outputs(
+    screened: DataFrame, rows_read: int, event_columns: list[str], output_dir: str
+) -> Outcome:
+    spark = screened.sparkSession
     is_kept = F.col("reason").isNull()
     typed = with_finite_measures(screened.where(is_kept)).select(
         "event_seq", "sensor_id", "event_ts", "event_date", *MEASURES
     )
     outputs = {
         "readings": typed,
-        "quarantine": screened.where(~is_kept).select(*events.columns, "reason"),
+        "quarantine": screened.where(~is_kept).select(*event_columns, "reason"),
     }
     written = {}
     for name, rows in outputs.items():
@@ -54,21 +64,16 @@ def screen_lake(events: DataFrame, output_dir: str) -> Outcome:
     return finished("screening", report, **written)
 
 
-def with_reasons(events: DataFrame) -> tuple[DataFrame, int]:
+def with_reasons(events: DataFrame, store: Store = checkpointed) -> tuple[DataFrame, int]:
     """Every event with its time and the ``reason`` to remove it, if any; and the number read.
 
-    After the ``undated`` events, each of :data:`SCREENS` sees only what the earlier ones left. The
-    rows that a screen removes are few, so they are found first and joined back to mark them.
+    After the ``undated`` events, each of :data:`SCREENS` sees only what the earlier ones left.
+    Replays may be many, so they are marked in one shuffle, whose result ``store`` keeps. Stuck runs
+    and spikes are few, so they are found first and joined back to mark them.
     """
-    timed = events.withColumn("event_ts", readable_time(F.col("event_time"))).withColumns(
-        {"event_date": F.to_date("event_ts"), "reason": F.when(F.isnull("event_ts"), "undated")}
-    )
-    rows, totals = checkpointed_with_totals(timed, read=F.count("*"))
-
-    moment = ["sensor_id", "event_ts"]
-    versions = [F.max("event_seq").alias("last"), F.count("*").alias("copies")]
-    replayed = _left(rows).groupBy(*moment).agg(*versions).where(F.col("copies") > 1)
-    rows = _mark(rows, "superseded", replayed, moment, F.col("event_seq") < F.col("last"))
+    rows_read = events.count()
+    timed = events.withColumn("event_ts", readable_time(F.col("event_time")))
+    rows = store(_with_replays_marked(timed, task_count(events.sparkSession, rows_read)))
 
     is_valid = F.coalesce(finite(F.col("pm25")) >= 0, F.lit(False))
     rows = rows.withColumn("reason", F.coalesce("reason", F.when(~is_valid, "invalid")))
@@ -82,10 +87,37 @@ def with_reasons(events: DataFrame) -> tuple[DataFrame, int]:
         .agg(F.collect_list(F.struct("start_ts", "end_ts")).alias("runs"))
     )
     in_run = F.exists("runs", lambda run: F.col("event_ts").between(run.start_ts, run.end_ts))
-    rows = _mark(rows, "stuck", runs, ["sensor_id", "event_date"], in_run)
+    rows = _mark(rows, "stuck", runs, ["sensor_id", "event_date"], in_run, store)
 
     far_out = spikes(_left(rows)).select("event_seq", F.lit(True).alias("is_spike"))
-    return _mark(rows, "spike", far_out, ["event_seq"], F.col("is_spike")), totals["read"]
+    return _mark(rows, "spike", far_out, ["event_seq"], F.col("is_spike"), store), rows_read
+
+
+def _with_replays_marked(timed: DataFrame, tasks: int) -> DataFrame:
+    """Add ``event_date``, and the ``reason`` of the undated and the superseded events.
+
+    A sensor whose clock stands still has any number of rows at one time. Those written before a
+    sampled row of that time are superseded by it, so only the few after it must meet in one task.
+    """
+    seq = F.col("event_seq")
+    crowded = (
+        timed.where(F.xxhash64(seq) % _ROWS_PER_DRAW == 0)
+        .groupBy(*_MOMENT)
+        .agg(F.max(seq).alias("last_drawn"), F.count("*").alias("drawn"))
+        .where(F.col("drawn") > 1)
+        .drop("drawn")
+    )
+    is_settled = (seq < F.col("last_drawn")) | F.isnull("sensor_id") | F.isnull("event_ts")
+    rivals = [*_MOMENT, "apart"]
+    last = F.greatest(F.max(seq).over(Window.partitionBy(*rivals)), "last_drawn")
+    reason = F.when(F.isnull("event_ts"), "undated").when(seq < last, "superseded")
+    return (
+        timed.join(broadcast_if_small(crowded), _MOMENT, "left")
+        .withColumn("apart", F.when(is_settled, seq))
+        .repartitionByRange(tasks, *rivals)
+        .withColumns({"event_date": F.to_date("event_ts"), "reason": reason})
+        .drop("last_drawn", "apart")
+    )
 
 
 def _left(rows: DataFrame) -> DataFrame:
@@ -93,8 +125,11 @@ def _left(rows: DataFrame) -> DataFrame:
 
 
 def _mark(
-    rows: DataFrame, reason: str, found: DataFrame, on: list[str], applies: Column
+    rows: DataFrame, reason: str, found: DataFrame, on: list[str], applies: Column, store: Store
 ) -> DataFrame:
-    joined = rows.join(broadcast_if_small(found), on, "left")
+    found, fits = measured(found)
+    joined = rows.join(F.broadcast(found) if fits else found.hint("merge"), on, "left")
     marked = joined.withColumn("reason", F.coalesce("reason", F.when(applies, reason)))
-    return marked.select(*rows.columns)
+    marked = marked.select(*rows.columns)
+    # Unless it is stored, a merge join shuffles all rows again for every later read.
+    return marked if fits else store(marked)

@@ -13,6 +13,8 @@ BROADCAST_LIMIT_SETTING = "spark.airshed.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 _FIELD_BYTES = 8
 _LAST_CHARACTER = "\U0010ffff"
+_TASK_ROWS = 250_000
+_MOST_TASKS = 4096
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -56,6 +58,15 @@ def key_filter(keys: DataFrame, sorted_by: str | None = None) -> Callable[[DataF
     return lambda rows: rows.where(in_bounds).join(wanted, keys.columns, "left_semi")
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """How many tasks to sort ``row_count`` rows in, so that more rows do not mean larger tasks.
+
+    It goes beyond a few thousand only as far as the session's shuffle partitions do.
+    """
+    most = max(_MOST_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, min(-(-row_count // _TASK_ROWS), most))
+
+
 def union_all(shards: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Repeats stay, and a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), shards)

@@ -5,7 +5,7 @@ import logging
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 
@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from airshed.errors import ConfigurationError
 from airshed.session import runs_locally
+from airshed.sources.files import StoragePath
+
+Store = Callable[[DataFrame], DataFrame]
 
 _log = logging.getLogger(__name__)
 
@@ -62,6 +65,26 @@ def checkpointed_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFra
     return checkpointed(rows.observe(seen, *named)), seen.get
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function that computes rows now and keeps them as Parquet until the block ends.
+
+    Unlike a checkpoint, such a copy is about as small as the data's own files, and later passes
+    read only the columns that they need.
+    """
+    folder = new_folder(spark, "scratch")
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        StoragePath(spark, folder).remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a few passes. What is lost there is computed again."""

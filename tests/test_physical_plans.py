@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from airshed.analytics.series import episodes, trailing_means
 from airshed.jobs.publish import bind_exports
+from airshed.jobs.screening import screen_lake
 from airshed.jobs.serving import rows_from, rows_from_lake
 from airshed.operators.components import connected_components
 from airshed.operators.frames import BROADCAST_LIMIT_SETTING
 from airshed.operators.lookups import as_of_lookups, point_lookups, range_scans, scan
 from airshed.plans import analysis, ingestion, quality, serving
+from airshed.sources.files import StoragePath
 from airshed.sources.serving_table import ServingTable
 from airshed.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from airshed.sources.text_files import read_lake_parts
@@ -21,6 +23,7 @@ from airshed.sources.topics import FolderTopic
 from airshed.streaming import event_time, live
 from airshed.streaming.alerts import AlertBook
 from airshed.streaming.consumer import Consumer
+from airshed.workspace import shared_folder
 from tests.building import frame, write_files
 from tests.measuring import measuring
 
@@ -43,6 +46,12 @@ def history(spark, sensors: int = 200, days: int = 100) -> DataFrame:
     )
 
 
+def as_lake(readings: DataFrame) -> DataFrame:
+    """A :func:`history` with the columns of lake events."""
+    weather = dict.fromkeys(["temperature", "humidity"], F.lit(20.0))
+    return readings.withColumnRenamed("line_id", "event_seq").withColumns(weather)
+
+
 @pytest.fixture(scope="module")
 def large_table(spark, tmp_path_factory) -> ServingTable:
     table = ServingTable(spark, str(tmp_path_factory.mktemp("serving")))
@@ -159,6 +168,38 @@ def test_runs_shuffle_their_readings_once(spark):
     assert 20_000 <= work.rows_shuffled < 22_000
 
 
+@pytest.mark.parametrize(("limit", "shuffles"), [(10_000, 4), (0, 6)])
+def test_screening_repeats_no_shuffle_for_its_outputs(
+    spark, tmp_path, use_settings, limit, shuffles
+):
+    use_settings(NO_BROADCASTS | {BROADCAST_LIMIT_SETTING: str(limit)})
+    # Ten sensors report at 1,800 seconds and replay the first 200. Each sticks and spikes once.
+    second = "(event_seq DIV 10 % 1800)"
+    moment = f"string(timestamp'2024-01-01' + make_dt_interval(0, 0, 0, {second}))"
+    pm25 = f"CASE WHEN {second} < 6 THEN 9D WHEN {second} = 900 THEN 500D ELSE {second} % 5 END"
+    events = as_lake(history(spark, 10, 2000))
+    events = events.withColumns({"event_time": F.expr(moment), "pm25": F.expr(pm25)})
+    with measuring(spark) as work:
+        [day] = screen_lake(events, str(tmp_path)).rows.collect()
+    assert day[1:6] == (2000, 0, 60, 10, 17_930)
+    assert work.rows_shuffled < shuffles * 20_000
+    left_behind = StoragePath(spark, shared_folder(spark)).child_names()
+    assert not [name for name in left_behind if name.startswith("scratch")]
+
+
+def test_screening_spreads_a_stopped_clock_and_undated_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("airshed.jobs.screening._ROWS_PER_DRAW", 100)
+    stopped = F.when(F.col("event_seq") % 2 == 0, "2024-01-05")
+    events = as_lake(history(spark, 1, 20_000)).withColumn("event_time", stopped)
+    with measuring(spark) as work:
+        screen_lake(events, str(tmp_path))
+    [kept] = spark.read.parquet(f"{tmp_path}/readings").collect()
+    reasons = spark.read.parquet(f"{tmp_path}/quarantine").groupBy("reason").count()
+    assert kept.event_seq == 19_998
+    assert dict(reasons.collect()) == {"superseded": 9999, "undated": 10_000}
+    assert work.most_rows_in_a_task < 20_000 / spark.sparkContext.defaultParallelism + 3000
+
+
 def test_a_snapshot_pushes_its_cut_off_to_the_payloads_scan(spark, awkward_dir, use_settings):
     use_settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(ingestion.topic_snapshot(spark, awkward_dir))
