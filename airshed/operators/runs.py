@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from airshed.operators.frames import task_count
 from airshed.workspace import checkpointed, checkpointed_with_totals
 
 Continues = Callable[[Column, Column], Column]
@@ -102,7 +103,7 @@ def _pieces(
     opens = ~F.coalesce(continues(F.col("previous"), F.struct(*fields)), F.lit(False))
     so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        rows.withColumn("chunk", _chunk_no(rows, keys, order))
+        _chunked(rows, keys, order)
         .withColumns(
             {
                 "previous": previous,
@@ -123,19 +124,33 @@ def _pieces(
     )
 
 
-def _chunk_no(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """How many of a sample's rows come no later than a row, by binary search.
+def _chunked(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows with their ``chunk``, dealt over as many tasks as their number calls for.
 
-    The sample is drawn by identity, so its scan parses no other row's time, and it is thinned to
-    a few rows per shuffle partition before it is collected.
+    A task holds all of its pieces in memory, and there may be one for every row. The rows are
+    counted by a sample that is drawn by identity, so its scan parses no other row's time.
     """
-    draw, place = F.xxhash64(*order[1:]), F.struct(*keys, *order)
-    sample = rows.where(draw % _LEAST_CHUNK_ROWS == 0).select(*keys, *order)
+    sample = _drawn(rows, order).select(*keys, *order)
     sample, totals = checkpointed_with_totals(sample, drawn=F.count("*"))
     if not totals["drawn"]:
-        return F.lit(0)
-    wanted = _CHUNKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    thinned = sample.where(draw % (_LEAST_CHUNK_ROWS * -(-totals["drawn"] // wanted)) == 0)
+        return rows.withColumn("chunk", F.lit(0))
+    tasks = task_count(rows.sparkSession, totals["drawn"] * _LEAST_CHUNK_ROWS)
+    chunk = _chunk_no(sample, keys, order, tasks)
+    return rows.withColumn("chunk", chunk).repartition(tasks, *keys, "chunk")
+
+
+def _drawn(rows: DataFrame, order: Sequence[str], thinning: int = 1) -> DataFrame:
+    return rows.where(F.xxhash64(*order[1:]) % (_LEAST_CHUNK_ROWS * thinning) == 0)
+
+
+def _chunk_no(rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int = 1) -> Column:
+    """How many of a sample of ``rows`` come no later than a row, by binary search.
+
+    The sample is thinned to a few rows per task or shuffle partition before it is collected.
+    """
+    sample, place = _drawn(rows, order).select(*keys, *order), F.struct(*keys, *order)
+    partitions = max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    thinned = _drawn(sample, order, -(-sample.count() // (_CHUNKS_PER_PARTITION * partitions)))
     count, listed = thinned.agg(F.count("*"), F.to_json(F.sort_array(F.collect_set(place)))).first()
     borders = F.from_json(F.lit(listed), ArrayType(sample.schema))
 

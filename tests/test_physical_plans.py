@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.analytics.health import stuck_runs
 from airshed.analytics.series import episodes, trailing_means
 from airshed.jobs.publish import bind_exports
 from airshed.jobs.screening import screen_lake
@@ -168,6 +169,17 @@ def test_runs_shuffle_their_readings_once(spark):
     assert 20_000 <= work.rows_shuffled < 22_000
 
 
+def test_more_readings_make_more_tasks_for_runs_not_larger_ones(spark, use_settings):
+    use_settings({"spark.sql.shuffle.partitions": "1"})
+    place = F.expr("event_seq DIV 500")
+    pm25 = F.when(place.between(1000, 1005), 0.5).otherwise(place)
+    events = as_lake(history(spark, 500, 2400)).withColumn("pm25", pm25)
+    with measuring(spark) as work:
+        found = stuck_runs(events).select("first_seq", "reading_count").collect()
+    assert sorted(found) == [(first_seq, 6) for first_seq in range(500_000, 500_500)]
+    assert work.most_rows_in_a_task < 500_000
+
+
 @pytest.mark.parametrize(("limit", "shuffles"), [(10_000, 4), (0, 6)])
 def test_screening_repeats_no_shuffle_for_its_outputs(
     spark, tmp_path, use_settings, limit, shuffles
