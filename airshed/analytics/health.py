@@ -67,16 +67,15 @@ def spikes(
     events: DataFrame,
     deviations: float = 8,
     min_readings: int = 12,
-    crowded_above: int = _ROWS_SORTED_IN_ONE_TASK,
+    crowded_above: int | None = _ROWS_SORTED_IN_ONE_TASK,
 ) -> DataFrame:
     """The readings more than ``deviations`` median deviations from their sensor's daily median.
 
     An ordinary sensor-day is sorted in one task, at the cost of a single shuffle. Days with more
     than ``crowded_above`` readings get the same medians from a search spread over many tasks.
+    Finding those days takes a scan, which a caller who knows of none can spare with ``None``.
     """
     readings = pm25_readings(events).select("event_seq", *_SENSOR_DAY, "event_ts", "pm25")
-    sizes = readings.groupBy(*_SENSOR_DAY).count()
-    crowded = broadcast_if_small(sizes.where(F.col("count") > crowded_above).drop("count"))
 
     def flag(rows: DataFrame, with_median: Callable[[DataFrame, str, str], DataFrame]) -> DataFrame:
         centred = with_median(rows, "pm25", "day_median").withColumn(
@@ -90,6 +89,10 @@ def spikes(
             .select("event_seq", "sensor_id", "event_ts", "pm25", "day_median", spread)
         )
 
+    if crowded_above is None:
+        return flag(readings, _with_sorted_median)
+    sizes = readings.groupBy(*_SENSOR_DAY).count()
+    crowded = broadcast_if_small(sizes.where(F.col("count") > crowded_above).drop("count"))
     if crowded.isEmpty():
         return flag(readings, _with_sorted_median)
     ordinary = readings.join(crowded, _SENSOR_DAY, "left_anti")

@@ -1,6 +1,6 @@
 """Screening the lake's PM2.5: a table fit for analysis, a quarantine, and what that changes."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from airshed.analytics.health import spikes, stuck_runs
@@ -13,11 +13,12 @@ from airshed.operators.frames import broadcast_if_small, measured, task_count
 from airshed.schema import MEASURES
 from airshed.sources.files import replacing
 from airshed.sources.results import write_csv
-from airshed.workspace import Store, checkpointed, scratch_tables
+from airshed.workspace import Store, checkpointed, checkpointed_with_totals, scratch_tables
 
 SCREENS = ("superseded", "invalid", "stuck", "spike")
 
 _MOMENT = ["sensor_id", "event_ts"]
+_SENSOR_DAY = ["sensor_id", "event_date"]
 _ROWS_PER_DRAW = 10_000
 
 
@@ -44,24 +45,38 @@ def _write_outputs(
         "readings": typed,
         "quarantine": screened.where(~is_kept).select(*event_columns, "reason"),
     }
-    written = {}
+    stored = {}
     for name, rows in outputs.items():
         replacing(rows, f"{output_dir}/{name}").save(format="parquet")
-        written[name] = spark.read.schema(rows.schema).parquet(f"{output_dir}/{name}").count()
+        stored[name] = spark.read.schema(rows.schema).parquet(f"{output_dir}/{name}")
+
+    # One read of the written files both counts them and gives the report.
+    days, totals = checkpointed_with_totals(
+        _daily_figures(**stored), readings=F.sum("kept_rows"), quarantine=F.sum("removed_rows")
+    )
+    written = {name: totals[name] or 0 for name in outputs}
     if sum(written.values()) != rows_read:
         raise LostRowsError(f"Screening read {rows_read} rows but wrote {written}.")
 
-    pm25 = finite(F.col("pm25"))
-    days = screened.dropna(subset="event_date").groupBy("event_date")
-    report = days.agg(
+    report = days.dropna(subset="event_date").drop("removed_rows")
+    write_csv(report.orderBy("event_date"), f"{output_dir}/daily_report")
+    return finished("screening", report, **written)
+
+
+def _daily_figures(readings: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The report's columns and ``removed_rows``, with the undated events under a null date."""
+    kept = readings.select("event_date", "pm25")
+    event_date = F.to_date(readable_time(F.col("event_time"))).alias("event_date")
+    removed = quarantine.select(event_date, "pm25", "reason")
+    is_kept, pm25 = F.col("reason").isNull(), finite(F.col("pm25"))
+    days = kept.unionByName(removed, allowMissingColumns=True).groupBy("event_date")
+    return days.agg(
         *[F.count_if(F.col("reason") == screen).alias(f"{screen}_rows") for screen in SCREENS],
         F.count_if(is_kept).alias("kept_rows"),
         F.avg(pm25).alias("raw_avg_pm25"),
         F.avg(F.when(is_kept, pm25)).alias("screened_avg_pm25"),
+        F.count("reason").alias("removed_rows"),
     )
-    report = checkpointed(report)
-    write_csv(report.orderBy("event_date"), f"{output_dir}/daily_report")
-    return finished("screening", report, **written)
 
 
 def with_reasons(events: DataFrame, store: Store = checkpointed) -> tuple[DataFrame, int]:
@@ -71,9 +86,9 @@ def with_reasons(events: DataFrame, store: Store = checkpointed) -> tuple[DataFr
     Replays may be many, so they are marked in one shuffle, whose result ``store`` keeps. Stuck runs
     and spikes are few, so they are found first and joined back to mark them.
     """
-    rows_read = events.count()
+    sample, rows_read = _sample_and_count(events)
     timed = events.withColumn("event_ts", readable_time(F.col("event_time")))
-    rows = store(_with_replays_marked(timed, task_count(events.sparkSession, rows_read)))
+    rows = store(_with_replays_marked(timed, sample, task_count(events.sparkSession, rows_read)))
 
     is_valid = F.coalesce(finite(F.col("pm25")) >= 0, F.lit(False))
     rows = rows.withColumn("reason", F.coalesce("reason", F.when(~is_valid, "invalid")))
@@ -89,34 +104,57 @@ def with_reasons(events: DataFrame, store: Store = checkpointed) -> tuple[DataFr
     in_run = F.exists("runs", lambda run: F.col("event_ts").between(run.start_ts, run.end_ts))
     rows = _mark(rows, "stuck", runs, ["sensor_id", "event_date"], in_run, store)
 
-    far_out = spikes(_left(rows)).select("event_seq", F.lit(True).alias("is_spike"))
+    # With one row per second at most, no day of a sensor is too large to sort in one task.
+    far_out = spikes(_left(rows), crowded_above=None)
+    far_out = far_out.select("event_seq", F.lit(True).alias("is_spike"))
     return _mark(rows, "spike", far_out, ["event_seq"], F.col("is_spike"), store), rows_read
 
 
-def _with_replays_marked(timed: DataFrame, tasks: int) -> DataFrame:
+def _sample_and_count(events: DataFrame) -> tuple[DataFrame, int]:
+    """From one scan, a sample that shows how to spread the work, and the number of all events."""
+    seen = Observation()
+    sample = (
+        events.select("event_seq", "sensor_id", "event_time")
+        .observe(seen, F.count("*").alias("events"))
+        .where(F.xxhash64("event_seq") % _ROWS_PER_DRAW == 0)
+        .withColumn("event_ts", readable_time(F.col("event_time")))
+        .withColumn("event_date", F.to_date("event_ts"))
+    )
+    return checkpointed(sample), seen.get["events"]
+
+
+def _with_replays_marked(timed: DataFrame, sample: DataFrame, tasks: int) -> DataFrame:
     """Add ``event_date``, and the ``reason`` of the undated and the superseded events.
 
+    A sensor's day stays in one task, so that it compresses well, unless it was sampled more than
+    once. Such a busy day is dealt out by the second.
+
     A sensor whose clock stands still has any number of rows at one time. Those written before a
     sampled row of that time are superseded by it, so only the few after it must meet in one task.
     """
     seq = F.col("event_seq")
-    crowded = (
-        timed.where(F.xxhash64(seq) % _ROWS_PER_DRAW == 0)
-        .groupBy(*_MOMENT)
-        .agg(F.max(seq).alias("last_drawn"), F.count("*").alias("drawn"))
-        .where(F.col("drawn") > 1)
-        .drop("drawn")
-    )
+
+    def crowded(keys: list[str], figure: Column) -> DataFrame:
+        groups = sample.groupBy(*keys).agg(figure, F.count("*").alias("drawn"))
+        return broadcast_if_small(groups.where(F.col("drawn") > 1).drop("drawn"))
+
     is_settled = (seq < F.col("last_drawn")) | F.isnull("sensor_id") | F.isnull("event_ts")
-    rivals = [*_MOMENT, "apart"]
-    last = F.greatest(F.max(seq).over(Window.partitionBy(*rivals)), "last_drawn")
-    reason = F.when(F.isnull("event_ts"), "undated").when(seq < last, "superseded")
+    lot = (
+        F.when(is_settled, F.xxhash64(seq))
+        .when(F.col("is_busy"), F.unix_seconds("event_ts"))
+        .otherwise(F.unix_date(F.to_date("event_ts")))
+    )
+    last = F.greatest(F.max(seq).over(Window.partitionBy(*_MOMENT, "lot")), "last_drawn")
+    is_superseded = F.isnotnull("sensor_id") & (seq < last)
+    reason = F.when(F.isnull("event_ts"), "undated").when(is_superseded, "superseded")
     return (
-        timed.join(broadcast_if_small(crowded), _MOMENT, "left")
-        .withColumn("apart", F.when(is_settled, seq))
-        .repartitionByRange(tasks, *rivals)
+        timed.withColumn("event_date", F.to_date("event_ts"))
+        .join(crowded(_SENSOR_DAY, F.lit(True).alias("is_busy")), _SENSOR_DAY, "left")
+        .join(crowded(_MOMENT, F.max(seq).alias("last_drawn")), _MOMENT, "left")
+        .withColumn("lot", lot)
+        .repartition(tasks, "sensor_id", "lot")
         .withColumns({"event_date": F.to_date("event_ts"), "reason": reason})
-        .drop("last_drawn", "apart")
+        .drop("is_busy", "last_drawn", "lot")
     )
 
 

@@ -212,6 +212,23 @@ def test_screening_spreads_a_stopped_clock_and_undated_rows(spark, tmp_path, mon
     assert work.most_rows_in_a_task < 20_000 / spark.sparkContext.defaultParallelism + 3000
 
 
+def test_screening_spreads_a_busy_day(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("airshed.jobs.screening._ROWS_PER_DRAW", 100)
+    moment = F.expr("string(timestamp'2024-01-05' + make_dt_interval(0, 0, 0, event_seq % 1000))")
+    events = as_lake(history(spark, 1, 20_000)).withColumn("event_time", moment)
+    with measuring(spark) as work:
+        [day] = screen_lake(events, str(tmp_path)).rows.collect()
+    assert (day.superseded_rows, day.kept_rows) == (19_000, 1000)
+    assert work.most_rows_in_a_task < 20_000 / spark.sparkContext.defaultParallelism + 3000
+
+
+def test_screening_makes_eight_passes_over_the_rows(spark, tmp_path):
+    with measuring(spark) as work:
+        written = screen_lake(as_lake(history(spark)), str(tmp_path)).summary
+    assert written == {"readings": 20_000, "quarantine": 0}
+    assert work.rows_read <= 8 * 20_000
+
+
 def test_a_snapshot_pushes_its_cut_off_to_the_payloads_scan(spark, awkward_dir, use_settings):
     use_settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(ingestion.topic_snapshot(spark, awkward_dir))

@@ -5,10 +5,12 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from airshed.analytics import maps, quality, series
+from airshed.errors import LostRowsError
 from airshed.jobs.screening import screen_lake
 from airshed.operators import lookups
 from airshed.operators.serving import audit_cells, reconcile
 from airshed.schema import MESSAGE_SCHEMA, SERVING_SCHEMA
+from airshed.sources.files import replacing
 from airshed.sources.tables import TABLE_SCHEMAS
 from tests.building import event, frame, lake, message
 from tests.comparing import assert_same_rows, rows_of
@@ -103,6 +105,34 @@ def test_each_screen_sees_what_the_earlier_ones_left(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("rows_per_draw", [10_000, 1])
+def test_no_row_is_superseded_without_a_sensor_or_by_its_own_copy(
+    spark, tmp_path, monkeypatch, rows_per_draw
+):
+    monkeypatch.setattr("airshed.jobs.screening._ROWS_PER_DRAW", rows_per_draw)
+    monkeypatch.setattr("airshed.operators.runs._LEAST_CHUNK_ROWS", rows_per_draw)
+    rivals = [event(sensor, at(0), pm25) for sensor in ("A", None) for pm25 in (1.0, 3.0)]
+    stuck = [event("B", at(hour), 2.0) for hour in range(6)]
+    events = lake(spark, [*rivals, *stuck, event(None, None), event("A", at(1))])
+    report, written = screen_lake(events.union(events.where("event_seq <= 2")), str(tmp_path))
+    assert written == {"readings": 4, "quarantine": 10}
+    assert_same_rows(report, [(date(2024, 1, 5), 2, 1, 6, 0, 4, 2.0, 2.5)])
+
+
+def test_an_empty_lake_is_screened_to_nothing(spark, tmp_path):
+    report, written = screen_lake(lake(spark, []), str(tmp_path))
+    assert (rows_of(report), written) == ([], {"readings": 0, "quarantine": 0})
+
+
+def test_screening_notices_rows_that_never_reached_the_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(
+        "airshed.jobs.screening.replacing", lambda rows, folder: replacing(rows.limit(1), folder)
+    )
+    with pytest.raises(LostRowsError, match="read 3 rows"):
+        screen_lake(lake(spark, [event("A", at(h), 1.0) for h in range(3)]), str(tmp_path))
+    assert not (tmp_path / "daily_report").exists()
+
+
 def test_offset_audit_tells_gaps_redeliveries_and_resends_apart(spark):
     payloads = [(3, b"a"), (3, b"a"), (4, b"a"), (7, b""), (8, b""), (130, None)]
     sent = frame(spark, MESSAGE_SCHEMA, [message(n, at(0), value) for n, value in payloads])
