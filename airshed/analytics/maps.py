neighbour_agreement: shuffle the hourly values half as often

Symptom: Comparing sensors with their neighbours shuffled 284 MB for 55 MB of input.
Evidence: Ten exchanges carried a million rows or more, most keyed by coordinates. The hourly values were joined to their patches twice, and each patch's peak was aggregated and joined back before the sums could start.
Fix: Settle the geometry per sensor before the hourly values come in. They join once to numbered sites and patches, one window gives a shared patch its peak and sum, and lone sensors skip that shuffle. Home totals stay on the sensor's own row. Wild values are still kept apart; detect_faulty_sensors uses the same step.
Effect: at 1 GB of input CPU 923 -> 547 s, shuffle 3.81 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 671 -> 406 MB; at 6 GB of input CPU 3593 -> 2235 s, shuffle 21.30 -> 8.85 GB, spill 5.36 -> 2.48 GB, read 2.10 -> 2.10 GB, longest task 53 -> 42 s, peak JVM execution memory of a task 1651 -> 1780 MB; with hot keys, at 1 GB of input CPU 693 -> 573 s, shuffle 3.56 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 671 -> 372 MB.

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.geo import EARTH_RADIUS_KM, distance_km, site
@@ -61,36 +61,73 @@ def with_neighbour_mean(
     ``values`` has one row per sensor and period, and ``sensors`` their sites. Rows without any
     such neighbour are dropped.
     """
-    reach, members = neighbourhoods(sensors, radius_km)
-    located = checkpointed(values.join(sensors, "sensor_id"))
-    # The sensor's own value is taken out of its home patch alone. There, the value of greatest
-    # magnitude is kept apart, so that taking out a wild value leaves the others' sum unharmed.
-    in_patches = located.join(members, "site")
-    peak = F.max(F.struct(F.abs(value), "sensor_id", F.col(value).alias("value"))).alias("peak")
-    peaks = broadcast_if_small(in_patches.groupBy("patch", period).agg(peak))
-    unless_peak = F.when(F.col("sensor_id") != F.col("peak.sensor_id"), F.col(value)).otherwise(0.0)
-    patch_totals = (
-        in_patches.join(peaks, ["patch", period])
-        .groupBy("patch", period, "peak")
-        .agg(F.sum(unless_peak).alias("rest"), F.count("*").alias("count"))
+    reach, members = _numbered_neighbourhoods(sensors, radius_km)
+    located = checkpointed(values.join(broadcast_if_small(members), "sensor_id"))
+    in_patches = _with_patch_totals(located, value, period)
+
+    patch_totals = in_patches.where("is_peak").select(
+        "patch_no", period, (F.col("rest") + F.col("peak")).alias("sum"), "count"
     )
-    at_home, whole = F.col("at_home"), F.col("rest") + F.col("peak.value")
-    nearby = (
-        reach.withColumn("at_home", F.col("patch") == home_patch(F.col("site"), radius_km))
-        .join(patch_totals, "patch")
-        .groupBy("site", period)
-        .agg(
-            F.sum(F.when(at_home, F.col("rest"))).alias("home_rest"),
-            F.sum(F.when(at_home, F.col("peak.value"))).alias("home_peak"),
-            F.sum(F.when(~at_home, whole).otherwise(0.0)).alias("outer_sum"),
-            (F.sum("count") - 1).alias("others"),
-        )
-        .where(F.col("others") > 0)
+    outer = (
+        patch_totals.join(reach.where(~F.col("at_home")), "patch_no")
+        .groupBy("site_no", period)
+        .agg(F.sum("sum").alias("outer_sum"), F.sum("count").alias("outer_count"))
+    )
+    # A sensor's own row brings the totals of its home patch, from which its value is taken out.
+    own = in_patches.where("at_home").withColumn(
+        "home_sum", (F.col("peak") - F.col(value)) + F.col("rest")
+    )
+    others = F.col("count") - 1 + F.zeroifnull("outer_count")
+    others_sum = F.col("home_sum") + F.zeroifnull("outer_sum")
+    return (
+        own.join(outer, ["site_no", period], "left")
+        .where(others > 0)
+        .select(*values.columns, (others_sum / others).alias("neighbour_mean"))
+    )
+
+
+def _numbered_neighbourhoods(sensors: DataFrame, radius_km: float) -> tuple[DataFrame, DataFrame]:
+    """The patches that each site reaches, and those that each sensor is a member of.
+
+    Sites and patches go by ``site_no`` and ``patch_no``, which are cheaper to shuffle than their
+    coordinates. ``at_home`` marks a site's home patch, and ``is_alone`` a patch's only sensor.
+    """
+    reach, members = neighbourhoods(sensors, radius_km)
+    members = sensors.join(members, "site")
+    number = F.monotonically_increasing_id()
+    sites = checkpointed(sensors.select("site").distinct().withColumn("site_no", number))
+    patches = members.groupBy("patch").agg((F.count("*") == 1).alias("is_alone"))
+    patches = checkpointed(patches.withColumn("patch_no", number))
+
+    def numbered(pairs: DataFrame) -> DataFrame:
+        at_home = F.col("patch") == home_patch(F.col("site"), radius_km)
+        joined = pairs.join(sites, "site").join(patches, "patch")
+        return joined.withColumn("at_home", at_home).drop("site", "patch")
+
+    return numbered(reach), numbered(members)
+
+
+def _with_patch_totals(located: DataFrame, value: str, period: str) -> DataFrame:
+    """Add the ``count``, the ``peak`` and the sum of the ``rest`` of each row's patch and period.
+
+    The peak, on the row with ``is_peak``, is the value of greatest magnitude. It is kept apart, so
+    that taking out a wild value leaves the others' sum unharmed. A sensor alone in its patch needs
+    no shuffle, and a window holds one row per sensor at most, however long the history.
+    """
+    alone = located.where("is_alone").withColumns(
+        {"is_peak": F.lit(True), "peak": F.col(value), "rest": F.lit(0.0), "count": F.lit(1)}
     )
-    others_sum = (F.col("home_peak") - F.col(value)) + F.col("home_rest") + F.col("outer_sum")
-    return located.join(nearby, ["site", period]).select(
-        *values.columns, (others_sum / F.col("others")).alias("neighbour_mean")
+    in_patch = Window.partitionBy("patch_no", period)
+    ranked = in_patch.orderBy(F.abs(value).desc(), F.desc("sensor_id"))
+    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    unless_peak = F.when(~F.col("is_peak"), F.col(value)).otherwise(0.0)
+    totals = {"peak": F.first(value), "rest": F.sum(unless_peak), "count": F.count("*")}
+    shared = (
+        located.where(~F.col("is_alone"))
+        .withColumn("is_peak", F.row_number().over(ranked) == 1)
+        .withColumns({name: total.over(whole) for name, total in totals.items()})
     )
+    return alone.unionByName(checkpointed(shared))
 
 
 def neighbour_agreement(events: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.analytics.health import stuck_runs
+from airshed.analytics.maps import neighbour_agreement
 from airshed.analytics.series import episodes, trailing_means
 from airshed.jobs.publish import bind_exports
 from airshed.jobs.screening import screen_lake
@@ -229,6 +230,19 @@ def test_screening_makes_eight_passes_over_the_rows(spark, tmp_path):
     assert work.rows_read <= 8 * 20_000
 
 
+@pytest.mark.parametrize(("spacing", "shuffles"), [(0.0135, 7), (0.0, 5)])
+def test_neighbour_means_take_few_and_even_shuffles(spark, use_settings, spacing, shuffles):
+    use_settings(NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    # Twenty sensors stand in a row, 1.5 km apart, or all on one mast.
+    place = {"latitude": 41 + F.col("event_seq") % 20 * spacing, "longitude": F.lit(-87.0)}
+    events = as_lake(history(spark, 20, 1000)).withColumns(place)
+    with measuring(spark) as work:
+        found = neighbour_agreement(events).collect()
+    assert [sensor.shared_hours for sensor in found] == [1000] * 20
+    assert work.rows_shuffled < shuffles * 20_000
+    assert work.most_rows_in_a_task < 10_000
+
+
 def test_a_snapshot_pushes_its_cut_off_to_the_payloads_scan(spark, awkward_dir, use_settings):
     use_settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(ingestion.topic_snapshot(spark, awkward_dir))

@@ -81,6 +81,26 @@ def test_gaps_of_up_to_six_hours_are_bridged(spark):
     assert_same_rows(hours, [*bridged, ("A", at(15), 5.0, False)])
 
 
+def test_neighbours_count_repeats_but_no_rows_without_sensor_time_value_or_place(spark):
+    nearby, remote = MAST | {"latitude": 41.02}, MAST | {"latitude": 42.0}
+    on_mast = [("A", 0, 2.0), ("A", 0, 8.0), ("B", 0, -4.0), ("A", 1, 1.0), ("B", 1, None)]
+    on_mast += [("B", 2, 7.0), (None, 0, 99.0), (None, 1, 99.0), ("A", 2, float("nan"))]
+    events = lake(
+        spark,
+        [
+            *[event(sensor, at(hour), pm25, **MAST) for sensor, hour, pm25 in on_mast],
+            *[event("C", moment, 10.0, **nearby) for moment in (at(0), at(2), at(3), None)],
+            event("remote", at(0), 99.0, **remote),
+            event("nowhere", at(0), 99.0),
+        ],
+    )
+    assert_same_rows(
+        maps.neighbour_agreement(events.union(events.where("event_seq = 1"))),
+        [("A", 1, 4.0, 3.0, 1.0), ("B", 2, 1.5, 8.5, 7.0), ("C", 2, 10.0, 3.5, 6.5)],
+    )
+    assert maps.neighbour_agreement(lake(spark, [])).isEmpty()
+
+
 def test_a_smoky_day_does_not_set_the_trend(spark):
     levels = {0: (1.0, 12), 1: (2.0, 12), 2: (90.0, 24), 3: (500.0, 11), 4: (5.0, 12), 5: (5.0, 12)}
     events = [event("A", at(24 * d + h), v) for d, (v, n) in levels.items() for h in range(n)]
