@@ -21,6 +21,8 @@ from airshed.sources.keyed_table import KeyedTable
 from airshed.streaming.consumer import Consumer, appending, upserting
 from airshed.streaming.redeliveries import first_deliveries
 
+_SPELLED_TIME = r'"event_time"\s*+:\s*+"([^"]*+)"'
+
 
 def timed_messages(messages: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The messages with a readable time: arrival columns, sensor, measures and ``event_ts``."""
@@ -53,14 +55,15 @@ def keep_hourly_windows(
     depends on the message alone, so the answer is the same on a replay.
     """
     hour_start, is_late = F.date_trunc("hour", "event_ts"), F.col("is_late")
-    deadline = _plus(hour_start, HOUR_SECONDS + grace_seconds)
-    timed = timed_messages(consumer.messages(), ["pm25", "no2"]).withColumns(
-        {"hour_start": hour_start, "is_late": F.col("broker_ts") > deadline}
-    )
+    past_deadline = F.col("broker_ts") > _plus(hour_start, HOUR_SECONDS + grace_seconds)
 
-    keys = ["sensor_id", "hour_start"]
+    def timed(messages: DataFrame) -> DataFrame:
+        events = timed_messages(messages, ["pm25", "no2"])
+        return events.withColumns({"hour_start": hour_start, "is_late": past_deadline})
+
+    messages, keys = consumer.messages(), ["sensor_id", "hour_start"]
     hours = (
-        first_deliveries(timed.drop("broker_ts", "event_ts"))
+        first_deliveries(timed(messages).drop("broker_ts", "event_ts"))
         .withColumns({name: F.when(~is_late, F.col(name)) for name in ("pm25", "no2")})
         .groupBy(*keys)
         .agg(
@@ -71,7 +74,9 @@ def keep_hourly_windows(
         )
     )
     table = KeyedTable(consumer.spark, f"{output_dir}/hours", keys, hours.schema)
-    late = first_deliveries(timed.where(is_late).drop("is_late"))
+    # Each output reads the topic for itself. This one need not decode what is plainly on time.
+    perhaps_late = _with_evident_time(messages).where(F.coalesce(past_deadline, F.lit(True)))
+    late = first_deliveries(timed(perhaps_late).where(is_late).drop("is_late"))
     consumer.run(hours=upserting(hours, table), late=appending(late, f"{output_dir}/late_messages"))
     return table.read()
 
@@ -156,6 +161,19 @@ def keep_current_conditions(
     return _keep_upserted(consumer, conditions, output_dir, ["sensor_id"])
 
 
+def _with_evident_time(messages: DataFrame) -> DataFrame:
+    """Add ``event_ts`` where the raw payload leaves no doubt of it, and null elsewhere.
+
+    A payload that has no escapes and spells exactly one time can only decode to that time, or to
+    none. Finding it costs a fraction of decoding.
+    """
+    payload = F.col("msg_value").cast("string")
+    times = F.when(~payload.contains("\\"), F.regexp_extract_all(payload, F.lit(_SPELLED_TIME)))
+    only_time = F.when(F.size("times") == 1, F.get("times", 0))
+    spelled = with_columns_once(messages, times=times)
+    return spelled.select(*messages.columns, readable_time(only_time).alias("event_ts"))
+
+
 def _keep_upserted(
     consumer: Consumer, aggregates: DataFrame, path: str, keys: Sequence[str]
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.numbers import number
+from airshed.operators.messages import decode_events
 from airshed.operators.serving import flat_cells
 from airshed.plans import streams, streams_sql
 from airshed.schema import MESSAGE_SCHEMA, SERVING_MEASURES
@@ -124,6 +125,59 @@ def test_hourly_windows_set_each_late_message_aside_once(spark, feed, messages,
     assert_same_rows(late.groupBy("sensor_id", "hour_start").count(), rows_of(counted))
 
 
+def test_hourly_windows_decode_a_punctual_message_once(feed, monkeypatch):
+    wait, decoded = Consumer._wait, []
+
+    def counting(messages: DataFrame, fields: list[str]) -> DataFrame:
+        return decode_events(messages.observe("decoded", F.count("*").alias("rows")), fields)
+
+    def wait_and_note(consumer: Consumer, queries: list) -> None:
+        wait(consumer, queries)
+        decoded.extend(query.lastProgress.observedMetrics["decoded"].rows for query in queries)
+
+    monkeypatch.setattr(event_time, "decode_events", counting)
+    monkeypatch.setattr(Consumer, "_wait", wait_and_note)
+    feed.deliver([*[reading(n, "A", NOON) for n in range(20)], reading(20, "A", "2024-02-01")])
+    hours = event_time.keep_hourly_windows(feed.consumer, feed.output)
+    assert_same_rows(hours.select("event_count", "late_count"), [(20, 0), (0, 1)])
+    assert sorted(decoded) == [1, 21]
+
+
+def test_a_late_message_is_set_aside_however_its_time_is_hidden(spark, feed):
+    # Payloads made up for the test, some of them corrupted on purpose.
+    late = [
+        rb'{"event_time": "OLD", "sensor_id": null}',
+        rb'{"event_time": "NOW", "event_time": "OLD"}',
+        rb'{"event_time": "NOW", "event\u005ftime": "OLD"}',
+        b'{"relay": {"event_time": "NOW"}, "event_time"\r\n:\t" OLD "}',
+        rb'{"an \"event_time": "NOW", "event_time": "OLD"}',
+        rb'{"EVENT_TIME": "NOW", "event_time": "OLD"}',
+        rb'{"event_time": "03\/01\/2024 08:59:59 AM"}',
+    ]
+    punctual = [rb'{"event_time": "NOW"}', rb'{"event_time": "OLD", "event_time": "NOW"}']
+    undated = [
+        rb'{"relay": {"event_time": "OLD"}}',
+        rb'{"event_time": "OLD", "event_time": null}',
+        rb'{"event_time": "OLD"',
+        b'{"event_time": "OLD", "sensor_id": "\xff"}',
+        b"",
+    ]
+    payloads = [
+        payload.replace(b"OLD", b"2024-03-01 08:59:59").replace(b"NOW", b"2024-03-01 09:00:00")
+        for payload in late + punctual + undated
+    ]
+    feed.deliver([message(n, NOON, payload) for n, payload in enumerate([*payloads, None])] * 2)
+    assert_same_rows(
+        event_time.keep_hourly_windows(feed.consumer, feed.output),
+        [
+            ("unknown_sensor", NOON.replace(hour=8), 0, len(late), None, None, 0),
+            ("unknown_sensor", NOON.replace(hour=9), len(punctual), 0, None, None, 0),
+        ],
+    )
+    set_aside = spark.read.parquet(f"{feed.output}/late_messages").select("offset_no")
+    assert_same_rows(set_aside, [(n,) for n in range(len(late))])
+
+
 def test_unusual_readings_are_flagged_once(spark, feed, messages, awkward_dir):
     limits = unusual.usual_limits(read_table(spark, awkward_dir, "lake_events"))
     flagged = feed.run_roughly(
